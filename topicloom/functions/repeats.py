@@ -1,0 +1,57 @@
+"""Scoring the Han strings that recur within each text of a batch."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from topicloom.functions.matching import Characters
+from topicloom.functions.text import FIRST_HAN, LAST_HAN
+
+# Stripped texts hold no spaces, so a space can stand for the edge of a text.
+_EDGE = ord(" ")
+
+
+def scored_repeats(text: Characters, max_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per length from 2: text numbers, strings and their cohesion plus freedom within that text.
+
+    Only strings with at least two different symbols before them and two after them are given.
+    """
+    rows = text.rows_at(np.arange(len(text)))
+    before, at = np.append(_EDGE, text.points), np.append(text.points, _EDGE)
+    before[text.bounds] = at[text.bounds] = _EDGE
+    starts = np.flatnonzero(_is_han(text.points))
+    grams = rows[starts]
+    han_totals = np.bincount(grams, minlength=text.text_count)
+    count_at = np.zeros((max_length + 1, len(text)))
+    for length in range(1, max_length + 1):
+        _, grams, counts = np.unique(
+            grams << 32 | text.points[starts + length - 1], return_inverse=True, return_counts=True
+        )
+        count_at[length, starts] = counts[grams]
+        repeated = counts[grams] > 1
+        starts, grams = starts[repeated], grams[repeated]
+        if length > 1:
+            freedom = np.minimum(_entropy(grams, before[starts], counts), _entropy(grams, at[starts + length], counts))
+            example = np.zeros(len(counts), np.int64)
+            example[grams] = starts
+            free = np.flatnonzero(freedom > 0)
+            places = example[free]
+            chance = np.max([count_at[cut, places] * count_at[length - cut, places + cut] for cut in range(1, length)], 0)
+            cohesion = np.log(counts[free] * han_totals[rows[places]] / chance)
+            strings = text.points[places[:, None] + np.arange(length)].view(f"<U{length}").ravel()
+            yield rows[places], strings, cohesion + freedom[free]
+        goes_on = _is_han(at[starts + length])
+        starts, grams = starts[goes_on], grams[goes_on]
+
+
+def _is_han(points: np.ndarray) -> np.ndarray:
+    return (points >= ord(FIRST_HAN)) & (points <= ord(LAST_HAN))
+
+
+def _entropy(grams: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each string, the entropy of the symbols seen beside it."""
+    pairs, seen = np.unique(grams << 32 | symbols, return_counts=True)
+    share = seen / counts[pairs >> 32]
+    return np.bincount(pairs >> 32, -share * np.log(share), minlength=len(counts))
