@@ -38,7 +38,7 @@ def cut_accuracy(cut: DataFrame) -> DataFrame:
     """
     # Per character, 3 where both cuts start a word and 0 where neither does. A correct word runs from 3 to 3.
     agreement = f"""array_join(zip_with(split({_starts("words")}, ''), split({_starts("true_words")}, ''),
-                                        (own, true) -> if(own != true, '1', if(own = '1', '3', '0'))), '')"""
+                                        (own, given) -> if(own != given, '1', if(own = '1', '3', '0'))), '')"""
     return cut.selectExpr(
         "coalesce(sum(size(true_words)), 0) AS true_words",
         "coalesce(sum(size(words)), 0) AS cut_words",

@@ -34,8 +34,9 @@ def first_layer(seeds: DataFrame, search: NeighborSearch, size: int) -> DataFram
 
 def expand(seeds: DataFrame, search: NeighborSearch, layers: Layers = Layers()) -> DataFrame:
     """The graph of the distinct values of ``topic`` that the model knows."""
-    first = materialize(first_layer(seeds, search, layers.first))
-    second = search.nearest_words(first.selectExpr("dst AS word"), layers.second)
+    first_size, second_size = layers
+    first = materialize(first_layer(seeds, search, first_size))
+    second = search.nearest_words(first.selectExpr("dst AS word"), second_size)
     return _stack(first, second)
 
 

@@ -11,6 +11,7 @@ _EDGE_SCHEMA = "src_idx bigint, src string, dst_idx bigint, dst string"
 _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
