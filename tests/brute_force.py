@@ -112,14 +112,14 @@ def cut_scores(pairs: list[tuple[list[str], list[str]]]) -> tuple[int, int, int,
     return true, cut, correct, 2 * correct / (true + cut)
 
 
-def new_runs(texts: list[list[str]], known) -> dict[tuple[str, ...], tuple[int, float, float]]:
-    """The runs of two to four Han units that are new words, with occurrences, cohesion and freedom."""
+def new_runs(texts: list[list[str]], known, can_join=is_han) -> dict[tuple[str, ...], tuple[int, float, float]]:
+    """The runs of two to four units that are new words, with occurrences, cohesion and freedom."""
     sides = defaultdict(list)
     for units in texts:
         edged = [None, *units, None]
         for start in range(len(units)):
             for end in range(start + 1, min(start + 4, len(units)) + 1):
-                if not is_han(units[end - 1]):
+                if not can_join(units[end - 1]):
                     break
                 sides[tuple(units[start:end])].append((edged[start], edged[end + 1]))
     total = sum(len(seen) for run, seen in sides.items() if len(run) == 1)

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tests.brute_force import Cuts
 from tests.made_up import ASTRAL
 from topicloom.functions import cuts
-from topicloom.functions.batches import as_lists, bounded_batches
-from topicloom.functions.matching import Characters, build_trie, find_matches
+from topicloom.functions.batches import as_lists
+from topicloom.functions.matching import Characters, build_trie, find_matches, text_batches
 
 LETTERS = f"ab山\x00{ASTRAL}"
 DICTIONARIES = st.dictionaries(st.text(LETTERS, min_size=1, max_size=4), st.sampled_from([0, 1, 3, 10, 1000]), max_size=25)
@@ -83,6 +83,6 @@ def test_equal_costs_take_the_longer_piece_first():
 def test_batches_are_split_between_rows_only():
     texts = ["", "a" * 50, "b", "c" * 7, "", "d" * 9]
     batch = pa.record_batch({"text": texts})
-    parts = list(bounded_batches([batch[:0], batch], "text", 10))
+    parts = [part for part, _ in text_batches([batch[:0], batch], 10)]
     assert len(parts) > 1
     assert [text for part in parts for text in part["text"].to_pylist()] == texts

@@ -11,6 +11,7 @@ from tests.comparing import assert_rows
 from topicloom.operators.dictionary import load_ambiguity_rules
 from topicloom.operators.modes import segment, segment_with_tags
 from topicloom.operators.new_words import discover_compounds
+from topicloom.operators.segmenter import Segmenter
 from topicloom.plans import dictionary, labelled, new_words, segmentation
 from topicloom.sources.inputs import Locations
 
@@ -131,7 +132,7 @@ def test_after_resegmenting_the_stored_corpus_equals_a_fresh_cut(spark, odd_tabl
     changed = segmentation.resegment_after_additions(spark, odd_tables, output=output).collect()
     merged = Cuts(brute_force.frequencies(odd_tables) | {"周吴": 1, "褚卫": 1})
     assert_rows(segmentation.resegment_after_additions(spark, odd_tables, output=output), changed)
-    assert_rows(segmentation.segmented_corpus(spark, output).read(), cut_all(odd_tables, merged.forward))
+    assert_rows(segmentation.segmented_corpus(spark, output).read().select("id", "words"), cut_all(odd_tables, merged.forward))
 
 
 def test_a_corpus_without_new_words_gives_placeholders(spark, tmp_path):
@@ -145,12 +146,15 @@ def test_listed_words_are_removed_without_a_placeholder(spark, tmp_path):
     assert_rows(new_words.new_words_unlisted(spark, tables), [])
 
 
-def test_compounds_of_pieces(spark, odd_tables):
-    cuts = Cuts(brute_force.frequencies(odd_tables))
-    texts = cut_all(odd_tables, cuts.precise) + [(0, list(row[2])) for row in texts_with_names(["赵钱孙"], 8)]
-    runs = brute_force.new_runs([words for _, words in texts], cuts.freq)
-    found = discover_compounds(spark.createDataFrame(texts, "id long, words array<string>"), small_dictionary(spark, cuts.freq))
-    assert runs
+def test_compounds_of_single_characters_and_new_words(spark, odd_tables, either_way):
+    cuts = Cuts(brute_force.frequencies(odd_tables) | {"赵钱": 9})
+    texts = [*brute_force.contents(odd_tables).values(), *(row[2] for row in texts_with_names(["赵钱孙", "周吴"], 12))]
+    runs = brute_force.new_runs(
+        list(map(cuts.precise, texts)), cuts.freq, lambda piece: piece == "赵钱" or (len(piece) == 1 and brute_force.is_han(piece))
+    )
+    words = small_dictionary(spark, cuts.freq).selectExpr("*", "word = '赵钱' AS is_new")
+    found = discover_compounds(spark.createDataFrame(zip(texts), "text string"), Segmenter(words, precise=True), words)
+    assert {("赵钱", "孙"), ("周", "吴")} < runs.keys()
     assert_rows(found.select("pieces", "occurrences", "cohesion", "freedom"), [(run, *runs[run]) for run in runs])
 
 

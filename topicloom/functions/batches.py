@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,20 +28,6 @@ def as_lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def row_offsets(rows: np.ndarray, row_count: int) -> np.ndarray:
-    """List offsets for items that belong to the ascending row numbers ``rows``."""
-    return np.searchsorted(rows, np.arange(row_count + 1))
-
-
 def positions_in(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
     """The position of each value in ``known``, or -1."""
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
-
-
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Split batches between rows so that each holds about ``max_bytes`` of the text ``column``."""
-    for batch in batches:
-        part = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // max_bytes
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, end - start)

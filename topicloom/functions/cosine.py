@@ -1,4 +1,8 @@
-"""Comparing a block of query vectors with a block of word vectors."""
+"""Comparing a block of query vectors with a block of word vectors.
+
+A fast product in single precision rules out the words that cannot qualify even allowing for its
+rounding error. The cosines of the few others are then taken in double precision.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,8 @@ import pyarrow.compute as pc
 from topicloom.functions.batches import contiguous, positions_in, to_matrix
 
 # Cosines are compared after rounding to six decimals, so that summation order cannot decide a rank.
-_MILLION = 1e6
-_SCORES_AT_ONCE = 1 << 21
-_MIN_QUERIES_AT_ONCE = 64
+_MILLION = 1_000_000
+_QUERIES_AT_ONCE = 128
 
 # Words in code point order, and their vectors at unit length.
 WordBlock = tuple[pa.Array, np.ndarray]
@@ -37,53 +40,61 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.R
     words, matrix = block
     banned_rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
     banned_words = positions_in(queries["excluded"].flatten(), words)
-    tie_break = np.arange(len(words)) / max(len(words), 1)
-    for offset, vectors, scores in _rounded_scores(queries, matrix):
+    for offset, vectors, rough in _rough_cosines(queries, matrix):
         wanted = queries["k"].to_numpy()[offset : offset + len(vectors)]
-        # A score's fraction holds the word's position: ties go to the smaller word, and plain
-        # selection by value finds the winners however many words tie.
-        scores -= tie_break
         banned = (banned_rows >= offset) & (banned_rows < offset + len(vectors)) & (banned_words >= 0)
-        scores[banned_rows[banned] - offset, banned_words[banned]] = -np.inf
-        width = min(wanted.max(), len(words))
-        scores.partition(-width, axis=1)
-        best = np.sort(scores[:, -width:], axis=1)[:, ::-1]
-        rows, places = np.nonzero(np.isfinite(best) & (np.arange(width) < wanted[:, None]))
-        winners = best[rows, places]
-        columns = np.rint((np.ceil(winners) - winners) * len(words)).astype(np.int64)
-        links = _links(queries["src"].slice(offset), vectors, rows, block, columns)
-        yield links.append_column("rank", pa.array(places + 1, pa.int32())).append_column("k", pa.array(wanted[rows]))
+        rough[banned_rows[banned] - offset, banned_words[banned]] = -np.inf
+        rows, columns, cosines = _contenders(vectors, matrix, rough, _reached_by(rough, wanted.max()))
+
+        # Contenders come ordered by query and word. One packed key sorts them by query, cosine and word.
+        shortfall = _MILLION - np.rint(cosines * _MILLION).astype(np.int64)
+        order = np.sort((rows << 21 | shortfall) << 32 | np.arange(len(rows))) & 0xFFFFFFFF
+        rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
+        wins = rank <= wanted[rows]
+        yield pa.record_batch(
+            {
+                "src": queries["src"].take(offset + rows[wins]),
+                "dst": words.take(columns[order[wins]]),
+                "similarity": cosines[order[wins]],
+                "rank": rank[wins].astype(np.int32),
+                "k": wanted[rows[wins]],
+            }
+        )
 
 
 def pairs_in_block(queries: pa.RecordBatch, block: WordBlock, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each query (``src``, ``vector``), the larger words of the block that reach ``threshold``."""
-    least = np.ceil(round(threshold * _MILLION, 3))
-    for offset, vectors, scores in _rounded_scores(queries, block[1]):
-        rows, columns = np.divmod(np.flatnonzero(scores >= least), scores.shape[1])
-        links = _links(queries["src"].slice(offset), vectors, rows, block, columns)
-        yield links.filter(pc.less(links["src"], links["dst"]))
-
-
-def _rounded_scores(queries: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cosines in whole millionths, a few queries at a time to bound memory."""
-    if not len(matrix):
-        return
-    step = max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // len(matrix))
-    buffer = np.empty((min(step, len(queries)), len(matrix)))
-    for offset in range(0, len(queries), step):
-        vectors = unit_rows(queries["vector"].slice(offset, step))
-        scores = np.matmul(vectors * _MILLION, matrix.T, out=buffer[: len(vectors)])
-        yield offset, vectors, np.rint(scores, out=scores)
-
-
-def _links(
-    sources: pa.Array, vectors: np.ndarray, rows: np.ndarray, block: WordBlock, columns: np.ndarray
-) -> pa.RecordBatch:
-    """Rows of ``src``, ``dst`` and their unrounded ``similarity``."""
     words, matrix = block
-    similarity = np.empty(len(rows))
-    step = _SCORES_AT_ONCE // matrix.shape[1]
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        similarity[part] = np.einsum("ij,ij->i", vectors[rows[part]], matrix[columns[part]])
-    return pa.record_batch({"src": sources.take(rows), "dst": words.take(columns), "similarity": similarity})
+    for offset, vectors, rough in _rough_cosines(queries, matrix):
+        rows, columns, cosines = _contenders(vectors, matrix, rough, threshold)
+        pairs = pa.record_batch({"src": queries["src"].take(offset + rows), "dst": words.take(columns), "similarity": cosines})
+        yield pairs.filter(pc.and_(pc.less(pairs["src"], pairs["dst"]), cosines.round(6) >= threshold))
+
+
+def _rough_cosines(queries: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A few queries at a time: the first one's row, their unit vectors and their cosines with all words."""
+    single = matrix.astype(np.float32)
+    buffer = np.empty((min(_QUERIES_AT_ONCE, len(queries)), len(matrix)), np.float32)
+    for offset in range(0, len(queries) if len(matrix) else 0, _QUERIES_AT_ONCE):
+        vectors = unit_rows(queries["vector"].slice(offset, _QUERIES_AT_ONCE))
+        yield offset, vectors, np.matmul(vectors.astype(np.float32), single.T, out=buffer[: len(vectors)])
+
+
+def _reached_by(rough: np.ndarray, count: int) -> np.ndarray:
+    """Per row, a cosine that at least ``count`` words reach: the lowest of the best groups' maxima."""
+    rows, columns = rough.shape
+    groups = min(max(8 * int(count), 512), columns)
+    maxima = rough[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
+    place = max(groups - count, 0)
+    return np.maximum(np.partition(maxima, place, axis=1)[:, place, None], -1)
+
+
+def _contenders(
+    vectors: np.ndarray, matrix: np.ndarray, rough: np.ndarray, least: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and exact cosine of every pair that might reach ``least`` or tie with it."""
+    slack = 1 / _MILLION + 2 * (matrix.shape[1] + 2) * np.finfo(np.float32).eps
+    rows, columns = np.divmod(np.flatnonzero(rough >= least - slack), len(matrix))
+    if len(rows) > len(matrix):
+        return rows, columns, (vectors @ matrix.T)[rows, columns]
+    return rows, columns, np.einsum("ij,ij->i", vectors[rows], matrix[columns])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 _BLOCK = 64
-_SHARED_NOISE = 48
+_SHARED_NOISE = 32
 _MAX_STEP = 0.5
 
 
@@ -29,32 +29,44 @@ def descend(
     ``texts`` numbers the text of each token, ascending; no window crosses from one text to the next.
     The learning rate falls evenly from the first of ``rates`` to the second.
     """
-    position = np.arange(len(tokens))
+    if not len(tokens):
+        return
+    position, filler = np.arange(len(tokens)), -len(tokens) % _BLOCK
     reach = random.integers(1, window + 1, len(tokens))
-    first = np.maximum(position - reach, np.searchsorted(texts, texts, "left"))
-    last = np.minimum(position + reach, np.searchsorted(texts, texts, "right") - 1)
-    noise_weight = ((last - first) * negatives / _SHARED_NOISE).astype(np.float32)
-
-    blocks = random.permutation(position[::_BLOCK])
-    noise_odds = np.cumsum(np.bincount(tokens, minlength=1) ** 0.75)
-    noise = np.searchsorted(noise_odds, random.random((len(blocks), _SHARED_NOISE)) * noise_odds[-1])
-    for start, noise_words, rate in zip(blocks, noise, np.linspace(*rates, len(blocks), dtype=np.float32)):
-        block = slice(start, start + _BLOCK)
-        around = position[max(start - window, 0) : start + _BLOCK + window]
-        centres, others = tokens[block], np.concatenate([tokens[around], noise_words])
-        centre_rows, other_rows = vectors[centres], contexts[others]
-
-        error = np.tanh(0.5 * (centre_rows @ other_rows.T))
-        is_pair = (first[block, None] <= around) & (around <= last[block, None]) & (around != position[block, None])
-        error[:, : len(around)] = is_pair * (1 - error[:, : len(around)])
-        error[:, len(around) :] = noise_weight[block, None] * (-1 - error[:, len(around) :])
+    back = np.minimum(reach, position - np.searchsorted(texts, texts, "left"))
+    ahead = np.minimum(reach, np.searchsorted(texts, texts, "right") - 1 - position)
+    back, ahead = (np.pad(side, (0, filler)).reshape(-1, _BLOCK) for side in (back, ahead))
+
+    # Each block's partners are its own tokens, a window's worth on either side, and its noise words.
+    padded = np.pad(tokens, (window, filler + window))
+    nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
+    odds = np.cumsum(np.bincount(tokens) ** 0.75)
+    noise = np.searchsorted(odds, random.random((len(nearby), _SHARED_NOISE)) * odds[-1])
+    partners = np.hstack([nearby, noise]).astype(np.int32)
+    targets = np.repeat(np.float32([1, -1]), [nearby.shape[1], _SHARED_NOISE])
+    weights, places = _pair_weights(window, negatives), np.arange(_BLOCK)
+
+    for block, rate in zip(random.permutation(len(partners)), np.linspace(*rates, len(partners)).tolist()):
+        others = partners[block]
+        centres = others[window : window + _BLOCK]
+        centre_rows, other_rows = vectors.take(centres, axis=0), contexts.take(others, axis=0)
+        error = targets - np.tanh(0.5 * centre_rows @ other_rows.T)
+        error *= weights[places, back[block], ahead[block]]
         error *= 0.5 * rate
-        _add_steps(vectors, centres, error, other_rows)
-        _add_steps(contexts, others, error.T, centre_rows)
+        vectors[centres] = centre_rows + _steps(centres, error, other_rows)
+        contexts[others] = other_rows + _steps(others, error.T, centre_rows)
+
+
+def _pair_weights(window: int, negatives: int) -> np.ndarray:
+    """How much each partner counts, by a token's place in its block and its reach back and ahead."""
+    place, back, ahead, partner = np.ogrid[:_BLOCK, : window + 1, : window + 1, -window : _BLOCK + window + _SHARED_NOISE]
+    is_near = (place - back <= partner) & (partner <= place + ahead) & (partner != place)
+    return np.where(partner < _BLOCK + window, is_near, (back + ahead) * negatives / _SHARED_NOISE).astype(np.float32)
 
 
-def _add_steps(matrix: np.ndarray, rows: np.ndarray, error: np.ndarray, partners: np.ndarray) -> None:
-    """Sum the steps of repeated rows and apply them, clipped so that a run of one word cannot diverge."""
-    steps = (rows[:, None] == rows).astype(np.float32) @ error @ partners
+def _steps(words: np.ndarray, error: np.ndarray, partner_rows: np.ndarray) -> np.ndarray:
+    """Each word's step, summed over its repeats and clipped so that a run of one word cannot diverge."""
+    steps = (words[:, None] == words).astype(np.float32) @ error @ partner_rows
     lengths = np.sqrt(np.einsum("ij,ij->i", steps, steps))
-    matrix[rows] += steps * (_MAX_STEP / np.maximum(lengths, _MAX_STEP))[:, None]
+    steps *= (_MAX_STEP / np.maximum(lengths, _MAX_STEP))[:, None]
+    return steps

@@ -6,14 +6,17 @@ trie of the words together, so the Python loop runs once per word length and not
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.batches import contiguous, positions_in
+from topicloom.functions.batches import as_lists, positions_in
+from topicloom.functions.text import FIRST_HAN, LAST_HAN, WHITE_SPACE
 
+_BATCH_BYTES = 1 << 20
 _POINT_BITS = 21
 _NO_CHARACTER = (1 << _POINT_BITS) - 1
 
@@ -35,32 +38,54 @@ class Matches(NamedTuple):
 
 
 class Characters:
-    """Non-null texts laid end to end. Text ``i`` is ``points[bounds[i]:bounds[i + 1]]``."""
+    """Non-null texts laid end to end, less any ``skipped`` characters.
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
-        texts = contiguous(texts)
-        joined = "".join(texts.to_pylist())
-        self.points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        self.bounds = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64))
-        self._utf8 = joined.encode()
+    Text ``i`` is ``points[bounds[i]:bounds[i + 1]]``.
+    """
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, skipped: str = ""):
+        strings = texts.to_pylist()
+        for character in skipped:
+            strings = [string.replace(character, "") for string in strings]
+        self._joined = "".join(strings)
+        self.points = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32)
+        self.bounds = np.cumsum([0, *map(len, strings)])
+        self.text_count = len(strings)
 
     def __len__(self) -> int:
         return len(self.points)
 
-    @property
-    def text_count(self) -> int:
-        """The number of texts."""
-        return len(self.bounds) - 1
-
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position lies in."""
         return np.repeat(np.arange(self.text_count), np.diff(self.bounds))[positions]
 
     def split_at(self, starts: np.ndarray) -> pa.StringArray:
-        """The strings that run from each of the ascending ``starts`` to the next, without copying text."""
-        first_bytes = np.flatnonzero(np.frombuffer(self._utf8, np.uint8) & 0xC0 != 0x80)
-        offsets = np.append(first_bytes[starts], len(self._utf8)).astype(np.int32)
-        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(self._utf8))
+        """The strings that run from each of the ascending ``starts`` to the next."""
+        utf8 = self._joined.encode()
+        first_bytes = np.flatnonzero(np.frombuffer(utf8, np.uint8) & 0xC0 != 0x80)
+        offsets = np.append(first_bytes[starts], len(utf8)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(utf8))
+
+    def lists_by_row(self, rows: np.ndarray, values: pa.Array) -> pa.ListArray:
+        """One list per text, of the ``values`` whose entry in ``rows`` is that text's number."""
+        offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=self.text_count)))
+        return as_lists(offsets, values.take(np.argsort(rows, kind="stable")))
+
+
+def text_batches(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = _BATCH_BYTES, skipped: str = WHITE_SPACE
+) -> Iterator[tuple[pa.RecordBatch, Characters]]:
+    """Split batches between rows into parts of about ``max_bytes``, each with its stripped column ``text``."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch[start:end], Characters(batch["text"][start:end], skipped)
+
+
+def is_han(points: np.ndarray) -> np.ndarray:
+    """Which of the code ``points`` are Han characters."""
+    return (points >= ord(FIRST_HAN)) & (points <= ord(LAST_HAN))
 
 
 def build_trie(words: pa.Array | pa.ChunkedArray) -> Trie:

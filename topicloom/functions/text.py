@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 FIRST_HAN, LAST_HAN = chr(0x4E00), chr(0x9FCC)
 HAN = f"[{FIRST_HAN}-{LAST_HAN}]"
 # White space is ASCII white space and the ideographic space; padding is everything up to U+0020.
-WHITE_SPACE = r"[\t-\r \x{3000}]"
+WHITE_SPACE = "\t\n\v\f\r \N{IDEOGRAPHIC SPACE}"
 PADDING = "".join(map(chr, range(0x21)))
 # A text of up to this many characters is a word rather than a sentence.
 SHORT_TEXT_LENGTH = 5
@@ -17,7 +17,7 @@ SHORT_TEXT_LENGTH = 5
 
 def strip_white_space(text: Column | str) -> Column:
     """``text`` without any white space, inside or at the ends."""
-    return F.regexp_replace(text, WHITE_SPACE, "")
+    return F.regexp_replace(text, f"[{WHITE_SPACE}]", "")
 
 
 def trim_padding(text: Column | str) -> Column:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import cuts
-from topicloom.functions.batches import as_lists, row_offsets
+from topicloom.functions.batches import as_lists
 from topicloom.functions.matching import Characters, Matches
 from topicloom.operators.lexicon import Lexicon
-from topicloom.operators.segmenter import stripped_texts
 
 _SPANS = "spans array<struct<forward_words: array<string>, backward_words: array<string>, occurrences: long>>"
 
@@ -24,7 +23,7 @@ def ambiguous_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     return (
         Lexicon(dictionary.select("word"))
-        .scan(stripped_texts(texts.select("text")), _conflicts, _SPANS)
+        .scan(texts.select("text"), _conflicts, _SPANS)
         .select(F.inline("spans"))
         .groupBy("forward_words", "backward_words")
         .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("articles"))
@@ -48,4 +47,4 @@ def _conflicts(text: Characters, matches: Matches, _words: pa.Table) -> list[pa.
         for starts in (forward, backward)
     ]
     spans = pa.StructArray.from_arrays([*readings, pa.array(repeats)], ["forward_words", "backward_words", "occurrences"])
-    return [as_lists(row_offsets(rows[first], text.text_count), spans)]
+    return [text.lists_by_row(rows[first], spans)]

@@ -23,12 +23,7 @@ _ROLES = """array_join(transform(terms, term -> CASE
 def hand_cut_sentences(sentences: DataFrame) -> DataFrame:
     """Replace ``terms`` by their stripped, non-empty ``true_words`` and the ``text`` that these spell."""
     words = F.filter(F.transform("terms.word", strip_white_space), lambda word: word != "")
-    return (
-        sentences.withColumn("true_words", words)
-        .drop("terms")
-        .where("size(true_words) > 0")
-        .withColumn("text", F.array_join("true_words", ""))
-    )
+    return sentences.withColumn("true_words", words).drop("terms").withColumn("text", F.array_join("true_words", ""))
 
 
 def cut_accuracy(cut: DataFrame) -> DataFrame:
@@ -36,13 +31,13 @@ def cut_accuracy(cut: DataFrame) -> DataFrame:
 
     A piece is correct if a true word has the same start and end.
     """
-    # Per character, 3 where both cuts start a word and 0 where neither does. A correct word runs from 3 to 3.
-    agreement = f"""array_join(zip_with(split({_starts("words")}, ''), split({_starts("true_words")}, ''),
-                                        (own, given) -> if(own != given, '1', if(own = '1', '3', '0'))), '')"""
+    # Per character, 2 where both cuts start a word, 1 where one does and 0 where neither does.
+    both = f"split({_starts('words')}, ''), split({_starts('true_words')}, '')"
+    votes = f"array_join(zip_with({both}, (own, given) -> if(own != given, '1', if(own = '1', '2', '0'))), '')"
     return cut.selectExpr(
         "coalesce(sum(size(true_words)), 0) AS true_words",
         "coalesce(sum(size(words)), 0) AS cut_words",
-        f"coalesce(sum(regexp_count({agreement}, '30*+(?!1)')), 0) AS correct",
+        f"coalesce(sum(regexp_count({votes}, '20*+(?!1)')), 0) AS correct",
     ).selectExpr(
         "*",
         "try_divide(correct, cut_words) AS precision",
@@ -91,8 +86,13 @@ class BoundaryLearner:
                 "substr(letters, 3, 1) AS letter",
                 "substr(roles, 3, 1) NOT IN ('M', 'E') AS was_start",
                 "concat(substr(roles, 2, 2), substr(classes, 2, 2)) AS situation",
-                """array(concat(roles, classes), substr(letters, 1, 1), substr(letters, 2, 1),
-                         substr(letters, 3, 1), substr(letters, 2, 2)) AS cues""",
+                # Within and between longer words the dictionary is nearly always right.
+                "if(substr(roles, 2, 2) IN ('BE', 'BM', 'MM', 'ME', 'EB'), NULL, letters) AS doubtful",
+            )
+            .selectExpr(
+                "*",
+                """array(concat(roles, classes), substr(doubtful, 1, 1), substr(doubtful, 2, 1),
+                         substr(doubtful, 3, 1), substr(doubtful, 2, 2)) AS cues""",
             )
         )
 

@@ -1,8 +1,8 @@
 """A naive Bayes classifier that is trained by counting and applied by a join.
 
-An example has a coarse ``situation`` and an array of finer ``cues``. Within a situation, each cue is
-taken as independent evidence for the ``label``. The model is a table of ``feature``, ``label`` and
-``weight``, so it may grow as large as the vocabulary.
+An example has a coarse ``situation`` and an array of finer ``cues``, null where one does not apply.
+Within a situation, each cue is taken as independent evidence for the ``label``. The model is a table
+of ``feature``, ``label`` and ``weight``, so it may grow as large as the vocabulary.
 
 Examples are divided into folds. One pass gives a model for each fold that has not seen that fold, for
 honest evaluation, and a model of all examples under the fold ``UNSEEN``, for new data.
@@ -15,17 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.runtime import lookup_table, materialize, sized_for_join
+from topicloom.runtime import lookup_table, materialize
 
 FOLDS = 4
 UNSEEN = -1
-MODEL_SCHEMA = "fold int, feature long, label string, weight double"
 
+_MAX_LABELS = 1000
 # A cue's label counts are smoothed with this many examples drawn from its situation.
 _SMOOTHING = 3.0
-_SITUATION = "xxhash64(situation)"
-_CUES = "transform(cues, (cue, place) -> xxhash64(situation, place, cue))"
-_ANY = "0L"
 
 
 def fold_of(content: Column | str) -> Column:
@@ -35,13 +32,11 @@ def fold_of(content: Column | str) -> Column:
 
 def train_classifier(examples: DataFrame) -> DataFrame:
     """The models of all folds, from examples with ``fold``, ``situation``, ``cues`` and ``label``."""
-    others = f"filter(sequence({UNSEEN}, {FOLDS - 1}), other -> other != fold)"
     counts = materialize(
-        examples.where("label IS NOT NULL")
-        .selectExpr("fold", "label", f"{_SITUATION} AS context", f"explode(array_append({_CUES}, {_SITUATION})) AS feature")
+        _features(examples.where("label IS NOT NULL"), ["fold", "label"])
         .groupBy("fold", "context", "feature", "label")
         .count()
-        .selectExpr(f"explode({others}) AS fold", "context", "feature", "label", "count")
+        .selectExpr(f"explode(array_remove(sequence({UNSEEN}, {FOLDS - 1}), fold)) AS fold", "* EXCEPT (fold)")
         .groupBy("fold", "context", "feature", "label")
         .agg(F.sum("count").alias("count"))
     )
@@ -50,30 +45,43 @@ def train_classifier(examples: DataFrame) -> DataFrame:
         "fold", "context", "label", "count / sum(count) OVER (PARTITION BY fold, context) AS prior"
     )
     cues = counts.where("feature != context").join(lookup_table(priors), ["fold", "context", "label"])
-    # With weight 0, the most common label wins only in a situation that was never seen.
-    commonest = (
-        situations.groupBy("fold", "label")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("fold")
-        .agg(F.expr("max_by(label, struct(count, label)) AS label"))
-    )
-    return (
-        situations.selectExpr("fold", "feature", "label", "1 + ln(count) AS weight")
-        .union(cues.selectExpr("fold", "feature", "label", f"log1p(count / ({_SMOOTHING}D * prior))"))
-        .union(commonest.selectExpr("fold", _ANY, "label", "0D"))
+    return situations.selectExpr("fold", "feature", "label", "1 + ln(count) AS weight").union(
+        cues.selectExpr("fold", "feature", "label", f"log1p(count / ({_SMOOTHING}D * prior))")
     )
 
 
 def classify(examples: DataFrame, keys: Sequence[str], model: DataFrame) -> DataFrame:
     """The identifying ``keys`` of each example with its ``predicted`` label, by the stored model of its ``fold``.
 
-    The prediction is null only if that model saw no example at all.
+    In a situation that the model never saw, it gives the label that it has most evidence for overall.
+    The prediction is null only if the model saw no example at all.
     """
-    features = examples.selectExpr(*keys, "fold", f"explode(concat({_CUES}, array({_SITUATION}, {_ANY}))) AS feature")
+    evidence = model.groupBy("fold", "label").agg(F.sum("weight").alias("total")).limit((FOLDS + 1) * _MAX_LABELS + 1)
+    totals = sorted(evidence.collect(), key=lambda row: (row.total, row.label))
+    labels = sorted({row.label for row in totals}) or [None]
+    if len(labels) > _MAX_LABELS:
+        raise ValueError(f"a classifier takes at most {_MAX_LABELS} labels")
+    usual = {row.fold: row.label for row in totals}
+
+    # With a column per label, an example's scores add up within its task and are shuffled as one row.
+    scores = [f"score_{place}" for place in range(len(labels))]
+    weights = model.groupBy("fold", "feature").pivot("label", labels).sum("weight").toDF("fold", "feature", *scores)
+    summed = F.expr(f"array({', '.join(f'rint(sum({score}) * 1e6)' for score in scores)}) AS scores")
+    best = F.element_at(F.lit(labels), F.expr("int(array_position(scores, array_max(scores)))"))
+    fallback = F.lit([usual.get(fold) for fold in range(UNSEEN, FOLDS)])[F.col("fold") - UNSEEN]
+    return (
+        _features(examples, [*keys, "fold"])
+        .join(lookup_table(weights), ["fold", "feature"], "left")
+        .groupBy(*keys, "fold")
+        .agg(summed)
+        .select(*keys, F.coalesce(best, fallback).cast("string").alias("predicted"))
+    )
+
+
+def _features(examples: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row per example and ``feature``. The situation is a feature too, and the ``context`` of the others."""
     return (
-        features.join(sized_for_join(model), ["fold", "feature"], "left")
-        .groupBy(*keys, "label")
-        .agg(F.expr("rint(sum(weight) * 1e6) AS score"))
-        .groupBy(*keys)
-        .agg(F.expr("max_by(label, struct(score, label)) AS predicted"))
+        examples.selectExpr(*kept, "xxhash64(situation) AS context", "posexplode(concat(array(''), cues)) AS (slot, cue)")
+        .where("cue IS NOT NULL")
+        .selectExpr(*kept, "context", "if(slot = 0, context, xxhash64(context, slot, cue)) AS feature")
     )

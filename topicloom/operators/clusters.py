@@ -12,31 +12,34 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.batches import from_matrix
 from topicloom.functions.cosine import unit_rows
-from topicloom.runtime import materialize
+from topicloom.runtime import materialize, spread
 
 HAS_DIRECTION = "array_max(vector) > 0 OR array_min(vector) < 0"
 
 
 def fit_centres(vectors: DataFrame, count: int, iterations: int, start: str = "k-means||") -> np.ndarray:
     """Up to ``count`` unit-length centres from spherical k-means over the non-zero vectors."""
-    directed = vectors.where(HAS_DIRECTION)
-    example = directed.select("vector").limit(1).toArrow()["vector"]
+    directed = materialize(spread(vectors.where(HAS_DIRECTION), "word").select("vector"))
+    example = directed.limit(1).toArrow()["vector"]
     if count == 1 or not len(example):
         return unit_rows(example)
     k_means = KMeans(k=count, maxIter=iterations, initMode=start, distanceMeasure="cosine", seed=1)
     return np.array(k_means.fit(directed.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
 
-def closest_centres(centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` centres closest to the column ``vector``, closest first."""
+def closest_centres(centres: np.ndarray, count: int, among: np.ndarray | None = None) -> Column:
+    """The numbers of the ``count`` centres closest to the column ``vector``, optionally only ``among`` some."""
+    if not len(centres):
+        return F.array(F.lit(0))
+    numbers = np.arange(len(centres), dtype=np.int32) if among is None else among
 
     @F.arrow_udf("array<int>")
     def rank_centres(vectors: pa.Array) -> pa.Array:
-        distance = -(unit_rows(vectors) @ centres.T)
+        distance = -(unit_rows(vectors) @ centres[numbers].T)
         order = distance.argmin(axis=1, keepdims=True) if count == 1 else np.argsort(distance, axis=1)[:, :count]
-        return from_matrix(order.astype(np.int32))
+        return from_matrix(numbers[order])
 
-    return rank_centres("vector") if len(centres) else F.array(F.lit(0))
+    return rank_centres("vector")
 
 
 def cluster_words(vectors: DataFrame, count: int = 20, iterations: int = 20) -> tuple[DataFrame, DataFrame]:

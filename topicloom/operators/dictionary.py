@@ -86,7 +86,7 @@ def load_ambiguity_rules(lines: DataFrame) -> DataFrame:
 
 
 def _raw_field(place: int) -> Column:
-    return F.get(F.split("line", "\t"), place)
+    return F.get(F.split("line", "\t"), place) if place else F.substring_index("line", "\t", 1)
 
 
 def _field(place: int) -> Column:

@@ -33,15 +33,15 @@ def grow_dictionary(
 ) -> tuple[DataFrame, DataFrame]:
     """The enlarged dictionary, and the added words with their ``iteration``, ``pieces`` and scores.
 
-    Each iteration cuts the column ``text`` and joins runs of pieces that behave like one word. Those
-    are pieces in the next iteration, so long names build up. It stops early when nothing is found.
+    Each iteration cuts the column ``text`` and joins runs of single characters and of earlier
+    discoveries that behave like one word, so long names build up. It stops when nothing is found.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    dictionary = materialize(dictionary.selectExpr("word", "tag", "bigint(freq) AS freq"))
+    dictionary = materialize(dictionary.selectExpr("word", "tag", "bigint(freq) AS freq", "false AS is_new"))
     found = []
     for iteration in range(1, iterations + 1):
-        runs = discover_compounds(materialize(Segmenter(dictionary, precise=True).words(texts)), dictionary, criteria)
+        runs = discover_compounds(texts, Segmenter(dictionary.drop("tag"), precise=True), dictionary, criteria)
         # One word can be spelled by several runs of pieces; its most frequent spelling stands for it.
         words = top_per_group(runs, ["word"], [F.desc("occurrences"), F.col("pieces")], 1)
         found.append(
@@ -51,5 +51,5 @@ def grow_dictionary(
         )
         if found[-1].isEmpty():
             break
-        dictionary = dictionary.union(found[-1].select("word", F.lit(DEFAULT_TAG), "occurrences"))
-    return dictionary, reduce(DataFrame.union, found)
+        dictionary = dictionary.union(found[-1].select("word", F.lit(DEFAULT_TAG), "occurrences", F.lit(True)))
+    return dictionary.drop("is_new"), reduce(DataFrame.union, found)

@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.batches import bounded_batches
-from topicloom.functions.matching import Characters, Matches, build_trie, find_matches
-from topicloom.functions.text import sliding_windows
+from topicloom.functions.matching import Characters, Matches, build_trie, find_matches, text_batches
+from topicloom.functions.text import WHITE_SPACE, sliding_windows
 from topicloom.runtime import fits_broadcast, lookup_table, materialize
 
 # Turns a batch of texts, the matches in it and the matched word list into columns with one value per text.
 Scanner = Callable[[Characters, Matches, pa.Table], list[pa.Array]]
 
-_BATCH_BYTES = 1 << 20
 _KEY_LENGTH = 16
 
 
+def readable_texts(texts: DataFrame) -> DataFrame:
+    """The rows with a non-null ``text``, any bytes in it that are not UTF-8 being replaced."""
+    return texts.where("text IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
+
+
 class Lexicon:
     """A table of words, with any further columns, to be searched for in texts.
 
@@ -37,32 +40,35 @@ class Lexicon:
             self._index = None
             self._words = materialize(words.where("word != ''").dropDuplicates(["word"]))
 
-    def scan(self, texts: DataFrame, scanner: Scanner, result: str) -> DataFrame:
-        """Replace the non-null column ``text`` by the columns that ``scanner`` makes, typed by ``result``."""
+    def scan(self, texts: DataFrame, scanner: Scanner, result: str, skipped: str = WHITE_SPACE) -> DataFrame:
+        """Replace the column ``text`` by the columns that ``scanner`` makes, typed by ``result``.
+
+        Rows with a null text are left out, and the ``skipped`` characters are removed before the search.
+        """
+        texts = readable_texts(texts)
         kept = [field for field in texts.schema if field.name != "text"]
         schema = T.StructType([*kept, *T.StructType.fromDDL(result)])
         index = self._index
 
         def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            for batch, text in text_batches(batches, skipped=skipped):
                 if index is None:
                     words = pa.Table.from_struct_array(batch["_words"].flatten())
                     trie = build_trie(words["word"])
                 else:
                     words, trie = index.value
-                text = Characters(batch["text"])
                 columns = scanner(text, find_matches(text, trie), words)
                 yield pa.record_batch([*(batch[field.name] for field in kept), *columns], names=schema.names)
 
-        return (self._with_own_words(texts) if index is None else texts).mapInArrow(scan_batches, schema)
+        return (self._with_own_words(texts, skipped) if index is None else texts).mapInArrow(scan_batches, schema)
 
-    def _with_own_words(self, texts: DataFrame) -> DataFrame:
+    def _with_own_words(self, texts: DataFrame, skipped: str) -> DataFrame:
         """Add ``_words``: the rows of the word list that occur in the text, so no more than it has substrings.
 
         Each position is probed once for every length that words with its character have. Very long
         words are joined by their beginning and then confirmed against the whole text.
         """
-        texts = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
+        texts = materialize(texts.withColumns({"text": F.translate("text", skipped, ""), "_row": F.monotonically_increasing_id()}))
         keyed = self._words.select(F.substring("word", 1, _KEY_LENGTH).alias("key"), F.struct("*").alias("entry"))
         shapes = lookup_table(keyed.selectExpr("left(key, 1) AS initial", "length(key) AS size").distinct())
         probes = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.cosine import WordBlock, nearest_in_block, pairs_in_block, word_block
-from topicloom.operators.ranking import best_first
+from topicloom.operators.ranking import best_first, top_per_group
 from topicloom.runtime import fits_broadcast, lookup_table, materialize, parallelism
 
 Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
@@ -103,9 +103,13 @@ class ExactSearch(NeighborSearch):
 def nearest_within_cells(queries: DataFrame, words: DataFrame, tile: Tile = Tile()) -> DataFrame:
     """Answer each query from the ``words`` that share a ``cell`` with it; a query may be in several cells.
 
-    Both inputs are read twice, so they should be stored or cheap.
+    ``queries`` are read several times, so they should be stored or cheap.
     """
-    partial_lists = _compare_in_tiles(queries, words, nearest_in_block, _NEAREST_COLUMNS, tile)
+    # Words with equal vectors tie, and ties go to the smaller word. So however many copies of a vector
+    # there are, none beyond the first few can be in any answer.
+    longest = queries.selectExpr("coalesce(max(bigint(k) + size(excluded)), 1)").collect()[0][0]
+    contenders = materialize(top_per_group(words, ["cell", "vector"], [F.col("word")], longest))
+    partial_lists = _compare_in_tiles(queries, contenders, nearest_in_block, _NEAREST_COLUMNS, tile)
     rank = F.row_number().over(Window.partitionBy("src").orderBy(*best_first("similarity", "dst")))
     return partial_lists.withColumn("rank", rank).where("rank <= k").select("src", "dst", "rank", "similarity")
 

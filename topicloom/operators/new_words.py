@@ -10,80 +10,122 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.batches import bounded_batches
-from topicloom.functions.matching import Characters
-from topicloom.functions.repeats import scored_repeats
-from topicloom.functions.text import HAN, sliding_windows
+from topicloom.functions.batches import contiguous
+from topicloom.functions.grams import MAX_GRAM_LENGTH, count_grams, count_surroundings, scored_repeats
+from topicloom.functions.matching import is_han, text_batches
+from topicloom.operators.lexicon import readable_texts
 from topicloom.operators.ranking import best_first, top_overall, top_per_group
-from topicloom.operators.segmenter import stripped_texts
-from topicloom.runtime import lookup_table, materialize, sized_for_join
+from topicloom.operators.segmenter import Pieces, Segmenter
+from topicloom.runtime import fits_broadcast, materialize, sized_for_join
 
 # What the editors' report says when a corpus has no new word at all ("none").
 NOTHING_NEW = "无"
 
-_BATCH_BYTES = 1 << 20
+# Grams are counted in large batches, as a gram leaves a batch only once however often it occurs there.
+_COUNTING_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class NewWordCriteria:
     """What it takes to count as a new word of a corpus."""
 
-    max_length: int = 4
+    max_length: int = MAX_GRAM_LENGTH
     min_occurrences: int = 5
     min_cohesion: float = 4.0
     min_freedom: float = 1.0
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.max_length <= MAX_GRAM_LENGTH:
+            raise ValueError(f"max_length must be from 2 to {MAX_GRAM_LENGTH}")
+
+
+class _Spelling(NamedTuple):
+    """SQL over ``gram``: its number of units, its two parts when split after ``cut`` units, and its word."""
+
+    size: str
+    head: str
+    tail: str
+    word: str
+
+
+_PACKED_CHARACTERS = _Spelling(
+    size="length(hex(gram)) DIV 4",
+    head="shiftrightunsigned(gram, 16 * (size - cut))",
+    tail="gram & (shiftleft(1L, 16 * (size - cut)) - 1)",
+    word="decode(unhex(hex(gram)), 'UTF-16BE')",
+)
+_SPACED_PIECES = _Spelling(
+    size="size(split(gram, ' '))",
+    head="substring_index(gram, ' ', cut)",
+    tail="substring_index(gram, ' ', cut - size)",
+    word="replace(gram, ' ')",
+)
+
 
 def discover_words(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria = NewWordCriteria()) -> DataFrame:
     """All runs of Han characters in the column ``text`` that meet ``criteria`` and are no ``known`` word.
 
-    Gives ``word``, ``occurrences``, ``cohesion``, ``freedom`` and ``score``.
+    Gives ``word``, ``occurrences``, ``cohesion``, ``freedom`` and ``score``. A first pass only counts.
+    Surroundings are far more varied, so a second pass gathers them just for the frequent, cohesive
+    grams: picked within the tasks if they fit a broadcast, and else by a join.
     """
-    edged = F.concat(F.lit(" "), "text", F.lit(" "))
-    windows = sliding_windows(edged, f".{HAN}{{1,{criteria.max_length}}}.")
-    grams = (
-        stripped_texts(texts.select("text"))
-        .select(F.explode(windows).alias("window"))
-        .selectExpr("window", "explode(sequence(1, length(window) - 2)) AS size")
-        .selectExpr("substr(window, 2, size) AS gram", "left(window, 1) AS before", "substr(window, size + 2, 1) AS after")
-    )
-    shape = _GramShape(size="length(gram)", head="left(gram, cut)", tail="substr(gram, cut + 1)", word="gram")
-    return _score_grams(grams, shape, known, criteria).drop("gram")
-
-
-def discover_compounds(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria = NewWordCriteria()) -> DataFrame:
-    """Like ``discover_words`` for runs of Han pieces in the column ``words``, with the runs' ``pieces``."""
-    edged = F.concat(F.lit("  "), F.array_join("words", " "), F.lit("  "))
-    windows = sliding_windows(edged, f" [^ ]* (?:{HAN}+ ){{1,{criteria.max_length}}}[^ ]*")
-    grams = (
-        texts.select(F.explode(windows).alias("window"))
-        .selectExpr("split(substr(window, 2), ' ') AS window")
-        .selectExpr("window", "explode(sequence(1, size(window) - 2)) AS size")
-        .selectExpr("array_join(slice(window, 2, size), ' ') AS gram", "window[0] AS before", "window[size + 1] AS after")
+    texts, max_length = readable_texts(texts.select("text")), criteria.max_length
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in text_batches(batches, _COUNTING_BYTES):
+            yield from count_grams(text, max_length)
+
+    counts = texts.mapInArrow(count, "gram long, occurrences long").groupBy("gram").agg(F.expr("sum(occurrences) AS occurrences"))
+    candidates = materialize(_cohesive(counts, _PACKED_CHARACTERS, criteria))
+    grams, wanted = candidates.select("gram"), None
+    if fits_broadcast(grams):
+        wanted = texts.sparkSession.sparkContext.broadcast(contiguous(grams.toArrow()["gram"]))
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in text_batches(batches, _COUNTING_BYTES):
+            yield from count_surroundings(text, max_length, wanted and wanted.value)
+
+    surroundings = texts.mapInArrow(surround, "gram long, side int, symbol int, seen long")
+    if wanted is None:
+        surroundings = surroundings.join(grams.hint("merge"), "gram", "left_semi")
+    scored = _freedom(surroundings).drop("occurrences").join(candidates.hint("merge"), "gram")
+    return _new_words(scored, _PACKED_CHARACTERS, known, criteria).drop("gram")
+
+
+def discover_compounds(
+    texts: DataFrame, segmenter: Segmenter, known: DataFrame, criteria: NewWordCriteria = NewWordCriteria()
+) -> DataFrame:
+    """Like ``discover_words`` for runs of the loose pieces in a cut; also gives the runs' ``pieces``.
+
+    Loose pieces are single Han characters and the words that the segmenter's dictionary marks ``is_new``.
+    """
+    max_length = criteria.max_length
+    runs = segmenter.summarize(
+        texts.select("text"),
+        lambda pieces: [_loose_runs(pieces, max_length)],
+        "runs array<struct<gram: string, before: string, after: string>>",
     )
-    shape = _GramShape(
-        size="size(split(gram, ' '))",
-        head="substring_index(gram, ' ', cut)",
-        tail="substring_index(gram, ' ', cut - size)",
-        word="replace(gram, ' ')",
+    surroundings = runs.select(F.inline("runs")).selectExpr(
+        "gram", "posexplode(if(before IS NULL, array(NULL), array(before, after))) AS (side, symbol)", "1 AS seen"
     )
-    return _score_grams(grams, shape, known, criteria).withColumn("pieces", F.split("gram", " ")).drop("gram")
+    scored = _cohesive(_freedom(surroundings), _SPACED_PIECES, criteria)
+    return _new_words(scored, _SPACED_PIECES, known, criteria).withColumn("pieces", F.split("gram", " ")).drop("gram")
 
 
 def best_new_words(new_words: DataFrame, count: int, placeholder: str = "") -> DataFrame:
     """The ``count`` best of ``new_words`` with their ``rank``; if there is none, one row for ``placeholder``."""
     numbers = ["occurrences", "cohesion", "freedom", "score"]
-    nothing = new_words.sparkSession.range(1).select(
-        F.lit(placeholder).alias("word"), *(F.lit(0).alias(name) for name in numbers)
-    )
-    rows = new_words.select("word", *numbers).unionByName(nothing)
+    nothing = new_words.sparkSession.range(1, numPartitions=1).select(F.lit(placeholder), *(F.lit(0) for _ in numbers))
+    rows = new_words.select("word", *numbers).union(nothing)
     ranked = top_overall(rows, [F.col("occurrences") == 0, *best_first("score", "word")], count)
     return ranked.where("occurrences > 0 OR rank = 1").select("word", "rank", *numbers)
 
@@ -98,7 +140,9 @@ def unlisted_new_words(new_words: DataFrame, listed: DataFrame, count: int) -> D
     return best.join(listed.selectExpr("word AS listed_word"), on_list, "left_anti").select("word", "score")
 
 
-def new_words_per_text(texts: DataFrame, key: str, known: DataFrame, count: int, max_length: int = 4) -> DataFrame:
+def new_words_per_text(
+    texts: DataFrame, key: str, known: DataFrame, count: int, max_length: int = MAX_GRAM_LENGTH
+) -> DataFrame:
     """Each text's ``count`` best new words, judged within that text alone: ``rank``, ``word``, ``score``.
 
     A word needs two different symbols on either side. A text without any gives one row with an empty
@@ -106,65 +150,73 @@ def new_words_per_text(texts: DataFrame, key: str, known: DataFrame, count: int,
     """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+        for batch, text in text_batches(batches):
             yield pa.record_batch({key: batch[key], "word": [""] * len(batch), "score": np.zeros(len(batch))})
-            for rows, words, scores in scored_repeats(Characters(batch["text"]), max_length):
+            for rows, words, scores in scored_repeats(text, max_length):
                 yield pa.record_batch({key: batch[key].take(rows), "word": words, "score": scores})
 
     schema = T.StructType([texts.schema[key], *T.StructType.fromDDL("word string, score double")])
-    found = stripped_texts(texts.select(key, "text")).mapInArrow(candidates, schema)
+    found = readable_texts(texts.select(key, "text")).mapInArrow(candidates, schema)
     unknown = found.join(known.select("word").where("word != ''"), "word", "left_anti")
     ranked = top_per_group(unknown, [key], [F.col("word") == "", *best_first("score", "word")], count)
     return ranked.where("word != '' OR rank = 1").select(key, "rank", "word", "score")
 
 
-@dataclass(frozen=True)
-class _GramShape:
-    """SQL over ``gram``: its number of units, its two parts when split after ``cut`` units, and its word."""
-
-    size: str
-    head: str
-    tail: str
-    word: str
-
-
-def _score_grams(grams: DataFrame, shape: _GramShape, known: DataFrame, criteria: NewWordCriteria) -> DataFrame:
-    """Score occurrences (``gram``, ``before``, ``after``) in two passes.
-
-    The first only counts. Surroundings, which are far more varied, are gathered in the second pass
-    and only for the few grams that are frequent, unknown and cohesive.
-    """
-    counts = materialize(
-        grams.groupBy("gram")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("size", F.expr(shape.size))
-        .where(f"occurrences >= {criteria.min_occurrences} OR size = 1")
-    )
+def _cohesive(grams: DataFrame, spelling: _Spelling, criteria: NewWordCriteria) -> DataFrame:
+    """Of all counted ``grams``, those of several units that are frequent and hold together, with ``cohesion``."""
+    sized = grams.withColumn("size", F.expr(spelling.size).cast("int"))
+    counts = materialize(sized.where(f"occurrences >= {criteria.min_occurrences} OR size = 1"))
     units = counts.where("size = 1").selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
-    parts = sized_for_join(counts.select("gram", "occurrences"))
-    cohesive = lookup_table(
+    parts = sized_for_join(counts.where(F.col("size") < criteria.max_length).select("gram", "occurrences"))
+    return (
         counts.where("size > 1")
-        .withColumn("word", F.expr(shape.word))
-        .join(known.select("word"), "word", "left_anti")
         .selectExpr("*", "explode(sequence(1, size - 1)) AS cut")
-        .selectExpr("gram", "word", "occurrences", f"{shape.head} AS head", f"{shape.tail} AS tail")
+        .selectExpr(*grams.columns, f"{spelling.head} AS head", f"{spelling.tail} AS tail")
         .join(parts.toDF("head", "heads"), "head")
         .join(parts.toDF("tail", "tails"), "tail")
-        .groupBy("gram", "word", "occurrences")
+        .groupBy(grams.columns)
         .agg(F.expr(f"min(ln(occurrences * {units}D / (double(heads) * tails))) AS cohesion"))
         .where(F.col("cohesion") >= criteria.min_cohesion)
     )
-    freedom = (
-        grams.join(cohesive.select("gram"), "gram", "left_semi")
-        .selectExpr("gram", "posexplode(array(before, after)) AS (side, symbol)")
-        .groupBy("gram", "side", "symbol")
-        .count()
-        .groupBy("gram", "side")
-        .agg(F.expr("ln(sum(count)) - sum(count * ln(count)) / sum(count) AS entropy"))
+
+
+def _freedom(surroundings: DataFrame) -> DataFrame:
+    """Each ``gram``'s ``occurrences`` and ``freedom``, from how often a ``symbol`` was ``seen`` on a ``side``."""
+    total, before, after = (
+        f"sum({term}) FILTER (WHERE side = {side})" for term, side in (("seen", 0), ("weight", 0), ("weight", 1))
+    )
+    return (
+        surroundings.groupBy("gram", "side", "symbol")
+        .agg(F.expr("sum(seen) AS seen"), F.expr("sum(seen) * ln(sum(seen)) AS weight"))
         .groupBy("gram")
-        .agg(F.min("entropy").alias("freedom"))
-        .where(F.col("freedom") >= criteria.min_freedom)
+        .agg(F.expr(f"{total} AS occurrences"), F.expr(f"ln({total}) - greatest({before}, {after}) / {total} AS freedom"))
     )
-    return freedom.join(cohesive, "gram").selectExpr(
-        "gram", "word", "occurrences", "cohesion", "freedom", "cohesion + freedom AS score"
+
+
+def _new_words(scored: DataFrame, spelling: _Spelling, known: DataFrame, criteria: NewWordCriteria) -> DataFrame:
+    return (
+        scored.where(F.col("freedom") >= criteria.min_freedom)
+        .selectExpr(f"{spelling.word} AS word", "gram", "occurrences", "cohesion", "freedom", "cohesion + freedom AS score")
+        .join(known.select("word"), "word", "left_anti")
     )
+
+
+def _loose_runs(pieces: Pieces, max_length: int) -> pa.ListArray:
+    """Per text, every run of loose pieces joined by spaces; a run of several has the pieces beside it."""
+    words, rows = pieces.words(), pieces.text.rows_at(pieces.starts)
+    is_new = pieces.lookup("is_new").fill_null(False).to_numpy(zero_copy_only=False)
+    loose = is_new | ((pieces.lengths() == 1) & is_han(pieces.text.points[pieces.starts]))
+    opens_text = np.diff(rows, prepend=-1, append=-1) != 0
+    goes_on = np.append(loose, False) & ~opens_text
+
+    first, runs, owners = np.flatnonzero(loose), [], []
+    for length in range(1, max_length + 1):
+        gram = pc.binary_join_element_wise(*(words.take(first + place) for place in range(length)), " ")
+        beside = [
+            words.take(pa.array(place, mask=opens_text[edge])).fill_null("") if length > 1 else pa.nulls(len(first), words.type)
+            for place, edge in ((first - 1, first), (first + length, first + length))
+        ]
+        runs.append(pa.StructArray.from_arrays([gram, *beside], ["gram", "before", "after"]))
+        owners.append(rows[first])
+        first = first[goes_on[first + length]]
+    return pieces.text.lists_by_row(np.concatenate(owners), pa.concat_arrays(runs))

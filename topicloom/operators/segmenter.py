@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,44 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import cuts
-from topicloom.functions.batches import as_lists, contiguous, row_offsets
+from topicloom.functions.batches import as_lists, contiguous
 from topicloom.functions.matching import Characters, Matches
-from topicloom.functions.text import strip_white_space
-from topicloom.operators.lexicon import Lexicon, Scanner
+from topicloom.operators.lexicon import Lexicon
 from topicloom.runtime import materialize
 
 
-def stripped_texts(texts: DataFrame) -> DataFrame:
-    """The rows with a non-null ``text``, its white space removed, as every analysis sees them."""
-    return texts.where("text IS NOT NULL").withColumn("text", strip_white_space("text"))
+@dataclass(frozen=True)
+class Pieces:
+    """The cut of a batch: where its pieces start, and their rows in the dictionary or -1."""
 
+    text: Characters
+    starts: np.ndarray
+    entries: np.ndarray
+    dictionary: pa.Table
 
-@dataclass(frozen=True)
-class _Cutter:
-    """The choice of pieces. With a ``total`` frequency it is the likeliest cut, else the longest match."""
-
-    total: int | None
-    has_rules: bool
-
-    def __call__(self, text: Characters, matches: Matches, words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Where the pieces start, and their rows in ``words`` (-1 for a piece outside the dictionary)."""
-        if self.has_rules:
-            ruled, clear = cuts.ruled_steps(len(text), matches, words["rule"])
-            is_word = words["is_word"].is_valid().to_numpy()[matches.entry]
-            steps = np.where(ruled > 0, ruled, self._steps(len(text), matches.where(clear & is_word), words))
-        else:
-            steps = self._steps(len(text), matches, words)
-        starts = cuts.piece_starts(steps)
-        taken = matches.where(steps[matches.start] == matches.length)
-        entries = np.full(len(text), -1)
-        entries[taken.start] = taken.entry
-        return starts, entries[starts]
-
-    def _steps(self, size: int, matches: Matches, words: pa.Table) -> np.ndarray:
-        if self.total is None:
-            return cuts.longest_steps(size, matches)
-        costs = cuts.piece_costs(words["freq"].fill_null(0).to_numpy(), self.total)
-        return cuts.cheapest_steps(size, matches, costs[matches.entry], cuts.piece_costs(0, self.total))
+    def words(self) -> pa.StringArray:
+        """The pieces as strings."""
+        return self.text.split_at(self.starts)
+
+    def lengths(self) -> np.ndarray:
+        """The pieces' numbers of characters."""
+        return np.diff(self.starts, append=len(self.text))
+
+    def offsets(self) -> np.ndarray:
+        """The number of each text's first piece, and last the number of pieces."""
+        return np.searchsorted(self.starts, self.text.bounds)
+
+    def lookup(self, column: str) -> pa.Array:
+        """The pieces' values in a dictionary column; null outside the dictionary."""
+        return contiguous(self.dictionary[column]).take(pa.array(self.entries, mask=self.entries < 0))
 
 
 class Segmenter:
@@ -60,59 +53,66 @@ class Segmenter:
     """
 
     def __init__(self, dictionary: DataFrame, precise: bool = False, rules: DataFrame | None = None):
-        total = None
+        self._total = None
         if precise:
             dictionary = materialize(dictionary)
-            total = dictionary.selectExpr("1 + coalesce(sum(freq + 1L), 0)").collect()[0][0]
+            self._total = dictionary.selectExpr("1 + coalesce(sum(freq + 1L), 0)").collect()[0][0]
         if rules is not None:
-            phrases = rules.selectExpr("phrase AS word", "transform(pieces, piece -> length(piece)) AS rule")
-            dictionary = materialize(dictionary.withColumn("is_word", F.lit(True)).join(phrases, "word", "full"))
+            phrases = rules.selectExpr("phrase AS word", "transform(pieces, piece -> length(piece)) AS _rule")
+            dictionary = materialize(dictionary.withColumn("_is_word", F.lit(True)).join(phrases, "word", "full"))
         self._types = dict(dictionary.dtypes)
         self._lexicon = Lexicon(dictionary)
-        self._cut = _Cutter(total, rules is not None)
 
     def words(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``words``: its pieces in order."""
-        cut = self._cut
-
-        def list_words(text: Characters, matches: Matches, words: pa.Table) -> list[pa.Array]:
-            starts, _ = cut(text, matches, words)
-            return [as_lists(np.searchsorted(starts, text.bounds), text.split_at(starts))]
+        return self.summarize(texts, lambda pieces: [as_lists(pieces.offsets(), pieces.words())], "words array<string>")
 
-        return self._scan(texts, list_words, "words array<string>")
-
-    def terms(self, texts: DataFrame, attribute: str) -> DataFrame:
+    def terms(self, texts: DataFrame, column: str) -> DataFrame:
         """Replace ``text`` by ``terms``: each piece with its value in a dictionary column, null if it has none."""
-        cut = self._cut
 
-        def list_terms(text: Characters, matches: Matches, words: pa.Table) -> list[pa.Array]:
-            starts, entries = cut(text, matches, words)
-            values = contiguous(words[attribute]).take(pa.array(entries, mask=entries < 0))
-            terms = pa.StructArray.from_arrays([text.split_at(starts), values], ["word", attribute])
-            return [as_lists(np.searchsorted(starts, text.bounds), terms)]
+        def list_terms(pieces: Pieces) -> list[pa.Array]:
+            terms = pa.StructArray.from_arrays([pieces.words(), pieces.lookup(column)], ["word", column])
+            return [as_lists(pieces.offsets(), terms)]
 
-        result = f"terms array<struct<word: string, {attribute}: {self._types[attribute]}>>"
-        return self._scan(texts, list_terms, result)
+        return self.summarize(texts, list_terms, f"terms array<struct<word: string, {column}: {self._types[column]}>>")
 
     def word_counts(self, texts: DataFrame, min_length: int = 1) -> DataFrame:
         """Replace ``text`` by ``counts``: a map from each piece of ``min_length`` or more to its occurrences.
 
         Counting within the text spares the shuffle that grouping by text and word would take.
         """
-        cut = self._cut
-
-        def count_words(text: Characters, matches: Matches, words: pa.Table) -> list[pa.Array]:
-            starts, _ = cut(text, matches, words)
-            long_enough = np.diff(starts, append=len(text)) >= min_length
-            pieces = text.split_at(starts).filter(long_enough).dictionary_encode()
-            keys, counts = np.unique(
-                text.rows_at(starts[long_enough]) << 32 | pieces.indices.to_numpy(), return_counts=True
-            )
-            rows, distinct = np.divmod(keys, 1 << 32)
-            offsets = pa.array(row_offsets(rows, text.text_count), pa.int32())
-            return [pa.MapArray.from_arrays(offsets, pieces.dictionary.take(distinct), pa.array(counts, pa.int32()))]
-
-        return self._scan(texts, count_words, "counts map<string, int>")
-
-    def _scan(self, texts: DataFrame, scanner: Scanner, result: str) -> DataFrame:
-        return self._lexicon.scan(stripped_texts(texts), scanner, result)
+
+        def count_words(pieces: Pieces) -> list[pa.Array]:
+            counted = pieces.lengths() >= min_length
+            words = pieces.words().filter(counted).dictionary_encode()
+            rows = pieces.text.rows_at(pieces.starts[counted])
+            pairs, counts = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
+            offsets = np.searchsorted(pairs >> 32, np.arange(pieces.text.text_count + 1)).astype(np.int32)
+            return [pa.MapArray.from_arrays(offsets, words.dictionary.take(pairs.astype(np.int32)), counts.astype(np.int32))]
+
+        return self.summarize(texts, count_words, "counts map<string, int>")
+
+    def summarize(self, texts: DataFrame, summary: Callable[[Pieces], list[pa.Array]], result: str) -> DataFrame:
+        """Replace ``text`` by the columns that ``summary`` makes of each batch's cut, typed by ``result``."""
+        total = self._total
+        return self._lexicon.scan(texts, lambda text, matches, words: summary(_cut(text, matches, words, total)), result)
+
+
+def _cut(text: Characters, matches: Matches, dictionary: pa.Table, total: int | None) -> Pieces:
+    """With a ``total`` frequency make the likeliest cut, else take the longest matches."""
+    ruled, free = 0, matches
+    if "_rule" in dictionary.column_names:
+        ruled, clear = cuts.ruled_steps(len(text), matches, dictionary["_rule"])
+        free = matches.where(clear & dictionary["_is_word"].is_valid().to_numpy()[matches.entry])
+    if total is None:
+        steps = cuts.longest_steps(len(text), free)
+    else:
+        costs = cuts.piece_costs(dictionary["freq"].fill_null(0).to_numpy(), total)
+        steps = cuts.cheapest_steps(len(text), free, costs[free.entry], cuts.piece_costs(0, total))
+    steps = np.where(ruled, ruled, steps)
+
+    starts = cuts.piece_starts(steps)
+    taken = np.flatnonzero(steps[matches.start] == matches.length)
+    entries = np.full(len(text), -1)
+    entries[matches.start[taken]] = matches.entry[taken]
+    return Pieces(text, starts, entries[starts], dictionary)

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
 from topicloom.functions.gradient import descend
 from topicloom.operators.vector_sums import sum_by_key
-from topicloom.runtime import materialize
+from topicloom.runtime import materialize, scratch_table
 
-_WAVE_GROWTH = 4
-_PREFERRED_SHARDS = 20
-_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 50_000, 4_000_000
+_LOTS = 1 << 50
+_FIRST_WAVE, _WAVE_GROWTH = 8, 4
+_PREFERRED_SHARDS = 40
+_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 200_000, 4_000_000
 # About how many occurrences it takes for a word's weights to settle within one shard.
 _SETTLING_OCCURRENCES = 30.0
 
@@ -48,15 +49,18 @@ class SkipGram:
         the same ``size``, all its words are kept too and begin from their earlier vectors.
         """
         # Lots are drawn by position, not by content, so that copies of a text spread over all shards.
-        corpus = materialize(texts.selectExpr("words", "xxhash64(monotonically_increasing_id()) AS lot"))
-        counts = corpus.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-        model = materialize(self._initial_model(counts, start_from))
-        total = model.selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
-        waves = _plan_waves(total)
-        for wave in waves:
-            dealt = corpus.selectExpr(f"int(pmod(lot, {waves[-1].stop})) AS shard", "words")
-            shards = dealt.where(F.col("shard").between(wave.start, wave.stop - 1))
-            model = materialize(self._train_wave(model, shards, len(wave), total))
+        # A wave is a range of lots, so files sorted by lot let it skip the texts of other waves.
+        drawn = texts.selectExpr("words", f"pmod(xxhash64(monotonically_increasing_id()), {_LOTS}) AS lot")
+        with scratch_table(drawn.sortWithinPartitions("lot")) as corpus:
+            counts = corpus.selectExpr("explode(words) AS word").groupBy("word").agg(F.expr("count(*) AS occurrences"))
+            model = materialize(self._initial_model(counts, start_from))
+            total = model.selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
+            waves = _plan_waves(total)
+            for wave in waves:
+                lots_per_shard = math.ceil(_LOTS / waves[-1].stop)
+                own = corpus.where(F.col("lot").between(wave.start * lots_per_shard, wave.stop * lots_per_shard - 1))
+                shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "lot", "words")
+                model = materialize(self._train_wave(model, shards, len(wave), total))
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
     def _initial_model(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
@@ -101,7 +105,7 @@ class SkipGram:
 
     def _train_shard(self, texts: pa.Table, words: pa.Table, total: int) -> pa.Table:
         random = np.random.default_rng([self.seed, texts["shard"][0].as_py()])
-        words, running = words.sort_by("word"), contiguous(texts["words"])
+        words, running = words.sort_by("word"), contiguous(texts.sort_by("lot")["words"])
         tokens = positions_in(running.flatten(), contiguous(words["word"]))
         rarity = self.common_share * total / words["occurrences"].to_numpy()
         used = (tokens >= 0) & (random.random(len(tokens)) < (np.sqrt(rarity) + rarity)[tokens])
@@ -133,7 +137,7 @@ def _plan_waves(total_words: int) -> list[range]:
     """The shard numbers of each wave. Early waves are narrow, so that later ones share one orientation."""
     shard_words = min(max(total_words / _PREFERRED_SHARDS, _MIN_SHARD_WORDS), _MAX_SHARD_WORDS)
     shard_count = math.ceil(total_words / shard_words)
-    waves, start, width = [], 0, _WAVE_GROWTH
+    waves, start, width = [], 0, _FIRST_WAVE
     while start < shard_count:
         waves.append(range(start, min(start + width, shard_count)))
         start, width = start + width, width * _WAVE_GROWTH

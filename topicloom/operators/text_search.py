@@ -8,13 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import as_lists, contiguous, positions_in, row_offsets
+from topicloom.functions.batches import contiguous, positions_in
 from topicloom.functions.matching import Characters, Matches, first_matches
 from topicloom.functions.text import WHITE_SPACE, strip_white_space
 from topicloom.operators.keywords import MIN_TERM_LENGTH
 from topicloom.operators.lexicon import Lexicon
 from topicloom.operators.ranking import top_per_group
-from topicloom.operators.segmenter import Segmenter, stripped_texts
+from topicloom.operators.segmenter import Segmenter
 from topicloom.runtime import materialize, sized_for_join
 
 
@@ -24,22 +24,22 @@ def match_topics(topics: DataFrame, articles: DataFrame) -> DataFrame:
     An article matches if its stripped title or its stripped content contains the topic.
     """
     words = materialize(topics.selectExpr("topic AS word").where("word != ''"))
-    # Title and content are searched as one text. A space keeps them apart, as no searched word has one.
+    # Title and content are searched as one text. A tab keeps them apart, as no searched word has one.
     texts = articles.select(
         "id",
         "create_time",
         F.coalesce(strip_white_space("title"), F.lit("")).alias("title"),
-        strip_white_space("content").alias("content"),
-    ).selectExpr("id", "create_time", "length(title) AS title_length", "concat_ws(' ', title, content) AS text")
+        F.replace("content", F.lit("\t")).alias("content"),
+    ).selectExpr("id", "create_time", "length(title) AS title_length", "concat_ws('\t', title, content) AS text")
 
     def first_places(text: Characters, matches: Matches, listed: pa.Table) -> list[pa.Array]:
         rows, first = first_matches(text, matches)
         found = [contiguous(listed["word"]).take(first.entry), pa.array(first.start - text.bounds[rows])]
-        return [as_lists(row_offsets(rows, text.text_count), pa.StructArray.from_arrays(found, ["word", "place"]))]
+        return [text.lists_by_row(rows, pa.StructArray.from_arrays(found, ["word", "place"]))]
 
     matched = (
-        Lexicon(words.where(~F.col("word").rlike(WHITE_SPACE)))
-        .scan(texts, first_places, "found array<struct<word: string, place: long>>")
+        Lexicon(words.where(~F.col("word").rlike(f"[{WHITE_SPACE}]")))
+        .scan(texts, first_places, "found array<struct<word: string, place: long>>", WHITE_SPACE.replace("\t", ""))
         .select("id", "create_time", "title_length", F.inline("found"))
         .groupBy("word")
         .agg(
@@ -69,11 +69,9 @@ def edge_support(edges: DataFrame, texts: DataFrame) -> DataFrame:
         mentioned = pa.array(rows << 32 | positions_in(sources, names))
         both = positions_in(rows[owner] << 32 | positions_in(targets, names), mentioned) >= 0
         found = pa.StructArray.from_arrays([sources.take(owner[both]), targets.filter(both)], ["src", "dst"])
-        return [as_lists(row_offsets(rows[owner[both]], text.text_count), found)]
+        return [text.lists_by_row(rows[owner[both]], found)]
 
-    found = Lexicon(words).scan(
-        stripped_texts(texts.select("text")), links_within, "links array<struct<src: string, dst: string>>"
-    )
+    found = Lexicon(words).scan(texts.select("text"), links_within, "links array<struct<src: string, dst: string>>")
     counts = materialize(found.select(F.inline("links")).groupBy("src", "dst").agg(F.count("*").alias("both_articles")))
     singles = sized_for_join(counts.where("src = dst").drop("dst"))
     totals = ["src_articles", "dst_articles", "both_articles"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import FIRST_HAN, LAST_HAN
+from topicloom.functions.matching import is_han
 from topicloom.operators.ranking import number_rows
+from topicloom.operators.segmenter import Pieces, Segmenter
 from topicloom.runtime import materialize
 
 # How often a word must occur to get a vector.
@@ -76,19 +79,17 @@ def estimate_vocabulary_sizes(bags: DataFrame, look_back: int) -> DataFrame:
     )
 
 
-def dictionary_coverage(tagged: DataFrame) -> DataFrame:
-    """Per ``day``: how many pieces are dictionary words, against the Han characters left over.
+def dictionary_coverage(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Per ``day`` of ``texts``: how many pieces are dictionary words, against the Han characters left over."""
+
+    def tally(pieces: Pieces) -> list[pa.Array]:
+        known = pieces.entries >= 0
+        kinds = np.ones_like(known), known, ~known & is_han(pieces.text.points[pieces.starts])
+        return [pa.array(np.diff(np.append(0, np.cumsum(kind))[pieces.offsets()])) for kind in kinds]
 
-    ``tagged`` has ``terms`` whose ``tag`` is null for pieces outside the dictionary.
-    """
-    stray_han = f"term.tag IS NULL AND term.word BETWEEN '{FIRST_HAN}' AND '{LAST_HAN}'"
     return (
-        tagged.groupBy("day")
-        .agg(
-            F.expr("count(*) AS articles"),
-            F.expr("sum(size(terms)) AS words"),
-            F.expr("sum(size(array_compact(terms.tag))) AS known_words"),
-            F.expr(f"sum(size(filter(terms, term -> {stray_han}))) AS unknown_han"),
-        )
+        segmenter.summarize(texts, tally, "words long, known_words long, unknown_han long")
+        .groupBy("day")
+        .agg(F.count("*").alias("articles"), *(F.sum(name).alias(name) for name in ("words", "known_words", "unknown_han")))
         .withColumn("coverage", F.expr("try_divide(known_words, known_words + unknown_han)"))
     )

@@ -17,7 +17,7 @@ from topicloom.operators.dictionary import (
 from topicloom.operators.dictionary_learning import grow_dictionary, refit_frequencies
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import dictionary_coverage
-from topicloom.runtime import materialize, output_folder, spread
+from topicloom.runtime import output_folder, spread
 from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.inputs import Inputs, Source
 from topicloom.sources.sinks import write_table
@@ -56,7 +56,7 @@ def dictionary_coverage_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Track per day how much of the news the dictionary covers, to see when it needs new words."""
     inputs = Inputs(spark, source)
     texts = inputs.article_texts(day_of(), where=F.isnotnull("create_time"))
-    return dictionary_coverage(Segmenter(materialize(inputs.dictionary())).terms(texts, "tag"))
+    return dictionary_coverage(texts, Segmenter(inputs.dictionary_words()))
 
 
 def dictionary_frequency_refit(

@@ -14,7 +14,7 @@ from topicloom.operators.neighbors import ExactSearch
 from topicloom.operators.text_search import edge_support
 from topicloom.operators.topics import known_topics, topics_of_day
 from topicloom.runtime import materialize, output_folder
-from topicloom.sources.batch_tables import BatchTable, KeyedTable
+from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -100,15 +100,13 @@ def graph_day_changes(
     """
     folder, inputs, today = output_folder(spark, output), Inputs(spark, source), resolve_day(day)
     search, graph = ExactSearch(inputs.vectors()), stored_graph(spark, folder)
-    changes = BatchTable(spark, f"{folder}/changes", "layer int, src string, dst string, change string")
     batch = today.toordinal()
     if graph.next_batch() == 0:
         graph.upsert(batch - 1, expand(topics_of_day(inputs.mentions(), today - timedelta(days=1)), search, layers))
-    if not changes.has(batch):
+    if not graph.has(batch):
         new = expand(topics_of_day(inputs.mentions(), today), search, layers)
-        changes.append(batch, graph_reports.edge_changes(graph.read(), new))
-    graph.upsert(batch, changes.read([batch]), deleted=F.col("change") == "removed")
-    return changes.read([batch])
+        graph.upsert(batch, graph_reports.edge_changes(graph.read(), new), deleted=F.col("change") == "removed")
+    return graph.changes(batch).selectExpr("layer", "src", "dst", "if(deleted, 'removed', 'added') AS change")
 
 
 def stored_graph(spark: SparkSession, folder: str) -> KeyedTable:

@@ -18,7 +18,7 @@ from topicloom.sources.sinks import write_table
 def segment_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the basic and the precise mode against the hand-cut sentences."""
     inputs = Inputs(spark, source)
-    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences").select("terms")))
+    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences"), "sentence_id"))
     basic, precise = (
         cut_accuracy(segment(sentences, dictionary, mode)).withColumn("mode", F.lit(mode))
         for mode, dictionary in ((BASIC, inputs.dictionary_words()), (PRECISE, inputs.dictionary()))
@@ -33,7 +33,8 @@ def segment_model_train(spark: SparkSession, source: Source, *, output: str | No
     ``accuracy``, and the ``model``, which ``BoundaryLearner.cut`` applies to any text.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences"))).select("*", fold_of("text"))
+    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences"), "sentence_id"))
+    sentences = materialize(sentences.select("*", fold_of("text"))).where("text != ''")
     learner = BoundaryLearner(inputs.dictionary())
     model = write_table(learner.train(sentences), f"{folder}/model")
     cut = write_table(learner.cut(sentences, "sentence_id", model).join(sentences, "sentence_id"), f"{folder}/held_out")
@@ -48,7 +49,7 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
     their ``accuracy``, and the ``model``, which ``tag_words`` applies to segmented text.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    sentences = spread(inputs.table("tagged_sentences"))
+    sentences = spread(inputs.table("tagged_sentences"), "sentence_id")
     examples = materialize(labelled_examples(sentences, "sentence_id", written_tags(inputs.dictionary_lines())))
     model = write_table(train_classifier(examples), f"{folder}/model")
     tagged = write_table(held_out_tags(examples, "sentence_id", model), f"{folder}/held_out")

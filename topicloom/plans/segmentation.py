@@ -13,7 +13,7 @@ from topicloom.operators.dictionary import dictionary_words
 from topicloom.operators.modes import BASIC, LEARNING, PRECISE, segment, segment_with_tags
 from topicloom.operators.segmenter import Segmenter
 from topicloom.runtime import output_folder, spread
-from topicloom.sources.batch_tables import BatchTable, KeyedTable
+from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -66,23 +66,22 @@ def resegment_after_additions(
     """Bring the stored basic cut of the corpus up to date with the additions; return the changed articles.
 
     The first run stores the cut under the old dictionary in ``segmented``. Only articles whose cut
-    changes are written again, and listed in ``changes``. Each new state of the additions has the next
-    ``update`` number; repeating a number, finished or not, gives the same result.
+    changes are written again. Each new state of the additions has the next ``update`` number;
+    repeating a number, finished or not, gives the same result.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     corpus = segmented_corpus(spark, folder)
-    changes = BatchTable(spark, f"{folder}/changes", "id bigint, old_count int, new_count int, words array<string>")
     if not corpus.has(0):
-        corpus.upsert(0, Segmenter(inputs.dictionary_words()).words(inputs.article_texts("id")))
-    if not changes.has(update):
+        cut = Segmenter(inputs.dictionary_words()).words(inputs.article_texts("id"))
+        corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
+    if not corpus.has(update):
         merged = Segmenter(inputs.dictionary_words().union(dictionary_words(inputs.addition_lines())))
-        stored = spread(corpus.read()).selectExpr("id", "size(words) AS old_count", "array_join(words, ' ') AS old_cut")
+        stored = spread(corpus.read(), "id").selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
         recut = merged.words(stored.withColumn("text", F.col("old_cut")))
-        changes.append(update, recut.where("array_join(words, ' ') != old_cut").withColumn("new_count", F.size("words")))
-    corpus.upsert(update, changes.read([update]))
-    return changes.read([update])
+        corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))
+    return corpus.changes(update).selectExpr("id", "old_count", "size(words) AS new_count", "words")
 
 
 def segmented_corpus(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored cut of every article."""
-    return KeyedTable(spark, f"{folder}/segmented", "id bigint, words array<string>", ["id"])
+    """The stored cut of every article, with its number of words before it last changed."""
+    return KeyedTable(spark, f"{folder}/segmented", "id bigint, words array<string>, old_count int", ["id"])

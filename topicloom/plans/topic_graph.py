@@ -45,15 +45,18 @@ def run_job(spark: SparkSession, settings: Settings) -> DataFrame:
         save_model(train_on_articles(inputs, settings.segment_mode, ids), settings.locations.model)
     vectors = inputs.vectors()
 
+    search = ApproximateSearch(vectors) if settings.approximate else ExactSearch(vectors)
+    layers = Layers(settings.first_layer, settings.second_layer)
     if settings.topics is None:
         of_day = known_topics(topics_of_day(inputs.mentions(), settings.day), vectors)
         seeds = materialize(of_day.selectExpr("topic", "double(mentions) AS weight"))
+        graph = expand(seeds, search, layers)
     else:
-        seeds = list_entries(spark.range(1).select(F.lit(settings.topics).alias("input_topic"))).drop("position")
+        entries = list_entries(spark.range(1, numPartitions=1).withColumn("input_topic", F.lit(settings.topics)))
+        seeds = entries.select("topic", "weight")
         write_table(unknown_topics(seeds, vectors), settings.missing_path)
+        graph = expand_each(_with_layer_sizes(entries, layers), "id", search)
 
-    search = ApproximateSearch(vectors) if settings.approximate else ExactSearch(vectors)
-    graph = expand(seeds, search, Layers(settings.first_layer, settings.second_layer))
     edges = with_word_numbers(graph, vectors).select(_EDGE_COLUMNS)
     if settings.output_format == "parquet":
         write_table(seeds, topic_list_path(settings.result_path))
@@ -134,14 +137,17 @@ def topic_graph_backfill(
     for start in range(0, max(len(days), 1), days_per_step):
         step = days[start : start + days_per_step]
         own = seeds.where(F.col("day").isin(step))
-        sized = own.withColumns({"first_layer": F.lit(layers[0]), "second_layer": F.lit(layers[1])})
-        replace_partitions(expand_each(sized, "day", search), f"{folder}/edges", "day")
+        replace_partitions(expand_each(_with_layer_sizes(own, layers), "day", search), f"{folder}/edges", "day")
         replace_partitions(own, f"{folder}/seeds", "day")
         progress.upsert(progress.next_batch(), _day_table(spark, step))
     edges = spark.read.schema(_BACKFILL_TABLES["edges"]).parquet(f"{folder}/edges")
     return edges.select("day", "layer", "src", "dst", "rank")
 
 
+def _with_layer_sizes(seeds: DataFrame, layers: Layers) -> DataFrame:
+    return seeds.withColumns({"first_layer": F.lit(layers[0]), "second_layer": F.lit(layers[1])})
+
+
 def _reopen_days(spark: SparkSession, folder: str, progress: KeyedTable, days: list[date]) -> None:
     """Mark ``days`` unfinished, then empty them, so that one which has lost all its seeds keeps no rows."""
     progress.upsert(progress.next_batch(), _day_table(spark, days), deleted=F.lit(True))

@@ -58,7 +58,7 @@ def topic_article_matches(
 ) -> DataFrame:
     """Link a day's topics to the recent articles whose title or content contains them."""
     inputs = Inputs(spark, source)
-    recent = spread(inputs.table("news_articles").where(within_days(day, look_back)))
+    recent = spread(inputs.table("news_articles").where(within_days(day, look_back)), "id")
     return match_topics(topics.topics_of_day(inputs.mentions(), day), recent)
 
 

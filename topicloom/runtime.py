@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicloom.sources.filesystem import temporary_folder
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,17 +48,32 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``frame`` as Parquet in a new folder of the shared scratch space, and remove that folder afterwards.
+
+    For corpus-sized data: it is far more compact than a checkpoint, and filters skip most of it.
+    """
+    spark = frame.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of a few files to all cores before heavy per-row work; leave a wide scan alone."""
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out a scan of a few files to all cores before heavy per-row work; leave a wide scan alone.
+
+    Dealing by a ``unique_key``, where there is one, spares the sort that dealing in turn needs.
+    """
     cores = parallelism(scan.sparkSession)
-    if len(scan.inputFiles()) >= cores and scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    # Spark splits even one small file into a partition per core, so partitions prove little on their own.
+    width = len(scan.inputFiles()) or scan.rdd.getNumPartitions() // 2
+    return scan if width >= cores else scan.repartition(cores, *unique_key)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -86,7 +105,7 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
         return f"16L + coalesce(16L * size({value}) + octet_length(array_join({value}, '')), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"16L + coalesce(8L * size({value}), 0)"
+        return f"16L + coalesce({4 if kind.elementType == T.FloatType() else 8}L * size({value}), 0)"
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
         raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
     return "8L"

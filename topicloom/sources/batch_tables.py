@@ -82,16 +82,20 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of some key columns, only those that it lists."""
         snapshot, changes = self._current_batches()
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.union(self._snapshots.read(snapshot))
-        columns = rows.columns[:-2]
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            rows = top_per_group(rows, self._keys, [F.desc("_batch")], 1, name="_age")
+        later = changes if snapshot else changes[1:]
+        parts = [self._snapshots.read(snapshot) if snapshot else self._changes.read(changes[:1]), self._changes.read(later)]
+        columns = parts[0].columns[:-2]
+        rows, changed = parts if matching is None else (part.join(matching, matching.columns, "left_semi") for part in parts)
+        if later:
+            # The bulk of the table is only filtered by the changed keys, and not shuffled if those are few.
+            latest = top_per_group(changed, self._keys, [F.desc("_batch")], 1, "_age") if later[1:] else changed
+            rows = rows.join(changed, self._keys, "left_anti").unionByName(latest.drop("_age"))
         return rows.where("NOT _deleted").select(columns)
 
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that ``batch`` wrote, with whether it ``deleted`` them."""
+        return self._changes.read([batch]).drop("_batch").withColumnRenamed("_deleted", "deleted")
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.finished()[-1:]
         return snapshot, [batch for batch in self._changes.finished() if batch > max(snapshot, default=-1)]

@@ -1,7 +1,11 @@
-"""Read-only questions to whichever Hadoop file system a path belongs to."""
+"""Access to whichever Hadoop file system a path belongs to."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,6 +42,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().getPath()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name inside ``parent``, and remove that folder alone afterwards."""
+    own_folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    system, located = _locate(spark, own_folder)
+    system.mkdirs(located)
+    try:
+        yield own_folder
+    finally:
+        system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -69,7 +69,7 @@ class Inputs:
         articles = self.table("news_articles").where(F.isnotnull(text))
         if where is not None:
             articles = articles.where(where)
-        return spread(articles.select(*columns, F.col(text).alias("text")))
+        return spread(articles, "id").select(*columns, F.col(text).alias("text"))
 
     def training_texts(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
         """Like ``article_texts``, for the articles that are fit for training."""

@@ -37,7 +37,7 @@ def grow_corpus(
     """Append the words of streamed ``articles`` that are fit for training, and add them to the counts."""
 
     def store(texts: DataFrame, batch: int) -> None:
-        corpus.append(batch, segmenter.words(spread(texts)))
+        corpus.append(batch, segmenter.words(spread(texts, "id")))
         if vocabulary.has(batch):
             return
         # A text's running words count as occurrences, and its distinct words, listed after them, as articles.
@@ -59,7 +59,7 @@ def append_keywords(
     """Append the ``count`` best keywords of each of the streamed ``articles``."""
 
     def store(texts: DataFrame, batch: int) -> None:
-        keywords.append(batch, extractor.keywords(segmenter.word_counts(spread(texts), MIN_TERM_LENGTH), "id", count))
+        keywords.append(batch, extractor.keywords(segmenter.word_counts(spread(texts, "id"), MIN_TERM_LENGTH), "id", count))
 
     return articles.selectExpr("id", "content AS text").writeStream.foreachBatch(store)
 
