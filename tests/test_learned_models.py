@@ -39,7 +39,7 @@ def test_learned_boundaries_beat_both_dictionary_cuts(spark, sample_tables, outp
     unlabelled = [(-1, " "), (-2, None), *((key, " ".join("".join(words))) for key, words in truth.items())]
     learner = BoundaryLearner(Inputs(spark, sample_tables).dictionary())
     texts, model = spark.createDataFrame(unlabelled, "id long, text string"), spark.read.parquet(f"{output}/model")
-    applied = dict(learner.cut(texts, "id", model).collect())
+    applied = dict(learner.cut(texts, model).collect())
     assert applied.pop(-1) == [] and applied.keys() == truth.keys()
     assert brute_force.cut_scores([(truth[key], words) for key, words in applied.items()])[3] >= f1
 

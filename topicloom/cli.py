@@ -20,7 +20,7 @@ from topicloom.plans.topic_graph import run_job
 from topicloom.session import build_session
 from topicloom.settings import InvalidSettings, read_settings
 from topicloom.sources.inputs import Inputs, Locations
-from topicloom.sources.models import ModelNotReady
+from topicloom.sources.sinks import NotAnOutput
 from topicloom.sources.tables import SCHEMAS, SchemaMismatch
 
 Action = Callable[[SparkSession], DataFrame]
@@ -28,7 +28,8 @@ Action = Callable[[SparkSession], DataFrame]
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The functions in ``topicloom.plans`` that take a session and a source, by name."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: job
         for module in modules
@@ -58,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result.write.parquet(options.save)
         else:
             result.show(options.show, truncate=60)
-    except (InvalidSettings, ModelNotReady, SchemaMismatch, FileNotFoundError) as error:
+    except (InvalidSettings, NotAnOutput, SchemaMismatch, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     return 0
@@ -77,7 +78,8 @@ def _prepare(options: argparse.Namespace) -> Action:
     job, parameters = named_jobs()[options.name], dict(options.parameters)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(parameters.keys() - accepted):
-        raise InvalidSettings(f"{options.name} takes {', '.join(accepted) or 'no parameters'}, not {', '.join(unknown)}")
+        offered = ", ".join(accepted) or "no parameters"
+        raise InvalidSettings(f"{options.name} takes {offered}, not {', '.join(unknown)}")
     return lambda spark: job(spark, locations, **parameters)
 
 

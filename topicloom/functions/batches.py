@@ -1,11 +1,15 @@
-"""Conversions between Arrow batches and NumPy arrays."""
+"""Small helpers for working on Arrow batches with NumPy."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_HALF_BITS = 32
+
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """``column`` as a single array."""
@@ -23,11 +27,34 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(np.arange(len(matrix) + 1) * matrix.shape[1], pa.array(matrix.ravel()))
 
 
-def as_lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """``values`` grouped into the lists that start at ``offsets``; the last offset is the end."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def offsets_of(sizes: np.ndarray) -> np.ndarray:
+    """Where items of the given ``sizes`` start when laid end to end, and last where they end."""
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def divide(sizes: np.ndarray, budget: int) -> list[slice]:
+    """Divide rows of the given ``sizes`` into consecutive parts that add up to about ``budget``."""
+    part = np.cumsum(sizes, dtype=np.int64) // budget
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
+
+
 def positions_in(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
     """The position of each value in ``known``, or -1."""
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of non-negative 32-bit numbers; the numbers sort as the pairs do."""
+    return first.astype(np.int64, copy=False) << _HALF_BITS | second
+
+
+def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in ascending order, as two arrays, and how often each occurs."""
+    keys, counts = np.unique(pair_keys(first, second), return_counts=True)
+    return keys >> _HALF_BITS, keys.astype(np.int32), counts

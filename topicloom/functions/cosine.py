@@ -1,7 +1,7 @@
-"""Comparing a block of query vectors with a block of word vectors.
+"""Comparing a batch of query vectors with a block of word vectors.
 
 A fast product in single precision rules out the words that cannot qualify even allowing for its
-rounding error. The cosines of the few others are then taken in double precision.
+rounding error. The cosines of the few others, the *contenders*, are then taken in double precision.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.batches import contiguous, positions_in, to_matrix
+from topicloom.functions.batches import as_lists, contiguous, from_matrix, pair_keys, positions_in, to_matrix
 
 # Cosines are compared after rounding to six decimals, so that summation order cannot decide a rank.
 _MILLION = 1_000_000
@@ -46,11 +46,11 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.R
         rough[banned_rows[banned] - offset, banned_words[banned]] = -np.inf
         rows, columns, cosines = _contenders(vectors, matrix, rough, _reached_by(rough, wanted.max()))
 
-        # Contenders come ordered by query and word. One packed key sorts them by query, cosine and word.
+        # Contenders come ordered by query and word, so a stable sort leaves ties to the smaller word.
         shortfall = _MILLION - np.rint(cosines * _MILLION).astype(np.int64)
-        order = np.sort((rows << 21 | shortfall) << 32 | np.arange(len(rows))) & 0xFFFFFFFF
-        rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, rows)
-        wins = rank <= wanted[rows]
+        order = np.argsort(pair_keys(rows, shortfall), kind="stable")
+        rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(vectors)))[rows]
+        wins = np.flatnonzero(rank <= wanted[rows])
         yield pa.record_batch(
             {
                 "src": queries["src"].take(offset + rows[wins]),
@@ -62,13 +62,28 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.R
         )
 
 
+def nearest_to_members(wanted: pa.RecordBatch, block: WordBlock) -> Iterator[pa.RecordBatch]:
+    """For each row (``src``, ``k``) that names a word of the block, that word's ``k`` nearest others."""
+    words, matrix = block
+    places = positions_in(wanted["src"], words)
+    members = wanted.filter(places >= 0)
+    queries = {
+        "src": members["src"],
+        "vector": from_matrix(matrix[places[places >= 0]]),
+        "k": members["k"],
+        "excluded": as_lists(np.arange(len(members) + 1), members["src"]),
+    }
+    return nearest_in_block(pa.record_batch(queries), block)
+
+
 def pairs_in_block(queries: pa.RecordBatch, block: WordBlock, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each query (``src``, ``vector``), the larger words of the block that reach ``threshold``."""
     words, matrix = block
     for offset, vectors, rough in _rough_cosines(queries, matrix):
         rows, columns, cosines = _contenders(vectors, matrix, rough, threshold)
-        pairs = pa.record_batch({"src": queries["src"].take(offset + rows), "dst": words.take(columns), "similarity": cosines})
-        yield pairs.filter(pc.and_(pc.less(pairs["src"], pairs["dst"]), cosines.round(6) >= threshold))
+        sources, targets = queries["src"].take(offset + rows), words.take(columns)
+        pairs = pa.record_batch({"src": sources, "dst": targets, "similarity": cosines})
+        yield pairs.filter(pc.and_(pc.less(sources, targets), cosines.round(6) >= threshold))
 
 
 def _rough_cosines(queries: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

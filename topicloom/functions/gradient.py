@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from topicloom.functions.batches import offsets_of
+
 _BLOCK = 64
 _SHARED_NOISE = 32
 _MAX_STEP = 0.5
@@ -31,25 +33,16 @@ def descend(
     """
     if not len(tokens):
         return
-    position, filler = np.arange(len(tokens)), -len(tokens) % _BLOCK
-    reach = random.integers(1, window + 1, len(tokens))
-    back = np.minimum(reach, position - np.searchsorted(texts, texts, "left"))
-    ahead = np.minimum(reach, np.searchsorted(texts, texts, "right") - 1 - position)
-    back, ahead = (np.pad(side, (0, filler)).reshape(-1, _BLOCK) for side in (back, ahead))
-
-    # Each block's partners are its own tokens, a window's worth on either side, and its noise words.
-    padded = np.pad(tokens, (window, filler + window))
-    nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
-    odds = np.cumsum(np.bincount(tokens) ** 0.75)
-    noise = np.searchsorted(odds, random.random((len(nearby), _SHARED_NOISE)) * odds[-1])
-    partners = np.hstack([nearby, noise]).astype(np.int32)
-    targets = np.repeat(np.float32([1, -1]), [nearby.shape[1], _SHARED_NOISE])
+    back, ahead = _reaches(texts, window, random)
+    partners = _partners(tokens, window, random)
+    targets = np.repeat(np.float32([1, -1]), [_BLOCK + 2 * window, _SHARED_NOISE])
     weights, places = _pair_weights(window, negatives), np.arange(_BLOCK)
 
     for block, rate in zip(random.permutation(len(partners)), np.linspace(*rates, len(partners)).tolist()):
         others = partners[block]
         centres = others[window : window + _BLOCK]
         centre_rows, other_rows = vectors.take(centres, axis=0), contexts.take(others, axis=0)
+        # tanh(x / 2) is the logistic function, stretched to run from -1 to 1.
         error = targets - np.tanh(0.5 * centre_rows @ other_rows.T)
         error *= weights[places, back[block], ahead[block]]
         error *= 0.5 * rate
@@ -57,11 +50,29 @@ def descend(
         contexts[others] = other_rows + _steps(others, error.T, centre_rows)
 
 
+def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> list[np.ndarray]:
+    """By block and place: how far each token looks back and ahead, a random distance within its text."""
+    position, bounds = np.arange(len(texts)), offsets_of(np.bincount(texts))
+    reach = random.integers(1, window + 1, len(texts))
+    rooms = position - bounds[texts], bounds[texts + 1] - 1 - position
+    return [np.pad(np.minimum(reach, room), (0, -len(texts) % _BLOCK)).reshape(-1, _BLOCK) for room in rooms]
+
+
+def _partners(tokens: np.ndarray, window: int, random: np.random.Generator) -> np.ndarray:
+    """By block: its own tokens with a window's worth on either side, and then its noise words."""
+    padded = np.pad(tokens, (window, -len(tokens) % _BLOCK + window))
+    nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
+    odds = np.cumsum(np.bincount(tokens) ** 0.75)
+    noise = np.searchsorted(odds, random.random((len(nearby), _SHARED_NOISE)) * odds[-1])
+    return np.hstack([nearby, noise]).astype(np.int32)
+
+
 def _pair_weights(window: int, negatives: int) -> np.ndarray:
     """How much each partner counts, by a token's place in its block and its reach back and ahead."""
-    place, back, ahead, partner = np.ogrid[:_BLOCK, : window + 1, : window + 1, -window : _BLOCK + window + _SHARED_NOISE]
+    first_noise = _BLOCK + window
+    place, back, ahead, partner = np.ogrid[:_BLOCK, : window + 1, : window + 1, -window : first_noise + _SHARED_NOISE]
     is_near = (place - back <= partner) & (partner <= place + ahead) & (partner != place)
-    return np.where(partner < _BLOCK + window, is_near, (back + ahead) * negatives / _SHARED_NOISE).astype(np.float32)
+    return np.where(partner < first_noise, is_near, (back + ahead) * negatives / _SHARED_NOISE).astype(np.float32)
 
 
 def _steps(words: np.ndarray, error: np.ndarray, partner_rows: np.ndarray) -> np.ndarray:

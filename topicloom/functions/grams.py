@@ -6,12 +6,13 @@ and joins several times faster than a string.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from topicloom.functions.batches import positions_in
+from topicloom.functions.batches import count_pairs, pair_keys
 from topicloom.functions.matching import Characters, is_han
 
 MAX_GRAM_LENGTH = 4
@@ -25,19 +26,19 @@ def count_grams(text: Characters, max_length: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(grams, return_counts=True)), names=["gram", "occurrences"])
 
 
-def count_surroundings(text: Characters, max_length: int, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
-    """How often each ``symbol`` stands before (``side`` 0) or after (1) each longer ``gram``, or each wanted one."""
+def count_surroundings(
+    text: Characters, max_length: int, is_wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """How often each ``symbol`` is ``seen`` before (``side`` 0) or after (1) each wanted, longer ``gram``."""
     before, at = _symbols(text)
-    for length, starts, grams in _grams_by_length(text, max_length):
-        if length == 1:
-            continue
-        listed = pa.array(np.unique(grams)) if wanted is None else wanted
-        places = positions_in(grams, listed)
-        starts, places = starts[places >= 0], places[places >= 0]
-        for side, symbols in enumerate([before[starts], at[starts + length]]):
-            pairs, seen = np.unique(places << 32 | symbols, return_counts=True)
-            columns = [listed.take(pairs >> 32), np.full(len(pairs), side, np.int32), pairs.astype(np.int32), seen]
-            yield pa.record_batch(columns, names=["gram", "side", "symbol", "seen"])
+    for length, starts, grams in islice(_grams_by_length(text, max_length), 1, None):
+        wanted = np.flatnonzero(is_wanted(grams))
+        numbered = pa.array(grams[wanted]).dictionary_encode()
+        for side, beside in enumerate([before[starts[wanted]], at[starts[wanted] + length]]):
+            numbers, symbols, seen = count_pairs(numbered.indices.to_numpy(), beside)
+            sides = np.full(len(seen), side, np.int32)
+            columns = {"gram": numbered.dictionary.take(numbers), "side": sides, "symbol": symbols, "seen": seen}
+            yield pa.record_batch(columns)
 
 
 def scored_repeats(text: Characters, max_length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -48,11 +49,12 @@ def scored_repeats(text: Characters, max_length: int) -> Iterator[tuple[np.ndarr
     rows = text.rows_at(np.arange(len(text)))
     before, at = _symbols(text)
     starts = np.flatnonzero(is_han(text.points))
+    # Strings are numbered anew at each length, starting from their text, so no two texts share a number.
     grams = rows[starts]
-    han_totals = np.bincount(grams, minlength=text.text_count)
+    han_totals = np.bincount(grams)
     count_at = np.zeros((max_length + 1, len(text)))
     for length in range(1, max_length + 1):
-        extended = grams << 32 | text.points[starts + length - 1]
+        extended = pair_keys(grams, text.points[starts + length - 1])
         _, grams, counts = np.unique(extended, return_inverse=True, return_counts=True)
         count_at[length, starts] = counts[grams]
         repeated = counts[grams] > 1
@@ -92,6 +94,6 @@ def _symbols(text: Characters) -> tuple[np.ndarray, np.ndarray]:
 
 def _entropy(grams: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each string, the entropy of the symbols seen beside it."""
-    pairs, seen = np.unique(grams << 32 | symbols, return_counts=True)
-    share = seen / counts[pairs >> 32]
-    return np.bincount(pairs >> 32, -share * np.log(share), minlength=len(counts))
+    grams, _, seen = count_pairs(grams, symbols)
+    share = seen / counts[grams]
+    return np.bincount(grams, -share * np.log(share), minlength=len(counts))

@@ -6,6 +6,7 @@ trie of the words together, so the Python loop runs once per word length and not
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -13,14 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.batches import as_lists, positions_in
+from topicloom.functions.batches import as_lists, divide, pair_keys, positions_in
 from topicloom.functions.text import FIRST_HAN, LAST_HAN, WHITE_SPACE
 
 _BATCH_BYTES = 1 << 20
-_POINT_BITS = 21
-_NO_CHARACTER = (1 << _POINT_BITS) - 1
+_NO_CHARACTER = sys.maxunicode + 1
 
-# Per depth: the edges into its nodes, as parent node and character in one number,
+# Per depth: the edges into its nodes, as pair keys of parent node and character,
 # and for each node the row of the word that ends there, or -1.
 Trie = list[tuple[pa.Array, np.ndarray]]
 
@@ -50,14 +50,13 @@ class Characters:
         self._joined = "".join(strings)
         self.points = np.frombuffer(self._joined.encode("utf-32-le"), np.uint32)
         self.bounds = np.cumsum([0, *map(len, strings)])
-        self.text_count = len(strings)
 
     def __len__(self) -> int:
         return len(self.points)
 
     def rows_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position lies in."""
-        return np.repeat(np.arange(self.text_count), np.diff(self.bounds))[positions]
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))[positions]
 
     def split_at(self, starts: np.ndarray) -> pa.StringArray:
         """The strings that run from each of the ascending ``starts`` to the next."""
@@ -66,10 +65,9 @@ class Characters:
         offsets = np.append(first_bytes[starts], len(utf8)).astype(np.int32)
         return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(utf8))
 
-    def lists_by_row(self, rows: np.ndarray, values: pa.Array) -> pa.ListArray:
-        """One list per text, of the ``values`` whose entry in ``rows`` is that text's number."""
-        offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=self.text_count)))
-        return as_lists(offsets, values.take(np.argsort(rows, kind="stable")))
+    def word_lists(self, starts: np.ndarray) -> pa.ListArray:
+        """The strings of ``split_at`` as one list per text; ``starts`` must include the start of each text."""
+        return as_lists(np.searchsorted(starts, self.bounds), self.split_at(starts))
 
 
 def text_batches(
@@ -77,10 +75,8 @@ def text_batches(
 ) -> Iterator[tuple[pa.RecordBatch, Characters]]:
     """Split batches between rows into parts of about ``max_bytes``, each with its stripped column ``text``."""
     for batch in batches:
-        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // max_bytes
-        starts = np.flatnonzero(np.diff(part, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield batch[start:end], Characters(batch["text"][start:end], skipped)
+        for part in divide(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
+            yield batch[part], Characters(batch["text"][part], skipped)
 
 
 def is_han(points: np.ndarray) -> np.ndarray:
@@ -97,7 +93,7 @@ def build_trie(words: pa.Array | pa.ChunkedArray) -> Trie:
     trie: Trie = []
     while len(rows):
         points = letters.points[letters.bounds[rows] + len(trie)]
-        edges, nodes = np.unique(nodes << _POINT_BITS | points, return_inverse=True)
+        edges, nodes = np.unique(pair_keys(nodes, points), return_inverse=True)
         ends = lengths[rows] == len(trie) + 1
         entries = np.full(len(edges), -1)
         entries[nodes[ends]] = rows[ends]
@@ -116,7 +112,7 @@ def find_matches(text: Characters, trie: Trie) -> Matches:
     found = [(starts[:0],) * 3]
     for depth, (edges, entries) in enumerate(trie):
         points = continuation[starts + depth] if depth else text.points
-        nodes = positions_in(nodes << _POINT_BITS | points, edges)
+        nodes = positions_in(pair_keys(nodes, points), edges)
         alive = np.flatnonzero(nodes >= 0)
         if not len(alive):
             break
@@ -130,5 +126,5 @@ def find_matches(text: Characters, trie: Trie) -> Matches:
 def first_matches(text: Characters, matches: Matches) -> tuple[np.ndarray, Matches]:
     """The first occurrence of each word in each text, ordered by text, and those texts' numbers."""
     rows = text.rows_at(matches.start)
-    _, first = np.unique(rows << 32 | matches.entry, return_index=True)
+    _, first = np.unique(pair_keys(rows, matches.entry), return_index=True)
     return rows[first], matches.where(first)

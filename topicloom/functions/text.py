@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # The range of Han characters.
 FIRST_HAN, LAST_HAN = chr(0x4E00), chr(0x9FCC)
-HAN = f"[{FIRST_HAN}-{LAST_HAN}]"
 # White space is ASCII white space and the ideographic space; padding is everything up to U+0020.
 WHITE_SPACE = "\t\n\v\f\r \N{IDEOGRAPHIC SPACE}"
 PADDING = "".join(map(chr, range(0x21)))
@@ -64,8 +63,11 @@ def sliding_windows(text: Column | str, shape: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=({shape}))."), 1)
 
 
-def character_classes(text: Column | str) -> Column:
-    """One letter per character of ``text``: ``a`` Latin letter, ``0`` digit, ``H`` Han, ``.`` other."""
-    for pattern, letter in ((r"[\p{IsLatin}\p{M}]", "a"), (r"\p{Nd}", "0"), (HAN, "H"), ("[^a0H]", ".")):
-        text = F.regexp_replace(text, pattern, letter)
-    return text
+def character_class(character: Column) -> Column:
+    """Whether ``character`` is 'han', 'latin', a 'digit' or 'other'."""
+    return (
+        F.when(starts_with_han(character), "han")
+        .when(character.rlike(r"\p{IsLatin}"), "latin")
+        .when(character.rlike(r"\p{Nd}"), "digit")
+        .otherwise("other")
+    )

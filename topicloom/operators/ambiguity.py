@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions import cuts
-from topicloom.functions.batches import as_lists
-from topicloom.functions.matching import Characters, Matches
-from topicloom.operators.lexicon import Lexicon
+from topicloom.functions.batches import as_lists, count_pairs
+from topicloom.operators.lexicon import Columns, Found, Lexicon
+from topicloom.runtime import store
 
-_SPANS = "spans array<struct<forward_words: array<string>, backward_words: array<string>, occurrences: long>>"
+_SPANS = "forward_words array<string>, backward_words array<string>, occurrences long, articles long"
 
 
 def ambiguous_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -22,29 +21,28 @@ def ambiguous_spans(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
     the span's ``occurrences`` and the number of ``articles`` it is in.
     """
     return (
-        Lexicon(dictionary.select("word"))
+        Lexicon(store(dictionary.select("word")))
         .scan(texts.select("text"), _conflicts, _SPANS)
-        .select(F.inline("spans"))
         .groupBy("forward_words", "backward_words")
-        .agg(F.sum("occurrences").alias("occurrences"), F.count("*").alias("articles"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("articles").alias("articles"))
         .selectExpr("array_join(forward_words, '') AS span", "*")
     )
 
 
-def _conflicts(text: Characters, matches: Matches, _words: pa.Table) -> list[pa.Array]:
-    """Per text, its distinct ambiguous spans with their number of occurrences."""
-    forward = cuts.piece_starts(cuts.longest_steps(len(text), matches))
-    backward = cuts.backward_starts(len(text), matches)
+def _conflicts(found: Found) -> Columns:
+    """The distinct ambiguous spans of a batch: both readings, occurrences, and the number of texts with them."""
+    text = found.text
+    forward = cuts.piece_starts(cuts.longest_steps(len(text), found.matches))
+    backward = cuts.backward_starts(len(text), found.matches)
     votes = np.bincount(np.concatenate([forward, backward]), minlength=len(text))
     shared = np.flatnonzero(votes == 2)
     disputed = np.unique(np.searchsorted(shared, np.flatnonzero(votes == 1)) - 1)
 
-    rows = text.rows_at(shared[disputed])
     spellings = text.split_at(shared).take(disputed).dictionary_encode().indices.to_numpy()
-    _, first, repeats = np.unique(rows << 32 | spellings, return_index=True, return_counts=True)
+    _, first, occurrences = np.unique(spellings, return_index=True, return_counts=True)
+    _, once_per_text, _ = count_pairs(text.rows_at(shared[disputed]), spellings)
     readings = [
         as_lists(np.searchsorted(starts, np.append(shared, len(text))), text.split_at(starts)).take(disputed[first])
         for starts in (forward, backward)
     ]
-    spans = pa.StructArray.from_arrays([*readings, pa.array(repeats)], ["forward_words", "backward_words", "occurrences"])
-    return [text.lists_by_row(rows[first], spans)]
+    return [*readings, occurrences, np.bincount(once_per_text)]

@@ -1,48 +1,64 @@
 """Learning word boundaries from hand-cut sentences, and measuring cuts against them.
 
-The learned cut corrects the precise cut. For each character it decides whether a word starts there,
-from how the dictionary cut the characters around it and from what those characters are.
+The learned cut corrects the precise cut. For each character, naive Bayes decides whether a word starts
+there, from how the dictionary cut the characters around it and from what those characters are. It is
+trained by counting. A model is a table of ``fold``, ``slot`` and ``weight``, the weight being log odds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import character_classes, sliding_windows, strip_white_space
-from topicloom.operators.classifier import UNSEEN, classify, train_classifier
-from topicloom.operators.segmenter import Segmenter
+from topicloom.functions.batches import offsets_of, pair_keys
+from topicloom.functions.boundary_cues import NO_CUE, SLOTS, cue_slots
+from topicloom.functions.text import strip_white_space
+from topicloom.operators.folds import FOLDS, UNSEEN, held_out_sums
+from topicloom.operators.lexicon import Columns
+from topicloom.operators.segmenter import Pieces, Segmenter
+from topicloom.runtime import lookup_table, materialize
 
-# One letter per character: Begins, is in the Middle of or Ends a word, is a Single word, or is Unknown.
-_ROLES = """array_join(transform(terms, term -> CASE
-                WHEN term.freq IS NULL THEN 'U'
-                WHEN length(term.word) = 1 THEN 'S'
-                ELSE concat('B', repeat('M', length(term.word) - 2), 'E') END), '')"""
+# A cue's counts are smoothed with this many examples drawn from its situation.
+_SMOOTHING = 3.0
+# Log odds this close to 0 leave the decision to the dictionary.
+_UNDECIDED = 0.01
 
 
 def hand_cut_sentences(sentences: DataFrame) -> DataFrame:
-    """Replace ``terms`` by their stripped, non-empty ``true_words`` and the ``text`` that these spell."""
-    words = F.filter(F.transform("terms.word", strip_white_space), lambda word: word != "")
-    return sentences.withColumn("true_words", words).drop("terms").withColumn("text", F.array_join("true_words", ""))
+    """Replace non-null ``terms`` by their stripped, non-empty ``true_words`` and the ``text`` that these spell."""
+    words = F.array_remove(F.array_compact(F.transform("terms.word", strip_white_space)), "")
+    cut = sentences.where("terms IS NOT NULL").withColumn("true_words", words).drop("terms")
+    return cut.withColumn("text", F.concat_ws("", "true_words"))
 
 
 def cut_accuracy(cut: DataFrame) -> DataFrame:
     """One row that compares ``words`` with ``true_words``: totals, ``precision``, ``recall`` and ``f1``.
 
-    A piece is correct if a true word has the same start and end.
+    Both lists must spell the same text. A piece is correct if a true word has the same start and end.
     """
-    # Per character, 2 where both cuts start a word, 1 where one does and 0 where neither does.
-    both = f"split({_starts('words')}, ''), split({_starts('true_words')}, '')"
-    votes = f"array_join(zip_with({both}, (own, given) -> if(own != given, '1', if(own = '1', '2', '0'))), '')"
-    return cut.selectExpr(
-        "coalesce(sum(size(true_words)), 0) AS true_words",
-        "coalesce(sum(size(words)), 0) AS cut_words",
-        f"coalesce(sum(regexp_count({votes}, '20*+(?!1)')), 0) AS correct",
-    ).selectExpr(
-        "*",
-        "try_divide(correct, cut_words) AS precision",
-        "try_divide(correct, true_words) AS recall",
-        "try_divide(2 * correct, true_words + cut_words) AS f1",
+    totals = ["true_words", "cut_words", "correct"]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            true, found = (pair_keys(bounds[:-1], bounds[1:]) for bounds in map(_boundaries, batch.columns))
+            correct = np.intersect1d(true, found, assume_unique=True)
+            yield pa.record_batch([[len(true)], [len(found)], [len(correct)]], names=totals)
+
+    return (
+        cut.select("true_words", "words")
+        .mapInArrow(tally, ", ".join(f"{name} long" for name in totals))
+        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in totals))
+        .selectExpr(
+            "*",
+            "try_divide(correct, cut_words) AS precision",
+            "try_divide(correct, true_words) AS recall",
+            "try_divide(2 * correct, true_words + cut_words) AS f1",
+        )
     )
 
 
@@ -53,50 +69,64 @@ class BoundaryLearner:
         self._segmenter = Segmenter(dictionary.select("word", "freq"), precise=True)
 
     def train(self, sentences: DataFrame) -> DataFrame:
-        """The models for sentences with ``fold``, ``text`` and ``true_words``."""
-        labelled = sentences.selectExpr("fold", "text", f"split({_starts('true_words')}, '') AS label")
-        return train_classifier(self._examples(labelled, ["fold"], F.col("label")))
-
-    def cut(self, texts: DataFrame, key: str, model: DataFrame) -> DataFrame:
-        """The ``key`` and learned ``words`` of each non-null ``text``, by the model of its ``fold`` if it has one."""
-        fold = F.col("fold") if "fold" in texts.columns else F.lit(UNSEEN)
-        examples = self._examples(texts.select(key, fold.alias("fold"), "text"), [key, "fold"])
-        decided = classify(examples, [key, "place", "letter", "was_start"], model)
-        spelled = F.expr("struct(place, if(coalesce(predicted = '1', was_start), concat(' ', letter), letter) AS letter)")
-        return (
-            decided.groupBy(key)
-            .agg(F.sort_array(F.collect_list(spelled)).alias("letters"))
-            .selectExpr(key, "array_remove(split(array_join(letters.letter, ''), ' '), '') AS words")
+        """The models of all folds, from sentences with ``fold``, ``text`` and ``true_words``."""
+        examples = self._segmenter.scan(
+            sentences.select("fold", "text", "true_words"), _examples, "fold int, situation int, slot int, starts int"
         )
-
-    def _examples(self, texts: DataFrame, kept: list[str], *per_character: Column) -> DataFrame:
-        """One example per character. Windows hold the two characters before it, itself and the next."""
-        text = F.array_join("terms.word", "")
-        windows = [
-            sliding_windows(F.concat(F.lit("  "), line, F.lit(" ")), "....").alias(name)
-            for name, line in (("letters", text), ("roles", F.expr(_ROLES)), ("classes", character_classes(text)))
-        ]
-        characters = F.posexplode_outer(F.arrays_zip(*windows, *per_character)).alias("place", "around")
+        counts = held_out_sums(examples.withColumn("seen", F.lit(1)), ["situation", "slot"], ["starts", "seen"])
+        counts = materialize(counts)
+        priors = counts.where("slot = situation").selectExpr("fold", "situation", "(starts + 0.5D) / (seen + 1) prior")
         return (
-            self._segmenter.terms(texts, "freq")
-            .select(*kept, characters)
-            .select(*kept, "place", "around.*")
-            .selectExpr(
-                "*",
-                "substr(letters, 3, 1) AS letter",
-                "substr(roles, 3, 1) NOT IN ('M', 'E') AS was_start",
-                "concat(substr(roles, 2, 2), substr(classes, 2, 2)) AS situation",
-                # Within and between longer words the dictionary is nearly always right.
-                "if(substr(roles, 2, 2) IN ('BE', 'BM', 'MM', 'ME', 'EB'), NULL, letters) AS doubtful",
-            )
-            .selectExpr(
-                "*",
-                """array(concat(roles, classes), substr(doubtful, 1, 1), substr(doubtful, 2, 1),
-                         substr(doubtful, 3, 1), substr(doubtful, 2, 2)) AS cues""",
+            counts.join(lookup_table(priors), ["fold", "situation"])
+            .groupBy("fold", "slot", F.expr("slot = situation AS is_situation"))
+            .agg(
+                F.expr("sum(starts) AS starts"),
+                F.expr("sum(seen) AS seen"),
+                F.expr("sum(prior * seen) / sum(seen) AS prior"),
             )
+            .withColumn("share", F.expr(f"(starts + {_SMOOTHING}D * prior) / (seen + {_SMOOTHING}D)"))
+            .withColumn("prior_odds", F.expr("prior / (1 - prior)"))
+            .selectExpr("fold", "slot", "ln(if(is_situation, prior_odds, share / (1 - share) / prior_odds)) AS weight")
         )
 
+    def cut(self, texts: DataFrame, model: DataFrame) -> DataFrame:
+        """Replace ``text`` by its learned ``words``, by the model of its ``fold`` if it has one.
+
+        A model has a fixed number of slots, so it is always broadcast and texts are cut where they lie.
+        """
+        is_held_out = "fold" in texts.columns
+        first_fold, fold_count = (0, FOLDS) if is_held_out else (UNSEEN, 1)
+        learnt = model.where(F.col("fold").between(first_fold, first_fold + fold_count - 1)).toArrow()
+        dense = np.zeros((fold_count, SLOTS), np.float32)
+        dense[learnt["fold"].to_numpy() - first_fold, learnt["slot"].to_numpy()] = learnt["weight"].to_numpy()
+        weights = texts.sparkSession.sparkContext.broadcast(dense)
+
+        def recut(pieces: Pieces) -> Columns:
+            text = pieces.text
+            slots = cue_slots(text, pieces.starts, pieces.entries >= 0)
+            log_odds = weights.value[_folds(pieces) if is_held_out else 0, slots].sum(axis=0)
+            is_start = np.append(log_odds > _UNDECIDED, True)
+            is_start[pieces.starts] = log_odds[pieces.starts] > -_UNDECIDED
+            is_start[text.bounds] = True
+            return [text.word_lists(np.flatnonzero(is_start[:-1]))]
+
+        return self._segmenter.summarize(texts, recut, "words array<string>")
+
+
+def _examples(pieces: Pieces) -> Columns:
+    """One row per character and slot: its fold, its situation, the slot, and 1 if a true word starts there."""
+    slots = cue_slots(pieces.text, pieces.starts, pieces.entries >= 0)
+    starts = np.zeros(len(pieces.text) + 1, np.int32)
+    starts[_boundaries(pieces.rows["true_words"])] = 1
+    cue, character = np.nonzero(slots != NO_CUE)
+    return [_folds(pieces)[character], slots[0, character], slots[cue, character], starts[character]]
+
+
+def _folds(pieces: Pieces) -> np.ndarray:
+    """The fold of each character."""
+    return np.repeat(pieces.rows["fold"].to_numpy(), np.diff(pieces.text.bounds))
+
 
-def _starts(words: str) -> str:
-    """SQL for one digit per character of ``words``: 1 where a word starts, else 0."""
-    return f"array_join(transform({words}, word -> rpad('1', length(word), '0')), '')"
+def _boundaries(word_lists: pa.Array) -> np.ndarray:
+    """Where the words start when all lists are laid end to end, and last where they end."""
+    return offsets_of(pc.utf8_length(word_lists.flatten()).to_numpy())

@@ -2,44 +2,28 @@
 
 An example has a coarse ``situation`` and an array of finer ``cues``, null where one does not apply.
 Within a situation, each cue is taken as independent evidence for the ``label``. The model is a table
-of ``feature``, ``label`` and ``weight``, so it may grow as large as the vocabulary.
-
-Examples are divided into folds. One pass gives a model for each fold that has not seen that fold, for
-honest evaluation, and a model of all examples under the fold ``UNSEEN``, for new data.
+of ``fold``, ``feature``, ``label`` and ``weight``, so it may grow as large as the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.folds import FOLDS, UNSEEN, held_out_sums
 from topicloom.runtime import lookup_table, materialize
 
-FOLDS = 4
-UNSEEN = -1
-
 _MAX_LABELS = 1000
 # A cue's label counts are smoothed with this many examples drawn from its situation.
 _SMOOTHING = 3.0
 
 
-def fold_of(content: Column | str) -> Column:
-    """The ``fold`` of a text. Equal texts share one, so no model is judged on a copy of what it saw."""
-    return F.pmod(F.xxhash64(content), F.lit(FOLDS)).cast("int").alias("fold")
-
-
 def train_classifier(examples: DataFrame) -> DataFrame:
     """The models of all folds, from examples with ``fold``, ``situation``, ``cues`` and ``label``."""
-    counts = materialize(
-        _features(examples.where("label IS NOT NULL"), ["fold", "label"])
-        .groupBy("fold", "context", "feature", "label")
-        .count()
-        .selectExpr(f"explode(array_remove(sequence({UNSEEN}, {FOLDS - 1}), fold)) AS fold", "* EXCEPT (fold)")
-        .groupBy("fold", "context", "feature", "label")
-        .agg(F.sum("count").alias("count"))
-    )
+    features = _features(examples.where("label IS NOT NULL"), ["fold", "label"]).withColumn("count", F.lit(1))
+    counts = materialize(held_out_sums(features, ["context", "feature", "label"], ["count"]))
     situations = counts.where("feature = context")
     priors = situations.selectExpr(
         "fold", "context", "label", "count / sum(count) OVER (PARTITION BY fold, context) AS prior"
@@ -81,7 +65,8 @@ def classify(examples: DataFrame, keys: Sequence[str], model: DataFrame) -> Data
 def _features(examples: DataFrame, kept: Sequence[str]) -> DataFrame:
     """One row per example and ``feature``. The situation is a feature too, and the ``context`` of the others."""
     return (
-        examples.selectExpr(*kept, "xxhash64(situation) AS context", "posexplode(concat(array(''), cues)) AS (slot, cue)")
+        examples.withColumn("context", F.xxhash64("situation"))
+        .selectExpr(*kept, "context", "posexplode(concat(array(''), cues)) AS (slot, cue)")
         .where("cue IS NOT NULL")
         .selectExpr(*kept, "context", "if(slot = 0, context, xxhash64(context, slot, cue)) AS feature")
     )

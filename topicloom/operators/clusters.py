@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.batches import from_matrix
 from topicloom.functions.cosine import unit_rows
-from topicloom.runtime import materialize, spread
+from topicloom.runtime import materialize, spread, store
 
 HAS_DIRECTION = "array_max(vector) > 0 OR array_min(vector) < 0"
 
@@ -54,14 +54,16 @@ def cluster_words(vectors: DataFrame, count: int = 20, iterations: int = 20) ->
 
     cluster = F.when(F.expr(HAS_DIRECTION), closest_centres(fit_centres(vectors, count, iterations), 1)[0])
     members = materialize(vectors.select("word", cluster.alias("cluster"), direction("vector").alias("direction")))
-    centres = materialize(
-        members.where("cluster IS NOT NULL")
-        .groupBy("cluster")
-        .agg(F.count("*").alias("words"), vector_to_array(Summarizer.mean(array_to_vector("direction"))).alias("centre"))
+    mean = vector_to_array(Summarizer.mean(array_to_vector("direction")))
+    centres = store(
+        members.where("cluster IS NOT NULL").groupBy("cluster").agg(F.count("*").alias("words"), mean.alias("centre"))
     )
-    normed = centres.withColumn("norm", F.expr("sqrt(aggregate(centre, 0D, (total, value) -> total + value * value))"))
-    product = "aggregate(zip_with(direction, centre, (a, b) -> a * b), 0D, (total, value) -> total + value)"
+    normed = centres.for_join().withColumn("norm", F.expr(f"sqrt({_dot_product('centre', 'centre')})"))
     words = members.join(normed, "cluster", "left").selectExpr(
-        "word", "cluster", f"if(norm = 0, 0D, {product} / norm) AS similarity"
+        "word", "cluster", f"if(norm = 0, 0D, {_dot_product('direction', 'centre')} / norm) AS similarity"
     )
-    return words, centres
+    return words, centres.rows
+
+
+def _dot_product(first: str, second: str) -> str:
+    return f"aggregate(zip_with({first}, {second}, (a, b) -> a * b), 0D, (total, value) -> total + value)"

@@ -23,9 +23,7 @@ def dictionary_words(lines: DataFrame) -> DataFrame:
 
 def load_dictionary(lines: DataFrame) -> DataFrame:
     """One row per ``word``, with the ``tag``, ``freq``, ``line_id`` and ``file_name`` of its last line."""
-    parsed = lines.select(
-        _field(0).alias("word"), _field(1).alias("tag"), parse_count(_raw_field(2)).alias("freq"), "line_id", "file_name"
-    )
+    parsed = lines.withColumns({"word": _field(0), "tag": _field(1), "freq": parse_count(_raw_field(2))})
     entry = f"""struct(if(freq IS NULL, '{DEFAULT_TAG}', tag) AS tag, coalesce(freq, {DEFAULT_FREQ}) AS freq,
                        line_id, file_name)"""
     last = parsed.where("word != ''").groupBy("word").agg(F.expr(f"max_by({entry}, line_id) AS entry"))

@@ -12,7 +12,7 @@ from topicloom.operators.new_words import NewWordCriteria, discover_compounds
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import count_vocabulary
-from topicloom.runtime import materialize
+from topicloom.runtime import materialize, store
 
 
 def refit_frequencies(texts: DataFrame, dictionary: DataFrame, iterations: int = 3) -> DataFrame:
@@ -24,7 +24,7 @@ def refit_frequencies(texts: DataFrame, dictionary: DataFrame, iterations: int =
     current = original.withColumn("freq", F.col("old_freq"))
     for _ in range(iterations):
         counts = count_vocabulary(Segmenter(current.select("word", "freq"), precise=True).word_counts(texts))
-        current = original.join(counts, "word", "left").selectExpr(*original.columns, "coalesce(occurrences, 0) AS freq")
+        current = original.join(counts.selectExpr("word", "occurrences AS freq"), "word", "left").fillna(0, "freq")
     return current
 
 
@@ -44,12 +44,12 @@ def grow_dictionary(
         runs = discover_compounds(texts, Segmenter(dictionary.drop("tag"), precise=True), dictionary, criteria)
         # One word can be spelled by several runs of pieces; its most frequent spelling stands for it.
         words = top_per_group(runs, ["word"], [F.desc("occurrences"), F.col("pieces")], 1)
-        found.append(
-            materialize(
-                words.select("word", F.lit(iteration).alias("iteration"), "pieces", "occurrences", "cohesion", "freedom")
-            )
+        added = store(
+            words.selectExpr("word", f"{iteration} AS iteration", "pieces", "occurrences", "cohesion", "freedom"),
+            count="count(*)",
         )
-        if found[-1].isEmpty():
+        found.append(added.rows)
+        if not added.totals["count"]:
             break
-        dictionary = dictionary.union(found[-1].select("word", F.lit(DEFAULT_TAG), "occurrences", F.lit(True)))
+        dictionary = dictionary.union(added.rows.select("word", F.lit(DEFAULT_TAG), "occurrences", F.lit(True)))
     return dictionary.drop("is_new"), reduce(DataFrame.union, found)

@@ -10,11 +10,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topicloom.operators.neighbors import NeighborSearch
 from topicloom.operators.vocabulary import number_words
-from topicloom.runtime import fits_broadcast, lookup_table, materialize
+from topicloom.runtime import lookup_table, materialize
 
 # The number of a word that the model lacks.
 NO_NUMBER = -1
@@ -53,7 +52,7 @@ def expand_each(seeds: DataFrame, scope: str, search: NeighborSearch) -> DataFra
 
 def with_word_numbers(edges: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add ``src_idx`` and ``dst_idx``: the places of the edge's ends among the sorted model words."""
-    numbers = number_words(vectors).hint("broadcast" if fits_broadcast(vectors.selectExpr("word", "0L")) else "merge")
+    numbers = number_words(vectors).for_join()
     return (
         edges.join(numbers.toDF("src", "src_idx"), "src", "left")
         .join(numbers.toDF("dst", "dst_idx"), "dst", "left")

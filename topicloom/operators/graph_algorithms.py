@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.runtime import lookup_table, materialize
+from topicloom.runtime import Stored, lookup_table, materialize, store
 
 _STEPS_PER_CHECKPOINT = 5
 _NEIGHBORS_PER_SALT = 100_000
@@ -18,16 +18,19 @@ _NEIGHBORS_PER_SALT = 100_000
 def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``word`` with its ``component`` (the smallest word in it) and that one's ``words`` and ``topics``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which need few iterations even for long chains.
+    A word's parent is its smallest neighbour. Each iteration links every word to its parent's parent
+    and moves its other links up to the parents, until only stars are left. That takes few iterations
+    even for long chains (Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
     """
-    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links = materialize(links.distinct())
-    while not _is_stars(links):
-        smallest = lookup_table(_smallest_neighbor(links).withColumnRenamed("high", "low"))
-        lifted = links.join(smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
-        merged = lifted.join(_smallest_neighbor(lifted), "high")
-        links = materialize(merged.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct())
+    links = materialize(_undirected(edges))
+    while (parents := _parents(links)).totals["unsettled"]:
+        parent_of = parents.for_join().select("word", "parent")
+        lifted = (
+            links.join(parent_of.toDF("high", "high_parent"), "high")
+            .join(parent_of.toDF("low", "low_parent"), "low")
+            .selectExpr("if(low = high_parent, high, high_parent) AS src", "low_parent AS dst")
+        )
+        links = materialize(_undirected(lifted))
 
     members = links.selectExpr("explode(array(high, low)) AS word", "low AS component", "0 AS is_seed")
     words = materialize(
@@ -84,7 +87,7 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, iterations: int = 20,
     for step in range(iterations):
         if step % _STEPS_PER_CHECKPOINT == 0:
             walk = materialize(walk)
-        walk = _send(walk, f"steps[{step}] / size(targets)", "sum").selectExpr(
+        walk = _send(walk, "element_at(steps, -1) / size(targets)", "sum").selectExpr(
             "word", "targets", "array_append(steps, coalesce(received, 0)) AS steps"
         )
     walk = materialize(walk)
@@ -101,16 +104,20 @@ def personalized_rank(edges: DataFrame, seeds: DataFrame, iterations: int = 20,
 
 def distances_from_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``word`` that the seeds reach along edges, its ``depth`` and the smallest ``topic`` at that depth."""
-    origins = seeds.selectExpr("topic AS word", "struct(0 AS depth, topic) AS origin")
-    state, depth = materialize(_targets(edges).join(origins, "word", "full")), 0
-    while not state.where(f"origin.depth = {depth}").isEmpty():
+    origins = seeds.selectExpr("topic AS word", "struct(0 AS depth, topic) AS origin", "true AS is_frontier")
+    frontier = "count_if(is_frontier)"
+    stored = store(_targets(edges).join(origins, "word", "full"), frontier=frontier)
+    while stored.totals["frontier"]:
+        state = stored.rows
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = _send(state, "origin.topic", "min", senders=f"origin.depth = {depth}")
-            depth += 1
-            reached = f"if(received IS NULL, NULL, struct({depth} AS depth, received AS topic))"
-            state = state.selectExpr("word", "targets", f"coalesce(origin, {reached}) AS origin")
-        state = materialize(state)
-    return state.where("origin IS NOT NULL").select("word", "origin.*")
+            state = _send(state, "struct(origin.depth + 1 AS depth, origin.topic)", "min", "is_frontier").selectExpr(
+                "word",
+                "targets",
+                "coalesce(origin, received) AS origin",
+                "origin IS NULL AND received IS NOT NULL AS is_frontier",
+            )
+        stored = store(state, frontier=frontier)
+    return stored.rows.where("origin IS NOT NULL").select("word", "origin.*")
 
 
 def _targets(edges: DataFrame) -> DataFrame:
@@ -136,12 +143,13 @@ def _send(state: DataFrame, message: str, combine: str, senders: str = "true") -
     )
 
 
-def _smallest_neighbor(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("smallest"))
+def _undirected(edges: DataFrame) -> DataFrame:
+    """The distinct links between different words, as ``high`` and ``low``."""
+    return edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every word that links to a smaller one has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (word, is_high)")
-    degrees = ends.groupBy("word").agg(F.count("*").alias("degree"), F.max("is_high").alias("is_high"))
-    return degrees.where("is_high AND degree > 1").isEmpty()
+def _parents(links: DataFrame) -> Stored:
+    """Each ``word``'s ``parent``, which may be itself. In a star, a word with another parent has one link only."""
+    ends = links.selectExpr("explode(array(high, low)) AS word", "low")
+    parents = ends.groupBy("word").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    return store(parents, unsettled="count_if(parent != word AND degree > 1)")

@@ -23,12 +23,15 @@ def in_degrees(first_layer: DataFrame, seeds: DataFrame) -> DataFrame:
 def node_table(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``word`` of the graph with its ``level``, ``mentions``, ``out_degree`` and ``in_degree``."""
     links = edges.groupBy("src", "dst").agg(F.min("layer").alias("layer"))
-    ends = links.selectExpr("stack(2, src, layer - 1, 0L, 1, 0, dst, layer, 0L, 0, 1)")
+    ends = links.selectExpr(
+        "stack(2, src, layer - 1, 0L, 1, 0, dst, layer, 0L, 0, 1) AS (word, level, mentions, out_degree, in_degree)"
+    )
+    sums = (F.sum(name).alias(name) for name in ("mentions", "out_degree", "in_degree"))
     return (
         seeds.selectExpr("topic AS word", "0 AS level", "mentions", "0 AS out_degree", "0 AS in_degree")
         .union(ends)
         .groupBy("word")
-        .agg(F.min("level").alias("level"), *(F.sum(name).alias(name) for name in ("mentions", "out_degree", "in_degree")))
+        .agg(F.min("level").alias("level"), *sums)
     )
 
 
@@ -61,7 +64,9 @@ def topics_sharing_words(first_layer: DataFrame, pairs_per_group: int = _PAIRS_P
     splits = members.groupBy("word").agg(F.expr(f"ceil(count(*) * count(*) / {pairs_per_group}) AS splits"))
     members = members.join(lookup_table(splits), "word")
     left = members.selectExpr("word", "pmod(xxhash64(topic), splits) AS salt", "topic AS topic_a", "words AS words_a")
-    right = members.selectExpr("word", "explode(sequence(0, splits - 1)) AS salt", "topic AS topic_b", "words AS words_b")
+    right = members.selectExpr(
+        "word", "explode(sequence(0, splits - 1)) AS salt", "topic AS topic_b", "words AS words_b"
+    )
     return (
         left.repartition(parallelism(first_layer.sparkSession), "word", "salt")
         .join(right.hint("merge"), ["word", "salt"])

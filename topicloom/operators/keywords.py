@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import best_first, top_per_group
 from topicloom.operators.vocabulary import word_rows
-from topicloom.runtime import materialize, sized_for_join
+from topicloom.runtime import sized_for_join, store
 
 # Pieces of one character are mostly marks and particles, and never keywords.
 MIN_TERM_LENGTH = 2
@@ -25,11 +25,11 @@ def document_frequencies(bags: DataFrame) -> DataFrame:
 
 
 class KeywordExtractor:
-    """Scores texts against stored ``document_frequencies``, which need not come from the same texts."""
+    """Scores texts against ``document_frequencies``, which need not come from the same texts."""
 
     def __init__(self, frequencies: DataFrame):
-        self._documents = frequencies.where("word = ''").selectExpr("coalesce(max(documents), 0)").collect()[0][0]
-        self._frequencies = sized_for_join(frequencies)
+        stored = store(frequencies, documents="coalesce(max(documents), 0)")
+        self._frequencies, self._documents = stored.for_join(), stored.totals["documents"]
 
     def keywords(self, bags: DataFrame, key: str, count: int, among: DataFrame | None = None) -> DataFrame:
         """Each text's ``count`` best terms, optionally only ``among`` given words, with their ``rank``.
@@ -39,7 +39,7 @@ class KeywordExtractor:
         terms = word_rows(bags.select(key, "counts"))
         if among is not None:
             terms = terms.join(sized_for_join(among.select("word")), "word", "left_semi")
-        scored = terms.join(self._frequencies, "word", "left").withColumn("score", _tf_idf(F.lit(self._documents)))
+        scored = terms.join(self._frequencies, "word", "left").withColumn("score", _tf_idf(self._documents))
         best = top_per_group(scored, [key], best_first("score", "word"), count)
         shares = _share("score", key).alias("score_share"), _share("occurrences", key).alias("freq_share")
         return best.select(key, "word", "rank", *shares)
@@ -48,17 +48,19 @@ class KeywordExtractor:
 def keywords_per_day(bags: DataFrame, count: int) -> DataFrame:
     """Each ``day``'s ``count`` best terms, all texts of a day being taken as one document."""
     terms = bags.select("day", F.explode_outer("counts").alias("word", "occurrences"))
-    daily = materialize(terms.groupBy("day", "word").agg(F.sum("occurrences").alias("occurrences")))
+    daily = store(
+        terms.groupBy("day", "word").agg(F.sum("occurrences").alias("occurrences")), days="size(collect_set(day))"
+    )
     scored = (
-        daily.where("word IS NOT NULL")
+        daily.rows.where("word IS NOT NULL")
         .selectExpr("*", "count(*) OVER (PARTITION BY word) AS documents")
-        .withColumn("score", _tf_idf(daily.agg(F.count_distinct("day")).scalar()))
+        .withColumn("score", _tf_idf(daily.totals["days"]))
     )
     best = top_per_group(scored, ["day"], best_first("score", "word"), count)
     return best.select("day", "word", "rank", "occurrences", "score")
 
 
-def _tf_idf(all_documents: Column) -> Column:
+def _tf_idf(all_documents: int) -> Column:
     return F.col("occurrences") * F.log((all_documents + 1) / F.expr("coalesce(documents, 0) + 1"))
 
 

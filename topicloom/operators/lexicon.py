@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +13,24 @@ from pyspark.sql import types as T
 
 from topicloom.functions.matching import Characters, Matches, build_trie, find_matches, text_batches
 from topicloom.functions.text import WHITE_SPACE, sliding_windows
-from topicloom.runtime import fits_broadcast, lookup_table, materialize
+from topicloom.runtime import Stored, lookup_table, materialize
 
-# Turns a batch of texts, the matches in it and the matched word list into columns with one value per text.
-Scanner = Callable[[Characters, Matches, pa.Table], list[pa.Array]]
+# The columns of a batch of result rows.
+Columns = Sequence[pa.Array | np.ndarray]
 
 _KEY_LENGTH = 16
 
 
+@dataclass(frozen=True)
+class Found:
+    """A batch of ``rows``, their ``text``, and the ``matches`` in it, which refer to rows of ``words``."""
+
+    rows: pa.RecordBatch
+    text: Characters
+    matches: Matches
+    words: pa.Table
+
+
 def readable_texts(texts: DataFrame) -> DataFrame:
     """The rows with a non-null ``text``, any bytes in it that are not UTF-8 being replaced."""
     return texts.where("text IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
@@ -32,23 +44,27 @@ class Lexicon:
     Both ways give the same results.
     """
 
-    def __init__(self, words: DataFrame):
-        if fits_broadcast(words):
-            table = words.toArrow().combine_chunks()
-            self._index = words.sparkSession.sparkContext.broadcast((table, build_trie(table["word"])))
+    def __init__(self, words: Stored):
+        if words.is_small:
+            table = words.rows.toArrow().combine_chunks()
+            self._index = words.rows.sparkSession.sparkContext.broadcast((table, build_trie(table["word"])))
         else:
             self._index = None
-            self._words = materialize(words.where("word != ''").dropDuplicates(["word"]))
+            self._words = materialize(words.rows.where("word != ''").dropDuplicates(["word"]))
 
-    def scan(self, texts: DataFrame, scanner: Scanner, result: str, skipped: str = WHITE_SPACE) -> DataFrame:
-        """Replace the column ``text`` by the columns that ``scanner`` makes, typed by ``result``.
+    def scan(
+        self,
+        texts: DataFrame,
+        scanner: Callable[[Found], Columns],
+        result: str | T.StructType,
+        skipped: str = WHITE_SPACE,
+    ) -> DataFrame:
+        """The rows that ``scanner`` makes of the words found in the column ``text``, typed by ``result``.
 
         Rows with a null text are left out, and the ``skipped`` characters are removed before the search.
         """
-        texts = readable_texts(texts)
-        kept = [field for field in texts.schema if field.name != "text"]
-        schema = T.StructType([*kept, *T.StructType.fromDDL(result)])
-        index = self._index
+        texts, index = readable_texts(texts), self._index
+        schema = T.StructType.fromDDL(result) if isinstance(result, str) else result
 
         def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, text in text_batches(batches, skipped=skipped):
@@ -57,8 +73,8 @@ class Lexicon:
                     trie = build_trie(words["word"])
                 else:
                     words, trie = index.value
-                columns = scanner(text, find_matches(text, trie), words)
-                yield pa.record_batch([*(batch[field.name] for field in kept), *columns], names=schema.names)
+                columns = scanner(Found(batch, text, find_matches(text, trie), words))
+                yield pa.record_batch(list(columns), names=schema.names)
 
         return (self._with_own_words(texts, skipped) if index is None else texts).mapInArrow(scan_batches, schema)
 
@@ -68,7 +84,9 @@ class Lexicon:
         Each position is probed once for every length that words with its character have. Very long
         words are joined by their beginning and then confirmed against the whole text.
         """
-        texts = materialize(texts.withColumns({"text": F.translate("text", skipped, ""), "_row": F.monotonically_increasing_id()}))
+        texts = materialize(
+            texts.withColumns({"text": F.translate("text", skipped, ""), "_row": F.monotonically_increasing_id()})
+        )
         keyed = self._words.select(F.substring("word", 1, _KEY_LENGTH).alias("key"), F.struct("*").alias("entry"))
         shapes = lookup_table(keyed.selectExpr("left(key, 1) AS initial", "length(key) AS size").distinct())
         probes = (

@@ -12,18 +12,19 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.cosine import WordBlock, nearest_in_block, pairs_in_block, word_block
+from topicloom.functions.cosine import WordBlock, nearest_in_block, nearest_to_members, pairs_in_block, word_block
 from topicloom.operators.ranking import best_first, top_per_group
-from topicloom.runtime import fits_broadcast, lookup_table, materialize, parallelism
+from topicloom.runtime import fits_broadcast, lookup_table, parallelism, spread, store
 
 Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
 
 _PAIR_COLUMNS = "dst string, similarity double"
 _NEAREST_COLUMNS = f"{_PAIR_COLUMNS}, rank int, k int"
+_LINK = ["src", "dst", "rank", "similarity"]
 
 
 class Tile(NamedTuple):
@@ -52,8 +53,7 @@ class NeighborSearch(ABC):
 
         ``k`` is a number, or the name of a column, of which a word's largest value counts.
         """
-        wanted = words.groupBy("word").agg(F.max(F.col(k) if isinstance(k, str) else F.lit(k)).alias("k"))
-        return self.nearest(_word_queries(self.vectors.join(wanted, "word")))
+        return self.nearest(_word_queries(self.vectors.join(lookup_table(_list_sizes(words, k)), "word")))
 
     def nearest_to_all(self, k: int) -> DataFrame:
         """The ``k`` nearest other words of every model word."""
@@ -63,7 +63,8 @@ class NeighborSearch(ABC):
 class ExactSearch(NeighborSearch):
     """Misses nothing. Scores are matrix products inside tasks, and only winning pairs become rows.
 
-    A model within the broadcast limit is sent to all tasks. A larger one is shuffled into tiles.
+    A model within the broadcast limit is sent to the queries. Otherwise queries within the limit are
+    sent to the model, which stays where it lies. If both are large, both are shuffled into tiles.
     """
 
     def __init__(self, vectors: DataFrame, tile: Tile = Tile()):
@@ -74,9 +75,20 @@ class ExactSearch(NeighborSearch):
             self._block = vectors.sparkSession.sparkContext.broadcast(word_block(self.vectors.toArrow()))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
+        if self._block is not None:
+            return self._scan_queries(queries, nearest_in_block, _NEAREST_COLUMNS).select(_LINK)
+        stored = store(queries, longest="coalesce(max(k), 1)")
+        if stored.is_small:
+            return _best_of(self._scan_model(stored.rows), stored.totals["longest"])
+        cells = _one_cell(stored.rows), _one_cell(self.vectors)
+        return nearest_within_cells(*cells, stored.totals["longest"], self._tile)
+
+    def nearest_words(self, words: DataFrame, k: int | str) -> DataFrame:
         if self._block is None:
-            return nearest_within_cells(_one_cell(materialize(queries)), _one_cell(self.vectors), self._tile)
-        return self._compare(queries, nearest_in_block, _NEAREST_COLUMNS).select("src", "dst", "rank", "similarity")
+            return super().nearest_words(words, k)
+        # Tasks have the whole model, so the words' own vectors need not be joined in.
+        wanted = _list_sizes(words, k).withColumnRenamed("word", "src")
+        return self._scan_queries(wanted, nearest_to_members, _NEAREST_COLUMNS).select(_LINK)
 
     def similar_pairs(self, threshold: float) -> DataFrame:
         """All pairs ``word_a`` < ``word_b`` whose rounded cosine reaches ``threshold``."""
@@ -85,10 +97,11 @@ class ExactSearch(NeighborSearch):
         if self._block is None:
             pairs = _compare_in_tiles(_one_cell(queries), _one_cell(self.vectors), compare, _PAIR_COLUMNS, self._tile)
         else:
-            pairs = self._compare(queries, compare, _PAIR_COLUMNS)
+            pairs = self._scan_queries(queries, compare, _PAIR_COLUMNS)
         return pairs.toDF("word_a", "word_b", "similarity")
 
-    def _compare(self, queries: DataFrame, compare: Comparison, columns: str) -> DataFrame:
+    def _scan_queries(self, queries: DataFrame, compare: Comparison, columns: str) -> DataFrame:
+        """Compare each batch of ``queries`` with the broadcast model."""
         block = self._block
 
         def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,19 +112,24 @@ class ExactSearch(NeighborSearch):
         dealt = queries.repartition(parallelism(queries.sparkSession))
         return dealt.mapInArrow(compare_batches, _result_schema(queries, columns))
 
+    def _scan_model(self, few_queries: DataFrame) -> DataFrame:
+        """Broadcast the queries, and answer all of them from each batch of the model."""
+        shared = few_queries.sparkSession.sparkContext.broadcast(few_queries.toArrow().combine_chunks().to_batches())
+
+        def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in map(word_block, batches):
+                for queries in shared.value:
+                    yield from nearest_in_block(queries, block)
+
+        return spread(self.vectors, "word").mapInArrow(compare_batches, _result_schema(few_queries, _NEAREST_COLUMNS))
 
-def nearest_within_cells(queries: DataFrame, words: DataFrame, tile: Tile = Tile()) -> DataFrame:
+
+def nearest_within_cells(queries: DataFrame, words: DataFrame, longest: int, tile: Tile = Tile()) -> DataFrame:
     """Answer each query from the ``words`` that share a ``cell`` with it; a query may be in several cells.
 
-    ``queries`` are read several times, so they should be stored or cheap.
+    No query may want more than ``longest`` words. Both tables are read twice, so they should be stored.
     """
-    # Words with equal vectors tie, and ties go to the smaller word. So however many copies of a vector
-    # there are, none beyond the first few can be in any answer.
-    longest = queries.selectExpr("coalesce(max(bigint(k) + size(excluded)), 1)").collect()[0][0]
-    contenders = materialize(top_per_group(words, ["cell", "vector"], [F.col("word")], longest))
-    partial_lists = _compare_in_tiles(queries, contenders, nearest_in_block, _NEAREST_COLUMNS, tile)
-    rank = F.row_number().over(Window.partitionBy("src").orderBy(*best_first("similarity", "dst")))
-    return partial_lists.withColumn("rank", rank).where("rank <= k").select("src", "dst", "rank", "similarity")
+    return _best_of(_compare_in_tiles(queries, words, nearest_in_block, _NEAREST_COLUMNS, tile), longest)
 
 
 def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison, columns: str, tile: Tile) -> DataFrame:
@@ -151,8 +169,18 @@ def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison,
     )
 
 
+def _best_of(partial_lists: DataFrame, longest: int) -> DataFrame:
+    """Merge each query's answers from parts of the model; no query wants more than ``longest`` words."""
+    merged = top_per_group(partial_lists, ["src"], best_first("similarity", "dst"), longest)
+    return merged.where("rank <= k").select(_LINK)
+
+
+def _list_sizes(words: DataFrame, k: int | str) -> DataFrame:
+    return words.groupBy("word").agg(F.max(F.col(k) if isinstance(k, str) else F.lit(k)).cast("int").alias("k"))
+
+
 def _word_queries(words: DataFrame) -> DataFrame:
-    return words.selectExpr("word AS src", "vector", "int(k) AS k", "array(word) AS excluded")
+    return words.selectExpr("word AS src", "vector", "k", "array(word) AS excluded")
 
 
 def _one_cell(frame: DataFrame) -> DataFrame:

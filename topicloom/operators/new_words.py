@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.batches import contiguous
 from topicloom.functions.grams import MAX_GRAM_LENGTH, count_grams, count_surroundings, scored_repeats
 from topicloom.functions.matching import is_han, text_batches
-from topicloom.operators.lexicon import readable_texts
+from topicloom.operators.lexicon import Columns, readable_texts
 from topicloom.operators.ranking import best_first, top_overall, top_per_group
 from topicloom.operators.segmenter import Pieces, Segmenter
-from topicloom.runtime import fits_broadcast, materialize, sized_for_join
+from topicloom.operators.sieve import Sieve
+from topicloom.runtime import store
 
 # What the editors' report says when a corpus has no new word at all ("none").
 NOTHING_NEW = "无"
@@ -75,8 +75,7 @@ def discover_words(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria
     """All runs of Han characters in the column ``text`` that meet ``criteria`` and are no ``known`` word.
 
     Gives ``word``, ``occurrences``, ``cohesion``, ``freedom`` and ``score``. A first pass only counts.
-    Surroundings are far more varied, so a second pass gathers them just for the frequent, cohesive
-    grams: picked within the tasks if they fit a broadcast, and else by a join.
+    Surroundings are far more varied, so a second pass gathers them just for the remaining candidates.
     """
     texts, max_length = readable_texts(texts.select("text")), criteria.max_length
 
@@ -84,21 +83,16 @@ def discover_words(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria
         for _, text in text_batches(batches, _COUNTING_BYTES):
             yield from count_grams(text, max_length)
 
-    counts = texts.mapInArrow(count, "gram long, occurrences long").groupBy("gram").agg(F.expr("sum(occurrences) AS occurrences"))
-    candidates = materialize(_cohesive(counts, _PACKED_CHARACTERS, criteria))
-    grams, wanted = candidates.select("gram"), None
-    if fits_broadcast(grams):
-        wanted = texts.sparkSession.sparkContext.broadcast(contiguous(grams.toArrow()["gram"]))
+    counts = texts.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("occurrences"))
+    candidates = store(_candidates(counts, _PACKED_CHARACTERS, known, criteria), count="count(*)")
+    sieve = Sieve(candidates.rows.select("gram"), candidates.totals["count"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in text_batches(batches, _COUNTING_BYTES):
-            yield from count_surroundings(text, max_length, wanted and wanted.value)
+            yield from count_surroundings(text, max_length, sieve.passes)
 
-    surroundings = texts.mapInArrow(surround, "gram long, side int, symbol int, seen long")
-    if wanted is None:
-        surroundings = surroundings.join(grams.hint("merge"), "gram", "left_semi")
-    scored = _freedom(surroundings).drop("occurrences").join(candidates.hint("merge"), "gram")
-    return _new_words(scored, _PACKED_CHARACTERS, known, criteria).drop("gram")
+    freedom = _freedom(texts.mapInArrow(surround, "gram long, side int, symbol int, seen long")).drop("occurrences")
+    return _free_enough(freedom.join(candidates.for_join(), "gram"), criteria).drop("gram")
 
 
 def discover_compounds(
@@ -109,16 +103,14 @@ def discover_compounds(
     Loose pieces are single Han characters and the words that the segmenter's dictionary marks ``is_new``.
     """
     max_length = criteria.max_length
-    runs = segmenter.summarize(
-        texts.select("text"),
-        lambda pieces: [_loose_runs(pieces, max_length)],
-        "runs array<struct<gram: string, before: string, after: string>>",
+    runs = segmenter.scan(
+        texts.select("text"), lambda pieces: _loose_runs(pieces, max_length), "gram string, before string, after string"
     )
-    surroundings = runs.select(F.inline("runs")).selectExpr(
+    surroundings = runs.selectExpr(
         "gram", "posexplode(if(before IS NULL, array(NULL), array(before, after))) AS (side, symbol)", "1 AS seen"
     )
-    scored = _cohesive(_freedom(surroundings), _SPACED_PIECES, criteria)
-    return _new_words(scored, _SPACED_PIECES, known, criteria).withColumn("pieces", F.split("gram", " ")).drop("gram")
+    words = _free_enough(_candidates(_freedom(surroundings), _SPACED_PIECES, known, criteria), criteria)
+    return words.withColumn("pieces", F.split("gram", " ")).drop("gram")
 
 
 def best_new_words(new_words: DataFrame, count: int, placeholder: str = "") -> DataFrame:
@@ -162,61 +154,69 @@ def new_words_per_text(
     return ranked.where("word != '' OR rank = 1").select(key, "rank", "word", "score")
 
 
-def _cohesive(grams: DataFrame, spelling: _Spelling, criteria: NewWordCriteria) -> DataFrame:
-    """Of all counted ``grams``, those of several units that are frequent and hold together, with ``cohesion``."""
+def _candidates(grams: DataFrame, spelling: _Spelling, known: DataFrame, criteria: NewWordCriteria) -> DataFrame:
+    """Of all counted ``grams``, the frequent and unknown ones that hold together; adds ``word`` and ``cohesion``.
+
+    The parts of a frequent gram are frequent too, so the rare grams can be dropped first.
+    """
     sized = grams.withColumn("size", F.expr(spelling.size).cast("int"))
-    counts = materialize(sized.where(f"occurrences >= {criteria.min_occurrences} OR size = 1"))
-    units = counts.where("size = 1").selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
-    parts = sized_for_join(counts.where(F.col("size") < criteria.max_length).select("gram", "occurrences"))
+    counts = store(
+        sized.where(f"occurrences >= {criteria.min_occurrences} OR size = 1"),
+        units="coalesce(sum(if(size = 1, occurrences, 0)), 0)",
+    )
+    parts = counts.for_join().where(F.col("size") < criteria.max_length).select("gram", "occurrences")
     return (
-        counts.where("size > 1")
+        counts.rows.where("size > 1")
         .selectExpr("*", "explode(sequence(1, size - 1)) AS cut")
         .selectExpr(*grams.columns, f"{spelling.head} AS head", f"{spelling.tail} AS tail")
         .join(parts.toDF("head", "heads"), "head")
         .join(parts.toDF("tail", "tails"), "tail")
         .groupBy(grams.columns)
-        .agg(F.expr(f"min(ln(occurrences * {units}D / (double(heads) * tails))) AS cohesion"))
+        .agg(F.expr(f"min(ln(occurrences * {counts.totals['units']}D / (double(heads) * tails))) AS cohesion"))
         .where(F.col("cohesion") >= criteria.min_cohesion)
+        .withColumn("word", F.expr(spelling.word))
+        .join(known.select("word"), "word", "left_anti")
     )
 
 
 def _freedom(surroundings: DataFrame) -> DataFrame:
-    """Each ``gram``'s ``occurrences`` and ``freedom``, from how often a ``symbol`` was ``seen`` on a ``side``."""
-    total, before, after = (
-        f"sum({term}) FILTER (WHERE side = {side})" for term, side in (("seen", 0), ("weight", 0), ("weight", 1))
-    )
+    """Each ``gram``'s ``occurrences`` and ``freedom``, from how often a ``symbol`` was ``seen`` on a ``side``.
+
+    The entropy of counts c that add up to n is ln(n) - sum(c ln c) / n, which needs only sums.
+    """
     return (
         surroundings.groupBy("gram", "side", "symbol")
-        .agg(F.expr("sum(seen) AS seen"), F.expr("sum(seen) * ln(sum(seen)) AS weight"))
+        .agg(F.sum("seen").alias("seen"))
         .groupBy("gram")
-        .agg(F.expr(f"{total} AS occurrences"), F.expr(f"ln({total}) - greatest({before}, {after}) / {total} AS freedom"))
+        .agg(
+            F.expr("sum(seen) FILTER (WHERE side = 0) AS occurrences"),
+            F.expr("sum(seen * ln(seen)) FILTER (WHERE side = 0) AS before"),
+            F.expr("sum(seen * ln(seen)) FILTER (WHERE side = 1) AS after"),
+        )
+        .selectExpr("gram", "occurrences", "ln(occurrences) - greatest(before, after) / occurrences AS freedom")
     )
 
 
-def _new_words(scored: DataFrame, spelling: _Spelling, known: DataFrame, criteria: NewWordCriteria) -> DataFrame:
-    return (
-        scored.where(F.col("freedom") >= criteria.min_freedom)
-        .selectExpr(f"{spelling.word} AS word", "gram", "occurrences", "cohesion", "freedom", "cohesion + freedom AS score")
-        .join(known.select("word"), "word", "left_anti")
-    )
+def _free_enough(candidates: DataFrame, criteria: NewWordCriteria) -> DataFrame:
+    free = candidates.where(F.col("freedom") >= criteria.min_freedom)
+    return free.selectExpr("word", "gram", "occurrences", "cohesion", "freedom", "cohesion + freedom AS score")
 
 
-def _loose_runs(pieces: Pieces, max_length: int) -> pa.ListArray:
-    """Per text, every run of loose pieces joined by spaces; a run of several has the pieces beside it."""
+def _loose_runs(pieces: Pieces, max_length: int) -> Columns:
+    """Every run of loose pieces, joined by spaces. A run of several comes with the pieces before and after it."""
     words, rows = pieces.words(), pieces.text.rows_at(pieces.starts)
     is_new = pieces.lookup("is_new").fill_null(False).to_numpy(zero_copy_only=False)
     loose = is_new | ((pieces.lengths() == 1) & is_han(pieces.text.points[pieces.starts]))
     opens_text = np.diff(rows, prepend=-1, append=-1) != 0
     goes_on = np.append(loose, False) & ~opens_text
 
-    first, runs, owners = np.flatnonzero(loose), [], []
-    for length in range(1, max_length + 1):
+    first = np.flatnonzero(loose)
+    nothing = pa.nulls(len(first), words.type)
+    runs = [(words.take(first), nothing, nothing)]
+    for length in range(2, max_length + 1):
+        first = first[goes_on[first + length - 1]]
         gram = pc.binary_join_element_wise(*(words.take(first + place) for place in range(length)), " ")
-        beside = [
-            words.take(pa.array(place, mask=opens_text[edge])).fill_null("") if length > 1 else pa.nulls(len(first), words.type)
-            for place, edge in ((first - 1, first), (first + length, first + length))
-        ]
-        runs.append(pa.StructArray.from_arrays([gram, *beside], ["gram", "before", "after"]))
-        owners.append(rows[first])
-        first = first[goes_on[first + length]]
-    return pieces.text.lists_by_row(np.concatenate(owners), pa.concat_arrays(runs))
+        before = words.take(pa.array(first - 1, mask=opens_text[first]))
+        after = words.take(pa.array(first + length, mask=opens_text[first + length]))
+        runs.append((gram, before.fill_null(""), after.fill_null("")))
+    return [pa.concat_arrays(column) for column in zip(*runs)]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.runtime import materialize
+from topicloom.runtime import Stored, store
 
 # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -34,20 +36,20 @@ def top_overall(frame: DataFrame, order: Sequence[Column], count: int) -> DataFr
     return frame.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add the column ``name``: each row's position from 0 in the given order.
+def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> Stored:
+    """Store ``frame`` with the added column ``name``: each row's position from 0 in the given order.
 
     Rows are sorted in range partitions and numbered there. Only one count per partition is gathered,
     to work out where each partition's numbers begin.
     """
-    placed = materialize(
+    placed = store(
         frame.orderBy(*order).selectExpr(
             "*",
             "spark_partition_id() AS _partition",
             f"monotonically_increasing_id() & {_POSITION_MASK} AS _position",
         )
     )
-    sizes = placed.groupBy("_partition").count()
-    offsets = sizes.selectExpr("_partition", "sum(count) OVER (ORDER BY _partition) - count AS _offset")
-    numbered = placed.join(F.broadcast(offsets), "_partition")
-    return numbered.select(*frame.columns, F.expr("_offset + _position").alias(name))
+    sizes = dict(placed.rows.groupBy("_partition").count().collect())
+    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=0)
+    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_partition] + _position")
+    return replace(placed, rows=placed.rows.select(*frame.columns, number.alias(name)))

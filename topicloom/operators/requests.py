@@ -29,4 +29,5 @@ def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(F.isnull("input_topic"), "no_topics")
     for name, size in sizes.items():
         reason = reason.when(F.coalesce(size, F.lit(0)) == 0, f"bad_{name}")
-    return requests.where(reason.isNull()).withColumns(sizes), requests.withColumn("reason", reason).dropna(subset="reason")
+    rejected = requests.withColumn("reason", reason).where("reason IS NOT NULL")
+    return requests.where(reason.isNull()).withColumns(sizes), rejected

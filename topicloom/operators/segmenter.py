@@ -9,18 +9,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicloom.functions import cuts
-from topicloom.functions.batches import as_lists, contiguous
-from topicloom.functions.matching import Characters, Matches
-from topicloom.operators.lexicon import Lexicon
-from topicloom.runtime import materialize
+from topicloom.functions.batches import as_lists, contiguous, count_pairs
+from topicloom.functions.matching import Characters
+from topicloom.operators.lexicon import Columns, Found, Lexicon
+from topicloom.runtime import store
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The cut of a batch: where its pieces start, and their rows in the dictionary or -1."""
+    """The cut of a batch of ``rows``: where its pieces start, and their ``entries`` in the dictionary or -1."""
 
+    rows: pa.RecordBatch
     text: Characters
     starts: np.ndarray
     entries: np.ndarray
@@ -53,24 +55,22 @@ class Segmenter:
     """
 
     def __init__(self, dictionary: DataFrame, precise: bool = False, rules: DataFrame | None = None):
-        self._total = None
-        if precise:
-            dictionary = materialize(dictionary)
-            self._total = dictionary.selectExpr("1 + coalesce(sum(freq + 1L), 0)").collect()[0][0]
         if rules is not None:
             phrases = rules.selectExpr("phrase AS word", "transform(pieces, piece -> length(piece)) AS _rule")
-            dictionary = materialize(dictionary.withColumn("_is_word", F.lit(True)).join(phrases, "word", "full"))
+            dictionary = dictionary.withColumn("_is_word", F.lit(True)).join(phrases, "word", "full")
+        stored = store(dictionary, freq="1 + coalesce(sum(freq + 1L), 0)") if precise else store(dictionary)
+        self._total_freq = stored.totals.get("freq")
         self._types = dict(dictionary.dtypes)
-        self._lexicon = Lexicon(dictionary)
+        self._lexicon = Lexicon(stored)
 
     def words(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``words``: its pieces in order."""
-        return self.summarize(texts, lambda pieces: [as_lists(pieces.offsets(), pieces.words())], "words array<string>")
+        return self.summarize(texts, lambda pieces: [pieces.text.word_lists(pieces.starts)], "words array<string>")
 
     def terms(self, texts: DataFrame, column: str) -> DataFrame:
         """Replace ``text`` by ``terms``: each piece with its value in a dictionary column, null if it has none."""
 
-        def list_terms(pieces: Pieces) -> list[pa.Array]:
+        def list_terms(pieces: Pieces) -> Columns:
             terms = pa.StructArray.from_arrays([pieces.words(), pieces.lookup(column)], ["word", column])
             return [as_lists(pieces.offsets(), terms)]
 
@@ -82,37 +82,43 @@ class Segmenter:
         Counting within the text spares the shuffle that grouping by text and word would take.
         """
 
-        def count_words(pieces: Pieces) -> list[pa.Array]:
+        def count_words(pieces: Pieces) -> Columns:
             counted = pieces.lengths() >= min_length
             words = pieces.words().filter(counted).dictionary_encode()
-            rows = pieces.text.rows_at(pieces.starts[counted])
-            pairs, counts = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
-            offsets = np.searchsorted(pairs >> 32, np.arange(pieces.text.text_count + 1)).astype(np.int32)
-            return [pa.MapArray.from_arrays(offsets, words.dictionary.take(pairs.astype(np.int32)), counts.astype(np.int32))]
+            rows, distinct, counts = count_pairs(pieces.text.rows_at(pieces.starts[counted]), words.indices.to_numpy())
+            offsets = np.searchsorted(rows, np.arange(len(pieces.rows) + 1)).astype(np.int32)
+            return [pa.MapArray.from_arrays(offsets, words.dictionary.take(distinct), counts.astype(np.int32))]
 
         return self.summarize(texts, count_words, "counts map<string, int>")
 
-    def summarize(self, texts: DataFrame, summary: Callable[[Pieces], list[pa.Array]], result: str) -> DataFrame:
-        """Replace ``text`` by the columns that ``summary`` makes of each batch's cut, typed by ``result``."""
-        total = self._total
-        return self._lexicon.scan(texts, lambda text, matches, words: summary(_cut(text, matches, words, total)), result)
+    def summarize(self, texts: DataFrame, summary: Callable[[Pieces], Columns], result: str) -> DataFrame:
+        """Replace ``text`` by the columns of ``summary``, which have one value per text and are typed by ``result``."""
+        kept = [field for field in texts.schema if field.name != "text"]
+        schema = T.StructType([*kept, *T.StructType.fromDDL(result)])
+        return self.scan(texts, lambda pieces: [*(pieces.rows[field.name] for field in kept), *summary(pieces)], schema)
 
+    def scan(self, texts: DataFrame, scanner: Callable[[Pieces], Columns], result: str | T.StructType) -> DataFrame:
+        """The rows, of any number, that ``scanner`` makes of each batch's cut, typed by ``result``."""
+        total_freq = self._total_freq
+        return self._lexicon.scan(texts, lambda found: scanner(_cut(found, total_freq)), result)
 
-def _cut(text: Characters, matches: Matches, dictionary: pa.Table, total: int | None) -> Pieces:
-    """With a ``total`` frequency make the likeliest cut, else take the longest matches."""
+
+def _cut(found: Found, total_freq: int | None) -> Pieces:
+    """With a total frequency make the likeliest cut, else take the longest matches."""
+    size, matches, dictionary = len(found.text), found.matches, found.words
     ruled, free = 0, matches
     if "_rule" in dictionary.column_names:
-        ruled, clear = cuts.ruled_steps(len(text), matches, dictionary["_rule"])
+        ruled, clear = cuts.ruled_steps(size, matches, dictionary["_rule"])
         free = matches.where(clear & dictionary["_is_word"].is_valid().to_numpy()[matches.entry])
-    if total is None:
-        steps = cuts.longest_steps(len(text), free)
+    if total_freq is None:
+        steps = cuts.longest_steps(size, free)
     else:
-        costs = cuts.piece_costs(dictionary["freq"].fill_null(0).to_numpy(), total)
-        steps = cuts.cheapest_steps(len(text), free, costs[free.entry], cuts.piece_costs(0, total))
+        costs = cuts.piece_costs(dictionary["freq"].fill_null(0).to_numpy(), total_freq)
+        steps = cuts.cheapest_steps(size, free, costs[free.entry], cuts.piece_costs(0, total_freq))
     steps = np.where(ruled, ruled, steps)
 
     starts = cuts.piece_starts(steps)
     taken = np.flatnonzero(steps[matches.start] == matches.length)
-    entries = np.full(len(text), -1)
+    entries = np.full(size, -1)
     entries[matches.start[taken]] = matches.entry[taken]
-    return Pieces(text, starts, entries[starts], dictionary)
+    return Pieces(found.rows, found.text, starts, entries[starts], dictionary)

@@ -4,11 +4,14 @@ The corpus is dealt into shards, which are trained in a few waves of growing wid
 shard is joined with the weights of its own words, makes one pass over its texts and gives back its
 changes, which are merged by word. No process ever holds the whole model, so the vocabulary is
 limited by the cluster's disks and not by one machine's memory, and a stored model can be trained on.
+
+Texts travel in *packs*: rows that list their distinct words once and spell their texts in numbers.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
+from topicloom.functions.batches import contiguous, divide, from_matrix, positions_in, to_matrix
 from topicloom.functions.gradient import descend
 from topicloom.operators.vector_sums import sum_by_key
-from topicloom.runtime import materialize, scratch_table
-
-_LOTS = 1 << 50
-_FIRST_WAVE, _WAVE_GROWTH = 8, 4
-_PREFERRED_SHARDS = 40
-_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 200_000, 4_000_000
+from topicloom.runtime import materialize, scratch_table, store
+
+_PACK = "vocabulary array<string>, occurrences array<long>, tokens array<int>, text_lengths array<int>"
+_PACK_WORDS = 25_000
+# Two consecutive Fibonacci numbers: stepping by the smaller spreads neighbours evenly over the larger.
+_LOT_STEP, _LOTS = 1_134_903_170, 1_836_311_903
+_FIRST_WAVE, _WAVE_GROWTH, _WIDEST_WAVE = 8, 4, 32_768
+_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 150_000, 4_000_000
 # About how many occurrences it takes for a word's weights to settle within one shard.
 _SETTLING_OCCURRENCES = 30.0
 
@@ -49,31 +54,40 @@ class SkipGram:
         the same ``size``, all its words are kept too and begin from their earlier vectors.
         """
         # Lots are drawn by position, not by content, so that copies of a text spread over all shards.
-        # A wave is a range of lots, so files sorted by lot let it skip the texts of other waves.
-        drawn = texts.selectExpr("words", f"pmod(xxhash64(monotonically_increasing_id()), {_LOTS}) AS lot")
-        with scratch_table(drawn.sortWithinPartitions("lot")) as corpus:
-            counts = corpus.selectExpr("explode(words) AS word").groupBy("word").agg(F.expr("count(*) AS occurrences"))
-            model = materialize(self._initial_model(counts, start_from))
-            total = model.selectExpr("coalesce(sum(occurrences), 0)").collect()[0][0]
+        # A wave is a range of lots, so files sorted by lot let it skip the packs of other waves.
+        lot = F.expr(f"monotonically_increasing_id() % {_LOTS} * {_LOT_STEP} % {_LOTS}")
+        packs = texts.select("words").mapInArrow(_pack_texts, _PACK).withColumn("lot", lot)
+        with scratch_table(packs.sortWithinPartitions("lot")) as corpus:
+            counts = (
+                corpus.selectExpr("inline(arrays_zip(vocabulary, occurrences)) AS (word, occurrences)")
+                .where("word IS NOT NULL")
+                .groupBy("word")
+                .agg(F.sum("occurrences").alias("occurrences"))
+            )
+            words = store(self._model_words(counts, start_from), total="coalesce(sum(occurrences), 0)")
+            model, total = self._initial_model(words.rows), words.totals["total"]
             waves = _plan_waves(total)
             for wave in waves:
                 lots_per_shard = math.ceil(_LOTS / waves[-1].stop)
                 own = corpus.where(F.col("lot").between(wave.start * lots_per_shard, wave.stop * lots_per_shard - 1))
-                shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "lot", "words")
+                shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "* EXCEPT (occurrences)")
                 model = materialize(self._train_wave(model, shards, len(wave), total))
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
-    def _initial_model(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
-        """``weights`` are a word's vector followed by its vector as a context, which starts at zero."""
-        vector = f"""transform(sequence(1, {self.size}),
-                               place -> float(xxhash64(word, place, {self.seed}) / {2.0**64 * self.size}))"""
+    def _model_words(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
+        """The words of the new model, with their ``occurrences`` and their earlier ``vector`` if any."""
+        is_frequent = F.col("occurrences") >= self.min_count
         if start_from is None:
-            words = counts.where(F.col("occurrences") >= self.min_count)
-        else:
-            words = counts.join(start_from.select("word", "vector"), "word", "full").fillna(0, "occurrences")
-            words = words.where(f"occurrences >= {self.min_count} OR vector IS NOT NULL")
-            vector = f"""CASE WHEN vector IS NULL THEN {vector} WHEN size(vector) = {self.size} THEN vector
-                         ELSE raise_error('the earlier model has vectors of another size than {self.size}') END"""
+            return counts.where(is_frequent).withColumn("vector", F.lit(None).cast("array<float>"))
+        words = counts.join(start_from.select("word", "vector"), "word", "full").fillna(0, "occurrences")
+        checked = f"""CASE WHEN vector IS NULL OR size(vector) = {self.size} THEN vector
+                      ELSE raise_error('the earlier model has vectors of another size than {self.size}') END"""
+        return words.where(is_frequent | F.isnotnull("vector")).withColumn("vector", F.expr(checked))
+
+    def _initial_model(self, words: DataFrame) -> DataFrame:
+        """``weights`` are a word's vector, small and random at first, followed by its vector as a context."""
+        random_value = f"float(xxhash64(word, place, {self.seed}) / {2.0**64 * self.size})"
+        vector = f"coalesce(vector, transform(sequence(1, {self.size}), place -> {random_value}))"
         return words.selectExpr("word", "occurrences", f"concat({vector}, array_repeat(0F, {self.size})) AS weights")
 
     def _train_wave(self, model: DataFrame, shards: DataFrame, width: int, total: int) -> DataFrame:
@@ -82,11 +96,11 @@ class SkipGram:
         A rare word moves a little in each shard, so its changes are added up. A common word settles
         within every shard, so its changes are averaged. ``settled`` blends between the two.
         """
-        needs = shards.selectExpr("shard AS needed_by", "explode(words) AS word").distinct()
+        needs = shards.selectExpr("shard AS needed_by", "explode(vocabulary) AS word").distinct()
         weights = needs.join(model.hint("merge"), "word")
 
-        def train(texts: pa.Table, words: pa.Table) -> pa.Table:
-            return self._train_shard(texts, words, total) if len(words) else pa.table({})
+        def train(packs: pa.Table, words: pa.Table) -> pa.Table:
+            return self._train_shard(packs, words, total) if len(words) else pa.table({})
 
         changes = (
             shards.repartitionById(width, "shard")
@@ -103,10 +117,10 @@ class SkipGram:
             "coalesce(zip_with(weights, change, (weight, step) -> weight + scale * step), weights) AS weights",
         )
 
-    def _train_shard(self, texts: pa.Table, words: pa.Table, total: int) -> pa.Table:
-        random = np.random.default_rng([self.seed, texts["shard"][0].as_py()])
-        words, running = words.sort_by("word"), contiguous(texts.sort_by("lot")["words"])
-        tokens = positions_in(running.flatten(), contiguous(words["word"]))
+    def _train_shard(self, packs: pa.Table, words: pa.Table, total: int) -> pa.Table:
+        random = np.random.default_rng([self.seed, packs["shard"][0].as_py()])
+        words = words.sort_by("word")
+        tokens, texts = _unpack_texts(packs.sort_by("lot"), contiguous(words["word"]))
         rarity = self.common_share * total / words["occurrences"].to_numpy()
         used = (tokens >= 0) & (random.random(len(tokens)) < (np.sqrt(rarity) + rarity)[tokens])
 
@@ -114,7 +128,7 @@ class SkipGram:
         vectors, contexts = (half.copy() for half in np.hsplit(before, 2))
         descend(
             tokens[used],
-            pc.list_parent_indices(running).to_numpy()[used],
+            texts[used],
             vectors,
             contexts,
             window=self.window,
@@ -133,12 +147,40 @@ class SkipGram:
         )
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather whole texts into packs, one row each."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["words"]).fill_null(0).to_numpy()
+        for part in divide(lengths, _PACK_WORDS):
+            words = batch["words"][part].flatten().dictionary_encode(null_encoding="encode")
+            pack = {
+                "vocabulary": words.dictionary,
+                "occurrences": np.bincount(words.indices.to_numpy()),
+                "tokens": words.indices,
+                "text_lengths": lengths[part],
+            }
+            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(pack[name])], pack[name]) for name in pack})
+
+
+def _unpack_texts(packs: pa.Table, model_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The running words of ``packs`` as their places in ``model_words`` or -1, and the numbers of their texts."""
+    vocabulary, tokens, lengths = (contiguous(packs[name]) for name in ("vocabulary", "tokens", "text_lengths"))
+    first_word = np.repeat(vocabulary.offsets.to_numpy()[:-1], tokens.value_lengths().to_numpy())
+    places = positions_in(vocabulary.values, model_words)[first_word + tokens.flatten().to_numpy()]
+    text_lengths = lengths.flatten().to_numpy()
+    return places, np.repeat(np.arange(len(text_lengths)), text_lengths)
+
+
 def _plan_waves(total_words: int) -> list[range]:
-    """The shard numbers of each wave. Early waves are narrow, so that later ones share one orientation."""
-    shard_words = min(max(total_words / _PREFERRED_SHARDS, _MIN_SHARD_WORDS), _MAX_SHARD_WORDS)
-    shard_count = math.ceil(total_words / shard_words)
-    waves, start, width = [], 0, _FIRST_WAVE
-    while start < shard_count:
-        waves.append(range(start, min(start + width, shard_count)))
-        start, width = start + width, width * _WAVE_GROWTH
-    return waves
+    """The shard numbers of each wave. Early waves are narrow, so that later ones share one orientation.
+
+    A second wave is added as soon as the corpus can fill it, and further ones while shards are too large.
+    """
+    waves = [range(min(max(total_words // _MIN_SHARD_WORDS, 1), _FIRST_WAVE))]
+    while True:
+        last = waves[-1]
+        wider = range(last.stop, last.stop + min(len(last) * _WAVE_GROWTH, _WIDEST_WAVE))
+        can_fill = len(waves) == 1 and total_words >= wider.stop * _MIN_SHARD_WORDS
+        if not can_fill and total_words <= last.stop * _MAX_SHARD_WORDS:
+            return waves
+        waves.append(wider)

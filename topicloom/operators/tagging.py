@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import character_classes
-from topicloom.operators.classifier import UNSEEN, classify, fold_of
+from topicloom.functions.text import character_class
+from topicloom.operators.classifier import classify
+from topicloom.operators.folds import UNSEEN, fold_of
 from topicloom.runtime import lookup_table
 
 
@@ -23,8 +24,8 @@ def labelled_examples(sentences: DataFrame, key: str, dictionary: DataFrame) ->
 
 def held_out_tags(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Each labelled word with its ``true_tag``, and the ``predicted_tag`` of a model that never saw its sentence."""
-    tagged = classify(examples.withColumnRenamed("label", "true_tag"), [key, "position", "word", "true_tag", "listed"], model)
-    return tagged.withColumnRenamed("predicted", "predicted_tag")
+    tagged = classify(examples, [key, "position", "word", "label", "listed"], model)
+    return tagged.withColumnsRenamed({"label": "true_tag", "predicted": "predicted_tag"})
 
 
 def tag_accuracy(tagged: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def tag_accuracy(tagged: DataFrame) -> DataFrame:
 def tag_words(texts: DataFrame, key: str, dictionary: DataFrame, model: DataFrame) -> DataFrame:
     """Tag segmented text: one row of ``position``, ``word`` and ``tag`` per non-empty entry of ``words``."""
     words = texts.select(key, F.lit(UNSEEN).alias("fold"), F.posexplode("words").alias("place", "word"))
-    return classify(_examples(words, key, dictionary), [key, "position", "word"], model).withColumnRenamed("predicted", "tag")
+    tagged = classify(_examples(words, key, dictionary), [key, "position", "word"], model)
+    return tagged.withColumnRenamed("predicted", "tag")
 
 
 def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
     return (
         words.where("word != ''")
         .join(listed, "word", "left")
-        .withColumn("shape", character_classes(F.substring("word", 1, 1)))
+        .withColumn("shape", character_class(F.substring("word", 1, 1)))
         .selectExpr(
             "*",
             "place + 1 AS position",

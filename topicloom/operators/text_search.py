@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import contiguous, positions_in
-from topicloom.functions.matching import Characters, Matches, first_matches
+from topicloom.functions.batches import contiguous, pair_keys, positions_in
+from topicloom.functions.matching import first_matches
 from topicloom.functions.text import WHITE_SPACE, strip_white_space
 from topicloom.operators.keywords import MIN_TERM_LENGTH
-from topicloom.operators.lexicon import Lexicon
+from topicloom.operators.lexicon import Columns, Found, Lexicon
 from topicloom.operators.ranking import top_per_group
 from topicloom.operators.segmenter import Segmenter
-from topicloom.runtime import materialize, sized_for_join
+from topicloom.runtime import materialize, store
+
+_MENTIONS = "word string, id long, create_time timestamp_ntz, in_title boolean"
 
 
 def match_topics(topics: DataFrame, articles: DataFrame) -> DataFrame:
@@ -23,8 +24,8 @@ def match_topics(topics: DataFrame, articles: DataFrame) -> DataFrame:
 
     An article matches if its stripped title or its stripped content contains the topic.
     """
-    words = materialize(topics.selectExpr("topic AS word").where("word != ''"))
-    # Title and content are searched as one text. A tab keeps them apart, as no searched word has one.
+    words = store(topics.selectExpr("topic AS word").where("word != ''"))
+    # Title and content are searched as one text. A tab keeps them apart, so no word with a tab may count.
     texts = articles.select(
         "id",
         "create_time",
@@ -32,23 +33,19 @@ def match_topics(topics: DataFrame, articles: DataFrame) -> DataFrame:
         F.replace("content", F.lit("\t")).alias("content"),
     ).selectExpr("id", "create_time", "length(title) AS title_length", "concat_ws('\t', title, content) AS text")
 
-    def first_places(text: Characters, matches: Matches, listed: pa.Table) -> list[pa.Array]:
-        rows, first = first_matches(text, matches)
-        found = [contiguous(listed["word"]).take(first.entry), pa.array(first.start - text.bounds[rows])]
-        return [text.lists_by_row(rows, pa.StructArray.from_arrays(found, ["word", "place"]))]
-
     matched = (
-        Lexicon(words.where(~F.col("word").rlike(f"[{WHITE_SPACE}]")))
-        .scan(texts, first_places, "found array<struct<word: string, place: long>>", WHITE_SPACE.replace("\t", ""))
-        .select("id", "create_time", "title_length", F.inline("found"))
+        Lexicon(words)
+        .scan(texts, _mentions, _MENTIONS, skipped=WHITE_SPACE.replace("\t", ""))
+        .where(~F.col("word").contains("\t"))
         .groupBy("word")
         .agg(
             F.expr("count(*) AS articles"),
-            F.expr("count_if(place < title_length) AS in_titles"),
+            F.expr("count_if(in_title) AS in_titles"),
             F.expr("max(struct(create_time, id)).id AS latest_id"),
         )
     )
-    return words.join(matched, "word", "left").fillna(0, ["articles", "in_titles"]).withColumnRenamed("word", "topic")
+    counted = words.rows.join(matched, "word", "left").fillna(0, ["articles", "in_titles"])
+    return counted.withColumnRenamed("word", "topic")
 
 
 def edge_support(edges: DataFrame, texts: DataFrame) -> DataFrame:
@@ -59,28 +56,18 @@ def edge_support(edges: DataFrame, texts: DataFrame) -> DataFrame:
     """
     links = materialize(edges.select("src", "dst").distinct())
     ends = links.selectExpr("stack(3, src, dst, src, src, dst, dst) AS (word, target)")
-    words = materialize(ends.groupBy("word").agg(F.collect_set("target").alias("targets")))
-
-    def links_within(text: Characters, matches: Matches, listed: pa.Table) -> list[pa.Array]:
-        rows, first = first_matches(text, matches)
-        sources = contiguous(listed["word"]).take(first.entry)
-        targets = contiguous(listed["targets"]).take(first.entry)
-        owner, targets, names = pc.list_parent_indices(targets).to_numpy(), targets.flatten(), sources.unique()
-        mentioned = pa.array(rows << 32 | positions_in(sources, names))
-        both = positions_in(rows[owner] << 32 | positions_in(targets, names), mentioned) >= 0
-        found = pa.StructArray.from_arrays([sources.take(owner[both]), targets.filter(both)], ["src", "dst"])
-        return [text.lists_by_row(rows[owner[both]], found)]
-
-    found = Lexicon(words).scan(texts.select("text"), links_within, "links array<struct<src: string, dst: string>>")
-    counts = materialize(found.select(F.inline("links")).groupBy("src", "dst").agg(F.count("*").alias("both_articles")))
-    singles = sized_for_join(counts.where("src = dst").drop("dst"))
+    words = store(ends.groupBy("word").agg(F.collect_set("target").alias("targets")))
+    found = Lexicon(words).scan(texts.select("text"), _links_within_texts, "src string, dst string")
+    counts = store(found.groupBy("src", "dst").agg(F.count("*").alias("both_articles"))).for_join()
+    singles = counts.where("src = dst").drop("dst")
     totals = ["src_articles", "dst_articles", "both_articles"]
     return (
         links.join(counts, ["src", "dst"], "left")
         .join(singles.toDF("src", "src_articles"), "src", "left")
         .join(singles.toDF("dst", "dst_articles"), "dst", "left")
         .fillna(0, totals)
-        .selectExpr("src", "dst", *totals, "try_divide(both_articles, src_articles + dst_articles - both_articles) AS jaccard")
+        .select("src", "dst", *totals)
+        .withColumn("jaccard", F.expr("try_divide(both_articles, src_articles + dst_articles - both_articles)"))
     )
 
 
@@ -90,7 +77,7 @@ def context_words(topics: DataFrame, texts: DataFrame, dictionary: DataFrame, re
     The topics join the dictionary for the basic cut, so that they come out as whole pieces.
     """
     words = dictionary.selectExpr("word", "false AS is_topic").union(topics.selectExpr("topic", "true"))
-    segmenter = Segmenter(materialize(words.groupBy("word").agg(F.max("is_topic").alias("is_topic"))))
+    segmenter = Segmenter(words.groupBy("word").agg(F.max("is_topic").alias("is_topic")))
     around = f"slice(words, greatest(place + 1 - {reach}, 1), least(place, {reach}) + 1 + {reach})"
     pairs = (
         segmenter.terms(texts.select("text"), "is_topic")
@@ -102,4 +89,24 @@ def context_words(topics: DataFrame, texts: DataFrame, dictionary: DataFrame, re
         .groupBy("topic", "word")
         .agg(F.count("*").alias("pairs"))
     )
-    return top_per_group(pairs, ["topic"], [F.desc("pairs"), F.col("word")], count).select("topic", "word", "rank", "pairs")
+    best = top_per_group(pairs, ["topic"], [F.desc("pairs"), F.col("word")], count)
+    return best.select("topic", "word", "rank", "pairs")
+
+
+def _mentions(found: Found) -> Columns:
+    """One row per article and word in it, telling whether the word's first place lies in the title."""
+    rows, first = first_matches(found.text, found.matches)
+    articles = found.rows.select(["id", "create_time", "title_length"]).take(rows)
+    in_title = first.start - found.text.bounds[rows] < articles["title_length"].to_numpy()
+    return [contiguous(found.words["word"]).take(first.entry), articles["id"], articles["create_time"], in_title]
+
+
+def _links_within_texts(found: Found) -> Columns:
+    """One row per text and link from a word in it to a target that is in it too."""
+    rows, first = first_matches(found.text, found.matches)
+    sources, target_lists = (contiguous(found.words[name]).take(first.entry) for name in ("word", "targets"))
+    owner, targets, names = pc.list_parent_indices(target_lists).to_numpy(), target_lists.flatten(), sources.unique()
+    # Words are numbered from 1 here, which leaves 0 for the targets that no text of the batch has.
+    mentioned = pa.array(pair_keys(rows, positions_in(sources, names) + 1))
+    has_both = positions_in(pair_keys(rows[owner], positions_in(targets, names) + 1), mentioned) >= 0
+    return [sources.take(owner[has_both]), targets.filter(has_both)]

@@ -10,19 +10,19 @@ from topicloom.operators.vector_sums import mean_vectors
 from topicloom.runtime import materialize
 
 
-def text_vectors(bags: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
+def text_vectors(bags: DataFrame, vectors: DataFrame) -> DataFrame:
     """Replace word ``counts`` by the number of ``words``, of ``known_words``, and their mean ``vector``."""
     counted = bags.selectExpr("*", "aggregate(map_values(counts), 0, (total, count) -> total + count) AS words")
-    return mean_vectors(counted, key, vectors)
+    return mean_vectors(counted, vectors)
 
 
 def nearest_topics(bags: DataFrame, topics: DataFrame, vectors: DataFrame, tile: Tile = Tile()) -> DataFrame:
     """For each text (``id``, ``day``, ``counts``), the closest of the ``topics`` of its ``day``."""
-    texts = mean_vectors(bags, "id", vectors).selectExpr(
+    texts = mean_vectors(bags, vectors).selectExpr(
         "day AS cell", "struct(id, day) AS src", "vector", "1 AS k", "CAST(array() AS array<string>) AS excluded"
     )
     seeds = topics.selectExpr("day AS cell", "topic AS word").join(vectors, "word")
-    nearest = nearest_within_cells(materialize(texts), materialize(seeds), tile)
+    nearest = nearest_within_cells(materialize(texts), materialize(seeds), 1, tile)
     return nearest.selectExpr("src.*", "dst AS topic", "similarity")
 
 
@@ -32,6 +32,6 @@ def phrase_neighbors(topics: DataFrame, search: NeighborSearch, count: int) -> D
     Those inner words are found by longest match and are not offered as neighbours.
     """
     bags = Segmenter(search.vectors.select("word")).word_counts(topics.selectExpr("topic AS src", "topic AS text"))
-    phrases = mean_vectors(bags.selectExpr("*", "map_keys(counts) AS excluded"), "src", search.vectors)
+    phrases = mean_vectors(bags.selectExpr("*", "map_keys(counts) AS excluded"), search.vectors)
     nearest = search.nearest(phrases.selectExpr("src", "vector", f"{count} AS k", "excluded"))
     return nearest.toDF("topic", "word", "rank", "similarity")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import Day, day_of, within_days
 from topicloom.functions.text import topic_detail, topic_head
 from topicloom.operators.ranking import top_per_group
-from topicloom.runtime import materialize
+from topicloom.runtime import materialize, store
 
 _SKETCH_GROUPS = 256
 
@@ -109,14 +109,15 @@ def model_coverage(mentions: DataFrame, vectors: DataFrame) -> DataFrame:
 def trends(mentions: DataFrame, day: Day, look_back: int) -> DataFrame:
     """The topics of ``day`` with their ``lift``: their share of it over their share of the days before."""
     today = within_days(day)
-    counts = materialize(
+    counts = store(
         mentions.where(within_days(day, look_back))
         .groupBy("topic")
-        .agg(F.count_if(today).alias("mentions"), F.count_if(~today).alias("past_mentions"))
+        .agg(F.count_if(today).alias("mentions"), F.count_if(~today).alias("past_mentions")),
+        mentions="sum(mentions)",
+        past_mentions="sum(past_mentions)",
     )
-    total, past_total = counts.selectExpr("coalesce(sum(mentions), 0)", "coalesce(sum(past_mentions), 0)").collect()[0]
-    lift = f"if(past_mentions > 0, (mentions / {total}L) / (past_mentions / {past_total}L), NULL)"
-    return counts.where("mentions > 0").withColumn("lift", F.expr(lift))
+    share, past_share = (F.try_divide(name, F.lit(counts.totals[name])) for name in ("mentions", "past_mentions"))
+    return counts.rows.where("mentions > 0").withColumn("lift", F.try_divide(share, past_share))
 
 
 def heavy_topics(mentions: DataFrame, share: float = 0.002) -> DataFrame:

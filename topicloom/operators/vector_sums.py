@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
-from topicloom.runtime import fits_broadcast
+from topicloom.runtime import fits_broadcast, materialize
+
+_TEXTS_PER_BLOCK = 8192
 
 
 def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
@@ -45,41 +47,49 @@ def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(add_runs, frame.schema)
 
 
-def mean_vectors(bags: DataFrame, key: str, vectors: DataFrame) -> DataFrame:
+def mean_vectors(bags: DataFrame, vectors: DataFrame, texts_per_block: int = _TEXTS_PER_BLOCK) -> DataFrame:
     """Replace each row's word ``counts`` by ``known_words`` and the mean ``vector`` of those words.
 
     Words without a vector are skipped, and rows with no other words are left out. A small model is
-    broadcast and each row is averaged where it lies; a large one is joined in by word.
+    broadcast and each row is averaged where it lies. Of a large one, each block of rows gets the
+    vectors of its own words, so a vector is shuffled once per block and not once per text.
     """
     kept = [field for field in bags.schema if field.name != "counts"]
-    names = [field.name for field in kept]
-    vectors = vectors.select("word", "vector")
-    if not fits_broadcast(vectors):
-        weighted = (
-            bags.select(*names, F.explode("counts").alias("word", "known_words"))
-            .join(vectors.hint("merge"), "word")
-            .selectExpr(*names, "known_words", "transform(vector, value -> double(value) * known_words) AS vector")
-        )
-        sums = sum_by_key(weighted, key, ["known_words", "vector"])
-        return sums.withColumn("vector", F.expr("transform(vector, value -> value / known_words)"))
-
-    table = vectors.toArrow()
-    model = bags.sparkSession.sparkContext.broadcast((contiguous(table["word"]), to_matrix(table["vector"])))
     schema = T.StructType([*kept, *T.StructType.fromDDL("known_words int, vector array<double>")])
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, matrix = model.value
-        for batch in batches:
-            offsets = batch["counts"].offsets.to_numpy()
-            entries, repeats = positions_in(batch["counts"].keys, words), batch["counts"].items.to_numpy()
-            sums, totals = np.zeros((len(batch), matrix.shape[1])), np.zeros(len(batch), np.int32)
-            for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
-                # Summing in the model's order gives equal texts equal vectors, to the last bit.
-                own = start + np.argsort(entries[start:end])
-                own = own[entries[own] >= 0]
-                sums[row], totals[row] = repeats[own] @ matrix[entries[own]], repeats[own].sum()
-            rows = np.flatnonzero(totals)
-            means = from_matrix(sums[rows] / totals[rows, None])
-            yield pa.record_batch([*batch.select(names).take(rows).columns, totals[rows], means], names=schema.names)
-
-    return bags.mapInArrow(average, schema)
+    vectors = vectors.select("word", "vector")
+    if fits_broadcast(vectors):
+        model = bags.sparkSession.sparkContext.broadcast(_words_and_matrix(vectors.toArrow()))
+        return bags.mapInArrow(lambda batches: (_average(batch, *model.value) for batch in batches), schema)
+
+    def average_block(block: pa.Table, own_vectors: pa.Table) -> pa.Table:
+        words, matrix = _words_and_matrix(own_vectors)
+        batches = block.drop_columns("_block").to_batches()
+        return pa.Table.from_batches(_average(batch, words, matrix) for batch in batches)
+
+    blocks = materialize(bags.selectExpr("*", f"monotonically_increasing_id() DIV {texts_per_block} AS _block"))
+    needs = blocks.selectExpr("_block AS needed_by", "explode(map_keys(counts)) AS word").distinct()
+    own_vectors = needs.join(vectors.hint("merge"), "word").groupBy("needed_by")
+    return blocks.groupBy("_block").cogroup(own_vectors).applyInArrow(average_block, schema)
+
+
+def _words_and_matrix(vectors: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    vectors = vectors.sort_by("word")
+    return contiguous(vectors["word"]), to_matrix(vectors["vector"], np.float32)
+
+
+def _average(bags: pa.RecordBatch, words: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``bags`` that hold any of ``words``, with their number and their mean row of ``matrix``."""
+    entries, repeats = positions_in(bags["counts"].keys, words), bags["counts"].items.to_numpy().astype(np.float64)
+    sums, totals = np.zeros((len(bags), matrix.shape[1])), np.zeros(len(bags), np.int32)
+    for row, (start, end) in enumerate(pairwise(bags["counts"].offsets.to_pylist())):
+        # Summing in word order gives equal texts equal vectors, to the last bit.
+        own = start + np.argsort(entries[start:end])
+        own = own[entries[own] >= 0]
+        sums[row], totals[row] = repeats[own] @ matrix[entries[own]], repeats[own].sum()
+    rows = np.flatnonzero(totals)
+    return (
+        bags.drop_columns("counts")
+        .take(rows)
+        .append_column("known_words", pa.array(totals[rows]))
+        .append_column("vector", from_matrix(sums[rows] / totals[rows, None]))
+    )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.batches import offsets_of
 from topicloom.functions.matching import is_han
+from topicloom.operators.lexicon import Columns
 from topicloom.operators.ranking import number_rows
 from topicloom.operators.segmenter import Pieces, Segmenter
-from topicloom.runtime import materialize
+from topicloom.runtime import Stored, store
 
 # How often a word must occur to get a vector.
 MIN_COUNT = 5
@@ -31,12 +32,12 @@ def count_vocabulary(bags: DataFrame, *more: Column) -> DataFrame:
 
 def frequent_words(bags: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The words with ``min_count`` occurrences, and their ``share`` of all running words."""
-    counts = materialize(count_vocabulary(bags))
-    total = counts.agg(F.sum("occurrences")).scalar()
-    return counts.where(F.col("occurrences") >= min_count).withColumn("share", F.col("occurrences") / total)
+    counts = store(count_vocabulary(bags), words="sum(occurrences)")
+    share = F.col("occurrences") / F.lit(counts.totals["words"])
+    return counts.rows.where(F.col("occurrences") >= min_count).withColumn("share", share)
 
 
-def number_words(words: DataFrame) -> DataFrame:
+def number_words(words: DataFrame) -> Stored:
     """Each distinct ``word`` with ``idx``, the number of words that are smaller by code point."""
     return number_rows(words.select("word"), ["word"], "idx")
 
@@ -82,14 +83,15 @@ def estimate_vocabulary_sizes(bags: DataFrame, look_back: int) -> DataFrame:
 def dictionary_coverage(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Per ``day`` of ``texts``: how many pieces are dictionary words, against the Han characters left over."""
 
-    def tally(pieces: Pieces) -> list[pa.Array]:
+    def tally(pieces: Pieces) -> Columns:
         known = pieces.entries >= 0
         kinds = np.ones_like(known), known, ~known & is_han(pieces.text.points[pieces.starts])
-        return [pa.array(np.diff(np.append(0, np.cumsum(kind))[pieces.offsets()])) for kind in kinds]
+        return [np.diff(offsets_of(kind)[pieces.offsets()]) for kind in kinds]
 
+    sums = (F.sum(name).alias(name) for name in ("words", "known_words", "unknown_han"))
     return (
         segmenter.summarize(texts, tally, "words long, known_words long, unknown_han long")
         .groupBy("day")
-        .agg(F.count("*").alias("articles"), *(F.sum(name).alias(name) for name in ("words", "known_words", "unknown_han")))
+        .agg(F.count("*").alias("articles"), *sums)
         .withColumn("coverage", F.expr("try_divide(known_words, known_words + unknown_han)"))
     )

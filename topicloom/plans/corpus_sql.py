@@ -4,7 +4,8 @@ from topicloom.plans.shared_sql import DICTIONARY, HAN, TRAINABLE, stripped
 
 TEXT_STRIP_WHITE_SPACE = f"""
     SELECT id, {stripped("raw.title")} AS title, {stripped("raw.content")} AS content,
-           (length(concat(raw.title, raw.content)) - length({stripped("concat(raw.title, raw.content)")}))::int AS removed
+           (length(concat(raw.title, raw.content))
+            - length({stripped("concat(raw.title, raw.content)")}))::int AS removed
     FROM news_articles raw"""
 
 CORPUS_CLEAN = f"SELECT id, content FROM news_articles WHERE {TRAINABLE}"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import day_of
-from topicloom.operators.corpus import combine_corpora
 from topicloom.operators.dictionary import (
     dictionary_changes,
     faulty_lines,
@@ -17,9 +16,8 @@ from topicloom.operators.dictionary import (
 from topicloom.operators.dictionary_learning import grow_dictionary, refit_frequencies
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import dictionary_coverage
-from topicloom.runtime import output_folder, spread
-from topicloom.sources.batch_tables import KeyedTable
-from topicloom.sources.inputs import Inputs, Source
+from topicloom.runtime import output_folder
+from topicloom.sources.inputs import Inputs, Source, merged_dictionary
 from topicloom.sources.sinks import write_table
 
 
@@ -39,14 +37,14 @@ def dictionary_load(spark: SparkSession, source: Source, *, output: str | None =
 def dictionary_upsert(spark: SparkSession, source: Source, *, merge: int = 1, output: str | None = None) -> DataFrame:
     """Merge the additions into the stored dictionary, and show each word's last ``change``.
 
-    The first run stores the base dictionary in ``merged_dictionary``. Each delivery of additions has
-    the next ``merge`` number; repeating a number, finished or not, gives the same result. Faulty lines
-    of both inputs go to ``faulty_lines``.
+    The first run stores the base dictionary in ``merged_dictionary``, which other jobs can be given as
+    their dictionary location. Each delivery of additions has the next ``merge`` number; repeating a
+    number, finished or not, gives the same result. Faulty lines of both inputs go to ``faulty_lines``.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     base, additions = inputs.dictionary_lines(), inputs.addition_lines()
     write_table(faulty_lines(base.union(additions)), f"{folder}/faulty_lines")
-    table = KeyedTable(spark, f"{folder}/merged_dictionary", "word string, tag string, freq int, change string", ["word"])
+    table = merged_dictionary(spark, f"{folder}/merged_dictionary")
     table.upsert(0, load_dictionary(base).withColumn("change", F.lit("unchanged")))
     table.upsert(merge, dictionary_changes(table.read(), load_dictionary(additions)))
     return table.read()
@@ -80,9 +78,8 @@ def dictionary_self_growth(
     words, each with the iteration that found it, its pieces at that time and its scores.
     """
     inputs = Inputs(spark, source)
-    texts = combine_corpora(inputs.table("news_articles"), inputs.crawl_files(), inputs.corpus_lines())
     listed = load_user_words(inputs.user_word_lines()).where("word != ''")
     start = with_new_words(inputs.dictionary(), listed.join(inputs.dictionary_words(), "word", "left_anti"))
-    grown, discovered = grow_dictionary(spread(texts.select("text")), start, iterations)
+    grown, discovered = grow_dictionary(inputs.all_training_texts(), start, iterations)
     write_table(grown, f"{output_folder(spark, output)}/dictionary")
     return discovered

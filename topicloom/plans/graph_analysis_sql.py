@@ -4,7 +4,8 @@ from topicloom.plans.shared_sql import CONTENTS, DAY, GRAPHS
 
 FIRST_LAYER_INDEGREE = f"""
     WITH {GRAPHS}
-    SELECT dst AS word, count(*) AS in_degree, sum(mentions)::bigint AS mentions, dst IN (SELECT topic FROM seeds) AS is_seed
+    SELECT dst AS word, count(*) AS in_degree, sum(mentions)::bigint AS mentions,
+           dst IN (SELECT topic FROM seeds) AS is_seed
     FROM edges JOIN seeds ON topic = src WHERE layer = 1 GROUP BY dst"""
 
 RELATED_TOPICS = f"""

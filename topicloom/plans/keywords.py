@@ -10,7 +10,6 @@ from topicloom.operators.expansion import Layers, expand
 from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor, document_frequencies, keywords_per_day
 from topicloom.operators.neighbors import ExactSearch
 from topicloom.operators.segmenter import Segmenter
-from topicloom.runtime import materialize
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -19,7 +18,7 @@ def article_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> D
     inputs = Inputs(spark, source)
     # The articles are cut twice, for frequencies and for scores; that is cheaper than storing the cut.
     bags = Segmenter(inputs.dictionary_words()).word_counts(inputs.article_texts("id"), MIN_TERM_LENGTH)
-    return KeywordExtractor(materialize(document_frequencies(bags))).keywords(bags, "id", top)
+    return KeywordExtractor(document_frequencies(bags)).keywords(bags, "id", top)
 
 
 def daily_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
@@ -37,5 +36,5 @@ def keyword_seeded_graph(
     segmenter, vectors = Segmenter(inputs.dictionary_words()), inputs.vectors()
     frequencies = document_frequencies(segmenter.word_counts(inputs.article_texts(), MIN_TERM_LENGTH))
     of_day = segmenter.word_counts(inputs.article_texts("id", where=within_days(day)), MIN_TERM_LENGTH)
-    keywords = KeywordExtractor(materialize(frequencies)).keywords(of_day, "id", top, among=vectors)
+    keywords = KeywordExtractor(frequencies).keywords(of_day, "id", top, among=vectors)
     return expand(keywords.selectExpr("word AS topic"), ExactSearch(vectors), layers).drop("similarity")

@@ -5,7 +5,8 @@ from topicloom.plans.shared_sql import DAY, NEAREST, PIECES
 _TERMS = f"""
     {PIECES},
     terms AS MATERIALIZED (
-        SELECT id, day, word, count(*) AS tf FROM pieces JOIN contents USING (id) WHERE length(word) >= 2 GROUP BY ALL)"""
+        SELECT id, day, word, count(*) AS tf
+        FROM pieces JOIN contents USING (id) WHERE length(word) >= 2 GROUP BY ALL)"""
 
 
 def keyword_shares(archive: str = "true", wanted: str = "true") -> str:
@@ -13,7 +14,8 @@ def keyword_shares(archive: str = "true", wanted: str = "true") -> str:
     return f"""
     WITH {_TERMS},
     scored AS (
-        SELECT id, word, tf, tf * ln((SELECT count(*) + 1 FROM contents WHERE {archive}) / (coalesce(df, 0) + 1)) AS score
+        SELECT id, word, tf,
+               tf * ln((SELECT count(*) + 1 FROM contents WHERE {archive}) / (coalesce(df, 0) + 1)) AS score
         FROM terms LEFT JOIN (SELECT word, count(*) AS df FROM terms WHERE {archive} GROUP BY word) USING (word)
         WHERE {wanted}),
     kept AS (

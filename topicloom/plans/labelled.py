@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.boundaries import BoundaryLearner, cut_accuracy, hand_cut_sentences
-from topicloom.operators.classifier import fold_of, train_classifier
+from topicloom.operators.classifier import train_classifier
 from topicloom.operators.dictionary import written_tags
+from topicloom.operators.folds import fold_of
 from topicloom.operators.modes import BASIC, PRECISE, segment
 from topicloom.operators.tagging import held_out_tags, labelled_examples, tag_accuracy
-from topicloom.runtime import materialize, output_folder, spread
+from topicloom.runtime import materialize, output_folder
 from topicloom.sources.inputs import Inputs, Source
+from topicloom.sources.models import read_model_table
 from topicloom.sources.sinks import write_table
 
 
 def segment_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the basic and the precise mode against the hand-cut sentences."""
     inputs = Inputs(spark, source)
-    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences"), "sentence_id"))
+    sentences = hand_cut_sentences(inputs.tagged_sentences())
     basic, precise = (
         cut_accuracy(segment(sentences, dictionary, mode)).withColumn("mode", F.lit(mode))
         for mode, dictionary in ((BASIC, inputs.dictionary_words()), (PRECISE, inputs.dictionary()))
@@ -30,16 +32,26 @@ def segment_model_train(spark: SparkSession, source: Source, *, output: str | No
     """Learn word boundaries, so that names and numbers outside the dictionary stay whole.
 
     Returns every sentence as cut by a model that never saw its text. Writes that ``held_out`` cut, its
-    ``accuracy``, and the ``model``, which ``BoundaryLearner.cut`` applies to any text.
+    ``accuracy``, and the ``model``, which ``segment_with_learned_model`` applies to the articles.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    sentences = hand_cut_sentences(spread(inputs.table("tagged_sentences"), "sentence_id"))
-    sentences = materialize(sentences.select("*", fold_of("text"))).where("text != ''")
+    sentences = materialize(_sentences_in_folds(inputs)).where("text != ''")
     learner = BoundaryLearner(inputs.dictionary())
     model = write_table(learner.train(sentences), f"{folder}/model")
-    cut = write_table(learner.cut(sentences, "sentence_id", model).join(sentences, "sentence_id"), f"{folder}/held_out")
+    cut = write_table(learner.cut(sentences, model), f"{folder}/held_out")
     write_table(cut_accuracy(cut), f"{folder}/accuracy")
-    return cut.select("sentence_id", "text", "words")
+    return cut.selectExpr("sentence_id", "concat_ws('', true_words) AS text", "words")
+
+
+def segment_with_learned_model(spark: SparkSession, source: Source, *, model: str | None = None) -> DataFrame:
+    """Cut every article by learned boundaries, which keeps names and numbers outside the dictionary whole.
+
+    ``model`` is the path of one that ``segment_model_train`` saved; without it, one is trained first.
+    """
+    inputs = Inputs(spark, source)
+    learner = BoundaryLearner(inputs.dictionary())
+    weights = read_model_table(spark, model) if model else learner.train(_sentences_in_folds(inputs))
+    return learner.cut(inputs.article_texts("id"), weights)
 
 
 def tag_model_train(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -49,9 +61,13 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
     their ``accuracy``, and the ``model``, which ``tag_words`` applies to segmented text.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    sentences = spread(inputs.table("tagged_sentences"), "sentence_id")
-    examples = materialize(labelled_examples(sentences, "sentence_id", written_tags(inputs.dictionary_lines())))
+    dictionary = written_tags(inputs.dictionary_lines())
+    examples = materialize(labelled_examples(inputs.tagged_sentences(), "sentence_id", dictionary))
     model = write_table(train_classifier(examples), f"{folder}/model")
     tagged = write_table(held_out_tags(examples, "sentence_id", model), f"{folder}/held_out")
     write_table(tag_accuracy(tagged), f"{folder}/accuracy")
     return tagged.select("sentence_id", "position", "word", "true_tag", "predicted_tag")
+
+
+def _sentences_in_folds(inputs: Inputs) -> DataFrame:
+    return hand_cut_sentences(inputs.tagged_sentences()).select("*", fold_of("text"))

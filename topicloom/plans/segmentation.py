@@ -12,7 +12,7 @@ from topicloom.operators.ambiguity import ambiguous_spans
 from topicloom.operators.dictionary import dictionary_words
 from topicloom.operators.modes import BASIC, LEARNING, PRECISE, segment, segment_with_tags
 from topicloom.operators.segmenter import Segmenter
-from topicloom.runtime import output_folder, spread
+from topicloom.runtime import output_folder
 from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.inputs import Inputs, Source
 
@@ -20,9 +20,7 @@ from topicloom.sources.inputs import Inputs, Source
 def segment_articles(spark: SparkSession, source: Source, *, mode: str = LEARNING, text: str = "content") -> DataFrame:
     """Cut every article's content or title in the given mode, obeying the source's ambiguity rules if any."""
     inputs = Inputs(spark, source)
-    rules = inputs.ambiguity_rules()
-    dictionary = inputs.dictionary_words() if mode == BASIC and rules is None else inputs.dictionary()
-    return segment(inputs.article_texts("id", text=text), dictionary, mode, rules)
+    return segment(inputs.article_texts("id", text=text), inputs.dictionary_for(mode), mode, inputs.ambiguity_rules())
 
 
 def segment_basic(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +74,7 @@ def resegment_after_additions(
         corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
     if not corpus.has(update):
         merged = Segmenter(inputs.dictionary_words().union(dictionary_words(inputs.addition_lines())))
-        stored = spread(corpus.read(), "id").selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
+        stored = corpus.read().selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
         recut = merged.words(stored.withColumn("text", F.col("old_cut")))
         corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))
     return corpus.changes(update).selectExpr("id", "old_count", "size(words) AS new_count", "words")

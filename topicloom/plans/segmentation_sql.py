@@ -9,7 +9,9 @@ SEGMENT_BASIC = f"""
 
 SEGMENT_TAGGED = f"""
     WITH {PIECES}
-    SELECT id, coalesce(list({{word: {trimmed("word")}, tag: tag}} ORDER BY start) FILTER (word IS NOT NULL), []) AS terms
+    SELECT id,
+           coalesce(list({{word: {trimmed("word")}, tag: tag}} ORDER BY start)
+                    FILTER (word IS NOT NULL), []) AS terms
     FROM contents LEFT JOIN pieces USING (id) LEFT JOIN dictionary USING (word) GROUP BY id"""
 
 RESEGMENT_AFTER_ADDITIONS = f"""

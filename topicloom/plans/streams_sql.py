@@ -16,7 +16,8 @@ STREAM_TOPIC_BURSTS = f"""
         SELECT *, create_time - lag(create_time) OVER (PARTITION BY topic ORDER BY create_time, id) AS pause
         FROM (SELECT DISTINCT id, topic, create_time FROM mentions)),
     numbered AS (
-        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY topic ORDER BY create_time, id) AS spell
+        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY topic ORDER BY create_time, id) AS spell
         FROM paused)
     SELECT topic, min(create_time) AS first_time, max(create_time) AS last_time, count(*) AS mentions
     FROM numbered GROUP BY topic, spell HAVING count(*) >= 5"""

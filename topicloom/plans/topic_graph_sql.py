@@ -18,12 +18,14 @@ TOPIC_GRAPH_MANUAL = f"""
         FROM topic_requests),
     first_links AS (
         SELECT request_id, second_size, src, rank, dst
-        FROM (SELECT *, unnest(string_split(topics, ',')) AS topic FROM requests WHERE first_size > 0 AND second_size > 0)
+        FROM (SELECT *, unnest(string_split(topics, ',')) AS topic
+              FROM requests WHERE first_size > 0 AND second_size > 0)
         JOIN nearest ON src = topic AND rank <= first_size),
     links AS (
         SELECT request_id, 1 AS layer, src, rank, dst FROM first_links
         UNION ALL
-        SELECT request_id, 2, src, rank, dst FROM (SELECT DISTINCT request_id, second_size, dst AS target FROM first_links)
+        SELECT request_id, 2, src, rank, dst
+        FROM (SELECT DISTINCT request_id, second_size, dst AS target FROM first_links)
         JOIN nearest ON src = target AND rank <= second_size)
     SELECT request_id, layer, a.idx AS src_idx, src, rank, b.idx AS dst_idx, dst
     FROM links JOIN numbers a ON a.word = src JOIN numbers b ON b.word = dst"""

@@ -61,7 +61,8 @@ TOPIC_CONTEXT_WORDS = f"""
     placed AS (SELECT id, word, row_number() OVER (PARTITION BY id ORDER BY start) AS place FROM pieces),
     counted AS (
         SELECT topic, word, count(*) AS pairs
-        FROM (SELECT id, word AS topic, unnest(range(place - 5, place + 6)) AS place FROM placed SEMI JOIN topics USING (word))
+        FROM (SELECT id, word AS topic, unnest(range(place - 5, place + 6)) AS place
+              FROM placed SEMI JOIN topics USING (word))
         JOIN placed USING (id, place)
         WHERE length(word) >= 2 AND word <> topic GROUP BY ALL)
     SELECT topic, word, row_number() OVER (PARTITION BY topic ORDER BY pairs DESC, word)::int AS rank, pairs

@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import DEFAULT_DAY, LOOK_BACK_DAYS, Day, within_days
-from topicloom.operators.corpus import combine_corpora, short_lines, within_ids
-from topicloom.operators.modes import BASIC, segment
+from topicloom.operators.corpus import short_lines, within_ids
+from topicloom.operators.modes import BASIC, MODES, segment
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.skipgram import SkipGram
-from topicloom.runtime import output_folder, spread
+from topicloom.runtime import output_folder
 from topicloom.sources.inputs import Inputs, Source
 from topicloom.sources.models import save_model
 
 
 def train_on_articles(inputs: Inputs, mode: str, where: Column, trainer: SkipGram = SkipGram()) -> DataFrame:
     """Cut the articles that are fit for training and pass ``where``, and learn vectors from them."""
-    return trainer.fit(segment(inputs.training_texts(where=where), inputs.dictionary(), mode, inputs.ambiguity_rules()))
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}; any other would train an empty model")
+    texts = inputs.training_texts(where=where)
+    return trainer.fit(segment(texts, inputs.dictionary_for(mode), mode, inputs.ambiguity_rules()))
 
 
 def word_vectors_train(
@@ -49,10 +52,8 @@ def word_vectors_train_all_sources(
 ) -> DataFrame:
     """Learn one model from articles, crawled files and the line corpus, whose short lines are whole words."""
     inputs = Inputs(spark, source)
-    lines = inputs.corpus_lines()
-    texts = combine_corpora(inputs.table("news_articles"), inputs.crawl_files(), lines)
-    cut = Segmenter(inputs.dictionary_words()).words(spread(texts.select("text")))
-    vectors = trainer.fit(cut.union(short_lines(lines).select(F.array("word"))))
+    cut = Segmenter(inputs.dictionary_words()).words(inputs.all_training_texts())
+    vectors = trainer.fit(cut.union(short_lines(inputs.corpus_lines()).select(F.array("word"))))
     return save_model(vectors, _model_path(spark, output))
 
 

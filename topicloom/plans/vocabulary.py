@@ -21,7 +21,7 @@ def vocabulary_counts(spark: SparkSession, source: Source, *, min_count: int = M
 
 def vocabulary_index(spark: SparkSession, source: Source) -> DataFrame:
     """Number the model's words densely in word order, so that different runs use the same numbers."""
-    return vocabulary.number_words(Inputs(spark, source).vectors())
+    return vocabulary.number_words(Inputs(spark, source).vectors()).rows
 
 
 def model_vocabulary_gaps(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:

@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +17,24 @@ from topicloom.sources.filesystem import temporary_folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+@dataclass(frozen=True)
+class Stored:
+    """Rows in shared storage, whether they are within the broadcast limit, and totals taken over them."""
+
+    rows: DataFrame
+    is_small: bool
+    totals: dict[str, Any]
+
+    def for_join(self) -> DataFrame:
+        """The rows as the keyed side of a join whose other side may have hot keys.
+
+        Few rows are broadcast, so hot keys never meet in one task. Otherwise both sides get a plain
+        shuffle, the shape in which adaptive execution splits oversized partitions.
+        """
+        return _join_side(self.rows, self.is_small)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if context.getCheckpointDir() is None:
@@ -48,6 +67,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, **totals: str) -> Stored:
+    """Materialize ``frame``, and in the same pass measure it and take ``totals``, given as SQL aggregates."""
+    observation = Observation()
+    aggregates = (F.expr(f"{total} AS `{name}`") for name, total in {"_bytes": _byte_size(frame), **totals}.items())
+    rows = materialize(frame.observe(observation, *aggregates))
+    values = dict(observation.get)
+    return Stored(rows, values.pop("_bytes") <= _broadcast_limit(frame.sparkSession), values)
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Store and measure ``frame`` as the keyed side of a join; see ``Stored.for_join``."""
+    return store(frame).for_join()
+
+
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Read a table to tell whether it is within ``spark.topicloom.maxBroadcastBytes``."""
+    return scan.selectExpr(_byte_size(scan)).collect()[0][0] <= _broadcast_limit(scan.sparkSession)
+
+
+def sized_for_join(scan: DataFrame) -> DataFrame:
+    """Like ``lookup_table``, for a table that is stored already and so is cheap to measure."""
+    return _join_side(scan, fits_broadcast(scan))
+
+
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold ``frame`` as Parquet in a new folder of the shared scratch space, and remove that folder afterwards.
@@ -61,51 +104,49 @@ def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks that keeps all cores busy, also on a cluster that has yet to get its executors."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal out a scan of a few files to all cores before heavy per-row work; leave a wide scan alone.
+    """Deal out a small scan to all cores before heavy per-row work; a large one is never shuffled.
 
     Dealing by a ``unique_key``, where there is one, spares the sort that dealing in turn needs.
     """
     cores = parallelism(scan.sparkSession)
-    # Spark splits even one small file into a partition per core, so partitions prove little on their own.
-    width = len(scan.inputFiles()) or scan.rdd.getNumPartitions() // 2
-    return scan if width >= cores else scan.repartition(cores, *unique_key)
+    # Spark splits even one small file into a partition per core, though all its rows may lie in one.
+    is_wide = scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores
+    return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` and tell whether it is within ``spark.topicloom.maxBroadcastBytes``."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Prepare the keyed side of a join whose other side may have hot keys.
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
 
-    The table is stored and measured. If it is small it is broadcast, and hot keys never meet in one
-    task. Otherwise both sides get a plain shuffle, the shape in which adaptive execution splits
-    oversized partitions.
-    """
-    return sized_for_join(materialize(frame))
 
+def _join_side(rows: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(rows) if is_small else rows.hint("merge")
 
-def sized_for_join(stored: DataFrame) -> DataFrame:
-    """Like ``lookup_table``, for a table that is stored already and so is cheap to measure."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+def _byte_size(frame: DataFrame) -> str:
+    """The SQL aggregate for the bytes that the rows of ``frame`` take."""
+    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return f"coalesce(sum({row_bytes}), 0)"
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
-    """SQL for the bytes that one value takes in a row."""
     if isinstance(kind, T.StringType):
         return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        return " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
         return f"16L + coalesce(16L * size({value}) + octet_length(array_join({value}, '')), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"16L + coalesce({4 if kind.elementType == T.FloatType() else 8}L * size({value}), 0)"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
+    if isinstance(kind, (T.ArrayType, T.MapType, T.BinaryType)):
         raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
     return "8L"

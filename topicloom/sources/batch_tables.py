@@ -56,6 +56,7 @@ class KeyedTable:
         stored = f"{schema}, _batch long, _deleted boolean"
         self._changes = BatchTable(spark, path, stored)
         self._snapshots = BatchTable(spark, path, stored, "snapshot")
+        self._columns = T.StructType.fromDDL(schema).names
         self._keys, self._snapshot_every = list(keys), snapshot_every
 
     def has(self, batch: int) -> bool:
@@ -82,15 +83,18 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, a table of some key columns, only those that it lists."""
         snapshot, changes = self._current_batches()
-        later = changes if snapshot else changes[1:]
-        parts = [self._snapshots.read(snapshot) if snapshot else self._changes.read(changes[:1]), self._changes.read(later)]
-        columns = parts[0].columns[:-2]
-        rows, changed = parts if matching is None else (part.join(matching, matching.columns, "left_semi") for part in parts)
-        if later:
+        if snapshot:
+            rows = self._snapshots.read(snapshot)
+        else:
+            rows, changes = self._changes.read(changes[:1]), changes[1:]
+        rows = _restricted(rows, matching)
+        if changes:
+            changed = latest = _restricted(self._changes.read(changes), matching)
+            if len(changes) > 1:
+                latest = top_per_group(changed, self._keys, [F.desc("_batch")], 1, "_age").drop("_age")
             # The bulk of the table is only filtered by the changed keys, and not shuffled if those are few.
-            latest = top_per_group(changed, self._keys, [F.desc("_batch")], 1, "_age") if later[1:] else changed
-            rows = rows.join(changed, self._keys, "left_anti").unionByName(latest.drop("_age"))
-        return rows.where("NOT _deleted").select(columns)
+            rows = latest.unionByName(rows.join(changed, self._keys, "left_anti"))
+        return rows.where("NOT _deleted").select(self._columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that ``batch`` wrote, with whether it ``deleted`` them."""
@@ -99,3 +103,7 @@ class KeyedTable:
     def _current_batches(self) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.finished()[-1:]
         return snapshot, [batch for batch in self._changes.finished() if batch > max(snapshot, default=-1)]
+
+
+def _restricted(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")

@@ -30,6 +30,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in the folder ``path``; a file gives its own name, and a missing path none."""
+    system, located = _locate(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(located)] if system.exists(located) else []
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``."""
     system, located = _locate(spark, pattern)
@@ -55,5 +61,5 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

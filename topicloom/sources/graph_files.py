@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.sources.sinks import replacing
+
 EDGE_COLUMNS = ["src_idx", "src", "dst_idx", "dst"]
 _EDGE_SCHEMA = "src_idx bigint, src string, dst_idx bigint, dst string"
+_UNQUOTED_EDGE = r"(?s)\A([0-9]+),(.+),([0-9]+),(.+)\z"
 # Quoting as in RFC 4180. Words keep their white space, and a fixed separator keeps their line breaks.
 _CSV_OPTIONS = {
     "encoding": "UTF-8",
@@ -25,7 +28,7 @@ def topic_list_path(edge_path: str) -> str:
 
 def write_edge_list(edges: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder ``path`` by ``src_idx,src,dst_idx,dst`` lines, quoted where needed, without a header."""
-    _in_files(edges.select(EDGE_COLUMNS), single_file).write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    replacing(_in_files(edges.select(EDGE_COLUMNS), single_file), path).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +46,7 @@ def parse_unquoted_edges(lines: DataFrame) -> DataFrame:
     after_first_index = F.regexp_extract("line", r"(?s)\A[0-9]+,(.*)", 1)
     readings = F.regexp_count(after_first_index, F.lit("(?s).(?=,[0-9]+,.)"))
     fields = [
-        F.when(F.col("readings") == 1, F.regexp_extract("line", r"(?s)\A([0-9]+),(.+),([0-9]+),(.+)\z", group)).alias(name)
+        F.when(F.col("readings") == 1, F.regexp_extract("line", _UNQUOTED_EDGE, group)).alias(name)
         for group, name in enumerate(EDGE_COLUMNS, 1)
     ]
     return (
@@ -62,7 +65,7 @@ def topic_lines(topics: DataFrame) -> DataFrame:
 
 def write_topic_list(topics: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace the folder ``path`` by the ``topic_lines`` of ``topics``."""
-    _in_files(topic_lines(topics).select("line"), single_file).write.mode("overwrite").text(path)
+    replacing(_in_files(topic_lines(topics).select("line"), single_file), path).text(path)
 
 
 def _in_files(rows: DataFrame, single_file: bool) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import is_trainable
+from topicloom.operators.corpus import combine_corpora
 from topicloom.operators.dictionary import dictionary_words, load_ambiguity_rules, load_dictionary
+from topicloom.operators.modes import BASIC
 from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import spread
+from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.filesystem import exists, matching_paths
-from topicloom.sources.models import load_model
+from topicloom.sources.models import load_model, read_model_table
 from topicloom.sources.tables import SCHEMAS, Database, read_table, read_table_stream, table_path
 from topicloom.sources.text_files import read_lines, read_whole_files
 
@@ -43,6 +46,11 @@ def as_locations(source: Source) -> Locations:
     return Locations(source if isinstance(source, Database) else os.fspath(source))
 
 
+def merged_dictionary(spark: SparkSession, path: str) -> KeyedTable:
+    """A dictionary that additions are merged into, with each word's last ``change``."""
+    return KeyedTable(spark, path, "word string, tag string, freq int, change string", ["word"])
+
+
 class Inputs:
     """The inputs of a job as DataFrames."""
 
@@ -76,6 +84,15 @@ class Inputs:
         trainable = is_trainable("content")
         return self.article_texts(*columns, where=trainable if where is None else trainable & where)
 
+    def all_training_texts(self) -> DataFrame:
+        """The ``text`` of all articles, crawled files and corpus lines that are fit for training."""
+        articles, lines = spread(self.table("news_articles"), "id"), spread(self.corpus_lines(), "line_id")
+        return combine_corpora(articles, spread(self.crawl_files(), "file_path"), lines).select("text")
+
+    def tagged_sentences(self) -> DataFrame:
+        """The sentences that were cut and tagged by hand, ready for heavy work."""
+        return spread(self.table("tagged_sentences"), "sentence_id")
+
     def vectors(self) -> DataFrame:
         """The stored model."""
         path = self.locations.model
@@ -91,15 +108,17 @@ class Inputs:
 
     def dictionary(self) -> DataFrame:
         """``word``, ``tag`` and ``freq``, from raw lines or from a dictionary table that a job wrote."""
-        if self._dictionary_is_table():
-            return self.spark.read.parquet(self.locations.dictionary).select("word", "tag", "freq")
-        return load_dictionary(self.dictionary_lines()).select("word", "tag", "freq")
+        table = self._dictionary_table()
+        return (load_dictionary(self.dictionary_lines()) if table is None else table).select("word", "tag", "freq")
 
     def dictionary_words(self) -> DataFrame:
         """The dictionary's words alone, possibly with repeats; this spares the shuffle of ``dictionary``."""
-        if self._dictionary_is_table():
-            return self.dictionary().select("word")
-        return dictionary_words(self.dictionary_lines())
+        table = self._dictionary_table()
+        return dictionary_words(self.dictionary_lines()) if table is None else table.select("word")
+
+    def dictionary_for(self, mode: str) -> DataFrame:
+        """As much of the dictionary as it takes to cut texts into words in ``mode``."""
+        return self.dictionary_words() if mode == BASIC and not self.locations.ambiguity_rules else self.dictionary()
 
     def ambiguity_rules(self) -> DataFrame | None:
         """The editors' rules for cutting ambiguous phrases, if any are named."""
@@ -126,6 +145,10 @@ class Inputs:
     def _lines(self, path: str | None, table: str) -> DataFrame:
         return read_lines(self.spark, path) if path else self.table(table)
 
-    def _dictionary_is_table(self) -> bool:
+    def _dictionary_table(self) -> DataFrame | None:
         path = self.locations.dictionary
-        return bool(path and matching_paths(self.spark, f"{path}/*.parquet"))
+        if path and matching_paths(self.spark, f"{path}/*.parquet"):
+            return read_model_table(self.spark, path)
+        if path and merged_dictionary(self.spark, path).next_batch():
+            return merged_dictionary(self.spark, path).read()
+        return None

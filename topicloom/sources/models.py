@@ -21,9 +21,14 @@ def save_model(vectors: DataFrame, path: str) -> DataFrame:
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Load ``word`` and ``vector`` from ``save_model``'s folder, a Parquet file, or a saved Spark Word2Vec model."""
+    table = f"{path}/data" if exists(spark, f"{path}/metadata") else path
+    return conform(read_model_table(spark, table), "word_vectors")
+
+
+def read_model_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a model of any kind that is saved as a Parquet table; raises ``ModelNotReady``."""
     if not exists(spark, path):
         raise ModelNotReady(f"there is no model at {path}")
-    table = f"{path}/data" if exists(spark, f"{path}/metadata") else path
-    if not is_file(spark, table) and not is_finished(spark, table):
+    if not is_file(spark, path) and not is_finished(spark, path):
         raise ModelNotReady(f"the model at {path} is only half written; save it again")
-    return conform(spark.read.parquet(table), "word_vectors")
+    return spark.read.parquet(path)

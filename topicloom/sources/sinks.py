@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from topicloom.sources.filesystem import entry_names, is_finished
+
+# What Spark leaves in an output folder: data files and their checksums, partitions, and work in progress.
+_WRITTEN_BY_SPARK = re.compile(r"\.?part-.*|\w+=.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*")
+
+
+class NotAnOutput(FileExistsError):
+    """An output's path holds something other than an earlier output."""
+
+
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``, whole or half written, but never anything else."""
+    if not is_finished(frame.sparkSession, path):
+        for name in entry_names(frame.sparkSession, path):
+            if not _WRITTEN_BY_SPARK.fullmatch(name):
+                raise NotAnOutput(f"{path} holds {name}, which no job wrote; choose another path")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` as the Parquet table at ``path``, replacing an earlier one, and read it back."""
-    if partition_by is None:
-        frame.write.parquet(path, mode="overwrite")
-    else:
-        _by_partition(frame, partition_by).write.option("partitionOverwriteMode", "static").parquet(
-            path, mode="overwrite", partitionBy=partition_by
-        )
-    return read_like(frame, path)
+    rows = frame if partition_by is None else _by_partition(frame, partition_by)
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
     """Replace those partitions of the table at ``path`` that ``frame`` has rows for, and no others."""
-    _by_partition(frame, partition_by).write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=partition_by
-    )
-
-
-def read_like(frame: DataFrame, path: str) -> DataFrame:
-    """The Parquet table at ``path``, with the columns of ``frame``."""
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    writer = _by_partition(frame, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=partition_by)
 
 
 def _by_partition(frame: DataFrame, column: str) -> DataFrame:

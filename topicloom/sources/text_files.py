@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS place",
         "make_valid_utf8(value) AS line",
     )
-    return number_rows(lines, ["file_path", "block", "place"], "number").selectExpr(
+    return number_rows(lines, ["file_path", "block", "place"], "number").rows.selectExpr(
         "number + 1 AS line_id", "substring_index(file_path, '/', -1) AS file_name", "line"
     )
 

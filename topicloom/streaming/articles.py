@@ -36,7 +36,7 @@ def grow_corpus(
 ) -> DataStreamWriter:
     """Append the words of streamed ``articles`` that are fit for training, and add them to the counts."""
 
-    def store(texts: DataFrame, batch: int) -> None:
+    def write_batch(texts: DataFrame, batch: int) -> None:
         corpus.append(batch, segmenter.words(spread(texts, "id")))
         if vocabulary.has(batch):
             return
@@ -44,13 +44,14 @@ def grow_corpus(
         words = corpus.read([batch]).selectExpr(
             "day", "size(words) AS running", "posexplode(concat(words, array_distinct(words))) AS (place, word)"
         )
-        added = materialize(
-            _totals(words.selectExpr("word", "int(place < running) AS occurrences", "int(place >= running) AS articles", "day AS first_day"))
+        counts = words.selectExpr(
+            "word", "int(place < running) AS occurrences", "int(place >= running) AS articles", "day AS first_day"
         )
+        added = materialize(_totals(counts))
         vocabulary.upsert(batch, _totals(added.union(vocabulary.read(matching=added.select("word")))))
 
     texts = articles.where(is_trainable("content")).select("id", day_of(), F.col("content").alias("text"))
-    return texts.writeStream.foreachBatch(store)
+    return texts.writeStream.foreachBatch(write_batch)
 
 
 def append_keywords(
@@ -58,13 +59,16 @@ def append_keywords(
 ) -> DataStreamWriter:
     """Append the ``count`` best keywords of each of the streamed ``articles``."""
 
-    def store(texts: DataFrame, batch: int) -> None:
-        keywords.append(batch, extractor.keywords(segmenter.word_counts(spread(texts, "id"), MIN_TERM_LENGTH), "id", count))
+    def write_batch(texts: DataFrame, batch: int) -> None:
+        bags = segmenter.word_counts(spread(texts, "id"), MIN_TERM_LENGTH)
+        keywords.append(batch, extractor.keywords(bags, "id", count))
 
-    return articles.selectExpr("id", "content AS text").writeStream.foreachBatch(store)
+    return articles.selectExpr("id", "content AS text").writeStream.foreachBatch(write_batch)
 
 
 def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("articles").alias("articles"), F.min("first_day").alias("first_day")
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("articles").alias("articles"),
+        F.min("first_day").alias("first_day"),
     )

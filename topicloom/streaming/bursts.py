@@ -27,11 +27,16 @@ def track_spells(rows: DataFrame, spells: KeyedTable, gap_minutes: int) -> DataS
     a few dozen rows per day by the time they meet.
     """
 
-    def store(mentions: DataFrame, batch: int) -> None:
+    def write_batch(mentions: DataFrame, batch: int) -> None:
         slot = F.expr(f"(hour(create_time) * 60 + minute(create_time)) DIV {gap_minutes}")
+        # A replayed batch must still be read to its end, or Spark cannot commit its state.
         slots = materialize(
             mentions.groupBy("topic", F.to_date("create_time"), slot)
-            .agg(F.expr("min(create_time) AS first_time"), F.expr("max(create_time) AS last_time"), F.expr("count(*) AS mentions"))
+            .agg(
+                F.min("create_time").alias("first_time"),
+                F.max("create_time").alias("last_time"),
+                F.count("*").alias("mentions"),
+            )
             .select(_SPELL)
         )
         if not spells.has(batch):
@@ -39,7 +44,7 @@ def track_spells(rows: DataFrame, spells: KeyedTable, gap_minutes: int) -> DataS
             spells.upsert(batch, _spell_changes(earlier, slots, gap_minutes), deleted=F.col("absorbed"))
 
     distinct = usable_mentions(rows).select("id", "topic", "create_time").dropDuplicates(["id"])
-    return distinct.writeStream.foreachBatch(store)
+    return distinct.writeStream.foreachBatch(write_batch)
 
 
 def _spell_changes(earlier: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:

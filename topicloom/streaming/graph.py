@@ -35,13 +35,14 @@ def grow_graph(rows: DataFrame, search: NeighborSearch, layers: Layers, edges: K
             stored.unionByName(found, allowMissingColumns=True)
             .join(spans, "src")
             .where("first_day IS NULL OR since < first_day OR until > last_day")
-            .selectExpr("layer", "src", "dst", "least(first_day, since) AS first_day", "greatest(last_day, until) AS last_day")
+            .withColumns({"first_day": F.least("first_day", "since"), "last_day": F.greatest("last_day", "until")})
+            .drop("since", "until")
         )
 
-    def store(mentions: DataFrame, batch: int) -> None:
+    def write_batch(mentions: DataFrame, batch: int) -> None:
         if not edges.has(batch):
             first = materialize(changed_edges(1, mentions.selectExpr("topic AS src", "day AS since", "day AS until")))
             second = changed_edges(2, first.selectExpr("dst AS src", "first_day AS since", "last_day AS until"))
             edges.upsert(batch, first.union(second))
 
-    return usable_mentions(rows).select("topic", "day").writeStream.foreachBatch(store)
+    return usable_mentions(rows).select("topic", "day").writeStream.foreachBatch(write_batch)

@@ -11,6 +11,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 
@@ -25,7 +27,8 @@ def run_streams(spark: SparkSession, folder: str, every: str | None = None, **wr
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
-            queries.append(_start(spark, writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").trigger(**trigger)))
+            resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
+            queries.append(_start(spark, resumable.trigger(**trigger)))
         has_ended = any if every else all
         while not has_ended([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             continue

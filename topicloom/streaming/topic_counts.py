@@ -19,7 +19,7 @@ def counts_table(spark: SparkSession, folder: str) -> KeyedTable:
 def count_topics(rows: DataFrame, vectors: DataFrame, counts: KeyedTable) -> DataStreamWriter:
     """Count each id of a stream of topic ``rows`` once, and upsert the counts that change."""
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def write_batch(changed: DataFrame, batch: int) -> None:
         if counts.has(batch):
             # A replayed batch must still be read to its end, or Spark cannot commit its state.
             changed.write.format("noop").save(mode="append")
@@ -33,7 +33,7 @@ def count_topics(rows: DataFrame, vectors: DataFrame, counts: KeyedTable) -> Dat
         .groupBy("day", "topic")
         .agg(F.count("*").alias("mentions"), F.max("create_time").alias("last_time"))
         .writeStream.outputMode("update")
-        .foreachBatch(store)
+        .foreachBatch(write_batch)
     )
 
 
