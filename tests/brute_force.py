@@ -183,7 +183,7 @@ def communities(edges, seeds, iterations: int = 10) -> list[tuple[str, str, int]
 def page_rank(edges, seeds: dict[str, int], iterations: int = 20) -> dict[str, float]:
     edges = set(edges)
     degree = Counter(src for src, _ in edges)
-    restart = {word: seeds.get(word, 0) / sum(seeds.values()) for word in {*seeds, *(end for edge in edges for end in edge)}}
+    restart = {word: seeds.get(word, 0) / sum(seeds.values()) for word in set(seeds).union(*edges)}
     scores = restart
     for _ in range(iterations):
         inflow = Counter()

@@ -78,13 +78,11 @@ def odd_rows() -> dict[str, list[tuple]]:
         return "".join(sentence(length))
 
     model_words = [*words[::3], *NAMES[:3], *_ODD_MODEL_WORDS]
+    entries = [f"{word}\t{chance.choice('nva')}\t{chance.choice([0, 3, 10, 500])}" for word in words]
+    updates = [f"{words[0]}\tx\t7", f"{words[1]}\tv\t9", words[5]]
     return {
-        "dictionary_lines": dictionary_rows(
-            [*(f"{word}\t{chance.choice('nva')}\t{chance.choice([0, 3, 10, 500])}" for word in words), *_odd_lines(words)]
-        ),
-        "dictionary_additions": dictionary_rows(
-            ["周吴\tnr\t5", "周吴\tnr\t50", f"{words[0]}\tx\t7", f"{words[1]}\tv\t9", f"{words[5]}", "\tn\t1", "褚卫\tnr\tmany"]
-        ),
+        "dictionary_lines": dictionary_rows([*entries, *_odd_lines(words)]),
+        "dictionary_additions": dictionary_rows(["周吴\tnr\t5", "周吴\tnr\t50", *updates, "\tn\t1", "褚卫\tnr\tmany"]),
         "user_word_lines": list(enumerate(["周吴\tnw\t3", " 周吴 \t", "褚卫", "\tnw", "", f"{WIDE_SPACE}山\tx", "无\tx"])),
         "news_articles": _articles(chance, text),
         "news_topics": _mentions(chance, model_words, words),
@@ -201,5 +199,6 @@ def _requests(words: list[str]) -> list[tuple]:
 
 def _sentences(chance: random.Random, sentence) -> list[tuple]:
     lists = [[(word, chance.choice("nv")) for word in sentence(12)] for _ in range(30)]
-    lists += [lists[0], None, [], [(None, "n"), ("", "n")], [(" ", "w")], [None, ("天 地", None), ("", "w"), (ASTRAL, "n")]]
+    lists += [lists[0], None, [], [(None, "n"), ("", "n")], [(" ", "w")]]
+    lists += [[None, ("天 地", None), ("", "w"), (ASTRAL, "n")]]
     return list(enumerate(lists))

@@ -14,9 +14,11 @@ from tests.made_up import ASTRAL
 from topicloom.functions import cuts
 from topicloom.functions.batches import as_lists
 from topicloom.functions.matching import Characters, build_trie, find_matches, text_batches
+from topicloom.functions.word_hashes import prefix_hashes, substring_hashes, word_hashes
 
 LETTERS = f"ab山\x00{ASTRAL}"
-DICTIONARIES = st.dictionaries(st.text(LETTERS, min_size=1, max_size=4), st.sampled_from([0, 1, 3, 10, 1000]), max_size=25)
+WORDS = st.text(LETTERS, min_size=1, max_size=4)
+DICTIONARIES = st.dictionaries(WORDS, st.sampled_from([0, 1, 3, 10, 1000]), max_size=25)
 TEXTS = st.lists(st.text(LETTERS, max_size=25), max_size=5)
 thoroughly = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -51,11 +53,22 @@ def test_all_matches_are_found_and_none_spans_two_texts(freq, texts):
     assert sorted(zip(*matches)) == sorted(expected)
 
 
+@thoroughly
+@given(DICTIONARIES, TEXTS)
+def test_hashes_join_texts_with_exactly_the_words_in_them(freq, texts):
+    words, text = pa.array(list(freq), pa.string()), Characters(pa.array(texts, pa.string()))
+    prefixes = prefix_hashes(words).flatten().to_numpy()
+    probes = set().union(*substring_hashes(text, lambda hashes: np.isin(hashes, prefixes)))
+    joined = [word for word, hashed in zip(freq, word_hashes(words).to_pylist()) if hashed in probes]
+    assert joined == [word for word in freq if any(word in one for one in texts)]
+
+
 @thoroughly
 @given(DICTIONARIES, TEXTS)
 def test_longest_match_from_either_side(freq, texts):
     text, matches = search(freq, texts)
-    assert pieces(text, cuts.piece_starts(cuts.longest_steps(len(text), matches))) == list(map(Cuts(freq).forward, texts))
+    forward_starts = cuts.piece_starts(cuts.longest_steps(len(text), matches))
+    assert pieces(text, forward_starts) == list(map(Cuts(freq).forward, texts))
     assert pieces(text, cuts.backward_starts(len(text), matches)) == list(map(Cuts(freq).backward, texts))
 
 

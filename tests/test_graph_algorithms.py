@@ -85,8 +85,8 @@ def test_depth_is_not_limited(spark, shapes):
 def test_salting_a_shared_word_gives_each_pair_once(spark):
     lists = {f"t{number}": {"hub", f"w{number % 3}", f"t{number + 1}"} for number in range(20)}
     links = spark.createDataFrame([(src, dst) for src in lists for dst in lists[src]], "src string, dst string")
-    expected = [
-        (a, b, len(lists[a] & lists[b]), len(lists[a] & lists[b]) / len(lists[a] | lists[b]), a in lists[b] or b in lists[a])
-        for a, b in combinations(sorted(lists), 2)
-    ]
+    expected = []
+    for a, b in combinations(sorted(lists), 2):
+        both, either = len(lists[a] & lists[b]), len(lists[a] | lists[b])
+        expected.append((a, b, both, both / either, a in lists[b] or b in lists[a]))
     assert_rows(topics_sharing_words(links, pairs_per_group=30), expected)

@@ -58,16 +58,45 @@ def test_learned_tags_beat_the_dictionary(spark, sample_tables, output):
     known, unknown = ([row for row in scored if (row.word in listed) == wanted] for wanted in (True, False))
     assert accuracy(known) > accuracy(known, lambda row: listed[row.word])
     assert accuracy(unknown) > 0.8
-    assert_rows(spark.read.parquet(f"{output}/accuracy"), [(len(scored), accuracy(scored), len(unknown), accuracy(unknown))])
+    report = len(scored), accuracy(scored), len(unknown), accuracy(unknown)
+    assert_rows(spark.read.parquet(f"{output}/accuracy"), [report])
 
-    texts = spark.read.parquet(f"{sample_tables}/tagged_sentences.parquet").selectExpr("sentence_id", "terms.word AS words")
+    texts = Inputs(spark, sample_tables).tagged_sentences().selectExpr("sentence_id", "terms.word AS words")
     tags = written_tags(Inputs(spark, sample_tables).dictionary_lines())
-    applied = {row[:2]: row.tag for row in tag_words(texts, "sentence_id", tags, spark.read.parquet(f"{output}/model")).collect()}
+    model = spark.read.parquet(f"{output}/model")
+    applied = {row[:2]: row.tag for row in tag_words(texts, "sentence_id", tags, model).collect()}
     assert accuracy(scored, lambda row: applied[row[:2]]) >= accuracy(scored)
 
 
+def test_saved_models_cut_and_tag_the_articles(spark, odd_tables, output):
+    contents, cuts = brute_force.contents(odd_tables), brute_force.Cuts(brute_force.frequencies(odd_tables))
+    labelled.segment_model_train(spark, odd_tables, output=f"{output}/cut")
+    cut = dict(labelled.segment_with_learned_model(spark, odd_tables, model=f"{output}/cut/model").collect())
+    assert cut.keys() == contents.keys()
+    assert all(all(cut[key]) and "".join(cut[key]) == brute_force.strip(text) for key, text in contents.items())
+    assert len({(text, *cut[key]) for key, text in contents.items()}) == len(set(contents.values()))
+    assert_rows(labelled.segment_with_learned_model(spark, odd_tables), cut.items())
+
+    labelled.tag_model_train(spark, odd_tables, output=f"{output}/tag")
+    tagged = labelled.tag_with_learned_model(spark, odd_tables, text="content", model=f"{output}/tag/model").collect()
+    words = [(key, *placed) for key, text in contents.items() for placed in enumerate(cuts.precise(text), 1)]
+    assert_rows([row[:3] for row in tagged], words)
+    assert {row.tag for row in tagged} == {tag for *_, tag in given_terms(odd_tables)} - {None}
+    assert_rows(labelled.tag_with_learned_model(spark, odd_tables, text="content"), tagged)
+
+
+def test_no_boundary_model_sees_a_copy_of_the_sentence_it_cuts(spark, tmp_path):
+    chance = random.Random(1)
+    texts = [chr(0x5000 + number) + chr(0x6000 + number) for number in range(400)]
+    coin_flips = [chance.choice([[text], list(text)]) for text in texts] * 5
+    sentences = [(key, [(word, "n") for word in words]) for key, words in enumerate(coin_flips)]
+    rows = labelled.segment_model_train(spark, made_up.write_tables(tmp_path, tagged_sentences=sentences)).collect()
+    assert sum(row.words == coin_flips[row.sentence_id] for row in rows) / len(rows) == pytest.approx(0.5, abs=0.1)
+
+
 def test_odd_sentences_are_cut_and_tagged(spark, odd_tables):
-    assert_cuts_every_sentence(labelled.segment_model_train(spark, odd_tables).collect(), brute_force.true_words(odd_tables))
+    rows = labelled.segment_model_train(spark, odd_tables).collect()
+    assert_cuts_every_sentence(rows, brute_force.true_words(odd_tables))
     assert_rows(labelled.tag_model_train(spark, odd_tables).drop("predicted_tag"), given_terms(odd_tables))
 
 

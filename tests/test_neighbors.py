@@ -12,6 +12,7 @@ from tests.comparing import assert_rows
 from topicloom.operators.approximate import ApproximateSearch
 from topicloom.operators.neighbors import ExactSearch, Tile
 from topicloom.plans import similarity, topic_graph
+from topicloom.runtime import BROADCAST_BYTES_KEY
 from topicloom.sources.tables import SCHEMAS, read_table
 
 SMALL_TILES = Tile(queries=9, words=13)
@@ -50,11 +51,23 @@ def test_exact_lists_with_ties_and_zero_vectors(spark, odd_tables, either_way, c
     assert_rows(ExactSearch(read_table(spark, odd_tables, "word_vectors"), SMALL_TILES).nearest_to_all(count), expected)
 
 
+def test_few_queries_are_sent_to_a_large_model(spark, odd_tables, configure):
+    configure({BROADCAST_BYTES_KEY: "10000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    cosines = Cosines(made_up.read_rows(odd_tables, "word_vectors"))
+    sizes = {word: 1 + 4 * place for place, word in enumerate(cosines.words[::3])}
+    asked = spark.createDataFrame([*sizes.items(), ("unknown", 3), (None, 3)], "word string, k int")
+    search = ExactSearch(read_table(spark, odd_tables, "word_vectors"))
+    expected = [(src, dst, rank) for src in sizes for rank, dst in enumerate(cosines.nearest(src, sizes[src]), 1)]
+    assert_rows(search.nearest_words(asked, "k").drop("similarity"), expected)
+    assert_rows(search.nearest_words(asked.where("false"), "k"), [])
+
+
 def test_cosines_that_differ_beyond_six_decimals_tie(spark, either_way):
     chance = np.random.default_rng(1)
     vectors, cosines = model_of(spark, chance.normal(size=100) + 2e-3 * chance.normal(size=(400, 100)))
     found = ExactSearch(vectors, Tile(150, 150)).nearest_to_all(10).drop("similarity")
-    assert_rows(found, [(src, dst, rank) for src in cosines.words for rank, dst in enumerate(cosines.nearest(src, 10), 1)])
+    expected = [(src, dst, rank) for src in cosines.words for rank, dst in enumerate(cosines.nearest(src, 10), 1)]
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 1.0])

@@ -12,7 +12,7 @@ from topicloom.operators.dictionary import load_ambiguity_rules
 from topicloom.operators.modes import segment, segment_with_tags
 from topicloom.operators.new_words import discover_compounds
 from topicloom.operators.segmenter import Segmenter
-from topicloom.plans import dictionary, labelled, new_words, segmentation
+from topicloom.plans import dictionary, labelled, new_words, segmentation, vocabulary
 from topicloom.sources.inputs import Locations
 
 
@@ -31,7 +31,8 @@ def cut_all(tables, cut):
 
 
 def small_dictionary(spark, freq):
-    return spark.createDataFrame([(word, "n", count) for word, count in freq.items()], "word string, tag string, freq int")
+    rows = [(word, "n", count) for word, count in freq.items()]
+    return spark.createDataFrame(rows, "word string, tag string, freq int")
 
 
 def texts_with_names(names, count=60):
@@ -125,14 +126,24 @@ def test_rules_overrule_the_ordinary_cut(spark, odd_tables, tmp_path, either_way
 
     expected = cut_all(odd_tables, lambda one: brute_force.cut_with_rules(one, cut, rules))
     assert expected != cut_all(odd_tables, cut)
-    assert_rows(segmentation.segment_articles(spark, Locations(odd_tables, ambiguity_rules=str(path)), mode=mode), expected)
+    with_rules = Locations(odd_tables, ambiguity_rules=str(path))
+    assert_rows(segmentation.segment_articles(spark, with_rules, mode=mode), expected)
+
+
+def test_rules_hold_for_word_counts_too(spark, tmp_path):
+    articles, lines = [(1, None, "天地人" * 5, None)], made_up.dictionary_rows(["天地"])
+    tables = made_up.write_tables(tmp_path, news_articles=articles, dictionary_lines=lines)
+    (tmp_path / "rules").write_text("天\tn\t地人\tn", encoding="utf-8")
+    counts = vocabulary.vocabulary_counts(spark, Locations(tables, ambiguity_rules=f"{tmp_path}/rules"))
+    assert_rows(counts, [("天", 5, 1, 0.5), ("地人", 5, 1, 0.5)])
 
 
 def test_after_resegmenting_the_stored_corpus_equals_a_fresh_cut(spark, odd_tables, output):
     changed = segmentation.resegment_after_additions(spark, odd_tables, output=output).collect()
     merged = Cuts(brute_force.frequencies(odd_tables) | {"周吴": 1, "褚卫": 1})
     assert_rows(segmentation.resegment_after_additions(spark, odd_tables, output=output), changed)
-    assert_rows(segmentation.segmented_corpus(spark, output).read().select("id", "words"), cut_all(odd_tables, merged.forward))
+    stored = segmentation.segmented_corpus(spark, output).read()
+    assert_rows(stored.select("id", "words"), cut_all(odd_tables, merged.forward))
 
 
 def test_a_corpus_without_new_words_gives_placeholders(spark, tmp_path):
@@ -150,7 +161,9 @@ def test_compounds_of_single_characters_and_new_words(spark, odd_tables, either_
     cuts = Cuts(brute_force.frequencies(odd_tables) | {"赵钱": 9})
     texts = [*brute_force.contents(odd_tables).values(), *(row[2] for row in texts_with_names(["赵钱孙", "周吴"], 12))]
     runs = brute_force.new_runs(
-        list(map(cuts.precise, texts)), cuts.freq, lambda piece: piece == "赵钱" or (len(piece) == 1 and brute_force.is_han(piece))
+        list(map(cuts.precise, texts)),
+        cuts.freq,
+        lambda piece: piece == "赵钱" or (len(piece) == 1 and brute_force.is_han(piece)),
     )
     words = small_dictionary(spark, cuts.freq).selectExpr("*", "word = '赵钱' AS is_new")
     found = discover_compounds(spark.createDataFrame(zip(texts), "text string"), Segmenter(words, precise=True), words)

@@ -21,11 +21,14 @@ def test_values_are_trimmed_unescaped_and_converted(tmp_path, monkeypatch):
     monkeypatch.setenv("NEWS_DB_PASSWORD", "made-up")
     escaped = "".join(f"\\u{ord(letter):04X}" for letter in "天气")
     lines = ["# note", "tables = jdbc:example://nowhere.invalid/?a=b", "jdbc.password=${NEWS_DB_PASSWORD}", ""]
-    lines += ["table.news_topics = t", " result_path=/r ", "first_layer=\t7  ", "single_file = TRUE", f"topics={escaped}, 雨"]
+    lines += ["table.news_topics = t", " result_path=/r ", "first_layer=\t7  ", "single_file = TRUE"]
+    lines += [f"topics={escaped}, 雨"]
     (tmp_path / "job").write_text("\r\n".join(lines), encoding="utf-8")
     settings = read_settings(tmp_path / "job")
-    assert settings.locations.tables == Database("jdbc:example://nowhere.invalid/?a=b", {"password": "made-up"}, {"news_topics": "t"})
-    assert (settings.result_path, settings.first_layer, settings.single_file, settings.topics) == ("/r", 7, True, "天气, 雨")
+    database = Database("jdbc:example://nowhere.invalid/?a=b", {"password": "made-up"}, {"news_topics": "t"})
+    assert settings.locations.tables == database
+    assert (settings.result_path, settings.first_layer, settings.single_file) == ("/r", 7, True)
+    assert settings.topics == "天气, 雨"
 
 
 def test_the_day_is_the_given_one_or_today():
@@ -64,7 +67,8 @@ def test_the_example_settings_run(spark, odd_tables, output, monkeypatch):
 
 
 def test_a_job_runs_by_name_with_parameters(spark, odd_tables, output):
-    assert main(["job", "topic_trending", "day=2018-07-24", "look_back=1", "--tables", odd_tables, "--save", output]) == 0
+    job = ["job", "topic_trending", "day=2018-07-24", "look_back=1"]
+    assert main([*job, "--tables", odd_tables, "--save", output]) == 0
     assert spark.read.parquet(output).collect() == [("alone", 1, 0, None)]
 
 

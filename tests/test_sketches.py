@@ -25,7 +25,8 @@ def test_frequent_topics(spark, request, tables):
     assert_heavy_topics(dict(topics.frequent_topics_approx(spark, folder).collect()), counts)
 
 
-def test_frequent_topics_among_far_more_rare_ones_than_a_sketch_holds(spark):
+def test_frequent_topics_among_far_more_rare_ones_than_a_sketch_holds(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     mentions = spark.range(0, 200_000, numPartitions=5).selectExpr(
         """CASE WHEN id % 500 = 1 THEN 'just frequent' WHEN id % 1100 = 2 THEN 'just rare'
                 WHEN id % 3 = 0 THEN '' ELSE string(id) END AS topic"""

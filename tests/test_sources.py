@@ -24,12 +24,14 @@ def jdbc_reads(spark, monkeypatch):
     reads = []
 
     def jdbc(_reader, url, table, *ranges, predicates=None, properties=None):
-        assert url == DATABASE.url and properties["password"] == "made-up" and properties["preferTimestampNTZ"] == "true"
+        assert url == DATABASE.url and properties["password"] == "made-up"
+        assert properties["preferTimestampNTZ"] == "true"
         reads.append((table, ranges or predicates))
         if table.startswith("(SELECT MIN(id)"):
             return spark.createDataFrame([(3, 8)], "lowest int, highest int")
         rows = [(3, "t", "c", None, "a#b"), (8, None, None, made_up.DAY, "c")]
-        return spark.createDataFrame(rows, "ID int, TITLE string, content string, create_time timestamp_ntz, name string")
+        columns = "ID int, TITLE string, content string, create_time timestamp_ntz, name string"
+        return spark.createDataFrame(rows, columns)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
     return reads
@@ -64,7 +66,8 @@ def test_a_database_does_not_print_its_account():
 
 
 def test_wrong_columns_are_named_before_anything_is_written(spark, tmp_path):
-    spark.createDataFrame([(1, "2018-07-15")], "id long, create_time string").write.parquet(f"{tmp_path}/news_topics.parquet")
+    wrong = spark.createDataFrame([(1, "2018-07-15")], "id long, create_time string")
+    wrong.write.parquet(f"{tmp_path}/news_topics.parquet")
     with pytest.raises(SchemaMismatch, match="create_time is string, not timestamp_ntz; name is missing"):
         ingest.topic_table_ingest(spark, tmp_path, output=f"{tmp_path}/copy")
     assert not (tmp_path / "copy").exists()

@@ -12,7 +12,9 @@ from tests.comparing import assert_matches_sql, assert_rows
 from topicloom.plans import dictionary, dictionary_sql, ingest, ingest_sql, publishing
 from topicloom.sources import graph_files
 from topicloom.sources.batch_tables import BatchTable, KeyedTable
+from topicloom.sources.inputs import Inputs, Locations
 from topicloom.sources.models import ModelNotReady, load_model, save_model
+from topicloom.sources.sinks import NotAnOutput, write_table
 from topicloom.sources.tables import SCHEMAS, SchemaMismatch
 
 PAIRS = "key string, value int"
@@ -84,6 +86,18 @@ def test_a_model_saved_by_spark_ml_can_be_loaded(spark, output):
     assert_rows(load_model(spark, output), [(word, vector.tolist()) for word, vector in model.getVectors().collect()])
 
 
+def test_a_half_written_output_is_replaced_but_nothing_else_is(spark, output):
+    rows = spark.createDataFrame([("a", 1)], PAIRS)
+    leave_half_written(spark.range(3), f"{output}/table")
+    assert_rows(write_table(rows, f"{output}/table"), [("a", 1)])
+    notes = Path(output, "notes.txt")
+    notes.write_text("keep")
+    for path in (output, str(notes)):
+        with pytest.raises(NotAnOutput, match="no job wrote"):
+            write_table(rows, path)
+    assert notes.read_text() == "keep"
+
+
 def test_only_finished_batches_count_and_each_is_written_once(spark, output):
     table = BatchTable(spark, output, PAIRS)
     leave_half_written(spark.createDataFrame([("lost", 0)], PAIRS), f"{output}/batch=0")
@@ -95,7 +109,8 @@ def test_only_finished_batches_count_and_each_is_written_once(spark, output):
 
 def test_upserts_and_deletions_hold_across_snapshots(spark, output):
     table, expected = KeyedTable(spark, output, PAIRS, ["key"], snapshot_every=2), {}
-    for batch, changes in {1: {"a": 1, "b": 2}, 2: {"a": None, "c": 3}, 9: {"b": 4}, 10: {"a": 5}, 11: {"c": None}}.items():
+    history = {1: {"a": 1, "b": 2}, 2: {"a": None, "c": 3}, 9: {"b": 4}, 10: {"a": 5}, 11: {"c": None}}
+    for batch, changes in history.items():
         table.upsert(batch, spark.createDataFrame(list(changes.items()), PAIRS), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
@@ -111,14 +126,16 @@ def test_a_stopped_article_load_can_be_repeated_and_later_loads_replace_rows(spa
         copy = ingest.article_incremental_ingest(spark, odd_tables, output=output)
         assert_matches_sql(copy, ingest_sql.ARTICLE_INCREMENTAL_INGEST, odd_tables)
     table = ingest.article_copy(spark, output)
-    ingest.load_articles(table, 3, spark.createDataFrame([(1, "edited", None, None), (2, "new", "", None)], SCHEMAS["news_articles"]))
+    delivered = [(1, "edited", None, None), (2, "new", "", None)]
+    ingest.load_articles(table, 3, spark.createDataFrame(delivered, SCHEMAS["news_articles"]))
     untouched = [row for row in copy.collect() if row.id != 1]
     assert_rows(table.read(), [*untouched, (1, "edited", None, None, 2, 3), (2, "new", "", None, 3, 3)])
 
 
 def test_ingesting_topics_twice_adds_nothing(spark, odd_tables, output):
     ingest.topic_table_ingest(spark, odd_tables, output=output)
-    assert_matches_sql(ingest.topic_table_ingest(spark, odd_tables, output=output), ingest_sql.TOPIC_TABLE_INGEST, odd_tables)
+    again = ingest.topic_table_ingest(spark, odd_tables, output=output)
+    assert_matches_sql(again, ingest_sql.TOPIC_TABLE_INGEST, odd_tables)
     assert Path(output, "topics", "day=2018-07-15").is_dir()
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("status"), [("no_time",), ("no_time",), ("no_name",)])
 
@@ -130,3 +147,5 @@ def test_merging_a_dictionary_twice_changes_nothing_and_reports_faulty_lines(spa
         assert_matches_sql(merged, dictionary_sql.DICTIONARY_UPSERT, odd_tables)
     problems = spark.read.parquet(f"{output}/faulty_lines").groupBy("problem").count()
     assert_rows(problems, [("empty_word", 3), ("unreadable_frequency", 4)])
+    loaded = Inputs(spark, Locations(odd_tables, dictionary=f"{output}/merged_dictionary")).dictionary()
+    assert_rows(loaded, merged.drop("change"))

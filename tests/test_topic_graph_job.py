@@ -42,22 +42,27 @@ def test_the_shape_of_a_daily_graph(spark, sample_tables, output):
 def test_a_trained_model_is_saved_and_expands_the_same_when_loaded(spark, odd_tables, output):
     edges = topic_graph.topic_graph_with_training(spark, odd_tables, output=output)
     trained = Cosines(load_model(spark, f"{output}/model").collect())
-    corpus = " ".join(map(brute_force.strip, filter(brute_force.is_trainable, brute_force.contents(odd_tables).values())))
+    trainable = filter(brute_force.is_trainable, brute_force.contents(odd_tables).values())
+    corpus = " ".join(map(brute_force.strip, trainable))
     expected = trained.graph(brute_force.seeds_of(odd_tables, trained.place))
 
     assert expected and all(corpus.count(word) >= 5 for word in trained.words)
     assert_rows(edges.select("layer", "src", "dst", "rank"), expected)
-    assert_rows(topic_graph.run_job(spark, Settings(Locations(odd_tables, f"{output}/model"), f"{output}/again")), edges)
+    from_saved_model = Settings(Locations(odd_tables, f"{output}/model"), f"{output}/again")
+    assert_rows(topic_graph.run_job(spark, from_saved_model), edges)
 
 
 def test_hand_picked_topics_as_single_text_files(spark, odd_tables, cosines, output):
-    settings = Settings(Locations(odd_tables), output, topics='周吴,nowhere,"', first_layer=20, output_format="text", single_file=True)
+    settings = Settings(
+        Locations(odd_tables), output, topics='周吴,nowhere,"', first_layer=20, output_format="text", single_file=True
+    )
     topic_graph.run_job(spark, settings)
     [edge_file], [topic_file] = Path(output).glob("part-*"), Path(f"{output}topic").glob("part-*")
 
     with edge_file.open(encoding="utf-8", newline="") as lines:
         expected = [
-            (str(cosines.place[src]), src, str(cosines.place[dst]), dst) for _, src, dst, _ in cosines.graph(["周吴", '"'], 20)
+            (str(cosines.place[src]), src, str(cosines.place[dst]), dst)
+            for _, src, dst, _ in cosines.graph(["周吴", '"'], 20)
         ]
         assert_rows(list(csv.reader(lines)), expected)
     assert sorted(topic_file.read_text(encoding="utf-8").split()) == ['(",0.3)', "(nowhere,0.3)", "(周吴,0.3)"]

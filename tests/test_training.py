@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.brute_force import Cosines, Cuts
 from tests.comparing import assert_rows
+from topicloom.operators import skipgram
 from topicloom.operators.skipgram import SkipGram
 from topicloom.plans import training
 from topicloom.sources.models import load_model
@@ -74,7 +75,9 @@ def test_training_can_be_limited_by_ids_and_days(spark, odd_tables):
     texts = [
         cut(content)
         for key, _, content, time in made_up.read_rows(odd_tables, "news_articles")
-        if 4_121_005 <= key <= 4_121_030 and str(time).startswith("2018-07-15") and brute_force.is_trainable(content or "")
+        if 4_121_005 <= key <= 4_121_030
+        and str(time).startswith("2018-07-15")
+        and brute_force.is_trainable(content or "")
     ]
     model = training.word_vectors_train(spark, odd_tables, mode="To", lowest=4_121_005, highest=4_121_030, look_back=0)
     assert_trained_on(model, texts)
@@ -88,6 +91,26 @@ def test_words_of_one_theme_end_up_nearest_when_shards_are_merged(spark):
         assert {other[0] for other in cosines.nearest(word, 10)} == {word[0]}
 
 
+def test_a_corpus_of_several_waves_is_trained_whole(spark, monkeypatch):
+    monkeypatch.setattr(skipgram, "_MIN_SHARD_WORDS", 5000)
+    monkeypatch.setattr(skipgram, "_PACK_WORDS", 1000)
+    texts = themed_texts(6000)
+    for number, words in enumerate(texts):
+        words[20] = f"rare{number // 20}"
+    trained, untrained = (
+        dict(SkipGram(learning_rate=rate).fit(corpus(spark, texts)).select("word", "vector").collect())
+        for rate in (0.05, 0.0)
+    )
+    assert len(trained) == 72 + 300 and all(trained[word] != untrained[word] for word in trained)
+    cosines = Cosines((word, vector) for word, vector in trained.items() if not word.startswith("rare"))
+    assert all(other[0] == word[0] for word in cosines.words for other in cosines.nearest(word, 10))
+
+
+def test_an_unknown_mode_does_not_train_an_empty_model(spark, odd_tables):
+    with pytest.raises(ValueError, match="mode must be"):
+        training.word_vectors_train(spark, odd_tables, mode="base")
+
+
 def test_continued_training_places_a_new_word_among_its_theme(spark):
     earlier = SkipGram().fit(corpus(spark, themed_texts(900)))
     recent = [[word.replace("a3", "new") for word in words] for words in themed_texts(400, "abc")]

@@ -55,14 +55,6 @@ def topic_detail(name: Column | str) -> Column:
     return F.substr(name, F.length(topic_head(name)) + 2)
 
 
-def sliding_windows(text: Column | str, shape: str) -> Column:
-    """What the regular expression ``shape`` matches at each character of ``text``, overlaps included.
-
-    One linear pass. Calling ``substring`` for each position would be quadratic in the text's length.
-    """
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({shape}))."), 1)
-
-
 def character_class(character: Column) -> Column:
     """Whether ``character`` is 'han', 'latin', a 'digit' or 'other'."""
     return (

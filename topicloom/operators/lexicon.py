@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.matching import Characters, Matches, build_trie, find_matches, text_batches
-from topicloom.functions.text import WHITE_SPACE, sliding_windows
-from topicloom.runtime import Stored, lookup_table, materialize
+from topicloom.functions.matching import Characters, Matches, Trie, build_trie, find_matches, text_batches
+from topicloom.functions.text import WHITE_SPACE
+from topicloom.functions.word_hashes import prefix_hashes, substring_hashes, word_hashes
+from topicloom.operators.blocks import in_blocks, map_blocks
+from topicloom.operators.sieve import Sieve
+from topicloom.runtime import Stored, store
 
 # The columns of a batch of result rows.
 Columns = Sequence[pa.Array | np.ndarray]
 
-_KEY_LENGTH = 16
+_BLOCK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -40,17 +44,21 @@ class Lexicon:
     """A table of words, with any further columns, to be searched for in texts.
 
     A list that fits the broadcast limit is indexed once and sent to all tasks, and texts are scanned
-    where they lie. A larger one is joined to the texts, so that each receives just the words it holds.
-    Both ways give the same results.
+    where they lie. Of a larger one, each block of texts gets just the words that it holds, found by
+    joining on their hashes. Both ways give the same results.
     """
 
     def __init__(self, words: Stored):
+        self._index = None
         if words.is_small:
             table = words.rows.toArrow().combine_chunks()
             self._index = words.rows.sparkSession.sparkContext.broadcast((table, build_trie(table["word"])))
         else:
-            self._index = None
-            self._words = materialize(words.rows.where("word != ''").dropDuplicates(["word"]))
+            distinct = words.rows.where("word != ''").dropDuplicates(["word"])
+            hashed = distinct.withColumn("_hash", F.arrow_udf(word_hashes, "long")("word"))
+            self._words = store(hashed, prefixes="coalesce(sum(length(word)), 0)")
+            prefixes = self._words.rows.select(F.explode(F.arrow_udf(prefix_hashes, "array<long>")("word")))
+            self._prefixes = Sieve(prefixes, self._words.totals["prefixes"])
 
     def scan(
         self,
@@ -66,38 +74,28 @@ class Lexicon:
         texts, index = readable_texts(texts), self._index
         schema = T.StructType.fromDDL(result) if isinstance(result, str) else result
 
-        def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterable[pa.RecordBatch], words: pa.Table, trie: Trie) -> Iterator[pa.RecordBatch]:
             for batch, text in text_batches(batches, skipped=skipped):
-                if index is None:
-                    words = pa.Table.from_struct_array(batch["_words"].flatten())
-                    trie = build_trie(words["word"])
-                else:
-                    words, trie = index.value
                 columns = scanner(Found(batch, text, find_matches(text, trie), words))
                 yield pa.record_batch(list(columns), names=schema.names)
 
-        return (self._with_own_words(texts, skipped) if index is None else texts).mapInArrow(scan_batches, schema)
+        def search_block(batches: Iterable[pa.RecordBatch], words: pa.Table) -> Iterator[pa.RecordBatch]:
+            return search(batches, words, build_trie(words["word"]))
 
-    def _with_own_words(self, texts: DataFrame, skipped: str) -> DataFrame:
-        """Add ``_words``: the rows of the word list that occur in the text, so no more than it has substrings.
+        if index is not None:
+            return texts.mapInArrow(lambda batches: search(batches, *index.value), schema)
+        blocks = in_blocks(texts, F.octet_length("text"), _BLOCK_BYTES)
+        return map_blocks(blocks, self._possible_words(blocks, skipped), self._words.rows, search_block, schema)
 
-        Each position is probed once for every length that words with its character have. Very long
-        words are joined by their beginning and then confirmed against the whole text.
-        """
-        texts = materialize(
-            texts.withColumns({"text": F.translate("text", skipped, ""), "_row": F.monotonically_increasing_id()})
-        )
-        keyed = self._words.select(F.substring("word", 1, _KEY_LENGTH).alias("key"), F.struct("*").alias("entry"))
-        shapes = lookup_table(keyed.selectExpr("left(key, 1) AS initial", "length(key) AS size").distinct())
-        probes = (
-            texts.select("_row", F.explode(sliding_windows("text", f".{{1,{_KEY_LENGTH}}}")).alias("window"))
-            .join(shapes, F.expr("left(window, 1) = initial"))
-            .selectExpr("_row", "left(window, size) AS key")
-            .distinct()
-        )
-        hits = probes.join(keyed.hint("merge"), "key")
-        is_whole = F.expr("key = entry.word")
-        confirmed = hits.where(~is_whole).join(texts.select("_row", "text"), "_row").where("contains(text, entry.word)")
-        found = hits.where(is_whole).select("_row", "entry").union(confirmed.select("_row", "entry"))
-        own_words = found.groupBy("_row").agg(F.collect_list("entry").alias("_words"))
-        return texts.join(own_words.hint("merge"), "_row", "left").drop("_row")
+    def _possible_words(self, blocks: DataFrame, skipped: str) -> DataFrame:
+        """Each ``_block`` with the ``_hash`` of every string in it that may be, or begin, a listed word."""
+        may_begin_word = self._prefixes.passes
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch["_block"].unique():
+                    text = Characters(batch["text"].filter(pc.equal(batch["_block"], block)), skipped)
+                    for hashes in substring_hashes(text, may_begin_word):
+                        yield pa.record_batch({"_block": pa.repeat(block, len(hashes)), "_hash": hashes})
+
+        return blocks.select("_block", "text").mapInArrow(probe, "_block long, _hash long")

@@ -127,7 +127,8 @@ class ExactSearch(NeighborSearch):
 def nearest_within_cells(queries: DataFrame, words: DataFrame, longest: int, tile: Tile = Tile()) -> DataFrame:
     """Answer each query from the ``words`` that share a ``cell`` with it; a query may be in several cells.
 
-    No query may want more than ``longest`` words. Both tables are read twice, so they should be stored.
+    Cells are whole numbers, some thousands at most. No query may want more than ``longest`` words. Both
+    tables are read twice, so they should be stored.
     """
     return _best_of(_compare_in_tiles(queries, words, nearest_in_block, _NEAREST_COLUMNS, tile), longest)
 
@@ -135,25 +136,24 @@ def nearest_within_cells(queries: DataFrame, words: DataFrame, longest: int, til
 def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison, columns: str, tile: Tile) -> DataFrame:
     """Compare within cells, dividing each cell into a grid of bounded tiles however hot it is."""
     sides = queries.selectExpr("cell", "true AS is_query").union(words.selectExpr("cell", "false AS is_query"))
-    grid = lookup_table(
-        sides.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(is_query) / {tile.queries}) AS tile_rows"),
-            F.expr(f"ceil(count_if(NOT is_query) / {tile.words}) AS tile_columns"),
-        )
-        .where("tile_rows > 0 AND tile_columns > 0")
+    grids = sides.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(is_query) / {tile.queries}) AS tile_rows"),
+        F.expr(f"ceil(count_if(NOT is_query) / {tile.words}) AS tile_columns"),
     )
-    query_tiles = queries.join(grid, "cell").selectExpr(
-        *queries.columns,
-        "pmod(xxhash64(src), tile_rows) AS tile_row",
-        "explode(sequence(0, tile_columns - 1)) AS tile_column",
+    divided = grids.where("tile_rows * tile_columns > 1").collect()
+    tile_rows = _by_cell({grid.cell: grid.tile_rows for grid in divided})
+    tile_columns = _by_cell({grid.cell: grid.tile_columns for grid in divided})
+    query_tiles = queries.selectExpr(
+        "*",
+        f"pmod(hash(src), {tile_rows}) AS tile_row",
+        f"explode(sequence(0, {tile_columns} - 1)) AS tile_column",
     )
-    word_tiles = words.join(grid, "cell").selectExpr(
+    word_tiles = words.selectExpr(
         "cell AS word_cell",
         "word",
         "vector AS word_vector",
-        "explode(sequence(0, tile_rows - 1)) AS tile_row",
-        "pmod(xxhash64(word), tile_columns) AS tile_column",
+        f"explode(sequence(0, {tile_rows} - 1)) AS tile_row",
+        f"pmod(hash(word), {tile_columns}) AS tile_column",
     )
 
     def compare_tile(tile_queries: pa.Table, tile_words: pa.Table) -> pa.Table:
@@ -169,6 +169,12 @@ def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison,
     )
 
 
+def _by_cell(numbers: dict[int, int]) -> str:
+    """SQL for the number that belongs to the column ``cell``, or 1."""
+    pairs = ", ".join(f"{cell}, {number}" for cell, number in numbers.items())
+    return f"coalesce(try_element_at(map({pairs}), cell), 1)" if pairs else "1"
+
+
 def _best_of(partial_lists: DataFrame, longest: int) -> DataFrame:
     """Merge each query's answers from parts of the model; no query wants more than ``longest`` words."""
     merged = top_per_group(partial_lists, ["src"], best_first("similarity", "dst"), longest)

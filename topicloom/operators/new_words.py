@@ -27,7 +27,7 @@ from topicloom.operators.segmenter import Pieces, Segmenter
 from topicloom.operators.sieve import Sieve
 from topicloom.runtime import store
 
-# What the editors' report says when a corpus has no new word at all ("none").
+# What the editors' report says when a text has no new word at all ("none").
 NOTHING_NEW = "无"
 
 # Grams are counted in large batches, as a gram leaves a batch only once however often it occurs there.
@@ -113,23 +113,22 @@ def discover_compounds(
     return words.withColumn("pieces", F.split("gram", " ")).drop("gram")
 
 
-def best_new_words(new_words: DataFrame, count: int, placeholder: str = "") -> DataFrame:
-    """The ``count`` best of ``new_words`` with their ``rank``; if there is none, one row for ``placeholder``."""
+def best_new_words(new_words: DataFrame, count: int) -> DataFrame:
+    """The ``count`` best of ``new_words`` with their ``rank``; if there is none, one row with an empty word."""
     numbers = ["occurrences", "cohesion", "freedom", "score"]
-    nothing = new_words.sparkSession.range(1, numPartitions=1).select(F.lit(placeholder), *(F.lit(0) for _ in numbers))
+    nothing = new_words.sparkSession.range(1, numPartitions=1).select(F.lit(""), *(F.lit(0) for _ in numbers))
     rows = new_words.select("word", *numbers).union(nothing)
     ranked = top_overall(rows, [F.col("occurrences") == 0, *best_first("score", "word")], count)
     return ranked.where("occurrences > 0 OR rank = 1").select("word", "rank", *numbers)
 
 
-def unlisted_new_words(new_words: DataFrame, listed: DataFrame, count: int) -> DataFrame:
-    """Those of the ``count`` best ``new_words`` that are not ``listed``, as ``word`` and ``score``.
+def without_listed(best: DataFrame, listed: DataFrame) -> DataFrame:
+    """Remove the ``listed`` words from lists of the ``best`` new words, without refilling them.
 
-    Only a corpus without any new word gives the single row ``NOTHING_NEW``.
+    A list may become empty that way. Only one that had no new word at all says ``NOTHING_NEW``.
     """
-    best = best_new_words(new_words, count, NOTHING_NEW)
-    on_list = F.expr("word = listed_word AND occurrences > 0")
-    return best.join(listed.selectExpr("word AS listed_word"), on_list, "left_anti").select("word", "score")
+    unlisted = best.join(listed.select("word").where("word != ''"), "word", "left_anti")
+    return unlisted.select(best.columns).replace("", NOTHING_NEW, "word")
 
 
 def new_words_per_text(

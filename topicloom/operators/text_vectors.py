@@ -19,9 +19,13 @@ def text_vectors(bags: DataFrame, vectors: DataFrame) -> DataFrame:
 def nearest_topics(bags: DataFrame, topics: DataFrame, vectors: DataFrame, tile: Tile = Tile()) -> DataFrame:
     """For each text (``id``, ``day``, ``counts``), the closest of the ``topics`` of its ``day``."""
     texts = mean_vectors(bags, vectors).selectExpr(
-        "day AS cell", "struct(id, day) AS src", "vector", "1 AS k", "CAST(array() AS array<string>) AS excluded"
+        "unix_date(day) AS cell",
+        "struct(id, day) AS src",
+        "vector",
+        "1 AS k",
+        "CAST(array() AS array<string>) AS excluded",
     )
-    seeds = topics.selectExpr("day AS cell", "topic AS word").join(vectors, "word")
+    seeds = topics.selectExpr("unix_date(day) AS cell", "topic AS word").join(vectors, "word")
     nearest = nearest_within_cells(materialize(texts), materialize(seeds), 1, tile)
     return nearest.selectExpr("src.*", "dst AS topic", "similarity")
 

@@ -132,8 +132,10 @@ def heavy_topics(mentions: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(topic, {tracked}) AS sketch"), F.count("*").alias("total"))
     )
+    # All parts form one group. Without any, tasks that get no sketch would still merge, which Spark cannot do.
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+        sketches.groupBy(F.col("part") >= 0)
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total")
         .where(f"count >= {0.75 * share}D * total")
         .selectExpr("item AS topic", "count AS mentions")

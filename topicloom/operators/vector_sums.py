@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
-from topicloom.runtime import fits_broadcast, materialize
+from topicloom.operators.blocks import in_blocks, map_blocks
+from topicloom.runtime import fits_broadcast
 
-_TEXTS_PER_BLOCK = 8192
+_WORDS_PER_BLOCK = 1_000_000
 
 
 def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
@@ -47,7 +49,7 @@ def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(add_runs, frame.schema)
 
 
-def mean_vectors(bags: DataFrame, vectors: DataFrame, texts_per_block: int = _TEXTS_PER_BLOCK) -> DataFrame:
+def mean_vectors(bags: DataFrame, vectors: DataFrame) -> DataFrame:
     """Replace each row's word ``counts`` by ``known_words`` and the mean ``vector`` of those words.
 
     Words without a vector are skipped, and rows with no other words are left out. A small model is
@@ -61,15 +63,13 @@ def mean_vectors(bags: DataFrame, vectors: DataFrame, texts_per_block: int = _TE
         model = bags.sparkSession.sparkContext.broadcast(_words_and_matrix(vectors.toArrow()))
         return bags.mapInArrow(lambda batches: (_average(batch, *model.value) for batch in batches), schema)
 
-    def average_block(block: pa.Table, own_vectors: pa.Table) -> pa.Table:
+    def average_block(batches: Iterable[pa.RecordBatch], own_vectors: pa.Table) -> Iterator[pa.RecordBatch]:
         words, matrix = _words_and_matrix(own_vectors)
-        batches = block.drop_columns("_block").to_batches()
-        return pa.Table.from_batches(_average(batch, words, matrix) for batch in batches)
+        return (_average(batch, words, matrix) for batch in batches)
 
-    blocks = materialize(bags.selectExpr("*", f"monotonically_increasing_id() DIV {texts_per_block} AS _block"))
-    needs = blocks.selectExpr("_block AS needed_by", "explode(map_keys(counts)) AS word").distinct()
-    own_vectors = needs.join(vectors.hint("merge"), "word").groupBy("needed_by")
-    return blocks.groupBy("_block").cogroup(own_vectors).applyInArrow(average_block, schema)
+    blocks = in_blocks(bags, F.size("counts"), _WORDS_PER_BLOCK)
+    needs = blocks.selectExpr("_block", "explode(map_keys(counts)) AS word")
+    return map_blocks(blocks, needs, vectors, average_block, schema)
 
 
 def _words_and_matrix(vectors: pa.Table) -> tuple[pa.Array, np.ndarray]:

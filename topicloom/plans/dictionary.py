@@ -14,7 +14,6 @@ from topicloom.operators.dictionary import (
     with_new_words,
 )
 from topicloom.operators.dictionary_learning import grow_dictionary, refit_frequencies
-from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import dictionary_coverage
 from topicloom.runtime import output_folder
 from topicloom.sources.inputs import Inputs, Source, merged_dictionary
@@ -54,7 +53,7 @@ def dictionary_coverage_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Track per day how much of the news the dictionary covers, to see when it needs new words."""
     inputs = Inputs(spark, source)
     texts = inputs.article_texts(day_of(), where=F.isnotnull("create_time"))
-    return dictionary_coverage(texts, Segmenter(inputs.dictionary_words()))
+    return dictionary_coverage(texts, inputs.basic_segmenter())
 
 
 def dictionary_frequency_refit(

@@ -9,7 +9,6 @@ from topicloom.functions.dates import DEFAULT_DAY, Day, day_of, within_days
 from topicloom.operators.expansion import Layers, expand
 from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor, document_frequencies, keywords_per_day
 from topicloom.operators.neighbors import ExactSearch
-from topicloom.operators.segmenter import Segmenter
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -17,7 +16,7 @@ def article_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> D
     """Extract each article's best keywords, with their shares of score and frequency."""
     inputs = Inputs(spark, source)
     # The articles are cut twice, for frequencies and for scores; that is cheaper than storing the cut.
-    bags = Segmenter(inputs.dictionary_words()).word_counts(inputs.article_texts("id"), MIN_TERM_LENGTH)
+    bags = inputs.basic_segmenter().word_counts(inputs.article_texts("id"), MIN_TERM_LENGTH)
     return KeywordExtractor(document_frequencies(bags)).keywords(bags, "id", top)
 
 
@@ -25,7 +24,7 @@ def daily_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> Dat
     """Find the words that set each day's news apart from the other days."""
     inputs = Inputs(spark, source)
     texts = inputs.article_texts(day_of(), where=F.isnotnull("create_time"))
-    return keywords_per_day(Segmenter(inputs.dictionary_words()).word_counts(texts, MIN_TERM_LENGTH), top)
+    return keywords_per_day(inputs.basic_segmenter().word_counts(texts, MIN_TERM_LENGTH), top)
 
 
 def keyword_seeded_graph(
@@ -33,7 +32,7 @@ def keyword_seeded_graph(
 ) -> DataFrame:
     """Build a day's word graph without a topic table, from its articles' best keywords that have a vector."""
     inputs = Inputs(spark, source)
-    segmenter, vectors = Segmenter(inputs.dictionary_words()), inputs.vectors()
+    segmenter, vectors = inputs.basic_segmenter(), inputs.vectors()
     frequencies = document_frequencies(segmenter.word_counts(inputs.article_texts(), MIN_TERM_LENGTH))
     of_day = segmenter.word_counts(inputs.article_texts("id", where=within_days(day)), MIN_TERM_LENGTH)
     keywords = KeywordExtractor(frequencies).keywords(of_day, "id", top, among=vectors)

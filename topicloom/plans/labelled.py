@@ -10,7 +10,7 @@ from topicloom.operators.classifier import train_classifier
 from topicloom.operators.dictionary import written_tags
 from topicloom.operators.folds import fold_of
 from topicloom.operators.modes import BASIC, PRECISE, segment
-from topicloom.operators.tagging import held_out_tags, labelled_examples, tag_accuracy
+from topicloom.operators.tagging import held_out_tags, labelled_examples, tag_accuracy, tag_words
 from topicloom.runtime import materialize, output_folder
 from topicloom.sources.inputs import Inputs, Source
 from topicloom.sources.models import read_model_table
@@ -58,7 +58,7 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
     """Learn part-of-speech tags for words that the dictionary lacks or whose tag depends on context.
 
     Returns every word as tagged by a model that never saw its sentence. Writes those ``held_out`` tags,
-    their ``accuracy``, and the ``model``, which ``tag_words`` applies to segmented text.
+    their ``accuracy``, and the ``model``, which ``tag_with_learned_model`` applies to the articles.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     dictionary = written_tags(inputs.dictionary_lines())
@@ -69,5 +69,22 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
     return tagged.select("sentence_id", "position", "word", "true_tag", "predicted_tag")
 
 
+def tag_with_learned_model(
+    spark: SparkSession, source: Source, *, text: str = "title", mode: str = PRECISE, model: str | None = None
+) -> DataFrame:
+    """Cut every article's title or content and tag all its words, also those that the dictionary lacks.
+
+    ``model`` is the path of one that ``tag_model_train`` saved; without it, one is trained first.
+    """
+    inputs = Inputs(spark, source)
+    dictionary = materialize(written_tags(inputs.dictionary_lines()))
+    if model:
+        weights = read_model_table(spark, model)
+    else:
+        weights = materialize(train_classifier(labelled_examples(inputs.tagged_sentences(), "sentence_id", dictionary)))
+    cut = segment(inputs.article_texts("id", text=text), inputs.dictionary_for(mode), mode, inputs.ambiguity_rules())
+    return tag_words(cut, "id", dictionary, weights)
+
+
 def _sentences_in_folds(inputs: Inputs) -> DataFrame:
     return hand_cut_sentences(inputs.tagged_sentences()).select("*", fold_of("text"))

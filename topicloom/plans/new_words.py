@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators.dictionary import load_user_words
-from topicloom.operators.new_words import best_new_words, discover_words, new_words_per_text, unlisted_new_words
+from topicloom.operators.new_words import best_new_words, discover_words, new_words_per_text, without_listed
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -17,12 +17,17 @@ def new_words_corpus(spark: SparkSession, source: Source, *, top: int = 100) ->
 
 def new_words_unlisted(spark: SparkSession, source: Source, *, top: int = 100) -> DataFrame:
     """Give editors those of the best new words that are not on their list yet."""
-    inputs = Inputs(spark, source)
-    found = discover_words(inputs.article_texts(), inputs.dictionary_words())
-    return unlisted_new_words(found, load_user_words(inputs.user_word_lines()), top)
+    listed = load_user_words(Inputs(spark, source).user_word_lines())
+    return without_listed(new_words_corpus(spark, source, top=top), listed).select("word", "score")
 
 
 def new_words_per_article(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
     """Find each article's own new words, such as names, from that article's text alone."""
     inputs = Inputs(spark, source)
     return new_words_per_text(inputs.article_texts("id"), "id", inputs.dictionary_words(), top)
+
+
+def new_words_per_article_unlisted(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
+    """Show an article's editor those of its own best new words that are not on the editors' list yet."""
+    listed = load_user_words(Inputs(spark, source).user_word_lines())
+    return without_listed(new_words_per_article(spark, source, top=top), listed)

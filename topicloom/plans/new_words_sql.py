@@ -57,3 +57,8 @@ NEW_WORDS_PER_ARTICLE = f"""
            coalesce(found.word, '') AS word, coalesce(found.score, 0) AS score
     FROM contents LEFT JOIN (FROM scored WHERE variety >= 2) found ON scope = id
     QUALIFY rank <= 10"""
+
+NEW_WORDS_PER_ARTICLE_UNLISTED = f"""
+    SELECT id, rank, if(found.word = '', '无', found.word) AS word, score
+    FROM ({NEW_WORDS_PER_ARTICLE}) found
+    WHERE found.word = '' OR found.word NOT IN (SELECT {field(1)} FROM user_word_lines WHERE contains(line, chr(9)))"""

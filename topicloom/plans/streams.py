@@ -14,7 +14,6 @@ from topicloom.functions.dates import DEFAULT_DAY, Day, midnight, resolve_day
 from topicloom.operators.expansion import Layers
 from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor, document_frequencies
 from topicloom.operators.neighbors import ExactSearch
-from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import MIN_COUNT
 from topicloom.runtime import output_folder
 from topicloom.sources.batch_tables import BatchTable
@@ -93,7 +92,7 @@ def stream_corpus_vocabulary(
 ) -> DataFrame:
     """Cut arriving articles into the stored ``corpus``, keep its ``vocabulary``, and return the frequent words."""
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    rows, segmenter = inputs.stream("news_articles", files_per_batch), Segmenter(inputs.dictionary_words())
+    rows, segmenter = inputs.stream("news_articles", files_per_batch), inputs.basic_segmenter()
     corpus, vocabulary = articles.corpus_table(spark, folder), articles.vocabulary_table(spark, folder)
     run_streams(spark, folder, every, corpus=articles.grow_corpus(rows, segmenter, corpus, vocabulary))
     return vocabulary.read().where(F.col("occurrences") >= min_count)
@@ -114,7 +113,7 @@ def stream_article_keywords(
     The first run stores these ``frequencies`` and later runs keep them, so that scores stay comparable.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
-    segmenter = Segmenter(inputs.dictionary_words())
+    segmenter = inputs.basic_segmenter()
     archive = inputs.article_texts(where=F.col("create_time") < midnight(resolve_day(day)))
     frequencies = BatchTable(spark, f"{folder}/frequencies", "word string, documents bigint")
     frequencies.append(0, document_frequencies(segmenter.word_counts(archive, MIN_TERM_LENGTH)))

@@ -52,7 +52,7 @@ def word_vectors_train_all_sources(
 ) -> DataFrame:
     """Learn one model from articles, crawled files and the line corpus, whose short lines are whole words."""
     inputs = Inputs(spark, source)
-    cut = Segmenter(inputs.dictionary_words()).words(inputs.all_training_texts())
+    cut = inputs.basic_segmenter().words(inputs.all_training_texts())
     vectors = trainer.fit(cut.union(short_lines(inputs.corpus_lines()).select(F.array("word"))))
     return save_model(vectors, _model_path(spark, output))
 

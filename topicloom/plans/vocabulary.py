@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import LOOK_BACK_DAYS, day_of
 from topicloom.operators import vocabulary
-from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import MIN_COUNT
 from topicloom.sources.inputs import Inputs, Source
 
@@ -15,7 +14,7 @@ from topicloom.sources.inputs import Inputs, Source
 def vocabulary_counts(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Count the training corpus's words and keep those frequent enough to get a vector."""
     inputs = Inputs(spark, source)
-    bags = Segmenter(inputs.dictionary_words()).word_counts(inputs.training_texts())
+    bags = inputs.basic_segmenter().word_counts(inputs.training_texts())
     return vocabulary.frequent_words(bags, min_count)
 
 
@@ -27,7 +26,7 @@ def vocabulary_index(spark: SparkSession, source: Source) -> DataFrame:
 def model_vocabulary_gaps(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Show which words a new training run would add to the stored model, keep, or drop."""
     inputs = Inputs(spark, source)
-    bags = Segmenter(inputs.dictionary_words()).word_counts(inputs.training_texts())
+    bags = inputs.basic_segmenter().word_counts(inputs.training_texts())
     return vocabulary.vocabulary_gaps(bags, inputs.vectors(), min_count)
 
 
@@ -35,4 +34,4 @@ def vocabulary_size_approx(spark: SparkSession, source: Source, *, look_back: in
     """Estimate the number of distinct words per day and per training window, to size a model beforehand."""
     inputs = Inputs(spark, source)
     texts = inputs.training_texts(day_of(), where=F.isnotnull("create_time"))
-    return vocabulary.estimate_vocabulary_sizes(Segmenter(inputs.dictionary_words()).word_counts(texts), look_back)
+    return vocabulary.estimate_vocabulary_sizes(inputs.basic_segmenter().word_counts(texts), look_back)

@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if folder is None:
-        if not _is_single_machine(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="topicloom-")
     if context.getCheckpointDir() is None:
@@ -104,9 +104,11 @@ def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that keeps all cores busy, also on a cluster that has yet to get its executors."""
+    """The number of tasks that keeps all cores busy, also on a cluster that grows only when it is given work."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
@@ -120,10 +122,6 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
-def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
 

@@ -12,6 +12,7 @@ from topicloom.functions.text import is_trainable
 from topicloom.operators.corpus import combine_corpora
 from topicloom.operators.dictionary import dictionary_words, load_ambiguity_rules, load_dictionary
 from topicloom.operators.modes import BASIC
+from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import spread
 from topicloom.sources.batch_tables import KeyedTable
@@ -120,6 +121,10 @@ class Inputs:
         """As much of the dictionary as it takes to cut texts into words in ``mode``."""
         return self.dictionary_words() if mode == BASIC and not self.locations.ambiguity_rules else self.dictionary()
 
+    def basic_segmenter(self) -> Segmenter:
+        """The longest-match cut with this dictionary and these ambiguity rules."""
+        return Segmenter(self.dictionary_for(BASIC).select("word"), rules=self.ambiguity_rules())
+
     def ambiguity_rules(self) -> DataFrame | None:
         """The editors' rules for cutting ambiguous phrases, if any are named."""
         path = self.locations.ambiguity_rules

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.operators.topics import usable_mentions
-from topicloom.runtime import materialize
+from topicloom.runtime import store
 from topicloom.sources.batch_tables import KeyedTable
 
 _SPELL = ["topic", "first_time", "last_time", "mentions"]
@@ -30,18 +30,20 @@ def track_spells(rows: DataFrame, spells: KeyedTable, gap_minutes: int) -> DataS
     def write_batch(mentions: DataFrame, batch: int) -> None:
         slot = F.expr(f"(hour(create_time) * 60 + minute(create_time)) DIV {gap_minutes}")
         # A replayed batch must still be read to its end, or Spark cannot commit its state.
-        slots = materialize(
+        slots = store(
             mentions.groupBy("topic", F.to_date("create_time"), slot)
             .agg(
                 F.min("create_time").alias("first_time"),
                 F.max("create_time").alias("last_time"),
                 F.count("*").alias("mentions"),
             )
-            .select(_SPELL)
+            .select(_SPELL),
+            horizon=f"string(min(first_time) - INTERVAL {gap_minutes} MINUTES)",
         )
         if not spells.has(batch):
-            earlier = spells.read(matching=slots.select("topic"))
-            spells.upsert(batch, _spell_changes(earlier, slots, gap_minutes), deleted=F.col("absorbed"))
+            is_in_reach = F.col("last_time") >= F.lit(slots.totals["horizon"]).cast("timestamp_ntz")
+            earlier = spells.read(matching=slots.rows.select("topic")).where(is_in_reach)
+            spells.upsert(batch, _spell_changes(earlier, slots.rows, gap_minutes), deleted=F.col("absorbed"))
 
     distinct = usable_mentions(rows).select("id", "topic", "create_time").dropDuplicates(["id"])
     return distinct.writeStream.foreachBatch(write_batch)
