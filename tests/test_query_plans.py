@@ -48,6 +48,10 @@ def test_keywords_are_limited_before_the_shuffle(spark, odd_tables, plan_of):
     assert re.search(r"Exchange hashpartitioning\(id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_tiles_take_one_shuffle_of_either_side(spark, odd_tables, without_broadcasts, plan_of):
+    assert plan_of(similarity.similar_word_pairs(spark, odd_tables)).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("job", [similarity.similar_word_pairs, similarity.article_vectors])
 def test_large_models_are_neither_broadcast_nor_gathered(spark, odd_tables, without_broadcasts, plan_of, job):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, odd_tables)))

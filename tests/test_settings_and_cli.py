@@ -48,6 +48,7 @@ def test_the_day_is_the_given_one_or_today():
         ({"segment_mode": "base"}, "segment_mode must be"),
         ({"output_format": "xml"}, "output_format must be"),
         ({"train": "true"}, "model path"),
+        ({"train": "true", "model": "/models/new", "neighbors": "/models/lists"}, "does not fit"),
         ({"lowest_article_id": "5", "highest_article_id": "4"}, "must not exceed"),
         ({"result_path": "/data"}, "would replace"),
         ({"result_path": "/data/news/news_topics.parquet/"}, "would replace"),
@@ -72,6 +73,12 @@ def test_a_job_runs_by_name_with_parameters(spark, odd_tables, output):
     assert spark.read.parquet(output).collect() == [("alone", 1, 0, None)]
 
 
+def test_training_settings_can_be_adjusted(spark, odd_tables, output):
+    job = ["job", "word_vectors_from_split_text", "trainer={'size': 8}", f"output={output}"]
+    assert main([*job, "--tables", odd_tables]) == 0
+    assert {len(row.vector) for row in spark.read.parquet(f"{output}/model").collect()} == {8}
+
+
 def test_sql_can_name_the_source_tables(spark, odd_tables, capsys):
     assert main(["sql", "SELECT max(id) FROM news_articles", "--tables", odd_tables]) == 0
     assert str(1 << 40) in capsys.readouterr().out

@@ -10,7 +10,7 @@ from tests.comparing import assert_rows
 from topicloom.cli import run_sql
 from topicloom.operators.corpus import date_window, date_window_sql
 from topicloom.plans import corpus, dictionary, ingest
-from topicloom.sources.inputs import Locations
+from topicloom.sources.inputs import Inputs, Locations
 from topicloom.sources.tables import SCHEMAS, Database, SchemaMismatch, read_table
 from topicloom.sources.text_files import read_lines
 
@@ -112,3 +112,5 @@ def test_a_corpus_can_be_folders_of_text_files(spark, empty_tables, tmp_path):
         corpus_lines=write_files(tmp_path / "lines", {"all.txt": "天地\n天地人山水火\nabcdefg"}),
     )
     assert_rows(corpus.corpus_union(spark, locations), [("file", "a b/1+1.txt", body), ("line", "2", "天地人山水火")])
+    assert_rows(Inputs(spark, locations).all_training_texts(), [(body,), ("天地人山水火",)])
+    assert_rows(corpus.corpus_short_words(spark, locations), [("天地", 1, False)])

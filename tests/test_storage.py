@@ -69,6 +69,12 @@ def test_a_saved_model_replaces_the_older_one_exactly(spark, odd_tables, output)
     assert dict(loaded.collect()) == dict(made_up.read_rows(odd_tables, "word_vectors"))
 
 
+def test_a_model_can_be_saved_over_the_one_it_is_read_from(spark, output):
+    path = f"{output}/my model"
+    save_model(spark.createDataFrame([("a", [1.0]), ("b", [2.0])], SCHEMAS["word_vectors"]), path)
+    assert_rows(save_model(load_model(spark, path).where("word = 'b'"), path), [("b", [2.0])])
+
+
 def test_missing_half_written_and_malformed_models_are_refused(spark, output):
     with pytest.raises(ModelNotReady, match="no model"):
         load_model(spark, output)

@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.brute_force import Cosines
 from tests.comparing import assert_matches_sql, assert_rows
-from topicloom.plans import graph_analysis, topic_graph, topic_graph_sql
+from topicloom.plans import graph_analysis, similarity, topic_graph, topic_graph_sql
 from topicloom.settings import Settings
 from topicloom.sources.inputs import Locations
 from topicloom.sources.models import ModelNotReady, load_model
@@ -69,6 +69,13 @@ def test_hand_picked_topics_as_single_text_files(spark, odd_tables, cosines, out
     assert_rows(spark.read.parquet(settings.missing_path), [("nowhere", 0.3)])
 
 
+def test_a_stored_neighbor_table_gives_the_same_graphs_also_for_longer_lists(spark, odd_tables, output):
+    similarity.word_neighbors_all(spark, odd_tables, output=output)
+    source = Locations(odd_tables, neighbors=f"{output}/neighbors")
+    assert_matches_sql(topic_graph.topic_graph_daily(spark, source), topic_graph_sql.TOPIC_GRAPH_DAILY, odd_tables)
+    assert_matches_sql(topic_graph.topic_graph_manual(spark, source), topic_graph_sql.TOPIC_GRAPH_MANUAL, odd_tables)
+
+
 def test_nothing_is_written_without_a_model(spark, odd_tables, tmp_path):
     with pytest.raises(ModelNotReady):
         topic_graph.run_job(spark, Settings(Locations(odd_tables, f"{tmp_path}/model"), f"{tmp_path}/edges"))

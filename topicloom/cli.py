@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import ast
+import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 import re
 import sys
@@ -53,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(named_jobs().items()):
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("topicloom").setLevel(logging.INFO)
     try:
         result = _prepare(options)(build_session(options.master))
         if options.save:
@@ -76,15 +80,18 @@ def _prepare(options: argparse.Namespace) -> Action:
     if options.command == "sql":
         return lambda spark: run_sql(spark, options.statement, locations)
     job, parameters = named_jobs()[options.name], dict(options.parameters)
-    accepted = list(inspect.signature(job).parameters)[2:]
+    accepted = job.__kwdefaults__ or {}
     if unknown := sorted(parameters.keys() - accepted):
         offered = ", ".join(accepted) or "no parameters"
         raise InvalidSettings(f"{options.name} takes {offered}, not {', '.join(unknown)}")
+    for name, value in parameters.items():
+        if isinstance(value, dict) and dataclasses.is_dataclass(accepted[name]):
+            parameters[name] = dataclasses.replace(accepted[name], **value)
     return lambda spark: job(spark, locations, **parameters)
 
 
 def _parameter(text: str) -> tuple[str, Any]:
-    """``name=value``, where the value is a Python literal or else plain text."""
+    """``name=value``, where the value is a Python literal or else plain text. A dict adjusts a group of settings."""
     name, value = text.split("=", 1)
     try:
         return name, ast.literal_eval(value)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.batches import offsets_of, pair_keys
 from topicloom.functions.boundary_cues import NO_CUE, SLOTS, cue_slots
-from topicloom.functions.text import strip_white_space
+from topicloom.functions.text import WHITE_SPACE, strip_white_space
 from topicloom.operators.folds import FOLDS, UNSEEN, held_out_sums
 from topicloom.operators.lexicon import Columns
 from topicloom.operators.segmenter import Pieces, Segmenter
@@ -31,7 +31,9 @@ _UNDECIDED = 0.01
 
 def hand_cut_sentences(sentences: DataFrame) -> DataFrame:
     """Replace non-null ``terms`` by their stripped, non-empty ``true_words`` and the ``text`` that these spell."""
-    words = F.array_remove(F.array_compact(F.transform("terms.word", strip_white_space)), "")
+    has_white_space = F.concat_ws("", "terms.word").rlike(f"[{WHITE_SPACE}]")
+    stripped = F.when(has_white_space, F.transform("terms.word", strip_white_space)).otherwise(F.col("terms.word"))
+    words = F.array_remove(F.array_compact(stripped), "")
     cut = sentences.where("terms IS NOT NULL").withColumn("true_words", words).drop("terms")
     return cut.withColumn("text", F.concat_ws("", "true_words"))
 
@@ -72,10 +74,10 @@ class BoundaryLearner:
         """The models of all folds, from sentences with ``fold``, ``text`` and ``true_words``."""
         examples = self._segmenter.scan(
             sentences.select("fold", "text", "true_words"), _examples, "fold int, situation int, slot int, starts int"
-        )
-        counts = held_out_sums(examples.withColumn("seen", F.lit(1)), ["situation", "slot"], ["starts", "seen"])
-        counts = materialize(counts)
-        priors = counts.where("slot = situation").selectExpr("fold", "situation", "(starts + 0.5D) / (seen + 1) prior")
+        ).withColumn("seen", F.lit(1))
+        counts = materialize(held_out_sums(examples, ["situation", "slot"], ["starts", "seen"]))
+        situations = counts.where("slot = situation")
+        priors = situations.selectExpr("fold", "situation", "(starts + 0.5D) / (seen + 1) AS prior")
         return (
             counts.join(lookup_table(priors), ["fold", "situation"])
             .groupBy("fold", "slot", F.expr("slot = situation AS is_situation"))

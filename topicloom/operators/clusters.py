@@ -17,14 +17,35 @@ from topicloom.runtime import materialize, spread, store
 HAS_DIRECTION = "array_max(vector) > 0 OR array_min(vector) < 0"
 
 
-def fit_centres(vectors: DataFrame, count: int, iterations: int, start: str = "k-means||") -> np.ndarray:
-    """Up to ``count`` unit-length centres from spherical k-means over the non-zero vectors."""
-    directed = materialize(spread(vectors.where(HAS_DIRECTION), "word").select("vector"))
-    example = directed.limit(1).toArrow()["vector"]
-    if count == 1 or not len(example):
-        return unit_rows(example)
-    k_means = KMeans(k=count, maxIter=iterations, initMode=start, distanceMeasure="cosine", seed=1)
-    return np.array(k_means.fit(directed.select(array_to_vector("vector").alias("features"))).clusterCenters())
+def cluster_words(vectors: DataFrame, count: int = 20, iterations: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Words with their ``cluster`` and ``similarity`` to its centre, and the clusters with their ``centre``.
+
+    A centre is the mean of its members' unit vectors. Words with a zero vector are in no cluster.
+    """
+    directed = materialize(_unit_vectors(spread(vectors, "word")))
+    cluster = closest_centres(_k_means(directed, count, iterations), 1)[0]
+    members = materialize(directed.withColumn("cluster", cluster))
+    centres = store(members.groupBy("cluster").agg(F.count("*").alias("words"), _mean_vector().alias("centre")))
+    normed = centres.for_join().withColumn("norm", F.expr(f"sqrt({_dot_product('centre', 'centre')})"))
+    words = members.join(normed, "cluster").selectExpr(
+        "word", "cluster", f"if(norm = 0, 0D, {_dot_product('vector', 'centre')} / norm) AS similarity"
+    )
+    undirected = vectors.where(f"NOT ({HAS_DIRECTION})").select("word")
+    return words.unionByName(undirected, allowMissingColumns=True), centres.rows
+
+
+def rough_centres(vectors: DataFrame, count: int, iterations: int) -> np.ndarray:
+    """Up to ``count`` unit-length centres: arbitrary words, moved by a few steps of k-means.
+
+    For hundreds of centres this is far quicker than Spark ML, which runs a task per centre in each step.
+    """
+    directed = materialize(_unit_vectors(spread(vectors, "word")))
+    centres = unit_rows(directed.orderBy(F.xxhash64("word")).limit(count).toArrow()["vector"])
+    for _ in range(iterations):
+        cells = directed.withColumn("cell", closest_centres(centres, 1)[0])
+        means = cells.groupBy("cell").agg(_mean_vector().alias("centre")).toArrow()
+        centres = unit_rows(means.sort_by("cell")["centre"])
+    return centres
 
 
 def closest_centres(centres: np.ndarray, count: int, among: np.ndarray | None = None) -> Column:
@@ -42,27 +63,22 @@ def closest_centres(centres: np.ndarray, count: int, among: np.ndarray | None =
     return rank_centres("vector")
 
 
-def cluster_words(vectors: DataFrame, count: int = 20, iterations: int = 20) -> tuple[DataFrame, DataFrame]:
-    """Words with their ``cluster`` and ``similarity`` to its centre, and the clusters with their ``centre``.
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The words with a non-zero ``vector``, which is scaled to unit length."""
+    scale = F.arrow_udf(lambda values: from_matrix(unit_rows(values)), "array<double>")
+    return vectors.where(HAS_DIRECTION).select("word", scale("vector").alias("vector"))
 
-    A centre is the mean of its members' unit vectors. Words with a zero vector are in no cluster.
-    """
 
-    @F.arrow_udf("array<double>")
-    def direction(values: pa.Array) -> pa.Array:
-        return from_matrix(unit_rows(values))
+def _k_means(directed: DataFrame, count: int, iterations: int) -> np.ndarray:
+    example = directed.limit(1).toArrow()["vector"]
+    if count == 1 or not len(example):
+        return unit_rows(example)
+    k_means = KMeans(k=count, maxIter=iterations, distanceMeasure="cosine", seed=1)
+    return np.array(k_means.fit(directed.select(array_to_vector("vector").alias("features"))).clusterCenters())
 
-    cluster = F.when(F.expr(HAS_DIRECTION), closest_centres(fit_centres(vectors, count, iterations), 1)[0])
-    members = materialize(vectors.select("word", cluster.alias("cluster"), direction("vector").alias("direction")))
-    mean = vector_to_array(Summarizer.mean(array_to_vector("direction")))
-    centres = store(
-        members.where("cluster IS NOT NULL").groupBy("cluster").agg(F.count("*").alias("words"), mean.alias("centre"))
-    )
-    normed = centres.for_join().withColumn("norm", F.expr(f"sqrt({_dot_product('centre', 'centre')})"))
-    words = members.join(normed, "cluster", "left").selectExpr(
-        "word", "cluster", f"if(norm = 0, 0D, {_dot_product('direction', 'centre')} / norm) AS similarity"
-    )
-    return words, centres.rows
+
+def _mean_vector() -> Column:
+    return vector_to_array(Summarizer.mean(array_to_vector("vector")))
 
 
 def _dot_product(first: str, second: str) -> str:

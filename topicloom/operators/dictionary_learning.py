@@ -23,7 +23,7 @@ def refit_frequencies(texts: DataFrame, dictionary: DataFrame, iterations: int =
     original = materialize(dictionary.selectExpr("word", "tag", "bigint(freq) AS old_freq"))
     current = original.withColumn("freq", F.col("old_freq"))
     for _ in range(iterations):
-        counts = count_vocabulary(Segmenter(current.select("word", "freq"), precise=True).word_counts(texts))
+        counts = count_vocabulary(texts, Segmenter(current.select("word", "freq"), precise=True))
         current = original.join(counts.selectExpr("word", "occurrences AS freq"), "word", "left").fillna(0, "freq")
     return current
 

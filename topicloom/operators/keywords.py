@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import best_first, top_per_group
-from topicloom.operators.vocabulary import word_rows
+from topicloom.operators.segmenter import Segmenter
+from topicloom.operators.vocabulary import count_vocabulary, word_rows
 from topicloom.runtime import sized_for_join, store
 
 # Pieces of one character are mostly marks and particles, and never keywords.
@@ -15,13 +16,9 @@ MIN_TERM_LENGTH = 2
 _NEGLIGIBLE_SUM = 0.1
 
 
-def document_frequencies(bags: DataFrame) -> DataFrame:
-    """Each ``word`` with the number of ``documents`` holding it.
-
-    Every text holds the empty word, so that row counts all texts without another pass over them.
-    """
-    words = bags.selectExpr("explode(array_append(map_keys(counts), '')) AS word")
-    return words.groupBy("word").agg(F.count("*").alias("documents"))
+def document_frequencies(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Each ``word`` with the number of ``documents`` holding it; all of them hold the empty word."""
+    return count_vocabulary(texts, segmenter).selectExpr("word", "articles AS documents")
 
 
 class KeywordExtractor:

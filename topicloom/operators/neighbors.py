@@ -63,8 +63,8 @@ class NeighborSearch(ABC):
 class ExactSearch(NeighborSearch):
     """Misses nothing. Scores are matrix products inside tasks, and only winning pairs become rows.
 
-    A model within the broadcast limit is sent to the queries. Otherwise queries within the limit are
-    sent to the model, which stays where it lies. If both are large, both are shuffled into tiles.
+    A model within the broadcast limit is sent to the queries. Otherwise up to a tile's worth of queries
+    are sent to the model, which stays where it lies. If both are large, both are shuffled into tiles.
     """
 
     def __init__(self, vectors: DataFrame, tile: Tile = Tile()):
@@ -77,8 +77,8 @@ class ExactSearch(NeighborSearch):
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._block is not None:
             return self._scan_queries(queries, nearest_in_block, _NEAREST_COLUMNS).select(_LINK)
-        stored = store(queries, longest="coalesce(max(k), 1)")
-        if stored.is_small:
+        stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)")
+        if stored.is_small and stored.totals["count"] <= self._tile.queries:
             return _best_of(self._scan_model(stored.rows), stored.totals["longest"])
         cells = _one_cell(stored.rows), _one_cell(self.vectors)
         return nearest_within_cells(*cells, stored.totals["longest"], self._tile)
@@ -124,6 +124,30 @@ class ExactSearch(NeighborSearch):
         return spread(self.vectors, "word").mapInArrow(compare_batches, _result_schema(few_queries, _NEAREST_COLUMNS))
 
 
+class PrecomputedSearch(NeighborSearch):
+    """Looks words up in a stored result of ``nearest_to_all`` for the same model, which takes only a join.
+
+    What the table cannot answer, longer lists or the neighbours of other vectors, is searched for exactly.
+    """
+
+    def __init__(self, vectors: DataFrame, neighbors: DataFrame):
+        super().__init__(vectors)
+        self._neighbors = neighbors.select(_LINK)
+        self._list_size = neighbors.selectExpr("coalesce(max(rank), 0)").collect()[0][0]
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        return ExactSearch(self.vectors).nearest(queries)
+
+    def nearest_words(self, words: DataFrame, k: int | str) -> DataFrame:
+        wanted = store(_list_sizes(words, k), longest="coalesce(max(k), 0)")
+        is_stored = F.col("k") <= self._list_size
+        is_wanted = F.expr("src = word AND rank <= k")
+        lists = self._neighbors.join(wanted.for_join().where(is_stored), is_wanted, "left_semi")
+        if wanted.totals["longest"] <= self._list_size:
+            return lists
+        return lists.union(super().nearest_words(wanted.rows.where(~is_stored), "k"))
+
+
 def nearest_within_cells(queries: DataFrame, words: DataFrame, longest: int, tile: Tile = Tile()) -> DataFrame:
     """Answer each query from the ``words`` that share a ``cell`` with it; a query may be in several cells.
 
@@ -137,24 +161,22 @@ def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison,
     """Compare within cells, dividing each cell into a grid of bounded tiles however hot it is."""
     sides = queries.selectExpr("cell", "true AS is_query").union(words.selectExpr("cell", "false AS is_query"))
     grids = sides.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_query) / {tile.queries}) AS tile_rows"),
-        F.expr(f"ceil(count_if(NOT is_query) / {tile.words}) AS tile_columns"),
+        F.expr(f"ceil(count_if(is_query) / {tile.queries}) AS height"),
+        F.expr(f"ceil(count_if(NOT is_query) / {tile.words}) AS width"),
     )
-    divided = grids.where("tile_rows * tile_columns > 1").collect()
-    tile_rows = _by_cell({grid.cell: grid.tile_rows for grid in divided})
-    tile_columns = _by_cell({grid.cell: grid.tile_columns for grid in divided})
+    divided = grids.where("height * width > 1").collect()
+    height = _by_cell({grid.cell: grid.height for grid in divided})
+    width = _by_cell({grid.cell: grid.width for grid in divided})
+
+    # A query goes to one row of its grid, and a word to one column. Tiles are numbered consecutively
+    # and dealt out in turn, as hashing would give some tasks far more of them than others.
+    number = f"cell + tile_row * {width} + tile_column"
     query_tiles = queries.selectExpr(
-        "*",
-        f"pmod(hash(src), {tile_rows}) AS tile_row",
-        f"explode(sequence(0, {tile_columns} - 1)) AS tile_column",
-    )
+        "*", f"pmod(hash(src), {height}) AS tile_row", f"explode(sequence(0, {width} - 1)) AS tile_column"
+    ).selectExpr(*queries.columns, f"{number} AS tile")
     word_tiles = words.selectExpr(
-        "cell AS word_cell",
-        "word",
-        "vector AS word_vector",
-        f"explode(sequence(0, {tile_rows} - 1)) AS tile_row",
-        f"pmod(hash(word), {tile_columns}) AS tile_column",
-    )
+        "*", f"explode(sequence(0, {height} - 1)) AS tile_row", f"pmod(hash(word), {width}) AS tile_column"
+    ).selectExpr("word", "vector AS word_vector", "cell AS word_cell", f"{number} AS word_tile")
 
     def compare_tile(tile_queries: pa.Table, tile_words: pa.Table) -> pa.Table:
         if not len(tile_queries) or not len(tile_words):
@@ -162,9 +184,11 @@ def _compare_in_tiles(queries: DataFrame, words: DataFrame, compare: Comparison,
         block = word_block(tile_words.rename_columns({"word_vector": "vector"}))
         return pa.Table.from_batches(links for batch in tile_queries.to_batches() for links in compare(batch, block))
 
+    tasks = parallelism(queries.sparkSession)
     return (
-        query_tiles.groupBy("cell", "tile_row", "tile_column")
-        .cogroup(word_tiles.groupBy("word_cell", "tile_row", "tile_column"))
+        query_tiles.repartitionById(tasks, "tile")
+        .groupBy("tile", "cell")
+        .cogroup(word_tiles.repartitionById(tasks, "word_tile").groupBy("word_tile", "word_cell"))
         .applyInArrow(compare_tile, _result_schema(queries, columns))
     )
 

@@ -10,6 +10,7 @@ Texts travel in *packs*: rows that list their distinct words once and spell thei
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from topicloom.functions.batches import contiguous, divide, from_matrix, positions_in, to_matrix
 from topicloom.functions.gradient import descend
 from topicloom.operators.vector_sums import sum_by_key
-from topicloom.runtime import materialize, scratch_table, store
+from topicloom.runtime import materialize, parallelism, scratch_table, store
+
+_log = logging.getLogger(__name__)
 
 _PACK = "vocabulary array<string>, occurrences array<long>, tokens array<int>, text_lengths array<int>"
 _PACK_WORDS = 25_000
@@ -72,6 +75,7 @@ class SkipGram:
                 own = corpus.where(F.col("lot").between(wave.start * lots_per_shard, wave.stop * lots_per_shard - 1))
                 shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "* EXCEPT (occurrences)")
                 model = materialize(self._train_wave(model, shards, len(wave), total))
+                _log.info("trained %d of %d shards of %d running words", wave.stop, waves[-1].stop, total)
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
     def _model_words(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
@@ -88,7 +92,8 @@ class SkipGram:
         """``weights`` are a word's vector, small and random at first, followed by its vector as a context."""
         random_value = f"float(xxhash64(word, place, {self.seed}) / {2.0**64 * self.size})"
         vector = f"coalesce(vector, transform(sequence(1, {self.size}), place -> {random_value}))"
-        return words.selectExpr("word", "occurrences", f"concat({vector}, array_repeat(0F, {self.size})) AS weights")
+        dealt = words.repartition(parallelism(words.sparkSession), "word")
+        return dealt.selectExpr("word", "occurrences", f"concat({vector}, array_repeat(0F, {self.size})) AS weights")
 
     def _train_wave(self, model: DataFrame, shards: DataFrame, width: int, total: int) -> DataFrame:
         """Train the shards side by side and merge their changes.

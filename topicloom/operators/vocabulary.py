@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import offsets_of
+from topicloom.functions.batches import count_pairs, offsets_of
 from topicloom.functions.matching import is_han
 from topicloom.operators.lexicon import Columns
 from topicloom.operators.ranking import number_rows
@@ -24,15 +25,18 @@ def word_rows(bags: DataFrame) -> DataFrame:
     return bags.select(*bags.drop("counts").columns, F.explode("counts").alias("word", "occurrences"))
 
 
-def count_vocabulary(bags: DataFrame, *more: Column) -> DataFrame:
-    """Each ``word`` with its ``occurrences``, the number of ``articles`` holding it, and ``more`` aggregates."""
-    totals = F.sum("occurrences").alias("occurrences"), F.count("*").alias("articles")
-    return word_rows(bags).groupBy("word").agg(*totals, *more)
+def count_vocabulary(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
+    """Each ``word`` of the cut with its ``occurrences`` and the number of ``articles`` holding it.
+
+    Every text holds the empty word, without any occurrence, so that row tells the number of texts.
+    """
+    tallies = segmenter.scan(texts.select("text"), _tally_words, "word string, occurrences long, articles long")
+    return tallies.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("articles").alias("articles"))
 
 
-def frequent_words(bags: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """The words with ``min_count`` occurrences, and their ``share`` of all running words."""
-    counts = store(count_vocabulary(bags), words="sum(occurrences)")
+def frequent_words(vocabulary: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """The counted words with ``min_count`` occurrences, and their ``share`` of all running words."""
+    counts = store(vocabulary.where("word != ''"), words="sum(occurrences)")
     share = F.col("occurrences") / F.lit(counts.totals["words"])
     return counts.rows.where(F.col("occurrences") >= min_count).withColumn("share", share)
 
@@ -42,9 +46,9 @@ def number_words(words: DataFrame) -> Stored:
     return number_rows(words.select("word"), ["word"], "idx")
 
 
-def vocabulary_gaps(bags: DataFrame, vectors: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """What training on ``bags`` would do to a model's words: ``status`` 'kept', 'added' or 'dropped'."""
-    in_texts = word_rows(bags).selectExpr("word", "occurrences", "false AS in_model")
+def vocabulary_gaps(vocabulary: DataFrame, vectors: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
+    """What training on the counted words would do to a model's: ``status`` 'kept', 'added' or 'dropped'."""
+    in_texts = vocabulary.where("word != ''").selectExpr("word", "occurrences", "false AS in_model")
     return (
         in_texts.union(vectors.selectExpr("word", "0", "true"))
         .groupBy("word")
@@ -95,3 +99,14 @@ def dictionary_coverage(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
         .agg(F.count("*").alias("articles"), *sums)
         .withColumn("coverage", F.expr("try_divide(known_words, known_words + unknown_han)"))
     )
+
+
+def _tally_words(pieces: Pieces) -> Columns:
+    words = pieces.words().dictionary_encode()
+    running = words.indices.to_numpy()
+    _, once_per_text, _ = count_pairs(pieces.text.rows_at(pieces.starts), running)
+    return [
+        pa.concat_arrays([words.dictionary, pa.array([""])]),
+        np.append(np.bincount(running), 0),
+        np.append(np.bincount(once_per_text), len(pieces.rows)),
+    ]

@@ -34,7 +34,8 @@ def corpus_file_listing(spark: SparkSession, source: Source) -> DataFrame:
 def corpus_union(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Assemble one training corpus from articles, crawled files and the line corpus; writes ``corpus``."""
     inputs = Inputs(spark, source)
-    texts = corpus.combine_corpora(inputs.table("news_articles"), inputs.crawl_files(), inputs.corpus_lines())
+    lines = inputs.corpus_lines(in_order=True)
+    texts = corpus.combine_corpora(inputs.table("news_articles"), inputs.crawl_files(), lines)
     return write_table(texts, f"{output_folder(spark, output)}/corpus")
 
 

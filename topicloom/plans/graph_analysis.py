@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import DEFAULT_DAY, Day, resolve_day
 from topicloom.operators import graph_algorithms, graph_reports
 from topicloom.operators.expansion import Layers, expand, first_layer
-from topicloom.operators.neighbors import ExactSearch
+from topicloom.operators.neighbors import NeighborSearch
 from topicloom.operators.text_search import edge_support
 from topicloom.operators.topics import known_topics, topics_of_day
 from topicloom.runtime import materialize, output_folder
@@ -30,8 +30,8 @@ def related_topics(
     spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, top: int = Layers().first
 ) -> DataFrame:
     """Find the pairs of the day's topics that share nearest words and so probably belong to one story."""
-    seeds, search = _seeds_and_search(spark, source, day)
-    return graph_reports.topics_sharing_words(first_layer(seeds, search, top))
+    inputs = Inputs(spark, source)
+    return graph_reports.topics_sharing_words(first_layer(topics_of_day(inputs.mentions(), day), inputs.search(), top))
 
 
 def graph_nodes(spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, layers: Layers = Layers()) -> DataFrame:
@@ -44,8 +44,8 @@ def topic_related_words(
     spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, layers: Layers = Layers()
 ) -> DataFrame:
     """Give each of the day's topics its own related words from both layers, with the best path's strength."""
-    seeds, search = _seeds_and_search(spark, source, day)
-    return graph_reports.related_words(expand(seeds, search, layers))
+    inputs = Inputs(spark, source)
+    return graph_reports.related_words(expand(topics_of_day(inputs.mentions(), day), inputs.search(), layers))
 
 
 def graph_components(
@@ -86,8 +86,8 @@ def edge_article_support(
     spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, layers: Layers = Layers()
 ) -> DataFrame:
     """Check the day's graph against the news: count for each edge the articles that mention both its words."""
-    seeds, search = _seeds_and_search(spark, source, day)
-    return edge_support(expand(seeds, search, layers), Inputs(spark, source).article_texts())
+    inputs = Inputs(spark, source)
+    return edge_support(expand(topics_of_day(inputs.mentions(), day), inputs.search(), layers), inputs.article_texts())
 
 
 def graph_day_changes(
@@ -99,7 +99,7 @@ def graph_day_changes(
     and a day's changes are applied once however often it is run.
     """
     folder, inputs, today = output_folder(spark, output), Inputs(spark, source), resolve_day(day)
-    search, graph = ExactSearch(inputs.vectors()), stored_graph(spark, folder)
+    search, graph = inputs.search(), stored_graph(spark, folder)
     batch = today.toordinal()
     if graph.next_batch() == 0:
         graph.upsert(batch - 1, expand(topics_of_day(inputs.mentions(), today - timedelta(days=1)), search, layers))
@@ -114,7 +114,7 @@ def stored_graph(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/graph", "layer int, src string, dst string", ["layer", "src", "dst"])
 
 
-def _seeds_and_search(spark: SparkSession, source: Source, day: Day) -> tuple[DataFrame, ExactSearch]:
+def _seeds_and_search(spark: SparkSession, source: Source, day: Day) -> tuple[DataFrame, NeighborSearch]:
     inputs = Inputs(spark, source)
-    vectors = inputs.vectors()
-    return materialize(known_topics(topics_of_day(inputs.mentions(), day), vectors)), ExactSearch(vectors)
+    search = inputs.search()
+    return materialize(known_topics(topics_of_day(inputs.mentions(), day), search.vectors)), search

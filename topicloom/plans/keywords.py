@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import DEFAULT_DAY, Day, day_of, within_days
 from topicloom.operators.expansion import Layers, expand
 from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor, document_frequencies, keywords_per_day
-from topicloom.operators.neighbors import ExactSearch
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -16,8 +15,9 @@ def article_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> D
     """Extract each article's best keywords, with their shares of score and frequency."""
     inputs = Inputs(spark, source)
     # The articles are cut twice, for frequencies and for scores; that is cheaper than storing the cut.
-    bags = inputs.basic_segmenter().word_counts(inputs.article_texts("id"), MIN_TERM_LENGTH)
-    return KeywordExtractor(document_frequencies(bags)).keywords(bags, "id", top)
+    texts, segmenter = inputs.article_texts("id"), inputs.basic_segmenter()
+    extractor = KeywordExtractor(document_frequencies(texts, segmenter))
+    return extractor.keywords(segmenter.word_counts(texts, MIN_TERM_LENGTH), "id", top)
 
 
 def daily_keywords(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
@@ -33,7 +33,7 @@ def keyword_seeded_graph(
     """Build a day's word graph without a topic table, from its articles' best keywords that have a vector."""
     inputs = Inputs(spark, source)
     segmenter, vectors = inputs.basic_segmenter(), inputs.vectors()
-    frequencies = document_frequencies(segmenter.word_counts(inputs.article_texts(), MIN_TERM_LENGTH))
+    frequencies = document_frequencies(inputs.article_texts(), segmenter)
     of_day = segmenter.word_counts(inputs.article_texts("id", where=within_days(day)), MIN_TERM_LENGTH)
     keywords = KeywordExtractor(frequencies).keywords(of_day, "id", top, among=vectors)
-    return expand(keywords.selectExpr("word AS topic"), ExactSearch(vectors), layers).drop("similarity")
+    return expand(keywords.selectExpr("word AS topic"), inputs.search(), layers).drop("similarity")

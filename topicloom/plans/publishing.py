@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.functions.dates import DEFAULT_DAY, Day
 from topicloom.operators.expansion import Layers, expand, with_word_numbers
-from topicloom.operators.neighbors import ExactSearch
 from topicloom.operators.topics import known_topics, topics_of_day
 from topicloom.runtime import materialize, output_folder
 from topicloom.sources import graph_files
@@ -18,12 +17,13 @@ from topicloom.sources.sinks import write_table
 EDGE_LIST_NAME = "result.csv"
 
 
-def numbered_edges(spark: SparkSession, source: Source, day: Day = DEFAULT_DAY, layers: Layers = Layers()) -> DataFrame:
-    """A day's graph in the columns of an edge list; a pair that is in both layers comes twice."""
+def numbered_edges(
+    spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, layers: Layers = Layers()
+) -> DataFrame:
+    """Give a day's graph in the columns of an edge list; a pair that is in both layers comes twice."""
     inputs = Inputs(spark, source)
-    vectors = inputs.vectors()
-    graph = expand(topics_of_day(inputs.mentions(), day), ExactSearch(vectors), layers)
-    return with_word_numbers(graph, vectors).select(graph_files.EDGE_COLUMNS)
+    graph = expand(topics_of_day(inputs.mentions(), day), inputs.search(), layers)
+    return with_word_numbers(graph, inputs.vectors()).select(graph_files.EDGE_COLUMNS)
 
 
 def edge_list_export(
@@ -37,7 +37,7 @@ def edge_list_export(
 ) -> DataFrame:
     """Publish a day's graph as comma-separated text in ``result.csv``, replacing the last list; read it back."""
     path = f"{output_folder(spark, output)}/{EDGE_LIST_NAME}"
-    graph_files.write_edge_list(numbered_edges(spark, source, day, layers), path, single_file)
+    graph_files.write_edge_list(numbered_edges(spark, source, day=day, layers=layers), path, single_file)
     return graph_files.read_edge_list(spark, path)
 
 

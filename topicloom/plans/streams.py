@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import DEFAULT_DAY, Day, midnight, resolve_day
 from topicloom.operators.expansion import Layers
-from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor, document_frequencies
-from topicloom.operators.neighbors import ExactSearch
+from topicloom.operators.keywords import KeywordExtractor, document_frequencies
 from topicloom.operators.vocabulary import MIN_COUNT
 from topicloom.runtime import output_folder
 from topicloom.sources.batch_tables import BatchTable
@@ -77,7 +76,7 @@ def stream_topic_graph(
     """Grow one word graph as mentions arrive, noting the first and last day of each edge. Writes ``edges``."""
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     rows, edges = inputs.stream("news_topics", files_per_batch), graph.edges_table(spark, folder)
-    run_streams(spark, folder, every, edges=graph.grow_graph(rows, ExactSearch(inputs.vectors()), layers, edges))
+    run_streams(spark, folder, every, edges=graph.grow_graph(rows, inputs.search(), layers, edges))
     return edges.read()
 
 
@@ -116,7 +115,7 @@ def stream_article_keywords(
     segmenter = inputs.basic_segmenter()
     archive = inputs.article_texts(where=F.col("create_time") < midnight(resolve_day(day)))
     frequencies = BatchTable(spark, f"{folder}/frequencies", "word string, documents bigint")
-    frequencies.append(0, document_frequencies(segmenter.word_counts(archive, MIN_TERM_LENGTH)))
+    frequencies.append(0, document_frequencies(archive, segmenter))
 
     rows, keywords = inputs.stream("news_articles", files_per_batch), articles.keywords_table(spark, folder)
     writer = articles.append_keywords(rows, segmenter, KeywordExtractor(frequencies.read()), top, keywords)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -13,7 +14,6 @@ from topicloom.functions.dates import DEFAULT_DAY, Day, resolve_day
 from topicloom.operators.approximate import ApproximateSearch
 from topicloom.operators.corpus import within_ids
 from topicloom.operators.expansion import Layers, expand, expand_each, with_word_numbers
-from topicloom.operators.neighbors import ExactSearch
 from topicloom.operators.requests import list_entries, validate_requests
 from topicloom.operators.topics import flag_known, known_topics, topics_of_day, topics_per_day, unknown_topics
 from topicloom.plans.training import train_on_articles
@@ -25,6 +25,8 @@ from topicloom.sources.inputs import Inputs, Source, as_locations
 from topicloom.sources.models import save_model
 from topicloom.sources.sinks import replace_partitions, write_table
 
+_log = logging.getLogger(__name__)
+
 _EDGE_COLUMNS = ["layer", "src_idx", "src", "rank", "dst_idx", "dst", "similarity"]
 _BACKFILL_TABLES = {
     "edges": "day date, layer int, src string, dst string, rank int, similarity double",
@@ -45,7 +47,7 @@ def run_job(spark: SparkSession, settings: Settings) -> DataFrame:
         save_model(train_on_articles(inputs, settings.segment_mode, ids), settings.locations.model)
     vectors = inputs.vectors()
 
-    search = ApproximateSearch(vectors) if settings.approximate else ExactSearch(vectors)
+    search = ApproximateSearch(vectors) if settings.approximate else inputs.search()
     layers = Layers(settings.first_layer, settings.second_layer)
     if settings.topics is None:
         of_day = known_topics(topics_of_day(inputs.mentions(), settings.day), vectors)
@@ -105,7 +107,7 @@ def topic_graph_manual(spark: SparkSession, source: Source, *, output: str | Non
     write_table(rejected, f"{folder}/rejected_requests")
     entries = write_table(flag_known(list_entries(valid), vectors), f"{folder}/topics")
     write_table(entries.where("NOT in_model").select("request_id", "position", "topic"), f"{folder}/missing_topics")
-    graphs = expand_each(entries.where("in_model"), "request_id", ExactSearch(vectors))
+    graphs = expand_each(entries.where("in_model"), "request_id", inputs.search())
     edges = with_word_numbers(graphs, vectors).select("request_id", *_EDGE_COLUMNS)
     return write_table(edges, f"{folder}/edges").drop("similarity")
 
@@ -130,16 +132,18 @@ def topic_graph_backfill(
         _reopen_days(spark, folder, progress, [resolve_day(day) for day in redo])
 
     vectors = inputs.vectors()
+    # The progress table has one date per calendar day, so it is always small.
     open_mentions = inputs.mentions().join(F.broadcast(progress.read()), "day", "left_anti")
     seeds = materialize(known_topics(topics_per_day(open_mentions), vectors))
     days = sorted(row.day for row in seeds.select("day").distinct().collect())
-    search = ExactSearch(vectors)
+    search = inputs.search()
     for start in range(0, max(len(days), 1), days_per_step):
         step = days[start : start + days_per_step]
         own = seeds.where(F.col("day").isin(step))
         replace_partitions(expand_each(_with_layer_sizes(own, layers), "day", search), f"{folder}/edges", "day")
         replace_partitions(own, f"{folder}/seeds", "day")
         progress.upsert(progress.next_batch(), _day_table(spark, step))
+        _log.info("finished %d of %d open days", start + len(step), len(days))
     edges = spark.read.schema(_BACKFILL_TABLES["edges"]).parquet(f"{folder}/edges")
     return edges.select("day", "layer", "src", "dst", "rank")
 

@@ -14,8 +14,8 @@ from topicloom.sources.inputs import Inputs, Source
 def vocabulary_counts(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Count the training corpus's words and keep those frequent enough to get a vector."""
     inputs = Inputs(spark, source)
-    bags = inputs.basic_segmenter().word_counts(inputs.training_texts())
-    return vocabulary.frequent_words(bags, min_count)
+    counts = vocabulary.count_vocabulary(inputs.training_texts(), inputs.basic_segmenter())
+    return vocabulary.frequent_words(counts, min_count)
 
 
 def vocabulary_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,8 +26,8 @@ def vocabulary_index(spark: SparkSession, source: Source) -> DataFrame:
 def model_vocabulary_gaps(spark: SparkSession, source: Source, *, min_count: int = MIN_COUNT) -> DataFrame:
     """Show which words a new training run would add to the stored model, keep, or drop."""
     inputs = Inputs(spark, source)
-    bags = inputs.basic_segmenter().word_counts(inputs.training_texts())
-    return vocabulary.vocabulary_gaps(bags, inputs.vectors(), min_count)
+    counts = vocabulary.count_vocabulary(inputs.training_texts(), inputs.basic_segmenter())
+    return vocabulary.vocabulary_gaps(counts, inputs.vectors(), min_count)
 
 
 def vocabulary_size_approx(spark: SparkSession, source: Source, *, look_back: int = LOOK_BACK_DAYS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from topicloom.sources.filesystem import temporary_folder
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -58,7 +61,9 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     """The folder a job writes to: the requested one, or else a new one in the shared scratch space."""
     if requested:
         return requested.rstrip("/")
-    return f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/output-{uuid.uuid4().hex}"
+    _log.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def store(frame: DataFrame, **totals: str) -> Stored:
     aggregates = (F.expr(f"{total} AS `{name}`") for name, total in {"_bytes": _byte_size(frame), **totals}.items())
     rows = materialize(frame.observe(observation, *aggregates))
     values = dict(observation.get)
-    return Stored(rows, values.pop("_bytes") <= _broadcast_limit(frame.sparkSession), values)
+    return Stored(rows, _is_within_limit(frame, values.pop("_bytes")), values)
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def lookup_table(frame: DataFrame) -> DataFrame:
 
 def fits_broadcast(scan: DataFrame) -> bool:
     """Read a table to tell whether it is within ``spark.topicloom.maxBroadcastBytes``."""
-    return scan.selectExpr(_byte_size(scan)).collect()[0][0] <= _broadcast_limit(scan.sparkSession)
+    return _is_within_limit(scan, scan.selectExpr(_byte_size(scan)).collect()[0][0])
 
 
 def sized_for_join(scan: DataFrame) -> DataFrame:
@@ -122,8 +127,11 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+def _is_within_limit(frame: DataFrame, size: int) -> bool:
+    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
+    if size > limit:
+        _log.info("a table of %s takes %d bytes and will not be broadcast", ", ".join(frame.columns), size)
+    return size <= limit
 
 
 def _join_side(rows: DataFrame, is_small: bool) -> DataFrame:

@@ -50,6 +50,7 @@ class Settings:
             f"output_format must be one of {', '.join(OUTPUT_FORMATS)}": self.output_format in OUTPUT_FORMATS,
             "lowest_article_id must not exceed highest_article_id": None in ids or ids[0] <= ids[1],
             "training needs a model path to save to": not self.train or bool(self.locations.model),
+            "a table of neighbors does not fit a newly trained model": not (self.train and self.locations.neighbors),
             "an output would replace an input or another output": self._outputs_are_apart(),
         }
         if faults := [fault for fault, holds in checks.items() if not holds]:

@@ -12,6 +12,7 @@ from topicloom.functions.text import is_trainable
 from topicloom.operators.corpus import combine_corpora
 from topicloom.operators.dictionary import dictionary_words, load_ambiguity_rules, load_dictionary
 from topicloom.operators.modes import BASIC
+from topicloom.operators.neighbors import ExactSearch, NeighborSearch, PrecomputedSearch
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import spread
@@ -34,6 +35,7 @@ class Locations:
     ambiguity_rules: str | None = None
     crawl_files: str | None = None
     corpus_lines: str | None = None
+    neighbors: str | None = None
 
 
 # What a job is given: a folder of tables, a database, or a full description.
@@ -99,6 +101,13 @@ class Inputs:
         path = self.locations.model
         return load_model(self.spark, path) if path else self.table("word_vectors")
 
+    def search(self) -> NeighborSearch:
+        """The exact search in the stored model, which uses the model's table of ``neighbors`` if one is named."""
+        path = self.locations.neighbors
+        if path:
+            return PrecomputedSearch(self.vectors(), read_model_table(self.spark, path))
+        return ExactSearch(self.vectors())
+
     def dictionary_lines(self) -> DataFrame:
         """The raw lines of the dictionary."""
         return self._lines(self.locations.dictionary, "dictionary_lines")
@@ -138,9 +147,10 @@ class Inputs:
             return self.spark.createDataFrame([], SCHEMAS["user_word_lines"])
         return self._lines(path, "user_word_lines")
 
-    def corpus_lines(self) -> DataFrame:
-        """The corpus with one sentence or word per line."""
-        return self._lines(self.locations.corpus_lines, "corpus_lines")
+    def corpus_lines(self, in_order: bool = False) -> DataFrame:
+        """The corpus with one sentence or word per line; ``in_order`` is that of ``read_lines``."""
+        path = self.locations.corpus_lines
+        return read_lines(self.spark, path, in_order) if path else self.table("corpus_lines")
 
     def crawl_files(self) -> DataFrame:
         """The crawled files, each as one row."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.sources.filesystem import exists, is_file, is_finished
+from topicloom.runtime import materialize
+from topicloom.sources.filesystem import absolute_path, exists, is_file, is_finished
 from topicloom.sources.sinks import write_table
 from topicloom.sources.tables import conform
 
@@ -16,7 +19,10 @@ class ModelNotReady(FileNotFoundError):
 def save_model(vectors: DataFrame, path: str) -> DataFrame:
     """Save ``vectors`` with any further columns, replacing the model at ``path``, and read them back."""
     conform(vectors, "word_vectors")
-    return write_table(vectors, path)
+    # Spark empties the folder before it writes, so vectors that are read from there must be copied first.
+    folder = f"{absolute_path(vectors.sparkSession, path)}/"
+    reads_older_model = any(unquote(urlsplit(file).path).startswith(folder) for file in vectors.inputFiles())
+    return write_table(materialize(vectors) if reads_older_model else vectors, path)
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:

@@ -12,20 +12,22 @@ from topicloom.sources.filesystem import absolute_path
 _FILE_PATH = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` of a file or of all files below a folder.
 
-    Lines are numbered from 1, through the files in the order of their paths.
+    ``in_order`` numbers the lines from 1, through the files in the order of their paths, which takes a
+    sort. Otherwise ids are merely unique.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         f"{_FILE_PATH} AS file_path",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
+        "monotonically_increasing_id() AS line_id",
         "make_valid_utf8(value) AS line",
     )
-    return number_rows(lines, ["file_path", "block", "place"], "number").rows.selectExpr(
-        "number + 1 AS line_id", "substring_index(file_path, '/', -1) AS file_name", "line"
-    )
+    if in_order:
+        numbered = number_rows(lines, ["file_path", "block", "line_id"], "number").rows
+        lines = numbered.withColumn("line_id", F.col("number") + 1)
+    return lines.selectExpr("line_id", "substring_index(file_path, '/', -1) AS file_name", "line")
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:

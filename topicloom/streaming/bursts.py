@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import store
 from topicloom.sources.batch_tables import KeyedTable
+from topicloom.streaming.deduplication import once_per_id
 
 _SPELL = ["topic", "first_time", "last_time", "mentions"]
 
@@ -45,7 +46,7 @@ def track_spells(rows: DataFrame, spells: KeyedTable, gap_minutes: int) -> DataS
             earlier = spells.read(matching=slots.rows.select("topic")).where(is_in_reach)
             spells.upsert(batch, _spell_changes(earlier, slots.rows, gap_minutes), deleted=F.col("absorbed"))
 
-    distinct = usable_mentions(rows).select("id", "topic", "create_time").dropDuplicates(["id"])
+    distinct = once_per_id(usable_mentions(rows).select("id", "topic", "create_time"))
     return distinct.writeStream.foreachBatch(write_batch)
 
 

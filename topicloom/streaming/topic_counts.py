@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.operators.topics import flag_known, unusable_mentions, usable_mentions
 from topicloom.sources.batch_tables import KeyedTable
+from topicloom.streaming.deduplication import once_per_id
 
 
 def counts_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -27,9 +28,7 @@ def count_topics(rows: DataFrame, vectors: DataFrame, counts: KeyedTable) -> Dat
             counts.upsert(batch, flag_known(changed, vectors))
 
     return (
-        usable_mentions(rows)
-        .select("id", "day", "topic", "create_time")
-        .dropDuplicates(["id"])
+        once_per_id(usable_mentions(rows).select("id", "day", "topic", "create_time"))
         .groupBy("day", "topic")
         .agg(F.count("*").alias("mentions"), F.max("create_time").alias("last_time"))
         .writeStream.outputMode("update")
