@@ -7,9 +7,11 @@ import pytest
 from tests import brute_force, made_up
 from tests.comparing import assert_rows
 from topicloom.operators.boundaries import BoundaryLearner
+from topicloom.operators.classifier import classify, features, train_classifier
 from topicloom.operators.dictionary import written_tags
 from topicloom.operators.tagging import tag_words
 from topicloom.plans import labelled
+from topicloom.runtime import materialize
 from topicloom.sources.inputs import Inputs
 
 
@@ -81,10 +83,21 @@ def test_saved_models_cut_and_tag_the_articles(spark, odd_tables, output):
     tagged = labelled.tag_with_learned_model(spark, odd_tables, text="content", model=f"{output}/tag/model").collect()
     words = [(key, *placed) for key, text in contents.items() for placed in enumerate(cuts.precise(text), 1)]
     assert_rows([row[:3] for row in tagged], words)
-    assert {row.tag for row in tagged} == {tag for *_, tag in given_terms(odd_tables)} - {None}
+    assert {row.tag for row in tagged} == {"n", "v"}
     assert_rows(labelled.tag_with_learned_model(spark, odd_tables, text="content"), tagged)
 
 
+def test_an_unseen_situation_gets_the_commonest_label_and_an_untrained_fold_none(spark, either_way):
+    def examples(rows):
+        frame = spark.createDataFrame(rows, "fold int, situation string, cue string, label string")
+        return frame.select("fold", "label", features(frame.situation, [frame.cue]))
+
+    seen = [(0, "x", "usual", "m")] * 9 + [(0, "x", "telling", "a")] * 4 + [(0, "y", None, "z"), (1, "y", None, None)]
+    asked = [(1, "x", "new", "m"), (1, "x", "telling", "a"), (1, "y", "telling", "z"), (1, "new", None, "m")]
+    predicted = classify(examples([*asked, (0, "x", "usual", None)]), materialize(train_classifier(examples(seen))))
+    assert_rows(predicted, [(label, label) for label in ("m", "a", "z", "m", None)])
+
+
 def test_no_boundary_model_sees_a_copy_of_the_sentence_it_cuts(spark, tmp_path):
     chance = random.Random(1)
     texts = [chr(0x5000 + number) + chr(0x6000 + number) for number in range(400)]

@@ -120,10 +120,13 @@ def test_continued_training_places_a_new_word_among_its_theme(spark):
         assert (later[word] == vector) == (word[0] in "def" or word == "a3")
 
 
-def test_updating_keeps_all_stored_words(spark, sample_tables):
+def test_updating_keeps_all_stored_words_and_most_of_their_neighbors(spark, sample_tables):
     stored = dict(made_up.read_rows(sample_tables, "word_vectors"))
     rows = training.word_vectors_update(spark, sample_tables).collect()
     assert {row.word for row in rows} > stored.keys()
     assert all(row.occurrences >= 5 for row in rows if row.word not in stored)
     assert all(row.vector == stored[row.word] for row in rows if not row.occurrences)
     assert np.isfinite([row.vector for row in rows]).all()
+
+    before, after = Cosines(stored.items()), Cosines((row.word, row.vector) for row in rows if row.word in stored)
+    assert np.mean([len({*before.nearest(word, 10)} & {*after.nearest(word, 10)}) for word in stored]) >= 8

@@ -24,12 +24,14 @@ def descend(
     window: int,
     negatives: int,
     rates: tuple[float, float],
+    paces: np.ndarray,
     random: np.random.Generator,
 ) -> None:
     """Make one pass over ``tokens``, updating their rows of ``vectors`` and ``contexts`` in place.
 
     ``texts`` numbers the text of each token, ascending; no window crosses from one text to the next.
-    The learning rate falls evenly from the first of ``rates`` to the second.
+    The learning rate falls evenly from the first of ``rates`` to the second, and each word's vector
+    follows it at that word's share in ``paces``.
     """
     if not len(tokens):
         return
@@ -46,7 +48,7 @@ def descend(
         error = targets - np.tanh(0.5 * centre_rows @ other_rows.T)
         error *= weights[places, back[block], ahead[block]]
         error *= 0.5 * rate
-        vectors[centres] = centre_rows + _steps(centres, error, other_rows)
+        vectors[centres] = centre_rows + paces[centres, None] * _steps(centres, error, other_rows)
         contexts[others] = other_rows + _steps(others, error.T, centre_rows)
 
 

@@ -1,4 +1,4 @@
-"""Looking things up in a table that is too large to broadcast, for rows that each need many of its entries.
+"""Looking things up in a table that may be too large to broadcast, for rows that each need many entries.
 
 A plain join would shuffle an entry once for every row that needs it, and pile up the rows of a common
 word in one task. Here rows are gathered into bounded blocks, and each block gets each entry once.
@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.batches import divide
-from topicloom.runtime import materialize
+from topicloom.runtime import fits_broadcast, materialize
 
 # Makes result rows of some batches of rows and a table with the entries that they need.
 BlockWork = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
 
+_KEYS_PER_BLOCK = 1_000_000
+
+
+def map_with_entries(
+    rows: DataFrame, keys: Column, table: DataFrame, work: BlockWork, result: T.StructType
+) -> DataFrame:
+    """Do ``work`` on ``rows`` with at least those entries of a stored ``table`` that their arrays of ``keys`` name.
+
+    The table's first column is its key. If it is small it is broadcast, and the rows stay where they lie.
+    """
+    if fits_broadcast(table):
+        shared = rows.sparkSession.sparkContext.broadcast(table.toArrow().combine_chunks())
+        return rows.mapInArrow(lambda batches: work(batches, shared.value), result)
+    blocks = in_blocks(rows, F.size(keys), _KEYS_PER_BLOCK)
+    return map_blocks(blocks, blocks.select("_block", F.explode(keys).alias(table.columns[0])), table, work, result)
+
 
 def in_blocks(rows: DataFrame, size: Column, budget: int) -> DataFrame:
     """Store ``rows`` with a ``_block`` number, shared by neighbouring rows whose ``size`` adds up to ``budget``."""

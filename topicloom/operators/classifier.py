@@ -1,72 +1,83 @@
-"""A naive Bayes classifier that is trained by counting and applied by a join.
+"""A naive Bayes classifier that is trained by counting and applied by looking up weights.
 
-An example has a coarse ``situation`` and an array of finer ``cues``, null where one does not apply.
-Within a situation, each cue is taken as independent evidence for the ``label``. The model is a table
-of ``fold``, ``feature``, ``label`` and ``weight``, so it may grow as large as the vocabulary.
+An example has a coarse *situation* and some finer *cues*; these are its *features*. Within a situation,
+each cue is taken as independent evidence for the ``label``. The model is a table of ``fold``,
+``feature``, ``label`` and ``weight``, so it may grow as large as the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from topicloom.operators.folds import FOLDS, UNSEEN, held_out_sums
+from topicloom.functions.batches import contiguous, positions_in, to_matrix
+from topicloom.operators.blocks import map_with_entries
+from topicloom.operators.folds import held_out_sums
 from topicloom.runtime import lookup_table, materialize
 
 _MAX_LABELS = 1000
 # A cue's label counts are smoothed with this many examples drawn from its situation.
 _SMOOTHING = 3.0
+# Every example has this feature. Its weights are so slight that they decide only unseen situations.
+_ALWAYS, _SLIGHT = 0, 1e-4
+
+
+def features(situation: Column, cues: Sequence[Column]) -> Column:
+    """An example's ``features`` as hashes: first its situation, then its cues, null where one does not apply."""
+    hashed = (F.when(cue.isNotNull(), F.xxhash64(situation, F.lit(kind), cue)) for kind, cue in enumerate(cues))
+    return F.array(F.xxhash64(situation), *hashed).alias("features")
 
 
 def train_classifier(examples: DataFrame) -> DataFrame:
-    """The models of all folds, from examples with ``fold``, ``situation``, ``cues`` and ``label``."""
-    features = _features(examples.where("label IS NOT NULL"), ["fold", "label"]).withColumn("count", F.lit(1))
-    counts = materialize(held_out_sums(features, ["context", "feature", "label"], ["count"]))
-    situations = counts.where("feature = context")
+    """The models of all folds, from examples with ``fold``, ``features`` and ``label``."""
+    seen = examples.selectExpr("fold", "label", "features[0] AS situation", "explode(features) AS feature", "1 AS seen")
+    counts = materialize(held_out_sums(seen.dropna(), ["situation", "feature", "label"], ["seen"]))
+    situations = counts.where("feature = situation")
     priors = situations.selectExpr(
-        "fold", "context", "label", "count / sum(count) OVER (PARTITION BY fold, context) AS prior"
+        "fold", "situation", "label", "seen / sum(seen) OVER (PARTITION BY fold, situation) AS prior"
     )
-    cues = counts.where("feature != context").join(lookup_table(priors), ["fold", "context", "label"])
-    return situations.selectExpr("fold", "feature", "label", "1 + ln(count) AS weight").union(
-        cues.selectExpr("fold", "feature", "label", f"log1p(count / ({_SMOOTHING}D * prior))")
+    cues = counts.where("feature != situation").join(lookup_table(priors), ["fold", "situation", "label"])
+    overall = situations.groupBy("fold", "label").agg(F.sum("seen").alias("seen"))
+    return (
+        situations.selectExpr("fold", "feature", "label", "1 + ln(seen) AS weight")
+        .union(cues.selectExpr("fold", "feature", "label", f"log1p(seen / ({_SMOOTHING}D * prior))"))
+        .union(overall.select("fold", F.lit(_ALWAYS), "label", _SLIGHT * F.log1p("seen")))
     )
 
 
-def classify(examples: DataFrame, keys: Sequence[str], model: DataFrame) -> DataFrame:
-    """The identifying ``keys`` of each example with its ``predicted`` label, by the stored model of its ``fold``.
+def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace each example's ``fold`` and ``features`` by the label ``predicted`` by that fold's stored model.
 
-    In a situation that the model never saw, it gives the label that it has most evidence for overall.
-    The prediction is null only if the model saw no example at all.
+    The prediction is null only if that model saw no example at all.
     """
-    evidence = model.groupBy("fold", "label").agg(F.sum("weight").alias("total")).limit((FOLDS + 1) * _MAX_LABELS + 1)
-    totals = sorted(evidence.collect(), key=lambda row: (row.total, row.label))
-    labels = sorted({row.label for row in totals}) or [None]
+    labels = sorted(row.label for row in model.select("label").distinct().limit(_MAX_LABELS + 1).collect())
     if len(labels) > _MAX_LABELS:
         raise ValueError(f"a classifier takes at most {_MAX_LABELS} labels")
-    usual = {row.fold: row.label for row in totals}
-
-    # With a column per label, an example's scores add up within its task and are shuffled as one row.
-    scores = [f"score_{place}" for place in range(len(labels))]
-    weights = model.groupBy("fold", "feature").pivot("label", labels).sum("weight").toDF("fold", "feature", *scores)
-    summed = F.expr(f"array({', '.join(f'rint(sum({score}) * 1e6)' for score in scores)}) AS scores")
-    best = F.element_at(F.lit(labels), F.expr("int(array_position(scores, array_max(scores)))"))
-    fallback = F.lit([usual.get(fold) for fold in range(UNSEEN, FOLDS)])[F.col("fold") - UNSEEN]
-    return (
-        _features(examples, [*keys, "fold"])
-        .join(lookup_table(weights), ["fold", "feature"], "left")
-        .groupBy(*keys, "fold")
-        .agg(summed)
-        .select(*keys, F.coalesce(best, fallback).cast("string").alias("predicted"))
+    # Weights are positive, so the null in front wins only where there is no evidence for any label.
+    choices = pa.array([None, *labels], pa.string())
+    by_label = F.transform(F.lit([None, *labels]), lambda label: F.coalesce(F.col("weights")[label], F.lit(0)))
+    weights = (
+        model.groupBy(F.xxhash64("feature", "fold").alias("key"))
+        .agg(F.expr("map_from_entries(collect_list(struct(label, float(weight)))) AS weights"))
+        .withColumn("weights", by_label.cast("array<float>"))
     )
 
+    def decide(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        # The extra row of zeros is where the position -1 of an unknown feature points.
+        matrix = np.zeros((len(entries) + 1, len(choices)), np.float32)
+        matrix[:-1] = to_matrix(entries["weights"], np.float32).reshape(-1, len(choices))
+        for batch in batches:
+            places = positions_in(batch["keys"].flatten(), contiguous(entries["key"])).reshape(len(batch), -1)
+            best = matrix[places].sum(axis=1).argmax(axis=1)
+            yield batch.drop_columns("keys").append_column("predicted", choices.take(best))
 
-def _features(examples: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """One row per example and ``feature``. The situation is a feature too, and the ``context`` of the others."""
-    return (
-        examples.withColumn("context", F.xxhash64("situation"))
-        .selectExpr(*kept, "context", "posexplode(concat(array(''), cues)) AS (slot, cue)")
-        .where("cue IS NOT NULL")
-        .selectExpr(*kept, "context", "if(slot = 0, context, xxhash64(context, slot, cue)) AS feature")
-    )
+    kept = examples.drop("fold", "features")
+    keys = f"transform(array_append(features, {_ALWAYS}L), feature -> xxhash64(feature, fold)) AS keys"
+    keyed = examples.selectExpr(*kept.columns, keys)
+    result = T.StructType([*kept.schema, T.StructField("predicted", T.StringType())])
+    return map_with_entries(keyed, F.col("keys"), materialize(weights), decide, result)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from topicloom.operators.neighbors import NeighborSearch
 from topicloom.operators.vocabulary import number_words
-from topicloom.runtime import lookup_table, materialize
+from topicloom.runtime import lookup_table, materialize, store
 
 # The number of a word that the model lacks.
 NO_NUMBER = -1
@@ -62,9 +62,9 @@ def with_word_numbers(edges: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def _link(sources: DataFrame, search: NeighborSearch) -> DataFrame:
     """Join each row (``src``, ``k``) with the ``k`` nearest words of its source."""
-    sizes = materialize(sources.select("src", "k").distinct())
-    longest = search.nearest_words(sizes.withColumnRenamed("src", "word"), "k")
-    return sources.join(lookup_table(longest.join(sizes, "src").where("rank <= k")), ["src", "k"])
+    sizes = store(sources.select("src", "k").distinct())
+    longest = search.nearest_words(sizes.rows.withColumnRenamed("src", "word"), "k")
+    return sources.join(lookup_table(longest.join(sizes.for_join(), "src").where("rank <= k")), ["src", "k"])
 
 
 def _stack(first: DataFrame, second: DataFrame, *scope: str) -> DataFrame:

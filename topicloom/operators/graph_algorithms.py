@@ -52,17 +52,17 @@ def label_communities(
     """
     pairs = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (word, voter)")
     pairs = materialize(pairs.union(seeds.select("topic", "topic")).distinct())
-    splits = lookup_table(pairs.groupBy("word").agg(F.expr(f"ceil(count(*) / {neighbors_per_salt}) AS splits")))
-    circles = materialize(
-        pairs.join(splits.toDF("voter", "voter_splits"), "voter")
-        .join(splits, "word")
+    splits = store(pairs.groupBy("word").agg(F.expr(f"ceil(count(*) / {neighbors_per_salt}) AS splits")))
+    circles = lookup_table(
+        pairs.join(splits.for_join().toDF("voter", "voter_splits"), "voter")
+        .join(splits.for_join(), "word")
         .selectExpr("word", "splits", "voter", "pmod(xxhash64(word), voter_splits) AS salt")
     )
-    labels = circles.where("word = voter").selectExpr("word", "splits", "word AS community")
+    labels = splits.rows.selectExpr("word", "splits", "word AS community")
     for iteration in range(1, iterations + 1):
         votes = labels.selectExpr("word AS voter", "explode(sequence(0, splits - 1)) AS salt", "community")
         labels = (
-            circles.join(votes.hint("shuffle_hash"), ["voter", "salt"])
+            circles.join(votes, ["voter", "salt"])
             .groupBy("word", "splits", "community")
             .count()
             .groupBy("word", "splits")

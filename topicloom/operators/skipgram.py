@@ -40,7 +40,11 @@ _SETTLING_OCCURRENCES = 30.0
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. Words above the corpus share ``common_share`` are trained on less often."""
+    """Training settings.
+
+    Words above the corpus share ``common_share`` are trained on less often. The vectors of an earlier
+    model learn at ``earlier_pace`` times the rate, so that they anchor the space that new words join.
+    """
 
     size: int = 100
     window: int = 5
@@ -48,6 +52,7 @@ class SkipGram:
     negatives: int = 5
     learning_rate: float = 0.05
     common_share: float = 1e-3
+    earlier_pace: float = 0.03
     seed: int = 1
 
     def fit(self, texts: DataFrame, start_from: DataFrame | None = None) -> DataFrame:
@@ -92,8 +97,12 @@ class SkipGram:
         """``weights`` are a word's vector, small and random at first, followed by its vector as a context."""
         random_value = f"float(xxhash64(word, place, {self.seed}) / {2.0**64 * self.size})"
         vector = f"coalesce(vector, transform(sequence(1, {self.size}), place -> {random_value}))"
-        dealt = words.repartition(parallelism(words.sparkSession), "word")
-        return dealt.selectExpr("word", "occurrences", f"concat({vector}, array_repeat(0F, {self.size})) AS weights")
+        return words.repartition(parallelism(words.sparkSession), "word").selectExpr(
+            "word",
+            "occurrences",
+            f"float(if(vector IS NULL, 1, {self.earlier_pace})) AS pace",
+            f"concat({vector}, array_repeat(0F, {self.size})) AS weights",
+        )
 
     def _train_wave(self, model: DataFrame, shards: DataFrame, width: int, total: int) -> DataFrame:
         """Train the shards side by side and merge their changes.
@@ -119,6 +128,7 @@ class SkipGram:
         return model.join(merged.hint("merge"), "word", "left").selectExpr(
             "word",
             "occurrences",
+            "pace",
             "coalesce(zip_with(weights, change, (weight, step) -> weight + scale * step), weights) AS weights",
         )
 
@@ -139,6 +149,7 @@ class SkipGram:
             window=self.window,
             negatives=self.negatives,
             rates=(self.learning_rate, self.learning_rate / 4),
+            paces=words["pace"].to_numpy(),
             random=random,
         )
         seen = np.bincount(tokens[tokens >= 0], minlength=len(words))

@@ -6,11 +6,11 @@ character if the dictionary lacks it, and from the dictionary tags of the words
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import character_class
-from topicloom.operators.classifier import classify
+from topicloom.operators.classifier import classify, features
 from topicloom.operators.folds import UNSEEN, fold_of
 from topicloom.runtime import lookup_table
 
@@ -22,10 +22,9 @@ def labelled_examples(sentences: DataFrame, key: str, dictionary: DataFrame) ->
     return _examples(terms.selectExpr(key, "fold", "place", "term.word", "term.tag AS label"), key, dictionary)
 
 
-def held_out_tags(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
+def held_out_tags(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Each labelled word with its ``true_tag``, and the ``predicted_tag`` of a model that never saw its sentence."""
-    tagged = classify(examples, [key, "position", "word", "label", "listed"], model)
-    return tagged.withColumnsRenamed({"label": "true_tag", "predicted": "predicted_tag"})
+    return classify(examples, model).withColumnsRenamed({"label": "true_tag", "predicted": "predicted_tag"})
 
 
 def tag_accuracy(tagged: DataFrame) -> DataFrame:
@@ -42,14 +41,12 @@ def tag_accuracy(tagged: DataFrame) -> DataFrame:
 def tag_words(texts: DataFrame, key: str, dictionary: DataFrame, model: DataFrame) -> DataFrame:
     """Tag segmented text: one row of ``position``, ``word`` and ``tag`` per non-empty entry of ``words``."""
     words = texts.select(key, F.lit(UNSEEN).alias("fold"), F.posexplode("words").alias("place", "word"))
-    tagged = classify(_examples(words, key, dictionary), [key, "position", "word"], model)
-    return tagged.withColumnRenamed("predicted", "tag")
+    return classify(_examples(words, key, dictionary), model).selectExpr(key, "position", "word", "predicted AS tag")
 
 
 def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
     listed = lookup_table(dictionary.selectExpr("word", "tag AS listed_tag"))
-    sentence = f"OVER (PARTITION BY `{key}` ORDER BY place)"
-    return (
+    situated = (
         words.where("word != ''")
         .join(listed, "word", "left")
         .withColumn("shape", character_class(F.substring("word", 1, 1)))
@@ -59,12 +56,13 @@ def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
             "listed_tag IS NOT NULL AS listed",
             "coalesce(listed_tag, concat('?', shape, least(length(word), 4))) AS situation",
         )
-        .selectExpr(
-            *words.drop("place").columns,
-            "position",
-            "listed",
-            "situation",
-            f"""array(word, if(listed, NULL, left(word, 1)), if(listed, NULL, right(word, 1)),
-                      lag(situation) {sentence}, lead(situation) {sentence}) AS cues""",
-        )
     )
+    sentence = Window.partitionBy(key).orderBy("place")
+    cues = {
+        "first_letter": F.expr("if(listed, NULL, left(word, 1))"),
+        "last_letter": F.expr("if(listed, NULL, right(word, 1))"),
+        "before": F.lag("situation").over(sentence),
+        "after": F.lead("situation").over(sentence),
+    }
+    hashed = features(F.col("situation"), [F.col("word"), *map(F.col, cues)])
+    return situated.withColumns(cues).select(*words.drop("place").columns, "position", "listed", hashed)

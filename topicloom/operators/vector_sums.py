@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
-from topicloom.operators.blocks import in_blocks, map_blocks
-from topicloom.runtime import fits_broadcast
-
-_WORDS_PER_BLOCK = 1_000_000
+from topicloom.operators.blocks import map_with_entries
 
 
 def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
@@ -52,29 +49,16 @@ def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
 def mean_vectors(bags: DataFrame, vectors: DataFrame) -> DataFrame:
     """Replace each row's word ``counts`` by ``known_words`` and the mean ``vector`` of those words.
 
-    Words without a vector are skipped, and rows with no other words are left out. A small model is
-    broadcast and each row is averaged where it lies. Of a large one, each block of rows gets the
-    vectors of its own words, so a vector is shuffled once per block and not once per text.
+    Words without a vector are skipped, and rows with no other words are left out.
     """
-    kept = [field for field in bags.schema if field.name != "counts"]
-    schema = T.StructType([*kept, *T.StructType.fromDDL("known_words int, vector array<double>")])
-    vectors = vectors.select("word", "vector")
-    if fits_broadcast(vectors):
-        model = bags.sparkSession.sparkContext.broadcast(_words_and_matrix(vectors.toArrow()))
-        return bags.mapInArrow(lambda batches: (_average(batch, *model.value) for batch in batches), schema)
-
-    def average_block(batches: Iterable[pa.RecordBatch], own_vectors: pa.Table) -> Iterator[pa.RecordBatch]:
-        words, matrix = _words_and_matrix(own_vectors)
-        return (_average(batch, words, matrix) for batch in batches)
-
-    blocks = in_blocks(bags, F.size("counts"), _WORDS_PER_BLOCK)
-    needs = blocks.selectExpr("_block", "explode(map_keys(counts)) AS word")
-    return map_blocks(blocks, needs, vectors, average_block, schema)
 
+    def average(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        entries = entries.sort_by("word")
+        words, matrix = contiguous(entries["word"]), to_matrix(entries["vector"], np.float32)
+        return (_average(batch, words, matrix) for batch in batches)
 
-def _words_and_matrix(vectors: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    vectors = vectors.sort_by("word")
-    return contiguous(vectors["word"]), to_matrix(vectors["vector"], np.float32)
+    schema = T.StructType([*bags.drop("counts").schema, *T.StructType.fromDDL("known_words int, vector array<double>")])
+    return map_with_entries(bags, F.map_keys("counts"), vectors.select("word", "vector"), average, schema)
 
 
 def _average(bags: pa.RecordBatch, words: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:

@@ -64,7 +64,7 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
     dictionary = written_tags(inputs.dictionary_lines())
     examples = materialize(labelled_examples(inputs.tagged_sentences(), "sentence_id", dictionary))
     model = write_table(train_classifier(examples), f"{folder}/model")
-    tagged = write_table(held_out_tags(examples, "sentence_id", model), f"{folder}/held_out")
+    tagged = write_table(held_out_tags(examples, model), f"{folder}/held_out")
     write_table(tag_accuracy(tagged), f"{folder}/accuracy")
     return tagged.select("sentence_id", "position", "word", "true_tag", "predicted_tag")
 
