@@ -54,14 +54,20 @@ def test_deep_expansion_of_the_day(spark, sample_tables, day):
     assert_rows(graph_analysis.graph_deep_expansion(spark, sample_tables), brute_force.depths(targets, seeds))
 
 
-def test_components_of_a_chain_a_hub_and_a_lone_seed(spark, shapes):
+def test_components_of_a_chain_a_hub_and_a_lone_seed(spark, shapes, either_way):
     chain, spokes, edges, seeds = shapes
     groups = [chain, [*spokes, "hub"], ["alone"]]
     expected = [(word, min(group), len(group), len(seeds.keys() & group)) for group in groups for word in group]
     assert_rows(graph_algorithms.connected_components(*frames(spark, edges, seeds)), expected)
 
 
-def test_salting_a_hub_does_not_change_communities(spark, shapes):
+def test_a_very_long_chain_is_one_component(spark):
+    edges = spark.range(10_000, 30_000).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    found = graph_algorithms.connected_components(edges, spark.createDataFrame([("20000",)], "topic string"))
+    assert_rows(found.drop("word").distinct(), [("10000", 20_001, 1)])
+
+
+def test_salting_a_hub_does_not_change_communities(spark, shapes, either_way):
     _, _, edges, seeds = shapes
     found = graph_algorithms.label_communities(*frames(spark, edges, seeds), iterations=3, neighbors_per_salt=4)
     assert_rows(found, brute_force.communities(edges, seeds, 3))
@@ -74,6 +80,12 @@ def test_rank_returns_from_dead_ends_to_the_seeds(spark, shapes):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_salting_the_restart_does_not_change_ranks(spark, shapes, without_broadcasts):
+    _, _, edges, seeds = shapes
+    found = graph_algorithms.personalized_rank(*frames(spark, edges, seeds), iterations=3, neighbors_per_salt=1)
+    assert_rows(found, brute_force.page_rank(edges, seeds, 3).items())
+
+
 def test_depth_is_not_limited(spark, shapes):
     _, _, edges, seeds = shapes
     targets = defaultdict(list)

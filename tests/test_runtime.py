@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,11 +43,16 @@ def test_stored_rows_are_measured_in_bytes_and_totalled(spark, configure):
     assert runtime.store(short.where("false"), count="count(*)").totals == {"count": 0}
 
 
+def test_totals_are_taken_anew_if_their_report_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    assert runtime.store(spark.range(3), highest="max(id)").totals == {"highest": 2}
+
+
 def test_a_scratch_table_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get(runtime.CHECKPOINT_DIR_KEY))
     before = set(shared.iterdir())
-    with runtime.scratch_table(spark.range(3)) as rows:
-        assert rows.count() == 3 and len(set(shared.iterdir()) - before) == 1
+    with runtime.scratch_tables(spark) as hold:
+        assert hold(spark.range(3)).count() == 3 and len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
 
 

@@ -93,6 +93,7 @@ def test_words_of_one_theme_end_up_nearest_when_shards_are_merged(spark):
 
 def test_a_corpus_of_several_waves_is_trained_whole(spark, monkeypatch):
     monkeypatch.setattr(skipgram, "_MIN_SHARD_WORDS", 5000)
+    monkeypatch.setattr(skipgram, "_MAX_SHARD_WORDS", 10_000)
     monkeypatch.setattr(skipgram, "_PACK_WORDS", 1000)
     texts = themed_texts(6000)
     for number, words in enumerate(texts):

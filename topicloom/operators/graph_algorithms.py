@@ -1,18 +1,24 @@
 """Iterative algorithms on a word graph, given as ``edges`` from ``src`` to ``dst``.
 
-A word links to a few nearest words only, so its targets fit in an array. Any number of words may
-link to it, so whatever flows into a word is aggregated before the shuffle or salted.
+A word links to a few nearest words only, but any number of words may link to it. So whatever flows into
+a word is aggregated before the shuffle, and whatever flows out of a hub is salted. What flows is kept
+to plain numbers, which Spark aggregates by hashing instead of sorting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.runtime import Stored, lookup_table, materialize, store
+from topicloom.operators.ranking import number_rows
+from topicloom.runtime import Stored, lookup_table, materialize, scratch_tables, store
 
 _STEPS_PER_CHECKPOINT = 5
 _NEIGHBORS_PER_SALT = 100_000
+# More than a graph has words. Multiples of it let a count and a word's number share one sortable number.
+_STRIDE = 1 << 32
 
 
 def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -22,17 +28,7 @@ def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     and moves its other links up to the parents, until only stars are left. That takes few iterations
     even for long chains (Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
     """
-    links = materialize(_undirected(edges))
-    while (parents := _parents(links)).totals["unsettled"]:
-        parent_of = parents.for_join().select("word", "parent")
-        lifted = (
-            links.join(parent_of.toDF("high", "high_parent"), "high")
-            .join(parent_of.toDF("low", "low_parent"), "low")
-            .selectExpr("if(low = high_parent, high, high_parent) AS src", "low_parent AS dst")
-        )
-        links = materialize(_undirected(lifted))
-
-    members = links.selectExpr("explode(array(high, low)) AS word", "low AS component", "0 AS is_seed")
+    members = _stars(edges).selectExpr("explode(array(high, low)) AS word", "low AS component", "0 AS is_seed")
     words = materialize(
         members.union(seeds.selectExpr("topic", "topic", "1"))
         .groupBy("word")
@@ -52,95 +48,114 @@ def label_communities(
     """
     pairs = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (word, voter)")
     pairs = materialize(pairs.union(seeds.select("topic", "topic")).distinct())
-    splits = store(pairs.groupBy("word").agg(F.expr(f"ceil(count(*) / {neighbors_per_salt}) AS splits")))
+    splits = pairs.groupBy("word").agg(F.expr(f"ceil(count(*) / {neighbors_per_salt}) AS splits"))
+    words = number_rows(splits, ["word"], "label")
     circles = lookup_table(
-        pairs.join(splits.for_join().toDF("voter", "voter_splits"), "voter")
-        .join(splits.for_join(), "word")
+        pairs.join(words.for_join().selectExpr("word AS voter", "splits AS voter_splits"), "voter")
+        .join(words.for_join().select("word", "splits"), "word")
         .selectExpr("word", "splits", "voter", "pmod(xxhash64(word), voter_splits) AS salt")
     )
-    labels = splits.rows.selectExpr("word", "splits", "word AS community")
-    for iteration in range(1, iterations + 1):
-        votes = labels.selectExpr("word AS voter", "explode(sequence(0, splits - 1)) AS salt", "community")
-        labels = (
-            circles.join(votes, ["voter", "salt"])
-            .groupBy("word", "splits", "community")
+
+    def vote(labels: DataFrame) -> DataFrame:
+        return (
+            labels.selectExpr("word AS voter", "explode(sequence(0, splits - 1)) AS salt", "label")
+            .join(circles, ["voter", "salt"])
+            .groupBy("word", "splits", "label")
             .count()
             .groupBy("word", "splits")
-            .agg(F.expr("min_by(community, struct(-count, community)) AS community"))
+            .agg(F.expr(f"max_by(label, count * {_STRIDE} - label) AS label"))
         )
-        if iteration % _STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
-            labels = materialize(labels)
-    sizes = labels.groupBy("community").agg(F.count("*").alias("words"))
-    return labels.join(lookup_table(sizes), "community").select("word", "community", "words")
+
+    labels = materialize(_repeat(vote, words.rows, iterations))
+    sizes = labels.groupBy("label").agg(F.count("*").alias("words"))
+    communities = lookup_table(sizes.join(words.rows.selectExpr("label", "word AS community"), "label"))
+    return labels.join(communities, "label").select("word", "community", "words")
 
 
-def personalized_rank(edges: DataFrame, seeds: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def personalized_rank(
+    edges: DataFrame,
+    seeds: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    neighbors_per_salt: int = _NEIGHBORS_PER_SALT,
+) -> DataFrame:
     """Each ``word`` with its PageRank ``score``, restarting at the seeds in proportion to their ``mentions``.
 
-    Score that reaches a word without edges returns to the seeds. Summing it up would take a job per
-    iteration. But scores are linear in where a walk from the seeds stands after 0, 1, 2, ... steps,
-    so the walk is recorded first and its steps are weighted once at the end.
+    A word hands back to the seeds the undamped part of its score, or all of it if it has no edges.
+    Summing that up would take a job per iteration. Instead a node without a word, the *restart*, is told
+    by every sender how much of what it sends will be handed back, and deals that out in the next step.
     """
-    shares = seeds.select(F.col("topic").alias("word"), F.col("mentions") / seeds.agg(F.sum("mentions")).scalar())
-    walk = _targets(edges).join(shares.toDF("word", "mass"), "word", "full")
-    walk = walk.selectExpr("word", "targets", "array(coalesce(mass, 0)) AS steps")
-    for step in range(iterations):
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            walk = materialize(walk)
-        walk = _send(walk, "element_at(steps, -1) / size(targets)", "sum").selectExpr(
-            "word", "targets", "array_append(steps, coalesce(received, 0)) AS steps"
+    topics = store(seeds, count="count(*)", mentions="sum(mentions)")
+    salts = 1 + topics.totals["count"] // neighbors_per_salt
+    targets = materialize(edges.groupBy("src").agg(F.collect_set("dst").alias("targets")))
+    to_words = targets.selectExpr("src", "explode(targets) AS dst", f"{damping}D / size(targets) AS weight").union(
+        topics.rows.select(F.lit(None), "topic", F.col("mentions") / F.lit(topics.totals["mentions"]))
+    )
+    senders = lookup_table(targets.selectExpr("src AS dst", f"{damping}D AS passed_on"))
+    to_restart = (
+        to_words.join(senders, "dst", "left")
+        .groupBy("src")
+        .agg(F.expr("sum(weight * (1 - coalesce(passed_on, 0))) AS weight"))
+    )
+    flows = to_words.unionByName(to_restart, allowMissingColumns=True)
+    flows = store(flows.selectExpr("*", f"if(src IS NULL, pmod(hash(dst), {salts}), 0) AS src_salt"))
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            scores.selectExpr("*", f"explode(sequence(0, if(word IS NULL, {salts - 1}, 0))) AS salt")
+            .join(flows.for_join(), F.expr("word <=> src AND salt = src_salt"))
+            .groupBy(F.col("dst").alias("word"))
+            .agg(F.expr("sum(score * weight) AS score"))
         )
-    walk = materialize(walk)
 
-    ends = walk.where("coalesce(size(targets), 0) <= 0").select(F.posexplode("steps").alias("step", "mass"))
-    stranded = dict(ends.groupBy("step").sum("mass").collect())
-    weights = [1.0]
-    for _ in range(iterations):
-        returned = sum(weight * stranded.get(step, 0.0) for step, weight in enumerate(weights))
-        weights = [1 - damping + damping * returned, *(damping * weight for weight in weights)]
-    score = " + ".join(f"steps[{step}] * {weight!r}D" for step, weight in enumerate(weights))
-    return walk.selectExpr("word", f"{score} AS score")
+    # All score begins at the restart, so it takes one step more to put it on the seeds.
+    start = flows.rows.where("src IS NULL AND dst IS NULL").selectExpr("src AS word", "1D AS score")
+    words = flows.rows.selectExpr("explode(array(src, dst)) AS word").dropna().distinct()
+    return words.join(_repeat(step, start, iterations + 1), "word", "left").fillna(0.0, "score")
 
 
 def distances_from_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``word`` that the seeds reach along edges, its ``depth`` and the smallest ``topic`` at that depth."""
-    origins = seeds.selectExpr("topic AS word", "struct(0 AS depth, topic) AS origin", "true AS is_frontier")
-    frontier = "count_if(is_frontier)"
-    stored = store(_targets(edges).join(origins, "word", "full"), frontier=frontier)
-    while stored.totals["frontier"]:
-        state = stored.rows
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            state = _send(state, "struct(origin.depth + 1 AS depth, origin.topic)", "min", "is_frontier").selectExpr(
-                "word",
-                "targets",
-                "coalesce(origin, received) AS origin",
-                "origin IS NULL AND received IS NOT NULL AS is_frontier",
-            )
-        stored = store(state, frontier=frontier)
-    return stored.rows.where("origin IS NOT NULL").select("word", "origin.*")
-
-
-def _targets(edges: DataFrame) -> DataFrame:
-    """Each ``word`` at either end of an edge, with the distinct ``targets`` of its own edges."""
-    ends = edges.selectExpr("stack(2, src, dst, dst, NULL) AS (word, target)")
-    return ends.groupBy("word").agg(F.collect_set("target").alias("targets"))
-
-
-def _send(state: DataFrame, message: str, combine: str, senders: str = "true") -> DataFrame:
-    """Add ``received``: the ``combine`` aggregate of what ``senders`` send to their ``targets``.
-
-    A word's own row travels with the messages, so a step is one shuffle and no join.
-    """
-    own = [name for name in state.columns if name != "word"]
-    receivers = f"concat(array(word), if({senders} AND targets IS NOT NULL, targets, array()))"
-    return (
-        state.selectExpr(*own, f"posexplode({receivers}) AS (place, word)")
-        .groupBy("word")
-        .agg(
-            *(F.expr(f"any_value(if(place = 0, {name}, NULL), true) AS {name}") for name in own),
-            F.expr(f"{combine}(if(place > 0, {message}, NULL)) AS received"),
+    topics = number_rows(seeds.select("topic"), ["topic"], "seed")
+    links = lookup_table(edges.groupBy(F.col("src").alias("word")).agg(F.collect_set("dst").alias("targets")))
+
+    def step(reached: DataFrame) -> DataFrame:
+        return (
+            reached.join(links, "word", "left")
+            .selectExpr("route", "posexplode(concat(array(word), coalesce(targets, array()))) AS (place, word)")
+            .groupBy("word")
+            .agg(F.expr(f"min(route + if(place = 0, 0, {_STRIDE})) AS route"))
         )
-    )
+
+    # A route is its depth in strides plus the number of its seed. Steps go on while the last found a word.
+    reached, steps, deepest = topics.rows.toDF("word", "route"), 0, 0
+    while deepest == steps:
+        stored = store(_repeat(step, reached, _STEPS_PER_CHECKPOINT), depth=f"max(route) DIV {_STRIDE}")
+        reached, steps, deepest = stored.rows, steps + _STEPS_PER_CHECKPOINT, stored.totals["depth"]
+    routes = reached.selectExpr("word", f"int(route DIV {_STRIDE}) AS depth", f"route % {_STRIDE} AS seed")
+    return routes.join(topics.for_join(), "seed").select("word", "depth", "topic")
+
+
+def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply ``step`` that many ``times``, cutting the lineage in between so that plans stay small."""
+    for done in range(times):
+        state = step(materialize(state) if done and done % _STEPS_PER_CHECKPOINT == 0 else state)
+    return state
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Links from each word (``high``) to the smallest word of its component (``low``)."""
+    with scratch_tables(edges.sparkSession) as hold:
+        links = hold(_undirected(edges))
+        while (parents := _parents(links)).totals["unsettled"]:
+            parent_of = parents.for_join().select("word", "parent")
+            lifted = (
+                links.join(parent_of.toDF("high", "high_parent"), "high")
+                .join(parent_of.toDF("low", "low_parent"), "low")
+                .selectExpr("if(low = high_parent, high, high_parent) AS src", "low_parent AS dst")
+            )
+            links = hold(_undirected(lifted))
+        return materialize(links)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.batches import contiguous, divide, from_matrix, positions_in, to_matrix
 from topicloom.functions.gradient import descend
 from topicloom.operators.vector_sums import sum_by_key
-from topicloom.runtime import materialize, parallelism, scratch_table, store
+from topicloom.runtime import materialize, parallelism, scratch_tables, store
 
 _log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ _PACK = "vocabulary array<string>, occurrences array<long>, tokens array<int>, t
 _PACK_WORDS = 25_000
 # Two consecutive Fibonacci numbers: stepping by the smaller spreads neighbours evenly over the larger.
 _LOT_STEP, _LOTS = 1_134_903_170, 1_836_311_903
-_FIRST_WAVE, _WAVE_GROWTH, _WIDEST_WAVE = 8, 4, 32_768
+_NARROW_WAVE, _WAVE_GROWTH, _WIDEST_WAVE = 8, 4, 32_768
 _MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 150_000, 4_000_000
 # About how many occurrences it takes for a word's weights to settle within one shard.
 _SETTLING_OCCURRENCES = 30.0
@@ -65,7 +65,8 @@ class SkipGram:
         # A wave is a range of lots, so files sorted by lot let it skip the packs of other waves.
         lot = F.expr(f"monotonically_increasing_id() % {_LOTS} * {_LOT_STEP} % {_LOTS}")
         packs = texts.select("words").mapInArrow(_pack_texts, _PACK).withColumn("lot", lot)
-        with scratch_table(packs.sortWithinPartitions("lot")) as corpus:
+        with scratch_tables(texts.sparkSession) as hold:
+            corpus = hold(packs.sortWithinPartitions("lot"))
             counts = (
                 corpus.selectExpr("inline(arrays_zip(vocabulary, occurrences)) AS (word, occurrences)")
                 .where("word IS NOT NULL")
@@ -79,7 +80,8 @@ class SkipGram:
                 lots_per_shard = math.ceil(_LOTS / waves[-1].stop)
                 own = corpus.where(F.col("lot").between(wave.start * lots_per_shard, wave.stop * lots_per_shard - 1))
                 shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "* EXCEPT (occurrences)")
-                model = materialize(self._train_wave(model, shards, len(wave), total))
+                trained = self._train_wave(model, shards, len(wave), total)
+                model = materialize(trained) if wave == waves[-1] else hold(trained)
                 _log.info("trained %d of %d shards of %d running words", wave.stop, waves[-1].stop, total)
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
@@ -190,13 +192,13 @@ def _unpack_texts(packs: pa.Table, model_words: pa.Array) -> tuple[np.ndarray, n
 def _plan_waves(total_words: int) -> list[range]:
     """The shard numbers of each wave. Early waves are narrow, so that later ones share one orientation.
 
-    A second wave is added as soon as the corpus can fill it, and further ones while shards are too large.
+    Every shard costs a copy of its words' weights, so a corpus gets two narrow waves if it can fill
+    them, and wider ones only while its shards would be too large.
     """
-    waves = [range(min(max(total_words // _MIN_SHARD_WORDS, 1), _FIRST_WAVE))]
-    while True:
-        last = waves[-1]
-        wider = range(last.stop, last.stop + min(len(last) * _WAVE_GROWTH, _WIDEST_WAVE))
-        can_fill = len(waves) == 1 and total_words >= wider.stop * _MIN_SHARD_WORDS
-        if not can_fill and total_words <= last.stop * _MAX_SHARD_WORDS:
-            return waves
-        waves.append(wider)
+    fillable = total_words // _MIN_SHARD_WORDS
+    waves = [range(min(max(fillable, 1), _NARROW_WAVE))]
+    if fillable >= 2 * _NARROW_WAVE:
+        waves.append(range(_NARROW_WAVE, 2 * _NARROW_WAVE))
+    while total_words > (last := waves[-1]).stop * _MAX_SHARD_WORDS:
+        waves.append(range(last.stop, last.stop + min(len(last) * _WAVE_GROWTH, _WIDEST_WAVE)))
+    return waves

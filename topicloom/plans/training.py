@@ -61,7 +61,7 @@ def word_vectors_from_split_text(
     spark: SparkSession, source: Source, *, trainer: SkipGram = SkipGram(), output: str | None = None
 ) -> DataFrame:
     """Learn word vectors from the hand-cut sentences, without a dictionary."""
-    sentences = Inputs(spark, source).table("tagged_sentences")
+    sentences = Inputs(spark, source).tagged_sentences()
     vectors = trainer.fit(sentences.selectExpr("filter(terms.word, word -> word != '') AS words"))
     return save_model(vectors, _model_path(spark, output))
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -22,6 +23,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_OBSERVATION_SECONDS = 2
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -75,9 +78,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 def store(frame: DataFrame, **totals: str) -> Stored:
     """Materialize ``frame``, and in the same pass measure it and take ``totals``, given as SQL aggregates."""
     observation = Observation()
-    aggregates = (F.expr(f"{total} AS `{name}`") for name, total in {"_bytes": _byte_size(frame), **totals}.items())
+    aggregates = [F.expr(f"{total} AS `{name}`") for name, total in {"_bytes": _byte_size(frame), **totals}.items()]
     rows = materialize(frame.observe(observation, *aggregates))
-    values = dict(observation.get)
+    values = _observed(observation) or rows.select(aggregates).collect()[0].asDict()
     return Stored(rows, _is_within_limit(frame, values.pop("_bytes")), values)
 
 
@@ -97,15 +100,21 @@ def sized_for_join(scan: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``frame`` as Parquet in a new folder of the shared scratch space, and remove that folder afterwards.
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that holds frames as Parquet in a new folder of the scratch space, removed afterwards.
 
-    For corpus-sized data: it is far more compact than a checkpoint, and filters skip most of it.
+    A written table is more compact than a checkpoint, and filters skip most of it. It also has its true
+    size, while a checkpoint keeps its plan's estimate. In a loop that joins a table with itself, that
+    estimate gains so many digits that planning comes to a halt.
     """
-    spark = frame.sparkSession
+
+    def hold(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield hold
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -127,6 +136,15 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
+def _observed(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none if they are late: they travel as events, which a busy Spark may drop."""
+    values: dict[str, Any] = {}
+    waiter = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return dict(values)
+
+
 def _is_within_limit(frame: DataFrame, size: int) -> bool:
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_KEY, str(DEFAULT_BROADCAST_BYTES)))
     if size > limit:
