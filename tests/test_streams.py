@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -79,3 +80,14 @@ def test_a_late_mention_joins_two_spells_in_a_later_run(spark, tmp_path, output)
     made_up.add_file(folder, "news_topics", mentions(20, 51, -50))
     assert bursts() == [(-50, 54, 9)]
     assert bursts() == [(-50, 54, 9)]
+
+
+def test_state_is_divided_by_cores_unless_set_and_the_session_is_left_as_it_was(spark, odd_tables, output, configure):
+    partitions = "spark.sql.shuffle.partitions"
+    configure({partitions: "3"})
+    streams.stream_topic_bursts(spark, odd_tables, output=f"{output}/set")
+    spark.conf.unset(partitions)
+    streams.stream_topic_bursts(spark, odd_tables, output=f"{output}/unset")
+    stores = [len(list(Path(output, run).glob("checkpoints/spells/state/0/[0-9]*"))) for run in ("set", "unset")]
+    assert stores == [3, spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(partitions, None) is None

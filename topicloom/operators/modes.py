@@ -19,7 +19,7 @@ def segment(texts: DataFrame, dictionary: DataFrame, mode: str = LEARNING, rules
     """Replace the column ``text`` by its ``words``. An unknown mode gives empty lists."""
     if mode not in MODES:
         return _empty_lists(texts, "words", "array<string>")
-    return _segmenter(texts, dictionary, mode, rules).words(texts)
+    return segmenter_for(texts, dictionary, mode, rules).words(texts)
 
 
 def segment_with_tags(
@@ -28,13 +28,16 @@ def segment_with_tags(
     """Replace the column ``text`` by its ``terms``: trimmed words with their dictionary tag or null."""
     if mode not in MODES:
         return _empty_lists(texts, "terms", "array<struct<word: string, tag: string>>")
-    tagged = _segmenter(texts, dictionary, mode, rules).terms(texts, "tag")
+    tagged = segmenter_for(texts, dictionary, mode, rules).terms(texts, "tag")
     # Dictionary words are trimmed already, so only a lone control character is left to trim.
     trimmed = F.transform("terms", lambda term: term.withField("word", trim_padding(term["word"])))
     return tagged.withColumn("terms", F.when(F.expr("array_min(terms.word) < '!'"), trimmed).otherwise(F.col("terms")))
 
 
-def _segmenter(texts: DataFrame, dictionary: DataFrame, mode: str, rules: DataFrame | None) -> Segmenter:
+def segmenter_for(texts: DataFrame, dictionary: DataFrame, mode: str, rules: DataFrame | None) -> Segmenter:
+    """The segmenter of one of the ``MODES``; in the learning mode it knows the new words of ``texts``."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {', '.join(MODES)}")
     if mode == LEARNING:
         dictionary = with_new_words(dictionary, discover_words(texts, dictionary))
     return Segmenter(dictionary, precise=mode != BASIC, rules=rules)

@@ -21,8 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import contiguous, divide, from_matrix, positions_in, to_matrix
+from topicloom.functions.batches import as_lists, contiguous, divide, from_matrix, positions_in, to_matrix
 from topicloom.functions.gradient import descend
+from topicloom.operators.lexicon import Columns
+from topicloom.operators.segmenter import Pieces, Segmenter
 from topicloom.operators.vector_sums import sum_by_key
 from topicloom.runtime import materialize, parallelism, scratch_tables, store
 
@@ -61,12 +63,26 @@ class SkipGram:
         Words with ``min_count`` occurrences get a vector. With ``start_from``, an earlier model of
         the same ``size``, all its words are kept too and begin from their earlier vectors.
         """
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack_texts(batch["words"]) for batch in batches)
+
+        return self._fit_packs(texts.select("words").mapInArrow(pack, _PACK), start_from)
+
+    def cut_and_fit(self, texts: DataFrame, segmenter: Segmenter, start_from: DataFrame | None = None) -> DataFrame:
+        """Like ``fit`` on the ``segmenter``'s cut of the column ``text``, which is packed where it is made."""
+
+        def pack(pieces: Pieces) -> Columns:
+            return _pack_texts(pieces.text.word_lists(pieces.starts)).columns
+
+        return self._fit_packs(segmenter.scan(texts.select("text"), pack, _PACK), start_from)
+
+    def _fit_packs(self, packs: DataFrame, start_from: DataFrame | None) -> DataFrame:
         # Lots are drawn by position, not by content, so that copies of a text spread over all shards.
         # A wave is a range of lots, so files sorted by lot let it skip the packs of other waves.
         lot = F.expr(f"monotonically_increasing_id() % {_LOTS} * {_LOT_STEP} % {_LOTS}")
-        packs = texts.select("words").mapInArrow(_pack_texts, _PACK).withColumn("lot", lot)
-        with scratch_tables(texts.sparkSession) as hold:
-            corpus = hold(packs.sortWithinPartitions("lot"))
+        with scratch_tables(packs.sparkSession) as hold:
+            corpus = hold(packs.withColumn("lot", lot).sortWithinPartitions("lot"))
             counts = (
                 corpus.selectExpr("inline(arrays_zip(vocabulary, occurrences)) AS (word, occurrences)")
                 .where("word IS NOT NULL")
@@ -165,19 +181,19 @@ class SkipGram:
         )
 
 
-def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather whole texts into packs, one row each."""
-    for batch in batches:
-        lengths = pc.list_value_length(batch["words"]).fill_null(0).to_numpy()
-        for part in divide(lengths, _PACK_WORDS):
-            words = batch["words"][part].flatten().dictionary_encode(null_encoding="encode")
-            pack = {
-                "vocabulary": words.dictionary,
-                "occurrences": np.bincount(words.indices.to_numpy()),
-                "tokens": words.indices,
-                "text_lengths": lengths[part],
-            }
-            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(pack[name])], pack[name]) for name in pack})
+def _pack_texts(word_lists: pa.ListArray) -> pa.RecordBatch:
+    """Gather one or more whole texts into packs, one row each."""
+    lengths, packs = pc.list_value_length(word_lists).fill_null(0).to_numpy(), []
+    for part in divide(lengths, _PACK_WORDS):
+        words = word_lists[part].flatten().dictionary_encode(null_encoding="encode")
+        pack = {
+            "vocabulary": words.dictionary,
+            "occurrences": np.bincount(words.indices.to_numpy()),
+            "tokens": words.indices,
+            "text_lengths": lengths[part],
+        }
+        packs.append(pa.record_batch({name: as_lists([0, len(values)], values) for name, values in pack.items()}))
+    return pa.concat_batches(packs)
 
 
 def _unpack_texts(packs: pa.Table, model_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import DEFAULT_DAY, LOOK_BACK_DAYS, Day, within_days
 from topicloom.operators.corpus import short_lines, within_ids
-from topicloom.operators.modes import BASIC, MODES, segment
+from topicloom.operators.modes import BASIC, segmenter_for
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.skipgram import SkipGram
 from topicloom.runtime import output_folder
@@ -17,10 +17,8 @@ from topicloom.sources.models import save_model
 
 def train_on_articles(inputs: Inputs, mode: str, where: Column, trainer: SkipGram = SkipGram()) -> DataFrame:
     """Cut the articles that are fit for training and pass ``where``, and learn vectors from them."""
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {', '.join(MODES)}; any other would train an empty model")
     texts = inputs.training_texts(where=where)
-    return trainer.fit(segment(texts, inputs.dictionary_for(mode), mode, inputs.ambiguity_rules()))
+    return trainer.cut_and_fit(texts, segmenter_for(texts, inputs.dictionary_for(mode), mode, inputs.ambiguity_rules()))
 
 
 def word_vectors_train(
@@ -83,8 +81,8 @@ def word_vectors_update(
     inputs = Inputs(spark, source)
     stored = inputs.vectors()
     segmenter = Segmenter(inputs.dictionary_words().union(stored.select("word")))
-    recent = segmenter.words(inputs.training_texts(where=within_days(day, look_back)))
-    return save_model(trainer.fit(recent, start_from=stored), _model_path(spark, output))
+    recent = inputs.training_texts(where=within_days(day, look_back))
+    return save_model(trainer.cut_and_fit(recent, segmenter, start_from=stored), _model_path(spark, output))
 
 
 def _model_path(spark: SparkSession, output: str | None) -> str:

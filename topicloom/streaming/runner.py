@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from topicloom.runtime import parallelism
+
 # State that is never evicted belongs on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,9 +41,11 @@ def run_streams(spark: SparkSession, folder: str, every: str | None = None, **wr
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A stream copies the session's settings as it starts, so the defaults need only hold for that moment."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    # Each shuffle partition gets a state store of its own, and Spark never merges small ones.
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
