@@ -12,7 +12,7 @@ from topicloom.operators.dictionary import load_ambiguity_rules
 from topicloom.operators.modes import segment, segment_with_tags
 from topicloom.operators.new_words import discover_compounds
 from topicloom.operators.segmenter import Segmenter
-from topicloom.plans import dictionary, labelled, new_words, segmentation, vocabulary
+from topicloom.plans import dictionary, labelled, new_words, segmentation, topics, training, vocabulary
 from topicloom.sources.inputs import Locations
 
 
@@ -130,12 +130,20 @@ def test_rules_overrule_the_ordinary_cut(spark, odd_tables, tmp_path, either_way
     assert_rows(segmentation.segment_articles(spark, with_rules, mode=mode), expected)
 
 
-def test_rules_hold_for_word_counts_too(spark, tmp_path):
-    articles, lines = [(1, None, "天地人" * 5, None)], made_up.dictionary_rows(["天地"])
-    tables = made_up.write_tables(tmp_path, news_articles=articles, dictionary_lines=lines)
+def test_rules_hold_in_the_jobs_that_build_on_the_basic_cut(spark, tmp_path, output):
+    tables = made_up.write_tables(
+        tmp_path,
+        news_articles=[(1, None, "天地人" * 5, made_up.DAY)],
+        news_topics=[(1, made_up.DAY, "天")],
+        dictionary_lines=made_up.dictionary_rows(["天地", "天地人", "天地人"]),
+    )
     (tmp_path / "rules").write_text("天\tn\t地人\tn", encoding="utf-8")
-    counts = vocabulary.vocabulary_counts(spark, Locations(tables, ambiguity_rules=f"{tmp_path}/rules"))
-    assert_rows(counts, [("天", 5, 1, 0.5), ("地人", 5, 1, 0.5)])
+    source = Locations(tables, ambiguity_rules=f"{tmp_path}/rules")
+    assert_rows(vocabulary.vocabulary_counts(spark, source), [("天", 5, 1, 0.5), ("地人", 5, 1, 0.5)])
+    assert_rows(topics.topic_context_words(spark, source, reach=1), [("天", "地人", 1, 9)])
+    assert_rows(training.word_vectors_update(spark, source).drop("vector"), [("天", 5), ("地人", 5)])
+    assert_rows(segmentation.resegment_after_additions(spark, source, output=output), [])
+    assert_rows(segmentation.segmented_corpus(spark, output).read(), [(1, ["天", "地人"] * 5, 0)])
 
 
 def test_after_resegmenting_the_stored_corpus_equals_a_fresh_cut(spark, odd_tables, output):

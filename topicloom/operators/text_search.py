@@ -71,13 +71,15 @@ def edge_support(edges: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def context_words(topics: DataFrame, texts: DataFrame, dictionary: DataFrame, reach: int, count: int) -> DataFrame:
+def context_words(
+    topics: DataFrame, texts: DataFrame, dictionary: DataFrame, reach: int, count: int, rules: DataFrame | None = None
+) -> DataFrame:
     """Per ``topic``, the ``count`` terms most often within ``reach`` pieces of it: ``rank`` and ``pairs``.
 
-    The topics join the dictionary for the basic cut, so that they come out as whole pieces.
+    The topics join the dictionary for the basic cut, so that they come out whole unless ``rules`` split them.
     """
     words = dictionary.selectExpr("word", "false AS is_topic").union(topics.selectExpr("topic", "true"))
-    segmenter = Segmenter(words.groupBy("word").agg(F.max("is_topic").alias("is_topic")))
+    segmenter = Segmenter(words.groupBy("word").agg(F.max("is_topic").alias("is_topic")), rules=rules)
     around = f"slice(words, greatest(place + 1 - {reach}, 1), least(place, {reach}) + 1 + {reach})"
     pairs = (
         segmenter.terms(texts.select("text"), "is_topic")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from topicloom.operators.ambiguity import ambiguous_spans
 from topicloom.operators.dictionary import dictionary_words
 from topicloom.operators.modes import BASIC, LEARNING, PRECISE, segment, segment_with_tags
-from topicloom.operators.segmenter import Segmenter
 from topicloom.runtime import output_folder
 from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.inputs import Inputs, Source
@@ -70,10 +69,10 @@ def resegment_after_additions(
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     corpus = segmented_corpus(spark, folder)
     if not corpus.has(0):
-        cut = Segmenter(inputs.dictionary_words()).words(inputs.article_texts("id"))
+        cut = inputs.basic_segmenter().words(inputs.article_texts("id"))
         corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
     if not corpus.has(update):
-        merged = Segmenter(inputs.dictionary_words().union(dictionary_words(inputs.addition_lines())))
+        merged = inputs.basic_segmenter(dictionary_words(inputs.addition_lines()))
         stored = corpus.read().selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
         recut = merged.words(stored.withColumn("text", F.col("old_cut")))
         corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))

@@ -68,4 +68,5 @@ def topic_context_words(
     """Show the words that most often stand near each of a day's topics, also for topics without a vector."""
     inputs = Inputs(spark, source)
     of_day = topics.topics_of_day(inputs.mentions(), day)
-    return context_words(of_day, inputs.article_texts(), inputs.dictionary_words(), reach, top)
+    words, rules = inputs.dictionary_words(), inputs.ambiguity_rules()
+    return context_words(of_day, inputs.article_texts(), words, reach, top, rules)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import DEFAULT_DAY, LOOK_BACK_DAYS, Day, within_days
 from topicloom.operators.corpus import short_lines, within_ids
 from topicloom.operators.modes import BASIC, segmenter_for
-from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.skipgram import SkipGram
 from topicloom.runtime import output_folder
 from topicloom.sources.inputs import Inputs, Source
@@ -80,7 +79,7 @@ def word_vectors_update(
     """
     inputs = Inputs(spark, source)
     stored = inputs.vectors()
-    segmenter = Segmenter(inputs.dictionary_words().union(stored.select("word")))
+    segmenter = inputs.basic_segmenter(more_words=stored)
     recent = inputs.training_texts(where=within_days(day, look_back))
     return save_model(trainer.cut_and_fit(recent, segmenter, start_from=stored), _model_path(spark, output))
 

@@ -128,11 +128,14 @@ class Inputs:
 
     def dictionary_for(self, mode: str) -> DataFrame:
         """As much of the dictionary as it takes to cut texts into words in ``mode``."""
-        return self.dictionary_words() if mode == BASIC and not self.locations.ambiguity_rules else self.dictionary()
-
-    def basic_segmenter(self) -> Segmenter:
-        """The longest-match cut with this dictionary and these ambiguity rules."""
-        return Segmenter(self.dictionary_for(BASIC).select("word"), rules=self.ambiguity_rules())
+        return self.dictionary_words() if mode == BASIC else self.dictionary()
+
+    def basic_segmenter(self, more_words: DataFrame | None = None) -> Segmenter:
+        """The longest-match cut with this dictionary, any ``more_words``, and these ambiguity rules."""
+        words = self.dictionary_words()
+        if more_words is not None:
+            words = words.union(more_words.select("word"))
+        return Segmenter(words, rules=self.ambiguity_rules())
 
     def ambiguity_rules(self) -> DataFrame | None:
         """The editors' rules for cutting ambiguous phrases, if any are named."""
