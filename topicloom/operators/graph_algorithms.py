@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     and moves its other links up to the parents, until only stars are left. That takes few iterations
     even for long chains (Liu and Tarjan, "Simple Concurrent Labeling Algorithms", 2019).
     """
-    members = _stars(edges).selectExpr("explode(array(high, low)) AS word", "low AS component", "0 AS is_seed")
+    members = component_stars(edges).selectExpr("explode(array(high, low)) AS word", "low AS component", "0 AS is_seed")
     words = materialize(
         members.union(seeds.selectExpr("topic", "topic", "1"))
         .groupBy("word")
@@ -38,6 +38,21 @@ def connected_components(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return words.join(lookup_table(sizes), "component").select("word", "component", "words", "topics")
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Links from each word (``high``) to the smallest word of its component (``low``)."""
+    with scratch_tables(edges.sparkSession) as hold:
+        links = hold(_undirected(edges))
+        while (parents := _parents(links)).totals["unsettled"]:
+            parent_of = parents.for_join().select("word", "parent")
+            lifted = (
+                links.join(parent_of.toDF("high", "high_parent"), "high")
+                .join(parent_of.toDF("low", "low_parent"), "low")
+                .selectExpr("if(low = high_parent, high, high_parent) AS src", "low_parent AS dst")
+            )
+            links = hold(_undirected(lifted))
+        return materialize(links)
+
+
 def label_communities(
     edges: DataFrame, seeds: DataFrame, iterations: int = 10, neighbors_per_salt: int = _NEIGHBORS_PER_SALT
 ) -> DataFrame:
@@ -143,21 +158,6 @@ def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int
     return state
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Links from each word (``high``) to the smallest word of its component (``low``)."""
-    with scratch_tables(edges.sparkSession) as hold:
-        links = hold(_undirected(edges))
-        while (parents := _parents(links)).totals["unsettled"]:
-            parent_of = parents.for_join().select("word", "parent")
-            lifted = (
-                links.join(parent_of.toDF("high", "high_parent"), "high")
-                .join(parent_of.toDF("low", "low_parent"), "low")
-                .selectExpr("if(low = high_parent, high, high_parent) AS src", "low_parent AS dst")
-            )
-            links = hold(_undirected(lifted))
-        return materialize(links)
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     """The distinct links between different words, as ``high`` and ``low``."""
     return edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()

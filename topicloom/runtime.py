@@ -24,6 +24,10 @@ BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _OBSERVATION_SECONDS = 2
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Computes a frame once into shared storage and returns the stored rows.
+Hold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -75,18 +79,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store(frame: DataFrame, **totals: str) -> Stored:
-    """Materialize ``frame``, and in the same pass measure it and take ``totals``, given as SQL aggregates."""
+def store(frame: DataFrame, hold: Hold = materialize, /, **totals: str) -> Stored:
+    """``hold`` ``frame``, and in the same pass measure it and take ``totals``, given as SQL aggregates."""
     observation = Observation()
     aggregates = [F.expr(f"{total} AS `{name}`") for name, total in {"_bytes": _byte_size(frame), **totals}.items()]
-    rows = materialize(frame.observe(observation, *aggregates))
+    rows = hold(frame.observe(observation, *aggregates))
     values = _observed(observation) or rows.select(aggregates).collect()[0].asDict()
     return Stored(rows, _is_within_limit(frame, values.pop("_bytes")), values)
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
+def lookup_table(frame: DataFrame, hold: Hold = materialize) -> DataFrame:
     """Store and measure ``frame`` as the keyed side of a join; see ``Stored.for_join``."""
-    return store(frame).for_join()
+    return store(frame, hold).for_join()
 
 
 def fits_broadcast(scan: DataFrame) -> bool:
@@ -100,12 +104,15 @@ def sized_for_join(scan: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
     """Give a function that holds frames as Parquet in a new folder of the scratch space, removed afterwards.
 
     A written table is more compact than a checkpoint, and filters skip most of it. It also has its true
     size, while a checkpoint keeps its plan's estimate. In a loop that joins a table with itself, that
     estimate gains so many digits that planning comes to a halt.
+
+    Meanwhile Spark releases each query's shuffle files as soon as the query ends, so a job of many steps
+    needs the local disk of its largest step only.
     """
 
     def hold(frame: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    with temporary_folder(spark, shared_folder(spark)) as folder:
+    with temporary_folder(spark, shared_folder(spark)) as folder, _setting(spark, _SHUFFLE_CLEANUP_KEY, "true"):
         yield hold
 
 
@@ -136,6 +143,16 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _observed(observation: Observation) -> dict[str, Any]:
     """The observed values, or none if they are late: they travel as events, which a busy Spark may drop."""
     values: dict[str, Any] = {}
@@ -163,7 +180,7 @@ def _byte_size(frame: DataFrame) -> str:
 
 
 def _value_bytes(value: str, kind: T.DataType) -> str:
-    if isinstance(kind, T.StringType):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
         return " + ".join(_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
@@ -171,6 +188,6 @@ def _value_bytes(value: str, kind: T.DataType) -> str:
         return f"16L + coalesce(16L * size({value}) + octet_length(array_join({value}, '')), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"16L + coalesce({4 if kind.elementType == T.FloatType() else 8}L * size({value}), 0)"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.BinaryType)):
+    if isinstance(kind, (T.ArrayType, T.MapType)):
         raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
     return "8L"
