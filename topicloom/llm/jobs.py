@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from topicloom.llm import quality_rules as rules
 from topicloom.llm.decontamination import find_contamination
+from topicloom.llm.extraction import extract_main_text, train_extractor
+from topicloom.llm.language_model import train_language_model
 from topicloom.llm.licenses import scan_licenses
+from topicloom.llm.lines import remove_repeated_lines
 from topicloom.llm.mixing import mix_sources
+from topicloom.llm.near_duplicates import find_near_duplicates
+from topicloom.llm.page_labels import label_pages
 from topicloom.llm.quality import plan_cascade
-from topicloom.llm.tables import read_benchmark, read_documents
+from topicloom.llm.substrings import remove_repeated_windows
+from topicloom.llm.suffixes import remove_repeated_bytes
+from topicloom.llm.tables import read_benchmark, read_documents, read_pages
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,6 +48,52 @@ def benchmark_decontamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the extractor on a sample of the pages, and extract the main text of all."""
+    pages = read_pages(spark, tables)
+    extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def minhash_near_dedup(spark: SparkSession, tables: str, *, threshold: float = 0.85) -> DataFrame:
+    """Give every document its group of near copies, and mark the first of each group."""
+    grouped = find_near_duplicates(read_documents(spark, tables), threshold)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut out every run of 20 words that occurred before, and give a digest of the words that are left."""
+    cleaned = remove_repeated_windows(read_documents(spark, tables), keep_layout=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def lm_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the language model on four fifths of the documents, and score all of them."""
+    documents = read_documents(spark, tables).withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 <=> 1"))
+    model = train_language_model(documents.where("NOT held_out"))
+    scored = model.score(documents).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mixing(spark: SparkSession, tables: str) -> DataFrame:
     """Draw one shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(read_documents(spark, tables, dealt_out=False))
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep one occurrence of each group of similar lines, and return every document with what is left of it."""
+    return remove_repeated_lines(read_documents(spark, tables)).select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), F.col("kept_text").alias("text")
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Cut out every 50 bytes that an earlier document has, and give a digest of the bytes that are left."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_bytes(read_documents(spark, tables)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from topicloom.functions.batches import contiguous, offsets_of
 
@@ -142,6 +143,11 @@ def pack(elements: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
 
 
+def digests(values: pa.Array) -> pa.Array:
+    """A 128-bit hash of each string or binary value."""
+    return pa.array(map(xxhash.xxh3_128_digest, values.cast(pa.binary()).to_numpy(zero_copy_only=False)), pa.binary())
+
+
 def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long columns as one column of structs."""
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from topicloom.functions.batches import offsets_of
-from topicloom.llm.kernels.arrays import GOLDEN, eight_bytes, mix, owners, pack, ranges, rolling_hashes
+from topicloom.llm.kernels.arrays import GOLDEN, eight_bytes, inside, mix, owners, pack, ranges, rolling_hashes
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SPACE = ord(" ")
@@ -26,6 +27,11 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
+    """Each text as a string, with a replacement character for invalid bytes; a null counts as empty."""
+    return [text.decode(errors="replace") for text in as_bytes(texts)]
+
+
 class Words:
     """The words of ``texts`` under an ``alphabet``, numbered through the whole batch.
 
@@ -74,6 +80,20 @@ class Words:
         sizes = self.ends[last] - self.starts[first]
         return pack(self.data[ranges(self.starts[first], sizes)], sizes)
 
+    def without(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
+        """The texts as written, less the words from each ``first`` to its ``last`` and the character after those."""
+        return self._texts(self.raw, ~inside(self.starts[first], self.ends[last] + 1, len(self.raw)))
+
+    def single_spaced(self) -> pa.Array:
+        """The translated words of each text, joined by one space."""
+        keep = self.data != _SPACE
+        keep[self.ends] = True
+        return pc.ascii_rtrim(self._texts(self.data, keep), " ")
+
+    def _texts(self, source: np.ndarray, keep: np.ndarray) -> pa.Array:
+        keep[self.text_starts - 1] = keep[self.text_starts[-1] :] = False
+        return pack(source[keep], np.add.reduceat(keep, self.text_starts[:-1], dtype=np.int32)).view(pa.string())
+
 
 def window_hashes(word_hashes: np.ndarray, first: np.ndarray, width: int, base: int = GOLDEN) -> np.ndarray:
     """A 64-bit hash of the ``width`` words from each ``first`` one; another ``base`` gives an unrelated hash."""
