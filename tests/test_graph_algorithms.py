@@ -91,7 +91,16 @@ def test_depth_is_not_limited(spark, shapes):
     targets = defaultdict(list)
     for src, dst in edges:
         targets[src].append(dst)
-    assert_rows(graph_algorithms.distances_from_seeds(*frames(spark, edges, seeds)), brute_force.depths(targets, seeds))
+    links, topics = frames(spark, edges, seeds)
+    links, asked = links.checkpoint(), []
+
+    def edges_from(words, depth):
+        asked.extend((row.word, depth) for row in words.collect())
+        return links.join(words.toDF("src"), "src")
+
+    expected = list(brute_force.depths(targets, seeds))
+    assert_rows(graph_algorithms.distances_from_seeds(edges_from, topics), expected)
+    assert_rows(asked, [row[:2] for row in expected])
 
 
 def test_salting_a_shared_word_gives_each_pair_once(spark):

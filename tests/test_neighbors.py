@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.brute_force import Cosines
@@ -23,6 +24,11 @@ def model_of(spark, matrix):
     return spark.createDataFrame(rows, SCHEMAS["word_vectors"]), Cosines(rows)
 
 
+def themed_matrix(words, themes, noise):
+    chance = np.random.default_rng(words)
+    return chance.normal(size=(themes, 100))[np.arange(words) % themes] + noise * chance.normal(size=(words, 100))
+
+
 def recall(rows, cosines, sources, count):
     """The share of the exact lists that ``rows`` match, after checking that their lists are well formed."""
     lists = defaultdict(list)
@@ -100,6 +106,38 @@ def test_approximate_search_adapts_to_a_model_without_themes_and_with_many_copie
     assert recall(found.collect(), cosines, cosines.words, 10) >= 0.9
 
 
+def test_approximate_search_of_a_larger_model_stops_early_and_finds_nearly_all(spark, caplog):
+    vectors, cosines = model_of(spark, themed_matrix(5000, 90, noise=1.0))
+    with caplog.at_level("INFO", "topicloom"):
+        found = ApproximateSearch(vectors).nearest_to_all(10).where("endswith(src, '7')").collect()
+    assert recall(found, cosines, [word for word in cosines.words if word.endswith("7")], 10) >= 0.9
+    visited, cells = caplog.records[-1].args
+    assert visited < cells / 2
+
+
+def test_an_exact_search_skips_distant_cells_and_still_misses_nothing(spark, configure):
+    configure({BROADCAST_BYTES_KEY: "-1"})
+    vectors, cosines = model_of(spark, themed_matrix(400, 8, noise=0.2))
+    search = ExactSearch(vectors, Tile(queries=50, words=30))
+    cells = search.cells()
+    assert vectors.select(F.explode(cells.within_reach(F.lit(0.9)))).count() < 400 * len(cells) / 3
+    nearest = [(word, other) for word in cosines.words for other in cosines.nearest(word, 3)]
+    assert_rows(search.nearest_to_all(3).select("src", "dst"), nearest)
+    similar = [pair for pair in combinations(cosines.words, 2) if round(cosines.between(*pair), 6) >= 0.965]
+    assert_rows(search.similar_pairs(0.965).drop("similarity"), similar)
+
+
+def test_zero_vectors_pair_with_nothing_at_any_threshold(spark, either_way):
+    vectors, _ = model_of(spark, [[1, 0], [0, 0], [0, 1], [0, 0]])
+    assert_rows(ExactSearch(vectors).similar_pairs(-1.0), [("w0", "w2", 0.0)])
+
+
+def test_unrounded_ranks_tell_near_ties_apart(spark, either_way):
+    vectors, _ = model_of(spark, [[1, 0], [1, 2e-4], [1, 1e-4]])
+    for rounded, winner in ((True, "w1"), (False, "w2")):
+        assert ExactSearch(vectors, rounded=rounded).nearest_to_all(1).where("src = 'w0'").first().dst == winner
+
+
 def test_approximate_graph(spark, sample_tables):
     cosines = Cosines(made_up.read_rows(sample_tables, "word_vectors"))
     edges = topic_graph.topic_graph_approx(spark, sample_tables).collect()

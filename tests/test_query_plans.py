@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from topicloom.operators.keywords import KeywordExtractor
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.topics import topics_of_day
 from topicloom.plans import ingest, keywords, similarity, topics
+from topicloom.runtime import BROADCAST_BYTES_KEY
 from topicloom.sources.inputs import Inputs
 
 
@@ -55,3 +57,19 @@ def test_tiles_take_one_shuffle_of_either_side(spark, odd_tables, without_broadc
 @pytest.mark.parametrize("job", [similarity.similar_word_pairs, similarity.article_vectors])
 def test_large_models_are_neither_broadcast_nor_gathered(spark, odd_tables, without_broadcasts, plan_of, job):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(job(spark, odd_tables)))
+
+
+def test_a_hot_keyword_is_split_without_special_settings(spark, configure, plan_of):
+    configure(
+        {
+            BROADCAST_BYTES_KEY: "-1",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    bags = spark.range(20_000, numPartitions=8).selectExpr("id", "map(if(id % 50 = 0, string(id), 'hot'), 1) AS counts")
+    frequencies = bags.selectExpr("map_keys(counts)[0] AS word").groupBy("word").count().toDF("word", "documents")
+    best = KeywordExtractor(frequencies).keywords(bags, "id", 1, among=frequencies)
+    assert len(best.collect()) == 20_000 and "skew=true" in plan_of(best)

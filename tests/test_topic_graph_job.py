@@ -3,8 +3,10 @@ from __future__ import annotations
 import csv
 from collections import Counter
 from datetime import date
+from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests import brute_force, made_up
@@ -52,6 +54,18 @@ def test_a_trained_model_is_saved_and_expands_the_same_when_loaded(spark, odd_ta
     assert_rows(topic_graph.run_job(spark, from_saved_model), edges)
 
 
+def test_lists_of_a_trained_model_are_its_exact_nearest_words_by_falling_cosine(spark, sample_tables, output):
+    edges = topic_graph.topic_graph_with_training(spark, sample_tables, output=output)
+    trained = Cosines(load_model(spark, f"{output}/model").collect())
+    rows = edges.orderBy("layer", "src", "rank").collect()
+    assert rows
+    for (layer, src), links in groupby(rows, lambda row: (row.layer, row.src)):
+        targets, similarities = zip(*((row.dst, row.similarity) for row in links))
+        order = np.argsort(trained.unit @ -trained.unit[trained.place[src]], kind="stable")[:11]
+        assert list(targets) == [trained.words[at] for at in order if trained.words[at] != src][: 10 // layer]
+        assert list(similarities) == sorted(similarities, reverse=True)
+
+
 def test_hand_picked_topics_as_single_text_files(spark, odd_tables, cosines, output):
     settings = Settings(
         Locations(odd_tables), output, topics='周吴,nowhere,"', first_layer=20, output_format="text", single_file=True

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
 
 from tests import brute_force, made_up
 from tests.brute_force import Cosines, Cuts
@@ -12,7 +13,8 @@ from tests.comparing import assert_rows
 from topicloom.operators import skipgram
 from topicloom.operators.skipgram import SkipGram
 from topicloom.plans import training
-from topicloom.sources.models import load_model
+from topicloom.sources.inputs import Inputs, Locations
+from topicloom.sources.models import load_model, save_model
 
 
 def themed_texts(count, themes="abcdef"):
@@ -30,6 +32,11 @@ def article_words(tables):
     return [cut(text) for text in brute_force.contents(tables).values() if brute_force.is_trainable(text)]
 
 
+def pair_cosines(matrix):
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return (unit @ unit.T)[np.triu_indices(len(unit), 1)]
+
+
 def assert_trained_on(model, texts):
     rows = model.collect()
     counts = Counter(word for words in texts for word in words)
@@ -38,6 +45,7 @@ def assert_trained_on(model, texts):
     assert matrix.shape[1] == 100 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
     if counts.total() >= 20_000:
         assert brute_force.overlap_lift([(row.word, row.vector) for row in rows], texts) >= 1.2
+        assert pair_cosines(matrix).mean() < 0.3
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
@@ -91,8 +99,7 @@ def test_words_of_one_theme_end_up_nearest_when_shards_are_merged(spark):
         assert {other[0] for other in cosines.nearest(word, 10)} == {word[0]}
 
 
-def test_a_corpus_of_several_waves_is_trained_whole(spark, monkeypatch):
-    monkeypatch.setattr(skipgram, "_MIN_SHARD_WORDS", 5000)
+def test_a_corpus_of_more_shards_than_cores_is_trained_whole(spark, monkeypatch):
     monkeypatch.setattr(skipgram, "_MAX_SHARD_WORDS", 10_000)
     monkeypatch.setattr(skipgram, "_PACK_WORDS", 1000)
     texts = themed_texts(6000)
@@ -107,6 +114,13 @@ def test_a_corpus_of_several_waves_is_trained_whole(spark, monkeypatch):
     assert all(other[0] == word[0] for word in cosines.words for other in cosines.nearest(word, 10))
 
 
+def test_no_more_words_are_near_synonyms_than_with_spark_ml(spark, sample_tables):
+    texts = corpus(spark, article_words(sample_tables))
+    models = SkipGram().fit(texts), Word2Vec(inputCol="words", outputCol="mean", seed=1).fit(texts).getVectors()
+    ours, theirs = (pair_cosines(np.array([list(row.vector) for row in model.collect()])) for model in models)
+    assert (ours >= 0.8).mean() <= (theirs >= 0.8).mean()
+
+
 def test_an_unknown_mode_does_not_train_an_empty_model(spark, odd_tables):
     with pytest.raises(ValueError, match="mode must be"):
         training.word_vectors_train(spark, odd_tables, mode="base")
@@ -131,3 +145,47 @@ def test_updating_keeps_all_stored_words_and_most_of_their_neighbors(spark, samp
 
     before, after = Cosines(stored.items()), Cosines((row.word, row.vector) for row in rows if row.word in stored)
     assert np.mean([len({*before.nearest(word, 10)} & {*after.nearest(word, 10)}) for word in stored]) >= 8
+
+
+def test_updating_relearns_removed_words_and_adds_names_that_nothing_lists(spark, sample_tables, output):
+    stored, listed = dict(made_up.read_rows(sample_tables, "word_vectors")), brute_force.frequencies(sample_tables)
+    counts = Counter(word for words in article_words(sample_tables) for word in words)
+    removed = sorted(word for word in stored if counts[word] >= 20)[::6]
+    vectors = Inputs(spark, sample_tables).vectors()
+    save_model(vectors.where(~vectors.word.isin(removed)), f"{output}/smaller")
+    source = Locations(sample_tables, f"{output}/smaller")
+    model = training.word_vectors_update(spark, source, day="2018-08-02", look_back=60)
+    updated = dict(model.select("word", "vector").collect())
+
+    before, after = Cosines(stored.items()), Cosines((word, updated[word]) for word in stored if word in updated)
+    kept = [len({*before.nearest(word, 10)} & {*after.nearest(word, 10)}) for word in removed if word in updated]
+    assert len(kept) >= 10 and np.mean(kept) >= 3.5
+    added = updated.keys() - stored.keys()
+    assert any(len(word) > 1 and word not in listed for word in added)
+    assert pair_cosines(np.array([updated[word] for word in added])).mean() < 0.3
+
+
+def test_a_release_publishes_a_usable_successor_and_reports_its_neighbors(spark, sample_tables, output):
+    stored = dict(made_up.read_rows(sample_tables, "word_vectors"))
+    report = training.model_retrain_release(spark, sample_tables, output=output)
+    published = dict(load_model(spark, f"{output}/model").collect())
+    cut = Cuts(dict.fromkeys([*stored, *brute_force.frequencies(sample_tables)], 1)).forward
+    texts = [cut(text) for text in brute_force.contents(sample_tables).values() if brute_force.is_trainable(text)]
+    counts = Counter(word for words in texts for word in words)
+    assert published.keys() == {word for word, count in counts.items() if count >= 5}
+
+    shared = stored.keys() & published.keys()
+    old, new = (Cosines((word, model[word]) for word in shared) for model in (stored, published))
+    means = dict(zip(new.words, ((new.unit @ new.unit.T).sum(axis=1) - 1) / (len(shared) - 1)))
+    lists = {word: (old.nearest(word, 10), new.nearest(word, 10)) for word in shared}
+    assert_rows(report, [(w, counts[w], a, b, len({*a} & {*b}), float(means[w])) for w, (a, b) in lists.items()])
+    assert np.mean(list(means.values())) < 0.3
+    assert brute_force.overlap_lift([(word, published[word]) for word in shared], texts) >= 1.2
+    overall = float(pair_cosines(np.array([*published.values()])).mean())
+    assert_rows(spark.read.parquet(f"{output}/summary").where("in_use"), [("successor", len(published), overall, True)])
+
+
+def test_a_refused_release_leaves_the_current_model_and_still_reports(spark, odd_tables, output):
+    report = training.model_retrain_release(spark, odd_tables, max_mean_cosine=-1.0, output=output)
+    assert_rows(load_model(spark, f"{output}/model"), made_up.read_rows(odd_tables, "word_vectors"))
+    assert spark.read.parquet(f"{output}/neighbors").count() == report.count() > 0

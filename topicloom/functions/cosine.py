@@ -35,7 +35,7 @@ def word_block(vectors: pa.Table | pa.RecordBatch) -> WordBlock:
     return contiguous(vectors["word"]), unit_rows(vectors["vector"])
 
 
-def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.RecordBatch]:
+def nearest_in_block(queries: pa.RecordBatch, block: WordBlock, rounded: bool = True) -> Iterator[pa.RecordBatch]:
     """For each query (``src``, ``vector``, ``k``, ``excluded``), its ``k`` nearest words of the block."""
     words, matrix = block
     banned_rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
@@ -47,8 +47,11 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.R
         rows, columns, cosines = _contenders(vectors, matrix, rough, _reached_by(rough, wanted.max()))
 
         # Contenders come ordered by query and word, so a stable sort leaves ties to the smaller word.
-        shortfall = _MILLION - np.rint(cosines * _MILLION).astype(np.int64)
-        order = np.argsort(pair_keys(rows, shortfall), kind="stable")
+        if rounded:
+            shortfall = _MILLION - np.rint(cosines * _MILLION).astype(np.int64)
+            order = np.argsort(pair_keys(rows, shortfall), kind="stable")
+        else:
+            order = np.lexsort((-cosines, rows))
         rank = np.arange(1, len(rows) + 1) - np.searchsorted(rows, np.arange(len(vectors)))[rows]
         wins = np.flatnonzero(rank <= wanted[rows])
         yield pa.record_batch(
@@ -62,7 +65,7 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock) -> Iterator[pa.R
         )
 
 
-def nearest_to_members(wanted: pa.RecordBatch, block: WordBlock) -> Iterator[pa.RecordBatch]:
+def nearest_to_members(wanted: pa.RecordBatch, block: WordBlock, rounded: bool = True) -> Iterator[pa.RecordBatch]:
     """For each row (``src``, ``k``) that names a word of the block, that word's ``k`` nearest others."""
     words, matrix = block
     places = positions_in(wanted["src"], words)
@@ -73,17 +76,24 @@ def nearest_to_members(wanted: pa.RecordBatch, block: WordBlock) -> Iterator[pa.
         "k": members["k"],
         "excluded": as_lists(np.arange(len(members) + 1), members["src"]),
     }
-    return nearest_in_block(pa.record_batch(queries), block)
+    return nearest_in_block(pa.record_batch(queries), block, rounded)
 
 
 def pairs_in_block(queries: pa.RecordBatch, block: WordBlock, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each query (``src``, ``vector``), the larger words of the block that reach ``threshold``."""
+    """The pairs of a query (``src``, ``vector``) and a word of the block that reach ``threshold``, smaller first.
+
+    A query that is ``at_home`` among the words, which are then queries too, pairs with larger words only.
+    """
     words, matrix = block
+    has_direction = matrix.any(axis=1)
     for offset, vectors, rough in _rough_cosines(queries, matrix):
         rows, columns, cosines = _contenders(vectors, matrix, rough, threshold)
         sources, targets = queries["src"].take(offset + rows), words.take(columns)
-        pairs = pa.record_batch({"src": sources, "dst": targets, "similarity": cosines})
-        yield pairs.filter(pc.and_(pc.less(sources, targets), cosines.round(6) >= threshold))
+        smaller, larger = pc.min_element_wise(sources, targets), pc.max_element_wise(sources, targets)
+        is_first = pc.or_(pc.less(sources, targets), pc.invert(queries["at_home"].take(offset + rows)))
+        pairs = pa.record_batch({"src": smaller, "dst": larger, "similarity": cosines})
+        qualifies = (cosines.round(6) >= threshold) & vectors.any(axis=1)[rows] & has_direction[columns]
+        yield pairs.filter(pc.and_(is_first, qualifies))
 
 
 def _rough_cosines(queries: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -2,6 +2,9 @@
 
 Consecutive words share their noise words, which turns the updates into matrix products
 (Ji et al., "Parallelizing Word2Vec in Shared and Distributed Memory", 2016).
+
+Each context's score has a fixed bias: the odds that it is real rather than noise, by its frequency alone, as in
+noise-contrastive estimation. Without it, all vectors would have to express those odds, and so point the same way.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from topicloom.functions.batches import offsets_of
 
 _BLOCK = 64
 _SHARED_NOISE = 32
+_NOISE_POWER = 0.75
 _MAX_STEP = 0.5
 
 
@@ -25,18 +29,22 @@ def descend(
     negatives: int,
     rates: tuple[float, float],
     paces: np.ndarray,
+    context_pace: float,
     random: np.random.Generator,
 ) -> None:
     """Make one pass over ``tokens``, updating their rows of ``vectors`` and ``contexts`` in place.
 
     ``texts`` numbers the text of each token, ascending; no window crosses from one text to the next.
     The learning rate falls evenly from the first of ``rates`` to the second, and each word's vector
-    follows it at that word's share in ``paces``.
+    follows it at that word's share in ``paces``, and the contexts at ``context_pace``.
     """
     if not len(tokens):
         return
     back, ahead = _reaches(texts, window, random)
-    partners = _partners(tokens, window, random)
+    shares = np.bincount(tokens) / len(tokens)
+    noise_shares = shares**_NOISE_POWER / (shares**_NOISE_POWER).sum()
+    partners = _partners(tokens, window, noise_shares, random)
+    biases = np.log(shares[partners] / (negatives * noise_shares[partners]), dtype=np.float32)
     targets = np.repeat(np.float32([1, -1]), [_BLOCK + 2 * window, _SHARED_NOISE])
     weights, places = _pair_weights(window, negatives), np.arange(_BLOCK)
 
@@ -45,11 +53,11 @@ def descend(
         centres = others[window : window + _BLOCK]
         centre_rows, other_rows = vectors.take(centres, axis=0), contexts.take(others, axis=0)
         # tanh(x / 2) is the logistic function, stretched to run from -1 to 1.
-        error = targets - np.tanh(0.5 * centre_rows @ other_rows.T)
+        error = targets - np.tanh(0.5 * (centre_rows @ other_rows.T + biases[block]))
         error *= weights[places, back[block], ahead[block]]
         error *= 0.5 * rate
         vectors[centres] = centre_rows + paces[centres, None] * _steps(centres, error, other_rows)
-        contexts[others] = other_rows + _steps(others, error.T, centre_rows)
+        contexts[others] = other_rows + context_pace * _steps(others, error.T, centre_rows)
 
 
 def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> list[np.ndarray]:
@@ -60,11 +68,11 @@ def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> lis
     return [np.pad(np.minimum(reach, room), (0, -len(texts) % _BLOCK)).reshape(-1, _BLOCK) for room in rooms]
 
 
-def _partners(tokens: np.ndarray, window: int, random: np.random.Generator) -> np.ndarray:
+def _partners(tokens: np.ndarray, window: int, noise_shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """By block: its own tokens with a window's worth on either side, and then its noise words."""
-    padded = np.pad(tokens, (window, -len(tokens) % _BLOCK + window))
+    padded = np.pad(tokens, (window, -len(tokens) % _BLOCK + window), "edge")
     nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
-    odds = np.cumsum(np.bincount(tokens) ** 0.75)
+    odds = np.cumsum(noise_shares)
     noise = np.searchsorted(odds, random.random((len(nearby), _SHARED_NOISE)) * odds[-1])
     return np.hstack([nearby, noise]).astype(np.int32)
 

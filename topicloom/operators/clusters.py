@@ -22,8 +22,8 @@ def cluster_words(vectors: DataFrame, count: int = 20, iterations: int = 20) ->
 
     A centre is the mean of its members' unit vectors. Words with a zero vector are in no cluster.
     """
-    directed = materialize(_unit_vectors(spread(vectors, "word")))
-    cluster = closest_centres(_k_means(directed, count, iterations), 1)[0]
+    directed = materialize(unit_vectors(spread(vectors, "word")))
+    cluster = closest_centre(_k_means(directed, count, iterations))
     members = materialize(directed.withColumn("cluster", cluster))
     centres = store(members.groupBy("cluster").agg(F.count("*").alias("words"), _mean_vector().alias("centre")))
     normed = centres.for_join().withColumn("norm", F.expr(f"sqrt({_dot_product('centre', 'centre')})"))
@@ -39,31 +39,28 @@ def rough_centres(vectors: DataFrame, count: int, iterations: int) -> np.ndarray
 
     For hundreds of centres this is far quicker than Spark ML, which runs a task per centre in each step.
     """
-    directed = materialize(_unit_vectors(spread(vectors, "word")))
+    directed = materialize(unit_vectors(spread(vectors, "word")))
     centres = unit_rows(directed.orderBy(F.xxhash64("word")).limit(count).toArrow()["vector"])
     for _ in range(iterations):
-        cells = directed.withColumn("cell", closest_centres(centres, 1)[0])
+        cells = directed.withColumn("cell", closest_centre(centres))
         means = cells.groupBy("cell").agg(_mean_vector().alias("centre")).toArrow()
         centres = unit_rows(means.sort_by("cell")["centre"])
     return centres
 
 
-def closest_centres(centres: np.ndarray, count: int, among: np.ndarray | None = None) -> Column:
-    """The numbers of the ``count`` centres closest to the column ``vector``, optionally only ``among`` some."""
+def closest_centre(centres: np.ndarray) -> Column:
+    """The number of the centre closest to the column ``vector``."""
     if not len(centres):
-        return F.array(F.lit(0))
-    numbers = np.arange(len(centres), dtype=np.int32) if among is None else among
+        return F.lit(0)
 
-    @F.arrow_udf("array<int>")
-    def rank_centres(vectors: pa.Array) -> pa.Array:
-        distance = -(unit_rows(vectors) @ centres[numbers].T)
-        order = distance.argmin(axis=1, keepdims=True) if count == 1 else np.argsort(distance, axis=1)[:, :count]
-        return from_matrix(numbers[order])
+    @F.arrow_udf("int")
+    def closest(vectors: pa.Array) -> pa.Array:
+        return pa.array((unit_rows(vectors) @ centres.T).argmax(axis=1), pa.int32())
 
-    return rank_centres("vector")
+    return closest("vector")
 
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
+def unit_vectors(vectors: DataFrame) -> DataFrame:
     """The words with a non-zero ``vector``, which is scaled to unit length."""
     scale = F.arrow_udf(lambda values: from_matrix(unit_rows(values)), "array<double>")
     return vectors.where(HAS_DIRECTION).select("word", scale("vector").alias("vector"))

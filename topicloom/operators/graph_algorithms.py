@@ -16,6 +16,7 @@ from topicloom.operators.ranking import number_rows
 from topicloom.runtime import Stored, lookup_table, materialize, scratch_tables, store
 
 _STEPS_PER_CHECKPOINT = 5
+_DEPTHS_PER_TABLE = 16
 _NEIGHBORS_PER_SALT = 100_000
 # More than a graph has words. Multiples of it let a count and a word's number share one sortable number.
 _STRIDE = 1 << 32
@@ -129,26 +130,28 @@ def personalized_rank(
     return words.join(_repeat(step, start, iterations + 1), "word", "left").fillna(0.0, "score")
 
 
-def distances_from_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each ``word`` that the seeds reach along edges, its ``depth`` and the smallest ``topic`` at that depth."""
-    topics = number_rows(seeds.select("topic"), ["topic"], "seed")
-    links = lookup_table(edges.groupBy(F.col("src").alias("word")).agg(F.collect_set("dst").alias("targets")))
+def distances_from_seeds(edges_from: Callable[[DataFrame, int], DataFrame], seeds: DataFrame) -> DataFrame:
+    """Each ``word`` that the seeds reach along edges, its ``depth`` and the smallest ``topic`` at that depth.
 
-    def step(reached: DataFrame) -> DataFrame:
-        return (
-            reached.join(links, "word", "left")
-            .selectExpr("route", "posexplode(concat(array(word), coalesce(targets, array()))) AS (place, word)")
-            .groupBy("word")
-            .agg(F.expr(f"min(route + if(place = 0, 0, {_STRIDE})) AS route"))
-        )
-
-    # A route is its depth in strides plus the number of its seed. Steps go on while the last found a word.
-    reached, steps, deepest = topics.rows.toDF("word", "route"), 0, 0
-    while deepest == steps:
-        stored = store(_repeat(step, reached, _STEPS_PER_CHECKPOINT), depth=f"max(route) DIV {_STRIDE}")
-        reached, steps, deepest = stored.rows, steps + _STEPS_PER_CHECKPOINT, stored.totals["depth"]
-    routes = reached.selectExpr("word", f"int(route DIV {_STRIDE}) AS depth", f"route % {_STRIDE} AS seed")
-    return routes.join(topics.for_join(), "seed").select("word", "depth", "topic")
+    ``edges_from`` gives the edges that leave the words (column ``word``) of one depth. It is asked about each
+    word once, and never about a word that is not reached.
+    """
+    with scratch_tables(seeds.sparkSession) as hold:
+        frontier = store(seeds.selectExpr("topic AS word", "0 AS depth", "topic"), hold, words="count(*)")
+        reached, depth = frontier.rows, 0
+        while frontier.totals["words"]:
+            edges = edges_from(frontier.rows.select("word"), depth)
+            depth += 1
+            found = (
+                edges.join(frontier.for_join().selectExpr("word AS src", "topic"), "src")
+                .groupBy(F.col("dst").alias("word"), F.lit(depth).alias("depth"))
+                .agg(F.min("topic").alias("topic"))
+            )
+            frontier = store(found.join(reached.select("word"), "word", "left_anti"), hold, words="count(*)")
+            reached = reached.union(frontier.rows)
+            if depth % _DEPTHS_PER_TABLE == 0:
+                reached = hold(reached)
+        return materialize(reached)
 
 
 def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:

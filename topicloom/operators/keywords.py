@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.ranking import best_first, top_per_group
 from topicloom.operators.segmenter import Segmenter
 from topicloom.operators.vocabulary import count_vocabulary, word_rows
-from topicloom.runtime import sized_for_join, store
+from topicloom.runtime import lookup_table, store
 
 # Pieces of one character are mostly marks and particles, and never keywords.
 MIN_TERM_LENGTH = 2
@@ -25,18 +25,20 @@ class KeywordExtractor:
     """Scores texts against ``document_frequencies``, which need not come from the same texts."""
 
     def __init__(self, frequencies: DataFrame):
-        stored = store(frequencies, documents="coalesce(max(documents), 0)")
-        self._frequencies, self._documents = stored.for_join(), stored.totals["documents"]
+        self._frequencies = store(frequencies, documents="coalesce(max(documents), 0)")
 
     def keywords(self, bags: DataFrame, key: str, count: int, among: DataFrame | None = None) -> DataFrame:
-        """Each text's ``count`` best terms, optionally only ``among`` given words, with their ``rank``.
+        """Each text's ``count`` best terms, optionally only ``among`` distinct words, with their ``rank``.
 
         ``score_share`` and ``freq_share`` are a term's part of the scores and occurrences of those kept.
         """
         terms = word_rows(bags.select(key, "counts"))
-        if among is not None:
-            terms = terms.join(sized_for_join(among.select("word")), "word", "left_semi")
-        scored = terms.join(self._frequencies, "word", "left").withColumn("score", _tf_idf(self._documents))
+        if among is None:
+            terms = terms.join(self._frequencies.for_join(), "word", "left")
+        else:
+            # Terms are joined only once: Spark does not split a hot word between two joins on it.
+            terms = terms.join(lookup_table(among.select("word").join(self._frequencies.rows, "word", "left")), "word")
+        scored = terms.withColumn("score", _tf_idf(self._frequencies.totals["documents"]))
         best = top_per_group(scored, [key], best_first("score", "word"), count)
         shares = _share("score", key).alias("score_share"), _share("occurrences", key).alias("freq_share")
         return best.select(key, "word", "rank", *shares)

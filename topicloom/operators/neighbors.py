@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicloom.functions.cosine import WordBlock, nearest_in_block, nearest_to_members, pairs_in_block, word_block
+from topicloom.operators.cells import Cells
 from topicloom.operators.ranking import best_first, top_per_group
-from topicloom.runtime import fits_broadcast, lookup_table, parallelism, spread, store
+from topicloom.runtime import fits_broadcast, lookup_table, materialize, parallelism, spread, store
 
 Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
 
@@ -64,42 +65,75 @@ class ExactSearch(NeighborSearch):
     """Misses nothing. Scores are matrix products inside tasks, and only winning pairs become rows.
 
     A model within the broadcast limit is sent to the queries. Otherwise up to a tile's worth of queries
-    are sent to the model, which stays where it lies. If both are large, both are shuffled into tiles.
+    are sent to the model, which stays where it lies. If both are large, the model is divided into cells
+    of similar words, and a query is shuffled only to the cells that could hold one of its answers.
+
+    Unless ``rounded``, words are ranked by their cosine as computed, so it never rises with the rank.
     """
 
-    def __init__(self, vectors: DataFrame, tile: Tile = Tile()):
+    def __init__(self, vectors: DataFrame, tile: Tile = Tile(), rounded: bool = True):
         super().__init__(vectors)
-        self._tile = tile
-        self._block = None
-        if fits_broadcast(self.vectors):
+        self._tile, self._rounded = tile, rounded
+        self._block = self._cells = None
+        if fits_broadcast(self.vectors.selectExpr("word", "CAST(vector AS array<double>)")):
             self._block = vectors.sparkSession.sparkContext.broadcast(word_block(self.vectors.toArrow()))
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         if self._block is not None:
-            return self._scan_queries(queries, nearest_in_block, _NEAREST_COLUMNS).select(_LINK)
+            compare = partial(nearest_in_block, rounded=self._rounded)
+            return self._scan_queries(queries, compare, _NEAREST_COLUMNS).select(_LINK)
         stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)")
-        if stored.is_small and stored.totals["count"] <= self._tile.queries:
-            return _best_of(self._scan_model(stored.rows), stored.totals["longest"])
-        cells = _one_cell(stored.rows), _one_cell(self.vectors)
-        return nearest_within_cells(*cells, stored.totals["longest"], self._tile)
+        is_few = stored.is_small and stored.totals["count"] <= self._tile.queries
+        lists = self._scan_model(stored.rows) if is_few else self._visit_cells(stored.rows)
+        return _best_of(lists, stored.totals["longest"], self._rounded)
 
     def nearest_words(self, words: DataFrame, k: int | str) -> DataFrame:
         if self._block is None:
             return super().nearest_words(words, k)
         # Tasks have the whole model, so the words' own vectors need not be joined in.
         wanted = _list_sizes(words, k).withColumnRenamed("word", "src")
-        return self._scan_queries(wanted, nearest_to_members, _NEAREST_COLUMNS).select(_LINK)
+        compare = partial(nearest_to_members, rounded=self._rounded)
+        return self._scan_queries(wanted, compare, _NEAREST_COLUMNS).select(_LINK)
 
     def similar_pairs(self, threshold: float) -> DataFrame:
-        """All pairs ``word_a`` < ``word_b`` whose rounded cosine reaches ``threshold``."""
-        queries = self.vectors.withColumnRenamed("word", "src")
+        """All pairs ``word_a`` < ``word_b`` whose rounded cosine reaches ``threshold``; a zero vector is in none."""
         compare = partial(pairs_in_block, threshold=threshold)
-        if self._block is None:
-            pairs = _compare_in_tiles(_one_cell(queries), _one_cell(self.vectors), compare, _PAIR_COLUMNS, self._tile)
-        else:
+        if self._block is not None:
+            queries = self.vectors.selectExpr("word AS src", "vector", "true AS at_home")
             pairs = self._scan_queries(queries, compare, _PAIR_COLUMNS)
+        else:
+            cells = self.cells()
+            visits = (
+                cells.words.toDF("src", "vector", "home")
+                .withColumn("cell", F.explode(cells.within_reach(F.lit(float(threshold)))))
+                .where("cell >= home")
+                .selectExpr("src", "vector", "cell", "cell = home AS at_home")
+            )
+            pairs = _compare_in_tiles(visits, cells.words, compare, _PAIR_COLUMNS, self._tile)
         return pairs.toDF("word_a", "word_b", "similarity")
 
+    def cells(self) -> Cells:
+        """The model in cells of about half a tile, made when they are first needed."""
+        if self._cells is None:
+            self._cells = Cells(self.vectors, 2 * self.vectors.count() // self._tile.words + 1)
+        return self._cells
+
+    def _visit_cells(self, queries: DataFrame) -> DataFrame:
+        """Answer each query from its closest cell, and then from the others that could better that answer."""
+        cells, compare = self.cells(), partial(nearest_in_block, rounded=self._rounded)
+
+        def answers(visits: DataFrame) -> DataFrame:
+            asking = visits.select(*queries.columns, "cell")
+            return _compare_in_tiles(asking, cells.words, compare, _NEAREST_COLUMNS, self._tile)
+
+        homed = materialize(queries.withColumn("home", F.explode(cells.closest(0, 1))))
+        first = materialize(answers(homed.withColumnRenamed("home", "cell")))
+        last_places = first.where("rank = k").groupBy("src").agg(F.max("similarity").alias("least"))
+        further = homed.join(last_places, "src", "left").withColumn(
+            "cell", F.explode(cells.within_reach(F.coalesce("least", F.lit(-1.0))))
+        )
+        return first.union(answers(further.where("cell != home")))
+
     def _scan_queries(self, queries: DataFrame, compare: Comparison, columns: str) -> DataFrame:
         """Compare each batch of ``queries`` with the broadcast model."""
         block = self._block
@@ -114,12 +148,13 @@ class ExactSearch(NeighborSearch):
 
     def _scan_model(self, few_queries: DataFrame) -> DataFrame:
         """Broadcast the queries, and answer all of them from each batch of the model."""
+        rounded = self._rounded
         shared = few_queries.sparkSession.sparkContext.broadcast(few_queries.toArrow().combine_chunks().to_batches())
 
         def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in map(word_block, batches):
                 for queries in shared.value:
-                    yield from nearest_in_block(queries, block)
+                    yield from nearest_in_block(queries, block, rounded)
 
         return spread(self.vectors, "word").mapInArrow(compare_batches, _result_schema(few_queries, _NEAREST_COLUMNS))
 
@@ -199,9 +234,10 @@ def _by_cell(numbers: dict[int, int]) -> str:
     return f"coalesce(try_element_at(map({pairs}), cell), 1)" if pairs else "1"
 
 
-def _best_of(partial_lists: DataFrame, longest: int) -> DataFrame:
+def _best_of(partial_lists: DataFrame, longest: int, rounded: bool = True) -> DataFrame:
     """Merge each query's answers from parts of the model; no query wants more than ``longest`` words."""
-    merged = top_per_group(partial_lists, ["src"], best_first("similarity", "dst"), longest)
+    order = best_first("similarity", "dst") if rounded else [F.desc("similarity"), F.col("dst")]
+    merged = top_per_group(partial_lists, ["src"], order, longest)
     return merged.where("rank <= k").select(_LINK)
 
 
@@ -213,9 +249,5 @@ def _word_queries(words: DataFrame) -> DataFrame:
     return words.selectExpr("word AS src", "vector", "k", "array(word) AS excluded")
 
 
-def _one_cell(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("cell", F.lit(0))
-
-
 def _result_schema(queries: DataFrame, columns: str) -> T.StructType:
     return T.StructType([queries.schema["src"], *T.StructType.fromDDL(columns)])

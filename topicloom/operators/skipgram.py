@@ -1,9 +1,13 @@
 """Learning skip-gram word vectors with the model held as a table.
 
-The corpus is dealt into shards, which are trained in a few waves of growing width. In a wave, each
-shard is joined with the weights of its own words, makes one pass over its texts and gives back its
-changes, which are merged by word. No process ever holds the whole model, so the vocabulary is
-limited by the cluster's disks and not by one machine's memory, and a stored model can be trained on.
+The corpus is dealt into shards, which are trained in a fixed number of rounds, as many side by side
+as the cluster has cores. In a round, each shard is joined with the weights of its own words, makes one
+pass over all of its tokens and gives back its changes, which are merged by word. No process ever holds
+the whole model, so the vocabulary is limited by the cluster's disks and not by one machine's memory,
+and a stored model can be trained on.
+
+A word's vector as a context starts as a random direction of unit length, drawn from a hash of the word.
+So all shards share one orientation from their first step, and vectors spread over all dimensions.
 
 Texts travel in *packs*: rows that list their distinct words once and spell their texts in numbers.
 """
@@ -14,6 +18,8 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +37,34 @@ from topicloom.runtime import materialize, parallelism, scratch_tables, store
 _log = logging.getLogger(__name__)
 
 _PACK = "vocabulary array<string>, occurrences array<long>, tokens array<int>, text_lengths array<int>"
-_PACK_WORDS = 25_000
+_PACK_WORDS = 5_000
 # Two consecutive Fibonacci numbers: stepping by the smaller spreads neighbours evenly over the larger.
 _LOT_STEP, _LOTS = 1_134_903_170, 1_836_311_903
-_NARROW_WAVE, _WAVE_GROWTH, _WIDEST_WAVE = 8, 4, 32_768
-_MIN_SHARD_WORDS, _MAX_SHARD_WORDS = 150_000, 4_000_000
+_PARTITION_STEP = int(_LOTS * (math.sqrt(2) - 1))
+_MAX_SHARD_WORDS = 4_000_000
+_FIRST_VECTOR_LENGTH = 0.03
 # About how many occurrences it takes for a word's weights to settle within one shard.
 _SETTLING_OCCURRENCES = 30.0
 
 
+class _Round(NamedTuple):
+    number: int
+    width: int
+    rates: tuple[float, float]
+    window: int
+    negatives: int
+    seed: int
+    vector_pace: float = 1.0
+    context_pace: float = 1.0
+
+
 @dataclass(frozen=True)
 class SkipGram:
     """Training settings.
 
-    Words above the corpus share ``common_share`` are trained on less often. The vectors of an earlier
-    model learn at ``earlier_pace`` times the rate, so that they anchor the space that new words join.
+    The shards' changes are merged once in each of the ``rounds``, while the rate falls to a quarter. The
+    vectors of an earlier model and the contexts fitted to them learn at ``earlier_pace`` times the rate,
+    so that they anchor the space that new words join.
     """
 
     size: int = 100
@@ -53,7 +72,7 @@ class SkipGram:
     min_count: int = 5
     negatives: int = 5
     learning_rate: float = 0.05
-    common_share: float = 1e-3
+    rounds: int = 2
     earlier_pace: float = 0.03
     seed: int = 1
 
@@ -61,7 +80,8 @@ class SkipGram:
         """Make one pass over the column ``words``; give ``word``, ``occurrences`` and ``vector``.
 
         Words with ``min_count`` occurrences get a vector. With ``start_from``, an earlier model of
-        the same ``size``, all its words are kept too and begin from their earlier vectors.
+        the same ``size``, all its words are kept too and begin from their earlier vectors. A model does
+        not store its contexts, so a further pass first fits them to those vectors.
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +99,9 @@ class SkipGram:
 
     def _fit_packs(self, packs: DataFrame, start_from: DataFrame | None) -> DataFrame:
         # Lots are drawn by position, not by content, so that copies of a text spread over all shards.
-        # A wave is a range of lots, so files sorted by lot let it skip the packs of other waves.
-        lot = F.expr(f"monotonically_increasing_id() % {_LOTS} * {_LOT_STEP} % {_LOTS}")
+        # A round is a range of lots, so files sorted by lot let it skip the packs of other rounds.
+        place = f"monotonically_increasing_id() % {1 << 32}"
+        lot = F.expr(f"({place} * {_LOT_STEP} + spark_partition_id() * {_PARTITION_STEP}L) % {_LOTS}")
         with scratch_tables(packs.sparkSession) as hold:
             corpus = hold(packs.withColumn("lot", lot).sortWithinPartitions("lot"))
             counts = (
@@ -90,15 +111,22 @@ class SkipGram:
                 .agg(F.sum("occurrences").alias("occurrences"))
             )
             words = store(self._model_words(counts, start_from), total="coalesce(sum(occurrences), 0)")
-            model, total = self._initial_model(words.rows), words.totals["total"]
-            waves = _plan_waves(total)
-            for wave in waves:
-                lots_per_shard = math.ceil(_LOTS / waves[-1].stop)
-                own = corpus.where(F.col("lot").between(wave.start * lots_per_shard, wave.stop * lots_per_shard - 1))
+            model = self._initial_model(words.rows, context_length=1.0 if start_from is None else 0.0)
+            needed = math.ceil(words.totals["total"] / (self.rounds * _MAX_SHARD_WORDS))
+            width = max(parallelism(packs.sparkSession), needed)
+            lots_per_shard = math.ceil(_LOTS / (self.rounds * width))
+            rates = pairwise(np.linspace(self.learning_rate, self.learning_rate / 4, self.rounds + 1).tolist())
+            rounds = [_Round(at, width, own, self.window, self.negatives, self.seed) for at, own in enumerate(rates)]
+            if start_from is not None:
+                fitting_contexts = [each._replace(vector_pace=0.0) for each in rounds]
+                rounds = fitting_contexts + [each._replace(context_pace=self.earlier_pace) for each in rounds]
+            for each in rounds:
+                first_lot = each.number * width * lots_per_shard
+                own = corpus.where(F.col("lot").between(first_lot, first_lot + width * lots_per_shard - 1))
                 shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "* EXCEPT (occurrences)")
-                trained = self._train_wave(model, shards, len(wave), total)
-                model = materialize(trained) if wave == waves[-1] else hold(trained)
-                _log.info("trained %d of %d shards of %d running words", wave.stop, waves[-1].stop, total)
+                trained = self._train_round(model, shards, each)
+                model = materialize(trained) if each == rounds[-1] else hold(trained)
+                _log.info("merged %d shards in round %d of %d", width, rounds.index(each) + 1, len(rounds))
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
     def _model_words(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
@@ -111,18 +139,22 @@ class SkipGram:
                       ELSE raise_error('the earlier model has vectors of another size than {self.size}') END"""
         return words.where(is_frequent | F.isnotnull("vector")).withColumn("vector", F.expr(checked))
 
-    def _initial_model(self, words: DataFrame) -> DataFrame:
+    def _initial_model(self, words: DataFrame, context_length: float) -> DataFrame:
         """``weights`` are a word's vector, small and random at first, followed by its vector as a context."""
-        random_value = f"float(xxhash64(word, place, {self.seed}) / {2.0**64 * self.size})"
-        vector = f"coalesce(vector, transform(sequence(1, {self.size}), place -> {random_value}))"
+
+        def random_vector(role: str, length: float) -> str:
+            value = f"xxhash64(word, '{role}', place, {self.seed}) * {length * math.sqrt(12 / self.size) / 2.0**64:e}"
+            return f"transform(sequence(1, {self.size}), place -> float({value}))"
+
+        vector = f"coalesce(vector, {random_vector('word', _FIRST_VECTOR_LENGTH)})"
         return words.repartition(parallelism(words.sparkSession), "word").selectExpr(
             "word",
             "occurrences",
             f"float(if(vector IS NULL, 1, {self.earlier_pace})) AS pace",
-            f"concat({vector}, array_repeat(0F, {self.size})) AS weights",
+            f"concat({vector}, {random_vector('context', context_length)}) AS weights",
         )
 
-    def _train_wave(self, model: DataFrame, shards: DataFrame, width: int, total: int) -> DataFrame:
+    def _train_round(self, model: DataFrame, shards: DataFrame, turn: _Round) -> DataFrame:
         """Train the shards side by side and merge their changes.
 
         A rare word moves a little in each shard, so its changes are added up. A common word settles
@@ -132,12 +164,12 @@ class SkipGram:
         weights = needs.join(model.hint("merge"), "word")
 
         def train(packs: pa.Table, words: pa.Table) -> pa.Table:
-            return self._train_shard(packs, words, total) if len(words) else pa.table({})
+            return _train_shard(packs, words, turn) if len(words) else pa.table({})
 
         changes = (
-            shards.repartitionById(width, "shard")
+            shards.repartitionById(turn.width, "shard")
             .groupBy("shard")
-            .cogroup(weights.repartitionById(width, "needed_by").groupBy("needed_by"))
+            .cogroup(weights.repartitionById(turn.width, "needed_by").groupBy("needed_by"))
             .applyInArrow(train, "word string, seen long, settled double, change array<float>")
         )
         merged = sum_by_key(changes, "word", ["seen", "settled", "change"]).selectExpr(
@@ -150,35 +182,36 @@ class SkipGram:
             "coalesce(zip_with(weights, change, (weight, step) -> weight + scale * step), weights) AS weights",
         )
 
-    def _train_shard(self, packs: pa.Table, words: pa.Table, total: int) -> pa.Table:
-        random = np.random.default_rng([self.seed, packs["shard"][0].as_py()])
-        words = words.sort_by("word")
-        tokens, texts = _unpack_texts(packs.sort_by("lot"), contiguous(words["word"]))
-        rarity = self.common_share * total / words["occurrences"].to_numpy()
-        used = (tokens >= 0) & (random.random(len(tokens)) < (np.sqrt(rarity) + rarity)[tokens])
-
-        before = to_matrix(words["weights"], np.float32)
-        vectors, contexts = (half.copy() for half in np.hsplit(before, 2))
-        descend(
-            tokens[used],
-            texts[used],
-            vectors,
-            contexts,
-            window=self.window,
-            negatives=self.negatives,
-            rates=(self.learning_rate, self.learning_rate / 4),
-            paces=words["pace"].to_numpy(),
-            random=random,
-        )
-        seen = np.bincount(tokens[tokens >= 0], minlength=len(words))
-        return pa.table(
-            {
-                "word": words["word"],
-                "seen": seen,
-                "settled": -np.expm1(-seen / _SETTLING_OCCURRENCES),
-                "change": from_matrix(np.hstack([vectors, contexts]) - before),
-            }
-        )
+
+def _train_shard(packs: pa.Table, words: pa.Table, turn: _Round) -> pa.Table:
+    random = np.random.default_rng([turn.seed, packs["shard"][0].as_py()])
+    words = words.sort_by("word")
+    tokens, texts = _unpack_texts(packs.sort_by("lot"), contiguous(words["word"]))
+    used = tokens >= 0
+
+    before = to_matrix(words["weights"], np.float32)
+    vectors, contexts = (half.copy() for half in np.hsplit(before, 2))
+    descend(
+        tokens[used],
+        texts[used],
+        vectors,
+        contexts,
+        window=turn.window,
+        negatives=turn.negatives,
+        rates=turn.rates,
+        paces=words["pace"].to_numpy() * turn.vector_pace,
+        context_pace=turn.context_pace,
+        random=random,
+    )
+    seen = np.bincount(tokens[used], minlength=len(words))
+    return pa.table(
+        {
+            "word": words["word"],
+            "seen": seen,
+            "settled": -np.expm1(-seen / _SETTLING_OCCURRENCES),
+            "change": from_matrix(np.hstack([vectors, contexts]) - before),
+        }
+    )
 
 
 def _pack_texts(word_lists: pa.ListArray) -> pa.RecordBatch:
@@ -203,18 +236,3 @@ def _unpack_texts(packs: pa.Table, model_words: pa.Array) -> tuple[np.ndarray, n
     places = positions_in(vocabulary.values, model_words)[first_word + tokens.flatten().to_numpy()]
     text_lengths = lengths.flatten().to_numpy()
     return places, np.repeat(np.arange(len(text_lengths)), text_lengths)
-
-
-def _plan_waves(total_words: int) -> list[range]:
-    """The shard numbers of each wave. Early waves are narrow, so that later ones share one orientation.
-
-    Every shard costs a copy of its words' weights, so a corpus gets two narrow waves if it can fill
-    them, and wider ones only while its shards would be too large.
-    """
-    fillable = total_words // _MIN_SHARD_WORDS
-    waves = [range(min(max(fillable, 1), _NARROW_WAVE))]
-    if fillable >= 2 * _NARROW_WAVE:
-        waves.append(range(_NARROW_WAVE, 2 * _NARROW_WAVE))
-    while total_words > (last := waves[-1]).stop * _MAX_SHARD_WORDS:
-        waves.append(range(last.stop, last.stop + min(len(last) * _WAVE_GROWTH, _WIDEST_WAVE)))
-    return waves

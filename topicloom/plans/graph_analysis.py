@@ -77,9 +77,11 @@ def graph_deep_expansion(
 ) -> DataFrame:
     """Carry the expansion on until no new word appears, and tell how far each word is from the day's topics."""
     seeds, search = _seeds_and_search(spark, source, day)
-    others = search.vectors.join(seeds.selectExpr("topic AS word"), "word", "left_anti")
-    sources = seeds.selectExpr("topic AS word", f"{layers[0]} AS k").union(others.selectExpr("word", f"{layers[1]}"))
-    return graph_algorithms.distances_from_seeds(search.nearest_words(sources, "k"), seeds)
+
+    def edges_from(words: DataFrame, depth: int) -> DataFrame:
+        return search.nearest_words(words, layers[0] if depth == 0 else layers[1])
+
+    return graph_algorithms.distances_from_seeds(edges_from, seeds)
 
 
 def edge_article_support(

@@ -14,6 +14,7 @@ from topicloom.functions.dates import DEFAULT_DAY, Day, resolve_day
 from topicloom.operators.approximate import ApproximateSearch
 from topicloom.operators.corpus import within_ids
 from topicloom.operators.expansion import Layers, expand, expand_each, with_word_numbers
+from topicloom.operators.neighbors import ExactSearch
 from topicloom.operators.requests import list_entries, validate_requests
 from topicloom.operators.topics import flag_known, known_topics, topics_of_day, topics_per_day, unknown_topics
 from topicloom.plans.training import train_on_articles
@@ -47,7 +48,11 @@ def run_job(spark: SparkSession, settings: Settings) -> DataFrame:
         save_model(train_on_articles(inputs, settings.segment_mode, ids), settings.locations.model)
     vectors = inputs.vectors()
 
-    search = ApproximateSearch(vectors) if settings.approximate else inputs.search()
+    if settings.approximate:
+        search = ApproximateSearch(vectors)
+    else:
+        # A fresh model has no stored neighbours, and no equal vectors whose ties rounding would have to settle.
+        search = ExactSearch(vectors, rounded=False) if settings.train else inputs.search()
     layers = Layers(settings.first_layer, settings.second_layer)
     if settings.topics is None:
         of_day = known_topics(topics_of_day(inputs.mentions(), settings.day), vectors)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import DEFAULT_DAY, LOOK_BACK_DAYS, Day, within_days
 from topicloom.operators.corpus import short_lines, within_ids
+from topicloom.operators.model_reports import model_summary, neighbor_changes
 from topicloom.operators.modes import BASIC, segmenter_for
+from topicloom.operators.new_words import discover_words
 from topicloom.operators.skipgram import SkipGram
 from topicloom.runtime import output_folder
 from topicloom.sources.inputs import Inputs, Source
-from topicloom.sources.models import save_model
+from topicloom.sources.models import has_model, load_model, save_model
+from topicloom.sources.sinks import write_table
+
+_log = logging.getLogger(__name__)
 
 
 def train_on_articles(inputs: Inputs, mode: str, where: Column, trainer: SkipGram = SkipGram()) -> DataFrame:
@@ -74,15 +81,50 @@ def word_vectors_update(
 ) -> DataFrame:
     """Continue training the stored model on recent articles, adding their frequent new words.
 
-    The model's words join the dictionary, so that the names it knows are cut whole. No word is lost:
-    one without ``occurrences`` in the recent articles keeps its vector exactly.
+    The model's words and those discovered in the recent articles join the dictionary, so that old and new
+    names are cut whole. No word is lost: one without recent ``occurrences`` keeps its vector exactly.
     """
     inputs = Inputs(spark, source)
     stored = inputs.vectors()
-    segmenter = inputs.basic_segmenter(more_words=stored)
     recent = inputs.training_texts(where=within_days(day, look_back))
+    discovered = discover_words(recent, inputs.dictionary()).select("word")
+    segmenter = inputs.basic_segmenter(more_words=stored.select("word").union(discovered))
     return save_model(trainer.cut_and_fit(recent, segmenter, start_from=stored), _model_path(spark, output))
 
 
+def model_retrain_release(
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_mean_cosine: float = 0.3,
+    top: int = 10,
+    trainer: SkipGram = SkipGram(),
+    output: str | None = None,
+) -> DataFrame:
+    """Train a successor to the current model, and publish it only if its cosines tell words apart.
+
+    The first run stores the source's model as the current ``model``. The successor takes its place if the
+    mean cosine over all of its word pairs is below ``max_mean_cosine``; a refused or stopped release leaves
+    the current one. Either way, ``summary`` gets both models' sizes and mean cosines, and ``neighbors``,
+    which is returned, how the ``top`` nearest words of each word that both models hold have changed.
+    """
+    folder, inputs = output_folder(spark, output), Inputs(spark, source)
+    path = f"{folder}/model"
+    current = load_model(spark, path) if has_model(spark, path) else save_model(inputs.vectors(), path)
+    successor = trainer.cut_and_fit(inputs.training_texts(), inputs.basic_segmenter(more_words=current))
+
+    (old_words, old_cosine), (new_words, new_cosine) = model_summary(current), model_summary(successor)
+    is_fit = new_cosine is not None and new_cosine < max_mean_cosine
+    summary = [("current", old_words, old_cosine, not is_fit), ("successor", new_words, new_cosine, is_fit)]
+    columns = "model string, words long, mean_cosine double, in_use boolean"
+    report = write_table(neighbor_changes(current, successor, top), f"{folder}/neighbors")
+    if is_fit:
+        save_model(successor, path)
+    else:
+        _log.warning("the successor is refused: its mean cosine is %s, not below %s", new_cosine, max_mean_cosine)
+    write_table(spark.createDataFrame(summary, columns).coalesce(1), f"{folder}/summary")
+    return report
+
+
 def _model_path(spark: SparkSession, output: str | None) -> str:
     return f"{output_folder(spark, output)}/model"

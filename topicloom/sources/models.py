@@ -1,16 +1,22 @@
-"""Saving and loading word-vector models. A model is a Parquet table of ``word`` and ``vector``."""
+"""Saving and loading word-vector models. A model is a Parquet table of ``word`` and ``vector``.
+
+Each save goes to a new folder ``version-N`` inside the model's folder, and a load takes the latest one that is
+finished. So a save that fails harms nothing, and jobs that are reading the older model can run to their end.
+Older versions are never read again and may be expired.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.runtime import materialize
-from topicloom.sources.filesystem import absolute_path, exists, is_file, is_finished
+from topicloom.sources.filesystem import entry_names, exists, is_file, is_finished
 from topicloom.sources.sinks import write_table
 from topicloom.sources.tables import conform
 
+_VERSION = re.compile(r"version-([1-9]\d*)")
+
 
 class ModelNotReady(FileNotFoundError):
     """There is no model at a path, or only part of one."""
@@ -19,15 +25,18 @@ class ModelNotReady(FileNotFoundError):
 def save_model(vectors: DataFrame, path: str) -> DataFrame:
     """Save ``vectors`` with any further columns, replacing the model at ``path``, and read them back."""
     conform(vectors, "word_vectors")
-    # Spark empties the folder before it writes, so vectors that are read from there must be copied first.
-    folder = f"{absolute_path(vectors.sparkSession, path)}/"
-    reads_older_model = any(unquote(urlsplit(file).path).startswith(folder) for file in vectors.inputFiles())
-    return write_table(materialize(vectors) if reads_older_model else vectors, path)
+    number = max(_versions(vectors.sparkSession, path), default=0) + 1
+    return write_table(vectors, f"{path}/version-{number}")
+
+
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a save to ``path`` has ever run to its end."""
+    return _latest_version(spark, path) is not None
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
-    """Load ``word`` and ``vector`` from ``save_model``'s folder, a Parquet file, or a saved Spark Word2Vec model."""
-    table = f"{path}/data" if exists(spark, f"{path}/metadata") else path
+    """Load ``word`` and ``vector`` from ``save_model``'s folder, a Parquet table, or a saved Spark Word2Vec model."""
+    table = _latest_version(spark, path) or (f"{path}/data" if exists(spark, f"{path}/metadata") else path)
     return conform(read_model_table(spark, table), "word_vectors")
 
 
@@ -38,3 +47,12 @@ def read_model_table(spark: SparkSession, path: str) -> DataFrame:
     if not is_file(spark, path) and not is_finished(spark, path):
         raise ModelNotReady(f"the model at {path} is only half written; save it again")
     return spark.read.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return [int(match[1]) for match in map(_VERSION.fullmatch, entry_names(spark, path)) if match]
+
+
+def _latest_version(spark: SparkSession, path: str) -> str | None:
+    folders = (f"{path}/version-{number}" for number in sorted(_versions(spark, path), reverse=True))
+    return next((folder for folder in folders if is_finished(spark, folder)), None)
