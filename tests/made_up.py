@@ -35,6 +35,7 @@ ARROW_SCHEMAS = {
     "dictionary_lines": _FILE_LINES,
     "dictionary_additions": _FILE_LINES,
     "user_word_lines": _LINES,
+    "ambiguity_rule_lines": _LINES,
     "crawl_files": pa.schema({"file_path": pa.string(), "body": pa.string()}),
     "corpus_lines": _LINES,
     "tagged_sentences": pa.schema({"sentence_id": pa.int64(), "terms": _TERMS}),

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -15,6 +18,24 @@ from topicloom.runtime import materialize
 from topicloom.sources.inputs import Inputs
 
 
+def tags_taught(tables):
+    tags = defaultdict(Counter)
+    for _, terms in made_up.read_rows(tables, "tagged_sentences"):
+        for term in terms or []:
+            if term and term["word"] and term["tag"]:
+                tags[brute_force.strip(term["word"])][term["tag"]] += 1
+    return dict(tags)
+
+
+def taught_names(taught):
+    return {
+        word: tag
+        for word, tags in taught.items()
+        for tag in labelled.NAME_TAGS
+        if len(word) >= 3 and tags[tag] >= 3 and 2 * tags[tag] > tags.total()
+    }
+
+
 def given_terms(tables):
     return [
         (key, position, term["word"], term["tag"])
@@ -71,7 +92,7 @@ def test_learned_tags_beat_the_dictionary(spark, sample_tables, output):
 
 
 def test_saved_models_cut_and_tag_the_articles(spark, odd_tables, output):
-    contents, cuts = brute_force.contents(odd_tables), brute_force.Cuts(brute_force.frequencies(odd_tables))
+    contents = brute_force.contents(odd_tables)
     labelled.segment_model_train(spark, odd_tables, output=f"{output}/cut")
     cut = dict(labelled.segment_with_learned_model(spark, odd_tables, model=f"{output}/cut/model").collect())
     assert cut.keys() == contents.keys()
@@ -80,11 +101,40 @@ def test_saved_models_cut_and_tag_the_articles(spark, odd_tables, output):
     assert_rows(labelled.segment_with_learned_model(spark, odd_tables), cut.items())
 
     labelled.tag_model_train(spark, odd_tables, output=f"{output}/tag")
-    tagged = labelled.tag_with_learned_model(spark, odd_tables, text="content", model=f"{output}/tag/model").collect()
-    words = [(key, *placed) for key, text in contents.items() for placed in enumerate(cuts.precise(text), 1)]
-    assert_rows([row[:3] for row in tagged], words)
+    saved = {"cut_model": f"{output}/cut/model", "model": f"{output}/tag/model"}
+    tagged = labelled.tag_with_learned_model(spark, odd_tables, **saved).collect()
+    assert_rows([row[:3] for row in tagged], [(key, *placed) for key in cut for placed in enumerate(cut[key], 1)])
     assert {row.tag for row in tagged} == {"n", "v"}
-    assert_rows(labelled.tag_with_learned_model(spark, odd_tables, text="content"), tagged)
+    assert_rows(labelled.tag_with_learned_model(spark, odd_tables), tagged)
+
+
+def test_unlisted_names_and_numbers_are_tagged_whole(spark, sample_tables):
+    listed, names = brute_force.frequencies(sample_tables), taught_names(tags_taught(sample_tables))
+    tagged = labelled.tag_with_learned_model(spark, sample_tables).select("word", "tag").distinct().collect()
+    unlisted = {(word, tag) for word, tag in tagged if word not in listed}
+    assert len(unlisted & set(names.items())) >= 10
+    assert any(word.isdigit() and len(word) > 2 and tag == "m" for word, tag in unlisted)
+
+
+def test_the_name_index_finds_taught_and_new_names(spark, sample_tables, output):
+    texts = {key: brute_force.strip(text) for key, text in brute_force.contents(sample_tables).items()}
+    rows = sorted(labelled.article_name_index(spark, sample_tables, output=output).collect())
+    taught, listed = tags_taught(sample_tables), brute_force.frequencies(sample_tables)
+    assert all(row.word and texts[row.id].startswith(row.word, row.start - 1) for row in rows)
+    assert all(a.id != b.id or a.start + len(a.word) <= b.start for a, b in pairwise(rows))
+
+    mentions = {
+        (key, found.start() + 1, name, tag)
+        for name, tag in taught_names(taught).items()
+        for key, text in texts.items()
+        for found in re.finditer(re.escape(name), text)
+    }
+    assert len(mentions & set(map(tuple, rows))) >= 0.7 * len(mentions) > 0
+    known = [row.tag in taught[row.word] for row in rows if row.word in taught]
+    assert sum(known) >= 0.8 * len(known)
+    assert {row.word for row in rows if len(row.word) > 1} - taught.keys() - listed.keys()
+    stored = spark.read.parquet(f"{output}/terms").selectExpr("id", "array_join(terms.word, '')")
+    assert_rows(stored, texts.items())
 
 
 def test_an_unseen_situation_gets_the_commonest_label_and_an_untrained_fold_none(spark, either_way):
@@ -119,3 +169,9 @@ def test_no_model_sees_a_copy_of_the_sentence_it_is_judged_on(spark, tmp_path):
     tables = made_up.write_tables(tmp_path, tagged_sentences=list(enumerate(coin_flips * 5)))
     rows = labelled.tag_model_train(spark, tables).collect()
     assert sum(row.true_tag == row.predicted_tag for row in rows) / len(rows) == pytest.approx(0.5, abs=0.1)
+
+
+def test_the_number_of_labels_is_not_limited(spark):
+    rows = spark.range(1500).selectExpr("0 AS fold", "string(id) AS label")
+    examples = rows.select("*", features(rows.label, []))
+    assert classify(examples, materialize(train_classifier(examples))).where("predicted = label").count() == 1500

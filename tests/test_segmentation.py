@@ -111,7 +111,32 @@ def test_an_unknown_mode_gives_no_terms(spark):
 def test_rule_lines_are_parsed_and_the_last_one_holds(spark):
     lines = ["天\tn\t地人\tv", "", "天地\tn\t 人 \tv", "山水", "\tn"]
     rules = load_ambiguity_rules(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
-    assert_rows(rules, [("天地人", ["天地", "人"]), ("山水", ["山水"])])
+    assert_rows(rules, [("天地人", ["天地", "人"], ["n", "v"]), ("山水", ["山水"], [None])])
+
+
+def test_ruled_pieces_get_the_tags_of_their_rule(spark, either_way):
+    lines = [(1, "天\tt\t地人\tnr"), (2, "山\t\t水")]
+    rules = load_ambiguity_rules(spark.createDataFrame(lines, "line_id long, line string"))
+    entries = [(word, "n", 5) for word in ("天", "天地", "山")]
+    dictionary = spark.createDataFrame(entries, "word string, tag string, freq int")
+    texts = spark.createDataFrame([(1, "天天地人山水"), (2, "天地")], "id int, text string")
+    expected = [(1, [("天", "n"), ("天", "t"), ("地人", "nr"), ("山", "n"), ("水", None)]), (2, [("天地", "n")])]
+    assert_rows(segment_with_tags(texts, dictionary, "Base", rules), expected)
+
+
+def test_the_rule_table_overrules_the_basic_cut(spark, sample_tables):
+    rules, cut = {}, Cuts(brute_force.frequencies(sample_tables)).forward
+    for _, line in sorted(made_up.read_rows(sample_tables, "ambiguity_rule_lines")):
+        if pieces := [piece for piece in map(brute_force.strip, line.split("\t")[::2]) if piece]:
+            rules["".join(pieces)] = pieces
+
+    def ruled(text):
+        present = {phrase: pieces for phrase, pieces in rules.items() if phrase in text}
+        return brute_force.cut_with_rules(text, cut, present) if present else cut(text)
+
+    expected = cut_all(sample_tables, lambda text: ruled(brute_force.strip(text)))
+    assert expected != cut_all(sample_tables, cut)
+    assert_rows(segmentation.segment_with_ambiguity_rules(spark, sample_tables), expected)
 
 
 @pytest.mark.parametrize("mode", ["Base", "To"])

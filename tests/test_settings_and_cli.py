@@ -10,6 +10,7 @@ from topicloom.cli import main
 from topicloom.plans import publishing_sql
 from topicloom.settings import InvalidSettings, parse_settings, read_settings
 from topicloom.sources.graph_files import read_edge_list
+from topicloom.sources.models import load_model
 from topicloom.sources.tables import Database
 
 EXAMPLE = Path(__file__).parent.parent / "conf" / "daily.properties"
@@ -73,10 +74,15 @@ def test_a_job_runs_by_name_with_parameters(spark, odd_tables, output):
     assert spark.read.parquet(output).collect() == [("alone", 1, 0, None)]
 
 
+def test_a_job_without_a_day_works_on_the_current_date(spark, odd_tables, output):
+    assert main(["job", "topic_trending", "--tables", odd_tables, "--save", output]) == 0
+    assert spark.read.parquet(output).isEmpty()
+
+
 def test_training_settings_can_be_adjusted(spark, odd_tables, output):
     job = ["job", "word_vectors_from_split_text", "trainer={'size': 8}", f"output={output}"]
     assert main([*job, "--tables", odd_tables]) == 0
-    assert {len(row.vector) for row in spark.read.parquet(f"{output}/model").collect()} == {8}
+    assert {len(row.vector) for row in load_model(spark, f"{output}/model").collect()} == {8}
 
 
 def test_sql_can_name_the_source_tables(spark, odd_tables, capsys):

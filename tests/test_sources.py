@@ -114,3 +114,16 @@ def test_a_corpus_can_be_folders_of_text_files(spark, empty_tables, tmp_path):
     assert_rows(corpus.corpus_union(spark, locations), [("file", "a b/1+1.txt", body), ("line", "2", "天地人山水火")])
     assert_rows(Inputs(spark, locations).all_training_texts(), [(body,), ("天地人山水火",)])
     assert_rows(corpus.corpus_short_words(spark, locations), [("天地", 1, False)])
+
+
+def test_a_folder_lists_the_same_files_as_a_table(spark, tmp_path):
+    paths = ["top.txt", "_top", ".hidden", "a b/山.txt", "a b/_note", "a b/.second", "_c/empty", ".d/file", "e/f/deep"]
+    files = [(path, "" if "empty" in path else f"正文 {path}") for path in paths]
+    root = tmp_path / "crawled 山"
+    for path, body in files:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(body, encoding="utf-8")
+    tables = made_up.write_tables(tmp_path / "tables", crawl_files=files)
+    from_folder = corpus.corpus_file_listing(spark, Locations(tables, crawl_files=str(root))).collect()
+    assert len(from_folder) == 6
+    assert_rows(from_folder, corpus.corpus_file_listing(spark, tables))

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import Word2Vec
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
-from topicloom.plans import dictionary, dictionary_sql, ingest, ingest_sql, publishing
+from topicloom.plans import dictionary, dictionary_sql, ingest, ingest_sql, publishing, segmentation
 from topicloom.sources import graph_files
 from topicloom.sources.batch_tables import BatchTable, KeyedTable
 from topicloom.sources.inputs import Inputs, Locations
@@ -75,6 +77,15 @@ def test_a_model_can_be_saved_over_the_one_it_is_read_from(spark, output):
     assert_rows(save_model(load_model(spark, path).where("word = 'b'"), path), [("b", [2.0])])
 
 
+def test_a_failed_save_leaves_the_older_model_loadable(spark, output):
+    older = save_model(spark.createDataFrame([("a", [1.0])], SCHEMAS["word_vectors"]), output)
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        save_model(older.withColumn("word", F.raise_error("disk full").cast("string")), output)
+    assert_rows(load_model(spark, output), [("a", [1.0])])
+    save_model(older.withColumn("word", F.lit("b")), output)
+    assert_rows(load_model(spark, output), [("b", [1.0])])
+
+
 def test_missing_half_written_and_malformed_models_are_refused(spark, output):
     with pytest.raises(ModelNotReady, match="no model"):
         load_model(spark, output)
@@ -104,6 +115,13 @@ def test_a_half_written_output_is_replaced_but_nothing_else_is(spark, output):
     assert notes.read_text() == "keep"
 
 
+def test_a_foreign_file_in_a_finished_output_is_safe(spark, output):
+    write_table(spark.range(1), output)
+    Path(output, "notes.txt").write_text("keep")
+    with pytest.raises(NotAnOutput, match="notes.txt"):
+        write_table(spark.range(2), output)
+
+
 def test_only_finished_batches_count_and_each_is_written_once(spark, output):
     table = BatchTable(spark, output, PAIRS)
     leave_half_written(spark.createDataFrame([("lost", 0)], PAIRS), f"{output}/batch=0")
@@ -148,10 +166,39 @@ def test_ingesting_topics_twice_adds_nothing(spark, odd_tables, output):
 
 def test_merging_a_dictionary_twice_changes_nothing_and_reports_faulty_lines(spark, odd_tables, output):
     leave_half_written(spark.range(3), f"{output}/merged_dictionary/batch=1")
-    for merge in (1, 1, 2):
-        merged = dictionary.dictionary_upsert(spark, odd_tables, merge=merge, output=output)
+    for _ in range(2):
+        merged = dictionary.dictionary_upsert(spark, odd_tables, output=output)
         assert_matches_sql(merged, dictionary_sql.DICTIONARY_UPSERT, odd_tables)
     problems = spark.read.parquet(f"{output}/faulty_lines").groupBy("problem").count()
     assert_rows(problems, [("empty_word", 3), ("unreadable_frequency", 4)])
     loaded = Inputs(spark, Locations(odd_tables, dictionary=f"{output}/merged_dictionary")).dictionary()
     assert_rows(loaded, merged.drop("change"))
+
+
+def test_new_input_on_the_same_output_is_applied_and_the_same_input_is_not(spark, tmp_path, output):
+    tables = made_up.write_tables(
+        tmp_path,
+        news_articles=[(1, "first", "天地人山", made_up.DAY)],
+        dictionary_additions=[(1, "more.dic", "天地")],
+    )
+
+    def run_all():
+        return (
+            dictionary.dictionary_upsert(spark, tables, output=output).select("word"),
+            segmentation.resegment_after_additions(spark, tables, output=output).select("id", "words"),
+            ingest.article_incremental_ingest(spark, tables, output=output).select("id", "first_load", "last_load"),
+        )
+
+    run_all()
+    made_up.add_file(tables, "dictionary_additions", [(2, "more.dic", "人山")])
+    made_up.add_file(tables, "news_articles", [(2, "second", None, datetime(2018, 7, 20))])
+    for _ in range(2):
+        words, changed, articles = run_all()
+        assert_rows(words, [("天地",), ("人山",)])
+        assert_rows(changed, [(1, ["天地", "人山"])])
+        assert_rows(articles, [(1, 1, 4), (2, 4, 4)])
+
+
+def test_the_date_window_defaults_to_the_current_date(spark, tmp_path):
+    tables = made_up.write_tables(tmp_path, news_articles=[(1, "", "", made_up.DAY), (2, "", "", datetime.now())])
+    assert_rows(ingest.article_date_window(spark, tables).select("id"), [(2,)])

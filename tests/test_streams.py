@@ -91,3 +91,10 @@ def test_state_is_divided_by_cores_unless_set_and_the_session_is_left_as_it_was(
     stores = [len(list(Path(output, run).glob("checkpoints/spells/state/0/[0-9]*"))) for run in ("set", "unset")]
     assert stores == [3, spark.sparkContext.defaultParallelism]
     assert spark.conf.get(partitions, None) is None
+
+
+def test_micro_batches_leave_nothing_in_the_scratch_space(spark, odd_tables, output):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
+    assert not streams.stream_topic_graph(spark, odd_tables, output=output).isEmpty()
+    assert set(scratch.glob("*/*")) <= before

@@ -12,6 +12,7 @@ import pkgutil
 import re
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,8 @@ def _prepare(options: argparse.Namespace) -> Action:
     if unknown := sorted(parameters.keys() - accepted):
         offered = ", ".join(accepted) or "no parameters"
         raise InvalidSettings(f"{options.name} takes {offered}, not {', '.join(unknown)}")
+    if "day" in accepted:
+        parameters.setdefault("day", date.today())
     for name, value in parameters.items():
         if isinstance(value, dict) and dataclasses.is_dataclass(accepted[name]):
             parameters[name] = dataclasses.replace(accepted[name], **value)

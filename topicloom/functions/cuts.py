@@ -69,8 +69,8 @@ def backward_starts(size: int, matches: Matches) -> np.ndarray:
     return (size - starts - steps[starts])[::-1]
 
 
-def ruled_steps(size: int, matches: Matches, rules: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The steps that rules dictate (0 elsewhere), and which matches keep clear of the ruled phrases.
+def ruled_steps(size: int, matches: Matches, rules: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The steps that rules dictate (0 elsewhere), which matches keep clear of those, and the rules' rows in turn.
 
     ``rules`` gives, per row of the word list, the lengths of a phrase's pieces or null. Of
     overlapping phrases the leftmost applies, and of those the longest.
@@ -88,7 +88,7 @@ def ruled_steps(size: int, matches: Matches, rules: pa.ChunkedArray) -> tuple[np
     steps = np.zeros(size, np.int64)
     steps[covered[np.cumsum(lengths) - lengths]] = lengths
     clear = np.searchsorted(covered, matches.start) == np.searchsorted(covered, matches.start + matches.length)
-    return steps, clear
+    return steps, clear, phrases.entry
 
 
 def _fixed_boundaries(steps: np.ndarray) -> np.ndarray:

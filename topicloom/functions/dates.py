@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 Day = date | str | None
 
-# The day that jobs work on unless told otherwise, and how many days before it count as recent.
+# The day of jobs that are called from Python without one, and how many days before it count as recent.
+# The command line and settings files default to the current date.
 DEFAULT_DAY = date(2018, 7, 15)
 LOOK_BACK_DAYS = 10
 

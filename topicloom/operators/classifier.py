@@ -11,16 +11,17 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.batches import contiguous, positions_in, to_matrix
+from topicloom.functions.batches import as_lists, contiguous, divide, positions_in
 from topicloom.operators.blocks import map_with_entries
 from topicloom.operators.folds import held_out_sums
 from topicloom.runtime import lookup_table, materialize
 
-_MAX_LABELS = 1000
+_SCORES_AT_ONCE = 1 << 20
 # A cue's label counts are smoothed with this many examples drawn from its situation.
 _SMOOTHING = 3.0
 # Every example has this feature. Its weights are so slight that they decide only unseen situations.
@@ -55,26 +56,27 @@ def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
 
     The prediction is null only if that model saw no example at all.
     """
-    labels = sorted(row.label for row in model.select("label").distinct().limit(_MAX_LABELS + 1).collect())
-    if len(labels) > _MAX_LABELS:
-        raise ValueError(f"a classifier takes at most {_MAX_LABELS} labels")
-    # Weights are positive, so the null in front wins only where there is no evidence for any label.
-    choices = pa.array([None, *labels], pa.string())
-    by_label = F.transform(F.lit([None, *labels]), lambda label: F.coalesce(F.col("weights")[label], F.lit(0)))
     weights = (
         model.groupBy(F.xxhash64("feature", "fold").alias("key"))
-        .agg(F.expr("map_from_entries(collect_list(struct(label, float(weight)))) AS weights"))
-        .withColumn("weights", by_label.cast("array<float>"))
+        .agg(F.expr("collect_list(struct(label, float(weight) AS weight)) AS votes"))
+        .selectExpr("key", "votes.label AS labels", "votes.weight AS weights")
     )
 
     def decide(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        # The extra row of zeros is where the position -1 of an unknown feature points.
-        matrix = np.zeros((len(entries) + 1, len(choices)), np.float32)
-        matrix[:-1] = to_matrix(entries["weights"], np.float32).reshape(-1, len(choices))
+        keys, labels, votes = (contiguous(entries[name]) for name in ("key", "labels", "weights"))
+        # Weights are positive, so the null in front wins only where there is no evidence for any label.
+        choices = pa.concat_arrays([pa.nulls(1, pa.string()), labels.flatten().unique().sort()])
+        numbers = as_lists(labels.offsets.to_numpy(), positions_in(labels.values, choices))
         for batch in batches:
-            places = positions_in(batch["keys"].flatten(), contiguous(entries["key"])).reshape(len(batch), -1)
-            best = matrix[places].sum(axis=1).argmax(axis=1)
-            yield batch.drop_columns("keys").append_column("predicted", choices.take(best))
+            for part in divide(np.full(len(batch), len(choices)), _SCORES_AT_ONCE):
+                rows = batch[part]
+                places = pc.index_in(rows["keys"].flatten(), value_set=keys)
+                voted = numbers.take(places)
+                example = pc.list_parent_indices(voted).to_numpy() // (len(places) // len(rows))
+                cells = example * len(choices) + voted.flatten().to_numpy()
+                scores = np.bincount(cells, votes.take(places).flatten().to_numpy(), len(rows) * len(choices))
+                best = scores.reshape(len(rows), -1).argmax(axis=1)
+                yield rows.drop_columns("keys").append_column("predicted", choices.take(best))
 
     kept = examples.drop("fold", "features")
     keys = f"transform(array_append(features, {_ALWAYS}L), feature -> xxhash64(feature, fold)) AS keys"

@@ -69,17 +69,19 @@ def load_user_words(lines: DataFrame) -> DataFrame:
 
 
 def load_ambiguity_rules(lines: DataFrame) -> DataFrame:
-    """Rules as ``phrase`` and ``pieces``, from lines ``piece<TAB>tag<TAB>piece<TAB>tag...``.
+    """Rules as ``phrase``, ``pieces`` and their ``tags``, from lines ``piece<TAB>tag<TAB>piece<TAB>tag...``.
 
-    The phrase is the pieces joined. Of several rules for one phrase, the last line's holds.
+    The phrase is the pieces joined, and a missing tag is null. Of several rules for one phrase, the last line's holds.
     """
     fields = F.transform(F.split("line", "\t"), strip_white_space)
-    pieces = F.filter(fields, lambda field, place: (place % 2 == 0) & (field != ""))
+    terms = "transform(fields, (piece, place) -> struct(piece, nullif(get(fields, place + 1), '') AS tag))"
     return (
-        lines.select("line_id", pieces.alias("pieces"))
-        .where("size(pieces) > 0")
-        .groupBy(F.array_join("pieces", "").alias("phrase"))
-        .agg(F.max_by("pieces", "line_id").alias("pieces"))
+        lines.select("line_id", fields.alias("fields"))
+        .selectExpr("line_id", f"filter({terms}, (term, place) -> place % 2 = 0 AND term.piece != '') AS terms")
+        .where("size(terms) > 0")
+        .groupBy(F.array_join("terms.piece", "").alias("phrase"))
+        .agg(F.max_by("terms", "line_id").alias("terms"))
+        .selectExpr("phrase", "terms.piece AS pieces", "terms.tag AS tags")
     )
 
 

@@ -148,7 +148,9 @@ def new_words_per_text(
 
     schema = T.StructType([texts.schema[key], *T.StructType.fromDDL("word string, score double")])
     found = readable_texts(texts.select(key, "text")).mapInArrow(candidates, schema)
-    unknown = found.join(known.select("word").where("word != ''"), "word", "left_anti")
+    # Every text has a row with an empty word. No word holds a tab, so these keys match none and do not meet.
+    spread_out = F.when(F.col("word") == "", F.concat(F.lit("\t"), F.col(key).cast("string"))).otherwise(F.col("word"))
+    unknown = found.join(known.selectExpr("word AS listed"), spread_out == F.col("listed"), "left_anti")
     ranked = top_per_group(unknown, [key], [F.col("word") == "", *best_first("score", "word")], count)
     return ranked.where("word != '' OR rank = 1").select(key, "rank", "word", "score")
 

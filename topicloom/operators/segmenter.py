@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +21,17 @@ from topicloom.runtime import store
 
 @dataclass(frozen=True)
 class Pieces:
-    """The cut of a batch of ``rows``: where its pieces start, and their ``entries`` in the dictionary or -1."""
+    """The cut of a batch of ``rows``: where its pieces start, and their ``entries`` in the dictionary or -1.
+
+    ``ruled_tags`` are the tags that ambiguity rules, if there are any, give to the pieces of their phrases.
+    """
 
     rows: pa.RecordBatch
     text: Characters
     starts: np.ndarray
     entries: np.ndarray
     dictionary: pa.Table
+    ruled_tags: pa.Array | None = None
 
     def words(self) -> pa.StringArray:
         """The pieces as strings."""
@@ -41,8 +46,9 @@ class Pieces:
         return np.searchsorted(self.starts, self.text.bounds)
 
     def lookup(self, column: str) -> pa.Array:
-        """The pieces' values in a dictionary column; null outside the dictionary."""
-        return contiguous(self.dictionary[column]).take(pa.array(self.entries, mask=self.entries < 0))
+        """The pieces' values in a dictionary column; null outside the dictionary. A rule's tag comes first."""
+        values = contiguous(self.dictionary[column]).take(pa.array(self.entries, mask=self.entries < 0))
+        return pc.coalesce(self.ruled_tags, values) if column == "tag" and self.ruled_tags is not None else values
 
 
 class Segmenter:
@@ -51,12 +57,14 @@ class Segmenter:
     White space is removed first, rows with a null text are left out, and the table's other columns
     pass through. The basic cut takes the longest word from left to right and needs only the
     dictionary's ``word`` column. The ``precise`` cut is the likeliest split under its ``freq`` column
-    and needs one row per word. ``rules`` (``phrase``, ``pieces``) dictate the cut of their phrases.
+    and needs one row per word. ``rules`` (``phrase``, ``pieces``, ``tags``) dictate the cut of their phrases.
     """
 
     def __init__(self, dictionary: DataFrame, precise: bool = False, rules: DataFrame | None = None):
         if rules is not None:
-            phrases = rules.selectExpr("phrase AS word", "transform(pieces, piece -> length(piece)) AS _rule")
+            phrases = rules.selectExpr(
+                "phrase AS word", "transform(pieces, piece -> length(piece)) AS _rule", "tags AS _rule_tags"
+            )
             dictionary = dictionary.withColumn("_is_word", F.lit(True)).join(phrases, "word", "full")
         stored = store(dictionary, freq="1 + coalesce(sum(freq + 1L), 0)") if precise else store(dictionary)
         self._total_freq = stored.totals.get("freq")
@@ -106,9 +114,9 @@ class Segmenter:
 def _cut(found: Found, total_freq: int | None) -> Pieces:
     """With a total frequency make the likeliest cut, else take the longest matches."""
     size, matches, dictionary = len(found.text), found.matches, found.words
-    ruled, free = 0, matches
+    ruled, free, applied = 0, matches, None
     if "_rule" in dictionary.column_names:
-        ruled, clear = cuts.ruled_steps(size, matches, dictionary["_rule"])
+        ruled, clear, applied = cuts.ruled_steps(size, matches, dictionary["_rule"])
         free = matches.where(clear & dictionary["_is_word"].is_valid().to_numpy()[matches.entry])
     if total_freq is None:
         steps = cuts.longest_steps(size, free)
@@ -121,4 +129,9 @@ def _cut(found: Found, total_freq: int | None) -> Pieces:
     taken = np.flatnonzero(steps[matches.start] == matches.length)
     entries = np.full(size, -1)
     entries[matches.start[taken]] = matches.entry[taken]
-    return Pieces(found.rows, found.text, starts, entries[starts], dictionary)
+    tags = None
+    if applied is not None:
+        is_ruled = ruled[starts] > 0
+        in_turn = contiguous(dictionary["_rule_tags"]).take(applied).flatten()
+        tags = in_turn.take(pa.array(np.cumsum(is_ruled) - 1, mask=~is_ruled))
+    return Pieces(found.rows, found.text, starts, entries[starts], dictionary, tags)

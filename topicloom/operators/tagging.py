@@ -44,6 +44,15 @@ def tag_words(texts: DataFrame, key: str, dictionary: DataFrame, model: DataFram
     return classify(_examples(words, key, dictionary), model).selectExpr(key, "position", "word", "predicted AS tag")
 
 
+def term_lists(tagged: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each row of ``keys``, its ``tagged`` words in order as ``terms``: ``start`` (from 1), ``word``, ``tag``."""
+    so_far = F.sum(F.length("word")).over(Window.partitionBy(keys.columns).orderBy("position"))
+    term = F.struct((so_far - F.length("word") + 1).cast("int").alias("start"), "word", "tag")
+    in_order = F.sort_array(F.collect_list("term"))
+    lists = tagged.withColumn("term", term).groupBy(keys.columns).agg(in_order.alias("terms"))
+    return keys.join(lists, keys.columns, "left").withColumn("terms", F.coalesce("terms", F.array()))
+
+
 def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
     listed = lookup_table(dictionary.selectExpr("word", "tag AS listed_tag"))
     situated = (

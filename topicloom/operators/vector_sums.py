@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.batches import contiguous, from_matrix, positions_in, to_matrix
+from topicloom.functions.batches import contiguous, divide, from_matrix, pair_keys, positions_in, to_matrix
 from topicloom.operators.blocks import map_with_entries
 
+_WORDS_AT_ONCE = 4096
+
 
 def sum_by_key(frame: DataFrame, key: str, summed: Sequence[str]) -> DataFrame:
     """One row per non-null ``key``, adding up the ``summed`` columns, arrays value by value.
@@ -55,25 +56,30 @@ def mean_vectors(bags: DataFrame, vectors: DataFrame) -> DataFrame:
     def average(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
         entries = entries.sort_by("word")
         words, matrix = contiguous(entries["word"]), to_matrix(entries["vector"], np.float32)
-        return (_average(batch, words, matrix) for batch in batches)
+        for batch in batches:
+            places = positions_in(batch["counts"].keys, words)
+            for part in divide(np.diff(batch["counts"].offsets), _WORDS_AT_ONCE):
+                yield _average(batch[part], places, matrix)
 
     schema = T.StructType([*bags.drop("counts").schema, *T.StructType.fromDDL("known_words int, vector array<double>")])
     return map_with_entries(bags, F.map_keys("counts"), vectors.select("word", "vector"), average, schema)
 
 
-def _average(bags: pa.RecordBatch, words: pa.Array, matrix: np.ndarray) -> pa.RecordBatch:
-    """The rows of ``bags`` that hold any of ``words``, with their number and their mean row of ``matrix``."""
-    entries, repeats = positions_in(bags["counts"].keys, words), bags["counts"].items.to_numpy().astype(np.float64)
-    sums, totals = np.zeros((len(bags), matrix.shape[1])), np.zeros(len(bags), np.int32)
-    for row, (start, end) in enumerate(pairwise(bags["counts"].offsets.to_pylist())):
-        # Summing in word order gives equal texts equal vectors, to the last bit.
-        own = start + np.argsort(entries[start:end])
-        own = own[entries[own] >= 0]
-        sums[row], totals[row] = repeats[own] @ matrix[entries[own]], repeats[own].sum()
-    rows = np.flatnonzero(totals)
+def _average(bags: pa.RecordBatch, places: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+    """The ``bags`` with any word that has one of the ``places`` in ``matrix``, with their number and their mean."""
+    offsets = bags["counts"].offsets.to_numpy()
+    own = slice(offsets[0], offsets[-1])
+    entries, repeats = places[own], bags["counts"].items[own].to_numpy()
+    bag = np.repeat(np.arange(len(bags)), np.diff(offsets))
+    # Summing in word order gives equal texts equal vectors, to the last bit.
+    known = np.flatnonzero(entries >= 0)
+    known = known[np.argsort(pair_keys(bag[known], entries[known]))]
+    rows, starts = np.unique(bag[known], return_index=True)
+    totals = np.add.reduceat(repeats[known], starts, dtype=np.int32)
+    sums = np.add.reduceat(matrix[entries[known]] * repeats[known, None], starts)
     return (
         bags.drop_columns("counts")
         .take(rows)
-        .append_column("known_words", pa.array(totals[rows]))
-        .append_column("vector", from_matrix(sums[rows] / totals[rows, None]))
+        .append_column("known_words", pa.array(totals))
+        .append_column("vector", from_matrix(sums / totals[:, None]))
     )

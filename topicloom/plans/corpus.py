@@ -28,7 +28,7 @@ def corpus_filter_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def corpus_file_listing(spark: SparkSession, source: Source) -> DataFrame:
     """List the crawled files at the root and one folder down, with their sizes."""
-    return corpus.list_files(Inputs(spark, source).crawl_files())
+    return corpus.list_files(Inputs(spark, source).crawl_files(every_file=True))
 
 
 def corpus_union(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:

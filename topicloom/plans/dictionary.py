@@ -16,6 +16,7 @@ from topicloom.operators.dictionary import (
 from topicloom.operators.dictionary_learning import grow_dictionary, refit_frequencies
 from topicloom.operators.vocabulary import dictionary_coverage
 from topicloom.runtime import output_folder
+from topicloom.sources.batch_tables import checksum
 from topicloom.sources.inputs import Inputs, Source, merged_dictionary
 from topicloom.sources.sinks import write_table
 
@@ -33,19 +34,19 @@ def dictionary_load(spark: SparkSession, source: Source, *, output: str | None =
     return write_table(load_dictionary(lines), f"{folder}/dictionary")
 
 
-def dictionary_upsert(spark: SparkSession, source: Source, *, merge: int = 1, output: str | None = None) -> DataFrame:
+def dictionary_upsert(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Merge the additions into the stored dictionary, and show each word's last ``change``.
 
     The first run stores the base dictionary in ``merged_dictionary``, which other jobs can be given as
-    their dictionary location. Each delivery of additions has the next ``merge`` number; repeating a
-    number, finished or not, gives the same result. Faulty lines of both inputs go to ``faulty_lines``.
+    their dictionary location. New additions are merged on top, while a run with the same ones as
+    last time, finished or not, gives the same result. Faulty lines of both inputs go to ``faulty_lines``.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     base, additions = inputs.dictionary_lines(), inputs.addition_lines()
     write_table(faulty_lines(base.union(additions)), f"{folder}/faulty_lines")
     table = merged_dictionary(spark, f"{folder}/merged_dictionary")
     table.upsert(0, load_dictionary(base).withColumn("change", F.lit("unchanged")))
-    table.upsert(merge, dictionary_changes(table.read(), load_dictionary(additions)))
+    table.upsert(table.batch_for(checksum(additions)), dictionary_changes(table.read(), load_dictionary(additions)))
     return table.read()
 
 
@@ -79,6 +80,6 @@ def dictionary_self_growth(
     inputs = Inputs(spark, source)
     listed = load_user_words(inputs.user_word_lines()).where("word != ''")
     start = with_new_words(inputs.dictionary(), listed.join(inputs.dictionary_words(), "word", "left_anti"))
-    grown, discovered = grow_dictionary(inputs.all_training_texts(), start, iterations)
+    grown, discovered = grow_dictionary(inputs.all_texts(), start, iterations)
     write_table(grown, f"{output_folder(spark, output)}/dictionary")
     return discovered

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import DEFAULT_DAY, LOOK_BACK_DAYS, Day, midnight, window_bounds
 from topicloom.operators.corpus import date_window, within_ids
 from topicloom.operators.topics import unusable_mentions, usable_mentions
-from topicloom.runtime import output_folder
-from topicloom.sources.batch_tables import KeyedTable
+from topicloom.runtime import output_folder, scratch_tables
+from topicloom.sources.batch_tables import KeyedTable, checksum
 from topicloom.sources.inputs import Inputs, Source
 from topicloom.sources.sinks import write_table
 from topicloom.sources.tables import SCHEMAS, IdRanges, conform
@@ -24,28 +24,32 @@ def article_id_range(
 
 
 def article_date_window(
-    spark: SparkSession, source: Source, *, day: Day = DEFAULT_DAY, look_back: int = LOOK_BACK_DAYS
+    spark: SparkSession, source: Source, *, day: Day = None, look_back: int = LOOK_BACK_DAYS
 ) -> DataFrame:
-    """Extract the articles of a day and the days before it. ``day=None`` is the current date."""
+    """Extract the articles of a day, by default the current date, and of the days before it."""
     return date_window(Inputs(spark, source).table("news_articles"), day, look_back)
 
 
+def default_day_articles(spark: SparkSession, source: Source) -> DataFrame:
+    """Extract the articles that jobs called from Python without a day count as recent."""
+    return article_date_window(spark, source, day=DEFAULT_DAY)
+
+
 def topic_table_ingest(
-    spark: SparkSession,
-    source: Source,
-    *,
-    split: tuple[int, int, int] | None = (2_720_000, 2_724_634, 10),
-    output: str | None = None,
+    spark: SparkSession, source: Source, *, split: tuple[int, int, int] | None = None, output: str | None = None
 ) -> DataFrame:
     """Copy the topic table by day, without repeats, and set aside the rows that lack a time or a name.
 
     Writes ``topics`` and ``quarantine`` and returns both; a rerun replaces them. ``split`` (lowest id,
-    highest id, number of ranges) only divides a database read. ``None`` takes the bounds from the table.
+    highest id, number of ranges) only divides a database read. By default the table's own ids set the bounds.
     """
     folder = output_folder(spark, output)
     rows = Inputs(spark, source).table("news_topics", verify=True, split=split and IdRanges(*split)).distinct()
-    stored = write_table(usable_mentions(rows), f"{folder}/topics", partition_by="day")
-    return stored.union(write_table(unusable_mentions(rows), f"{folder}/quarantine"))
+    with scratch_tables(spark) as hold:
+        # The source is read once, so both outputs show the same state of a live table.
+        snapshot = hold(rows)
+        stored = write_table(usable_mentions(snapshot), f"{folder}/topics", partition_by="day")
+        return stored.union(write_table(unusable_mentions(snapshot), f"{folder}/quarantine"))
 
 
 def article_incremental_ingest(
@@ -59,14 +63,16 @@ def article_incremental_ingest(
     """Copy the article table in two loads: all up to a day, then all since a look-back before that day.
 
     The overlap picks up late and edited articles, and the second load also takes those without a
-    time. Finished loads are not repeated. Use ``load_articles`` for further loads.
+    time. A later run adds further loads, unless source and days are those of the last run.
     """
     articles = Inputs(spark, source).table("news_articles", verify=True)
     table = article_copy(spark, output_folder(spark, output))
     start, end = window_bounds(day, look_back)
     time = F.col("create_time")
-    load_articles(table, 1, articles.where(time < midnight(end)))
-    load_articles(table, 2, articles.where((time >= midnight(start)) | time.isNull()))
+    loads = [articles.where(time < midnight(end)), articles.where((time >= midnight(start)) | time.isNull())]
+    run = f"{checksum(articles)} from {start} to {end}"
+    for part, delivered in enumerate(loads):
+        load_articles(table, table.batch_for(f"{run}, part {part}", recent=len(loads) - part), delivered)
     return table.read()
 
 

@@ -4,7 +4,7 @@ from topicloom.plans.shared_sql import DAY
 
 ARTICLE_ID_RANGE = "SELECT id, title, content FROM news_articles WHERE id BETWEEN 4120000 AND 4128693"
 
-ARTICLE_DATE_WINDOW = f"""
+DEFAULT_DAY_ARTICLES = f"""
     SELECT id, title, content, create_time::date AS day FROM news_articles WHERE day BETWEEN {DAY} - 10 AND {DAY}"""
 
 TOPIC_TABLE_INGEST = """

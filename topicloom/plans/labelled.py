@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.text import strip_white_space
 from topicloom.operators.boundaries import BoundaryLearner, cut_accuracy, hand_cut_sentences
 from topicloom.operators.classifier import train_classifier
 from topicloom.operators.dictionary import written_tags
 from topicloom.operators.folds import fold_of
 from topicloom.operators.modes import BASIC, PRECISE, segment
-from topicloom.operators.tagging import held_out_tags, labelled_examples, tag_accuracy, tag_words
+from topicloom.operators.tagging import held_out_tags, labelled_examples, tag_accuracy, tag_words, term_lists
 from topicloom.runtime import materialize, output_folder
 from topicloom.sources.inputs import Inputs, Source
 from topicloom.sources.models import read_model_table
 from topicloom.sources.sinks import write_table
 
+# The tags of persons, places and organisations.
+NAME_TAGS = ("nr", "ns", "nt")
+
 
 def segment_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the basic and the precise mode against the hand-cut sentences."""
@@ -70,20 +76,43 @@ def tag_model_train(spark: SparkSession, source: Source, *, output: str | None =
 
 
 def tag_with_learned_model(
-    spark: SparkSession, source: Source, *, text: str = "title", mode: str = PRECISE, model: str | None = None
+    spark: SparkSession, source: Source, *, cut_model: str | None = None, model: str | None = None
 ) -> DataFrame:
-    """Cut every article's title or content and tag all its words, also those that the dictionary lacks.
+    """Cut every article by learned boundaries and tag all its words, also those that the dictionary lacks.
 
-    ``model`` is the path of one that ``tag_model_train`` saved; without it, one is trained first.
+    ``cut_model`` and ``model`` are the paths of those that ``segment_model_train`` and ``tag_model_train``
+    saved; one that is not given is trained first.
     """
     inputs = Inputs(spark, source)
     dictionary = materialize(written_tags(inputs.dictionary_lines()))
-    if model:
-        weights = read_model_table(spark, model)
-    else:
-        weights = materialize(train_classifier(labelled_examples(inputs.tagged_sentences(), "sentence_id", dictionary)))
-    cut = segment(inputs.article_texts("id", text=text), inputs.dictionary_for(mode), mode, inputs.ambiguity_rules())
-    return tag_words(cut, "id", dictionary, weights)
+    weights = read_model_table(spark, model) if model else materialize(_tag_model(inputs, dictionary))
+    return tag_words(segment_with_learned_model(spark, source, model=cut_model), "id", dictionary, weights)
+
+
+def article_name_index(
+    spark: SparkSession, source: Source, *, tags: Sequence[str] = NAME_TAGS, output: str | None = None
+) -> DataFrame:
+    """Index the persons, places and organisations of all articles, also names that no dictionary lists.
+
+    Writes the learned ``cut_model`` and ``tag_model``, every article's ``terms``, and the ``names``, which are
+    returned. A name's ``start`` is its position, from 1, in the article's content without white space.
+    """
+    folder, inputs = output_folder(spark, output), Inputs(spark, source)
+    learner, dictionary = BoundaryLearner(inputs.dictionary()), materialize(written_tags(inputs.dictionary_lines()))
+    cut_model = write_table(learner.train(_sentences_in_folds(inputs)), f"{folder}/cut_model")
+    tag_model = write_table(_tag_model(inputs, dictionary), f"{folder}/tag_model")
+    texts = inputs.article_texts("id")
+    tagged = tag_words(learner.cut(texts, cut_model), "id", dictionary, tag_model)
+    terms = write_table(term_lists(tagged, texts.select("id")), f"{folder}/terms")
+    names = terms.selectExpr("id", "inline(terms)").where(F.col("tag").isin(*tags))
+    return write_table(names, f"{folder}/names")
+
+
+def _tag_model(inputs: Inputs, dictionary: DataFrame) -> DataFrame:
+    """A tagger for cut text, whose words never hold white space."""
+    stripped = F.transform("terms", lambda term: term.withField("word", strip_white_space(term["word"])))
+    sentences = inputs.tagged_sentences().withColumn("terms", stripped)
+    return train_classifier(labelled_examples(sentences, "sentence_id", dictionary))
 
 
 def _sentences_in_folds(inputs: Inputs) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.ambiguity import ambiguous_spans
-from topicloom.operators.dictionary import dictionary_words
+from topicloom.operators.dictionary import dictionary_words, load_ambiguity_rules
 from topicloom.operators.modes import BASIC, LEARNING, PRECISE, segment, segment_with_tags
 from topicloom.runtime import output_folder
-from topicloom.sources.batch_tables import KeyedTable
+from topicloom.sources.batch_tables import KeyedTable, checksum
 from topicloom.sources.inputs import Inputs, Source
 
 
@@ -43,6 +43,16 @@ def segment_tagged(spark: SparkSession, source: Source, *, mode: str = BASIC) ->
     return segment_with_tags(inputs.article_texts("id"), inputs.dictionary(), mode, inputs.ambiguity_rules())
 
 
+def segment_with_ambiguity_rules(spark: SparkSession, source: Source, *, mode: str = BASIC) -> DataFrame:
+    """Cut every article, with the editors' rules overruling the ordinary cut of their phrases.
+
+    The rules are those of the source's rule file, or else of the table ``ambiguity_rule_lines``.
+    """
+    inputs = Inputs(spark, source)
+    rules = load_ambiguity_rules(inputs.ambiguity_rule_lines())
+    return segment(inputs.article_texts("id"), inputs.dictionary_for(mode), mode, rules)
+
+
 def segment_titles_by_mode(
     spark: SparkSession, source: Source, *, modes: Sequence[str] = (BASIC, PRECISE, "base")
 ) -> DataFrame:
@@ -57,22 +67,22 @@ def segment_ambiguities(spark: SparkSession, source: Source) -> DataFrame:
     return ambiguous_spans(inputs.article_texts(), inputs.dictionary_words())
 
 
-def resegment_after_additions(
-    spark: SparkSession, source: Source, *, update: int = 1, output: str | None = None
-) -> DataFrame:
+def resegment_after_additions(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Bring the stored basic cut of the corpus up to date with the additions; return the changed articles.
 
     The first run stores the cut under the old dictionary in ``segmented``. Only articles whose cut
-    changes are written again. Each new state of the additions has the next ``update`` number;
-    repeating a number, finished or not, gives the same result.
+    changes are written again. Each new state of the additions is applied, while a run with the same
+    ones as last time, finished or not, gives the same result.
     """
     folder, inputs = output_folder(spark, output), Inputs(spark, source)
     corpus = segmented_corpus(spark, folder)
     if not corpus.has(0):
         cut = inputs.basic_segmenter().words(inputs.article_texts("id"))
         corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
+    added = dictionary_words(inputs.addition_lines())
+    update = corpus.batch_for(checksum(inputs.dictionary_words().union(added)))
     if not corpus.has(update):
-        merged = inputs.basic_segmenter(dictionary_words(inputs.addition_lines()))
+        merged = inputs.basic_segmenter(added)
         stored = corpus.read().selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
         recut = merged.words(stored.withColumn("text", F.col("old_cut")))
         corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,6 +30,8 @@ _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Computes a frame once into shared storage and returns the stored rows.
 Hold = Callable[[DataFrame], DataFrame]
 
+_short_lived: ContextVar[Hold | None] = ContextVar("short_lived", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -75,6 +78,8 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, cutting its lineage; the copy outlives any executor."""
+    if hold := _short_lived.get():
+        return hold(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -124,6 +129,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
         yield hold
 
 
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end whatever this thread materializes meanwhile, for work that writes out all it keeps."""
+    with scratch_tables(spark) as hold:
+        before = _short_lived.set(hold)
+        try:
+            yield
+        finally:
+            _short_lived.reset(before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps all cores busy, also on a cluster that grows only when it is given work."""
     cores = spark.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from datetime import date
 from pathlib import Path
 from typing import Any
 
-from topicloom.functions.dates import DEFAULT_DAY, Day
+from topicloom.functions.dates import Day
 from topicloom.operators.modes import LEARNING, MODES
 from topicloom.sources.graph_files import topic_list_path
 from topicloom.sources.inputs import Locations
@@ -30,7 +30,7 @@ class Settings:
 
     locations: Locations
     result_path: str
-    day: Day = DEFAULT_DAY
+    day: Day = None
     first_layer: int = 10
     second_layer: int = 5
     topics: str | None = None

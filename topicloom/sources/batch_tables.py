@@ -36,7 +36,11 @@ class BatchTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless that is finished already."""
         if not self.has(batch):
-            rows.select(self._schema.names).to(self._schema).write.parquet(f"{self._prefix}{batch}", mode="overwrite")
+            self.replace(batch, rows)
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as ``batch`` in any case."""
+        rows.select(self._schema.names).to(self._schema).write.parquet(f"{self._prefix}{batch}", mode="overwrite")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
@@ -56,6 +60,7 @@ class KeyedTable:
         stored = f"{schema}, _batch long, _deleted boolean"
         self._changes = BatchTable(spark, path, stored)
         self._snapshots = BatchTable(spark, path, stored, "snapshot")
+        self._spark, self._deliveries = spark, BatchTable(spark, path, "input string", "delivery")
         self._columns = T.StructType.fromDDL(schema).names
         self._keys, self._snapshot_every = list(keys), snapshot_every
 
@@ -68,6 +73,20 @@ class KeyedTable:
         snapshot, changes = self._current_batches()
         return max([*snapshot, *changes], default=-1) + 1
 
+    def batch_for(self, delivery: str, recent: int = 1) -> int:
+        """The number, from 1, under which to apply the input that ``delivery`` identifies, such as by its checksum.
+
+        If one of the last ``recent`` batches had the very same input, it is that batch's number, so applying it
+        again does nothing. Otherwise it is the next number, for which the delivery is noted.
+        """
+        following = max(self.next_batch(), 1)
+        for batch in range(max(following - recent, 1), following):
+            if self._deliveries.has(batch) and self._deliveries.read([batch]).first()[0] == delivery:
+                return batch
+        note = self._spark.range(1, numPartitions=1).withColumn("input", F.lit(delivery))
+        self._deliveries.replace(following, note)
+        return following
+
     def upsert(self, batch: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those for which ``deleted`` holds remove their key."""
         if self.has(batch):
@@ -105,5 +124,10 @@ class KeyedTable:
         return snapshot, [batch for batch in self._changes.finished() if batch > max(snapshot, default=-1)]
 
 
+def checksum(rows: DataFrame) -> str:
+    """A text that changes with the content of ``rows``, but not with their order."""
+    return rows.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(*) AS decimal(38))))").first()[0]
+
+
 def _restricted(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "left_semi")

@@ -48,6 +48,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with scheme and host."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name inside ``parent``, and remove that folder alone afterwards."""

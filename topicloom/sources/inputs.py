@@ -20,7 +20,7 @@ from topicloom.sources.batch_tables import KeyedTable
 from topicloom.sources.filesystem import exists, matching_paths
 from topicloom.sources.models import load_model, read_model_table
 from topicloom.sources.tables import SCHEMAS, Database, read_table, read_table_stream, table_path
-from topicloom.sources.text_files import read_lines, read_whole_files
+from topicloom.sources.text_files import read_every_file, read_lines, read_whole_files
 
 
 @dataclass(frozen=True)
@@ -92,6 +92,11 @@ class Inputs:
         articles, lines = spread(self.table("news_articles"), "id"), spread(self.corpus_lines(), "line_id")
         return combine_corpora(articles, spread(self.crawl_files(), "file_path"), lines).select("text")
 
+    def all_texts(self) -> DataFrame:
+        """The ``text`` of every article, crawled file and corpus line that has one."""
+        files, lines = spread(self.crawl_files(every_file=True), "file_path"), spread(self.corpus_lines(), "line_id")
+        return self.article_texts().union(files.select("body")).union(lines.select("line")).dropna()
+
     def tagged_sentences(self) -> DataFrame:
         """The sentences that were cut and tagged by hand, ready for heavy work."""
         return spread(self.table("tagged_sentences"), "sentence_id")
@@ -139,8 +144,11 @@ class Inputs:
 
     def ambiguity_rules(self) -> DataFrame | None:
         """The editors' rules for cutting ambiguous phrases, if any are named."""
-        path = self.locations.ambiguity_rules
-        return load_ambiguity_rules(read_lines(self.spark, path)) if path else None
+        return load_ambiguity_rules(self.ambiguity_rule_lines()) if self.locations.ambiguity_rules else None
+
+    def ambiguity_rule_lines(self) -> DataFrame:
+        """The raw lines of the editors' rules."""
+        return self._lines(self.locations.ambiguity_rules, "ambiguity_rule_lines")
 
     def user_word_lines(self) -> DataFrame:
         """The raw lines of the editors' word list; none if the list is missing."""
@@ -155,10 +163,10 @@ class Inputs:
         path = self.locations.corpus_lines
         return read_lines(self.spark, path, in_order) if path else self.table("corpus_lines")
 
-    def crawl_files(self) -> DataFrame:
-        """The crawled files, each as one row."""
-        root = self.locations.crawl_files
-        return read_whole_files(self.spark, root) if root else self.table("crawl_files")
+    def crawl_files(self, every_file: bool = False) -> DataFrame:
+        """The crawled files, each as one row; of a folder, hidden and empty ones only with ``every_file``."""
+        root, read = self.locations.crawl_files, read_every_file if every_file else read_whole_files
+        return read(self.spark, root) if root else self.table("crawl_files")
 
     def _lines(self, path: str | None, table: str) -> DataFrame:
         return read_lines(self.spark, path) if path else self.table(table)

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from topicloom.sources.filesystem import entry_names, is_finished
+from topicloom.sources.filesystem import entry_names
 
 # What Spark leaves in an output folder: data files and their checksums, partitions, and work in progress.
 _WRITTEN_BY_SPARK = re.compile(r"\.?part-.*|\w+=.*|\.?_SUCCESS.*|_temporary|\.spark-staging-.*")
@@ -19,10 +19,9 @@ class NotAnOutput(FileExistsError):
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the earlier output at ``path``, whole or half written, but never anything else."""
-    if not is_finished(frame.sparkSession, path):
-        for name in entry_names(frame.sparkSession, path):
-            if not _WRITTEN_BY_SPARK.fullmatch(name):
-                raise NotAnOutput(f"{path} holds {name}, which no job wrote; choose another path")
+    for name in entry_names(frame.sparkSession, path):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise NotAnOutput(f"{path} holds {name}, which no job wrote; choose another path")
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

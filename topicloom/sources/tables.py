@@ -20,6 +20,7 @@ SCHEMAS = {
     "dictionary_lines": "line_id bigint, file_name string, line string",
     "dictionary_additions": "line_id bigint, file_name string, line string",
     "user_word_lines": "line_id bigint, line string",
+    "ambiguity_rule_lines": "line_id bigint, line string",
     "crawl_files": "file_path string, body string",
     "corpus_lines": "line_id bigint, line string",
     "tagged_sentences": "sentence_id bigint, terms array<struct<word: string, tag: string>>",

@@ -1,12 +1,17 @@
-"""UTF-8 text files, line by line or whole. Spark skips names that start with ``.`` or ``_``."""
+"""UTF-8 text files, line by line or whole. Spark skips empty files and names that start with ``.`` or ``_``."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import number_rows
-from topicloom.sources.filesystem import absolute_path
+from topicloom.runtime import parallelism
+from topicloom.sources.filesystem import absolute_path, full_uri
 
 # Spark gives file paths as URIs, in which a plus sign is itself and not an encoded space.
 _FILE_PATH = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
@@ -36,3 +41,32 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
         F.expr(f"substr({_FILE_PATH}, {len(prefix) + 1}) AS file_path"), F.expr("make_valid_utf8(value) AS body")
     )
+
+
+def read_every_file(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``read_whole_files``, but skipping nothing. It needs a file system that PyArrow can open.
+
+    Only the root's own entries are listed here. Tasks list the folders, and other tasks read the files, so a
+    folder with most of them is read by all cores.
+    """
+    system, base = fs.FileSystem.from_uri(full_uri(spark, root))
+    prefix = base.rstrip("/") + "/"
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for entry in system.get_file_info(batch["path"].to_pylist()):
+                is_folder = entry.type == fs.FileType.Directory
+                found = system.get_file_info(fs.FileSelector(entry.path, recursive=True)) if is_folder else [entry]
+                yield pa.record_batch([[file.path for file in found if file.is_file]], schema=batch.schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with system.open_input_stream(path) as file:
+                    body = file.read().decode(errors="replace")
+                yield pa.record_batch({"file_path": [path.removeprefix(prefix)], "body": [body]})
+
+    entries = pa.array([entry.path for entry in system.get_file_info(fs.FileSelector(base))], pa.string())
+    top = spark.createDataFrame(pa.table({"path": entries})).repartition(parallelism(spark))
+    paths = top.mapInArrow(list_files, "path string").repartition(parallelism(spark), "path")
+    return paths.mapInArrow(read, "file_path string, body string")

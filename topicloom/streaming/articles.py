@@ -12,6 +12,7 @@ from topicloom.operators.keywords import MIN_TERM_LENGTH, KeywordExtractor
 from topicloom.operators.segmenter import Segmenter
 from topicloom.runtime import materialize, spread
 from topicloom.sources.batch_tables import BatchTable, KeyedTable
+from topicloom.streaming.runner import batch_writer
 
 
 def corpus_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -51,7 +52,7 @@ def grow_corpus(
         vocabulary.upsert(batch, _totals(added.union(vocabulary.read(matching=added.select("word")))))
 
     texts = articles.where(is_trainable("content")).select("id", day_of(), F.col("content").alias("text"))
-    return texts.writeStream.foreachBatch(write_batch)
+    return batch_writer(texts, write_batch)
 
 
 def append_keywords(
@@ -63,7 +64,7 @@ def append_keywords(
         bags = segmenter.word_counts(spread(texts, "id"), MIN_TERM_LENGTH)
         keywords.append(batch, extractor.keywords(bags, "id", count))
 
-    return articles.selectExpr("id", "content AS text").writeStream.foreachBatch(write_batch)
+    return batch_writer(articles.selectExpr("id", "content AS text"), write_batch)
 
 
 def _totals(counts: DataFrame) -> DataFrame:

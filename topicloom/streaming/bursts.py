@@ -10,6 +10,7 @@ from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import store
 from topicloom.sources.batch_tables import KeyedTable
 from topicloom.streaming.deduplication import once_per_id
+from topicloom.streaming.runner import batch_writer
 
 _SPELL = ["topic", "first_time", "last_time", "mentions"]
 
@@ -47,7 +48,7 @@ def track_spells(rows: DataFrame, spells: KeyedTable, gap_minutes: int) -> DataS
             spells.upsert(batch, _spell_changes(earlier, slots.rows, gap_minutes), deleted=F.col("absorbed"))
 
     distinct = once_per_id(usable_mentions(rows).select("id", "topic", "create_time"))
-    return distinct.writeStream.foreachBatch(write_batch)
+    return batch_writer(distinct, write_batch)
 
 
 def _spell_changes(earlier: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:

@@ -11,6 +11,7 @@ from topicloom.operators.neighbors import NeighborSearch
 from topicloom.operators.topics import usable_mentions
 from topicloom.runtime import materialize
 from topicloom.sources.batch_tables import KeyedTable
+from topicloom.streaming.runner import batch_writer
 
 
 def edges_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -45,4 +46,4 @@ def grow_graph(rows: DataFrame, search: NeighborSearch, layers: Layers, edges: K
             second = changed_edges(2, first.selectExpr("dst AS src", "first_day AS since", "last_day AS until"))
             edges.upsert(batch, first.union(second))
 
-    return usable_mentions(rows).select("topic", "day").writeStream.foreachBatch(write_batch)
+    return batch_writer(usable_mentions(rows).select("topic", "day"), write_batch)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicloom.runtime import parallelism
+from topicloom.runtime import parallelism, short_lived_results
 
 # State that is never evicted belongs on disk rather than on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -19,6 +21,16 @@ _STATE_DEFAULTS = {
 _POLL_SECONDS = 1
 
 
+def batch_writer(rows: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each micro-batch to ``write_batch``, whose intermediate results go when it is done."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        with short_lived_results(batch.sparkSession):
+            write_batch(batch, number)
+
+    return rows.writeStream.foreachBatch(write)
+
+
 def run_streams(spark: SparkSession, folder: str, every: str | None = None, **writers: DataStreamWriter) -> None:
     """Run the named ``writers`` side by side, with their checkpoints under ``folder``.
 
