@@ -136,7 +136,8 @@ def repeated_lines(documents, blocks_of, similarity):
     for form in first_place:
         for bucket in enumerate(blocks_of(form)):
             buckets[bucket].append(form)
-    mates, slack = {pair for forms in buckets.values() for pair in combinations(forms, 2)}, 1 - Fraction(str(similarity))
+    mates = {pair for forms in buckets.values() for pair in combinations(forms, 2)}
+    slack = 1 - Fraction(str(similarity))
     links = [(first_place[a], first_place[b]) for a, b in mates if edit_distance(a, b) <= slack * max(len(a), len(b))]
     keepers = set(smallest_reachable(first_place.values(), links).values())
     for doc_id, text in documents:

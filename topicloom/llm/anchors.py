@@ -17,7 +17,7 @@ from topicloom.functions.batches import offsets_of
 from topicloom.llm.exchange import Fingerprints, find_repeats, in_blocks
 from topicloom.llm.frames import slices
 from topicloom.llm.kernels import arrays
-from topicloom.llm.kernels.arrays import byte_sizes, changes, mix, owners, pack, ranges, runs, unpack
+from topicloom.llm.kernels.arrays import byte_sizes, changes, excerpts, mix, owners, runs, unpack
 from topicloom.llm.spans import PIECES, sub_pieces
 
 _ANCHORS_PER_PIECE = 12
@@ -46,9 +46,8 @@ def _anchored(pieces: pa.Table, length: int, anchor_bytes: int) -> Fingerprints:
     def shared(repeats: np.ndarray) -> pa.Table:
         is_cut = anchor_bytes < length and anchors % _ANCHORS_PER_PIECE == 0
         begin, end = runs(repeats, changes(piece) | is_cut)
-        row, start = piece[begin], starts[begin]
-        sizes = starts[end - 1] + counts[end - 1] - start + length - 1
-        return sub_pieces(pieces, row, start - offsets[row], pack(data[ranges(start, sizes)], sizes))
+        row, start, stop = piece[begin], starts[begin], starts[end - 1] + counts[end - 1] + length - 1
+        return sub_pieces(pieces, row, start - offsets[row], excerpts(data, start, stop))
 
     return Fingerprints(anchors, shared, pieces["doc_id"].to_numpy()[piece])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 from itertools import compress
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.frames import per_text
 from topicloom.llm.kernels.crf import ChainModel, fit_chain
-from topicloom.llm.kernels.page_blocks import block_features, leaf_blocks
+from topicloom.llm.kernels.page_blocks import Block, block_features, leaf_blocks
 from topicloom.llm.kernels.words import decoded
 from topicloom.runtime import materialize, parallelism
 
@@ -47,15 +48,13 @@ def main_text(html: str, model: ChainModel) -> str:
 def train_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -> ChainModel:
     """Fit the model on a sample of at most ``training_pages`` rows of ``html`` and ``main_text``.
 
-    A block is labelled as main if it is one of the blocks of ``main_text``. Tasks parse the pages, and only the
-    sample's features are collected.
+    Tasks parse and label the pages, and only the sample's features are collected.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages = [leaf_blocks(html) for html in decoded(batch["html"])]
-            mains = [set(text.split(BLOCK_SEPARATOR)) for text in decoded(batch["main_text"])]
-            labels = [[block.text in main for block in blocks] for blocks, main in zip(pages, mains)]
+            labels = list(map(block_labels, pages, decoded(batch["main_text"])))
             features = [list(map(sorted, block_features(blocks))) for blocks in pages]
             yield pa.record_batch([batch["key"], features, labels], schema=_EXAMPLES)
 
@@ -67,6 +66,14 @@ def train_extractor(labelled: DataFrame, training_pages: int = TRAINING_PAGES) -
     return fit_chain(rows["features"].combine_chunks(), rows["labels"].combine_chunks())
 
 
+def block_labels(blocks: list[Block], wanted: str) -> list[bool]:
+    """Which ``blocks`` make up the ``wanted`` text. Aligning the two tells a paragraph from its copy in a teaser."""
+    labels, texts = [False] * len(blocks), [block.text for block in blocks]
+    for start, _, size in SequenceMatcher(None, texts, wanted.split(BLOCK_SEPARATOR)).get_matching_blocks():
+        labels[start : start + size] = [True] * size
+    return labels
+
+
 def sample_pages(pages: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows of ``pages``, chosen by hash, none empty or over ``MAX_TRAINING_PAGE_BYTES``."""
     stride = max(pages.count() // (2 * size), 1)

@@ -103,9 +103,10 @@ def _connect(candidates: DataFrame, likeness: Likeness, hold: Hold) -> DataFrame
         weights.selectExpr("*", f"ceil(weight / {limit}) AS parts"), hold, size="sum(weight)", most="max(parts)"
     )
     seats = seats.join(clusters.for_join(), "cluster").withColumn("home", F.expr("pmod(xxhash64(id), parts)"))
-    dealt = seats.selectExpr(
-        "*", "explode(if(parts = 1, array(home), array(home, parts + pmod(xxhash64(id, parts), parts)))) AS part"
-    ).selectExpr("xxhash64(cluster, part) AS team", "id", "id AS root", "sketch", "text", "true AS asks", "true AS hosts")
+    both_ways = "if(parts = 1, array(home), array(home, parts + pmod(xxhash64(id, parts), parts)))"
+    dealt = seats.selectExpr("*", f"explode({both_ways}) AS part").selectExpr(
+        "xxhash64(cluster, part) AS team", "id", "id AS root", "sketch", "text", "true AS asks", "true AS hosts"
+    )
     stars = component_stars(_links(dealt, clusters.totals["size"], likeness))
     if (clusters.totals["most"] or 0) <= 1:
         return stars

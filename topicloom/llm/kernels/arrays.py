@@ -143,6 +143,12 @@ def pack(elements: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, *map(pa.py_buffer, buffers)]).cast(pa.binary())
 
 
+def excerpts(elements: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Binary values that hold the given ranges of ``elements``, which may overlap."""
+    data, size = elements.tobytes(), elements.itemsize
+    return pa.array([data[a:b] for a, b in zip((starts * size).tolist(), (stops * size).tolist())], pa.binary())
+
+
 def digests(values: pa.Array) -> pa.Array:
     """A 128-bit hash of each string or binary value."""
     return pa.array(map(xxhash.xxh3_128_digest, values.cast(pa.binary()).to_numpy(zero_copy_only=False)), pa.binary())

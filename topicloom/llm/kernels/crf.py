@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 
 from topicloom.functions.batches import offsets_of
 
-_ITERATIONS = 150
-_RATE = 0.2
-_PENALTY = 0.3
+_ITERATIONS = 100
+_RATE = 0.3
+_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, steps: list[np.ndarra
     for at in reversed(steps):
         backward[at - 1] += passed(backward[at], transitions.T)
     at, label = np.concatenate([np.empty(0, np.int64), *steps]), np.arange(2)
-    joint = (forward[at - 1, None, None] * label[:, None] + transitions + backward[at, None, None] * label).reshape(-1, 4)
-    joint = np.exp(joint - joint.max(axis=1, keepdims=True))
-    pairs = (joint / joint.sum(axis=1, keepdims=True)).sum(axis=0).reshape(2, 2)
+    joint = forward[at - 1, None, None] * label[:, None] + transitions + backward[at, None, None] * label
+    joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
+    pairs = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
     return 0.5 + 0.5 * np.tanh((forward + backward - scores) / 2), pairs

@@ -128,12 +128,12 @@ class Network:
     def _descend(self, active: np.ndarray, errors: np.ndarray, rate: float) -> None:
         sizes = np.square(errors) @ _ONES
         # Adding two weights at a time, as one complex number, halves the scattered writes.
-        cells = self.weights.view(np.complex64)
-        for rows in active:
+        cells, per_row = self.weights.view(np.complex64).reshape(-1), CLASSES // 2
+        columns = np.tile(np.arange(per_row), len(errors))
+        for rows in active.astype(np.int64):
             before = self.squares[rows]
             np.add.at(self.squares, rows, sizes)
             after = self.squares[rows]
             # The second term bounds the step of a row that most tokens of a batch share.
             steps = errors * (-rate / (np.sqrt(after + 4) + (after - before) / 4))[:, None]
-            columns = rows.astype(np.int64)[:, None] * cells.shape[1] + np.arange(cells.shape[1])
-            np.add.at(cells.reshape(-1), columns.reshape(-1), steps.view(np.complex64).reshape(-1))
+            np.add.at(cells, np.repeat(rows * per_row, per_row) + columns, steps.view(np.complex64).reshape(-1))

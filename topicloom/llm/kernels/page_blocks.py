@@ -71,8 +71,11 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """For each of a page's blocks, features of its ancestors, of its text, and of its place in the page."""
-    prose = Counter()
+    prose, links, sizes = Counter(), Counter(), Counter()
     for text, link_share, element in blocks:
+        for ancestor in element.lineage[1:3]:
+            links[ancestor] += len(text) * link_share
+            sizes[ancestor] += len(text)
         prose[element.lineage[1]] += len(text) * (1 - link_share) * (1 if element.cues <= MAIN_CUES else 1e-3)
     densest = max(prose, key=prose.get, default=None)
     page_cues = {cue for block in blocks if block.element.cues <= MAIN_CUES for cue in block.element.cues}
@@ -80,7 +83,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         [
             "bias",
             f"tag:{element.block_tag}",
-            *(f"within:{tag}" for tag in element.tags),
+            *(f"within:{tag}" for tag in element.tags if tag != "body"),
             *(f"cue:{cue}" for cue in element.cues),
             *(f"nearest:{cue}" for cue in element.nearest_cues),
             *(f"outside:{cue}" for cue in page_cues - element.cues),
@@ -88,8 +91,9 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"densest:{element.lineage.index(densest) if densest in element.lineage else 'elsewhere'}",
             f"length:{min(len(text).bit_length(), 9) // 2}",
             f"links:{round(3 * link_share)}",
+            f"links_nearby:{round(3 * links[element.lineage[1]] / sizes[element.lineage[1]])}",
             f"sentence:{text[-1] in '.!?。'}",
-            f"copyright:{'©' in text}",
+            f"copyright:{text.startswith(('©', 'Copyright'))}",
         ]
         for text, link_share, element in blocks
     ]
@@ -106,7 +110,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag, attributes):
         if tag in _BLOCKS:
             self._end_block()
-            if not self._open[-1].is_unseen:
+            if self._open[-1].tag == "p" or not self._open[-1].is_unseen:
                 self.handle_endtag("p")
             if self._open[-1].block_tag in _ENDS.get(tag, ()):
                 self.handle_endtag(self._open[-1].block_tag)
@@ -150,9 +154,12 @@ class _BlockReader(HTMLParser):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop", "role"))
             words += [part.lower() for part in _NAME_PART.findall(_STATE_CLASS.sub("", names))]
         own = frozenset(_CUE_OF[word] for word in words if word in _CUE_OF)
+        # An article's own header holds its title, which belongs to the text.
+        is_title = tag == "h1" and "article" in parent.cues
+        cues = parent.cues - {"header"} | own if is_title else parent.cues | own
         self._numbered += 1
         lineage = (self._numbered, *parent.lineage[:-1])
-        return Element(tag, tag, lineage, parent.tags | {tag}, parent.cues | own, own or parent.nearest_cues, *state)
+        return Element(tag, tag, lineage, parent.tags | {tag}, cues, own or parent.nearest_cues & cues, *state)
 
     def _end_block(self) -> None:
         if self._texts:

@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 import xxhash
 
 from topicloom.functions.batches import offsets_of
-from topicloom.llm.kernels.arrays import GOLDEN, eight_bytes, inside, mix, owners, pack, ranges, rolling_hashes
+from topicloom.llm.kernels import arrays
+from topicloom.llm.kernels.arrays import GOLDEN, eight_bytes, excerpts, inside, mix, owners, pack, ranges
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SPACE = ord(" ")
@@ -77,8 +78,7 @@ class Words:
 
     def passages(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The translated bytes from each ``first`` word to its ``last``."""
-        sizes = self.ends[last] - self.starts[first]
-        return pack(self.data[ranges(self.starts[first], sizes)], sizes)
+        return excerpts(self.data, self.starts[first], self.ends[last])
 
     def without(self, first: np.ndarray, last: np.ndarray) -> pa.Array:
         """The texts as written, less the words from each ``first`` to its ``last`` and the character after those."""
@@ -97,4 +97,4 @@ class Words:
 
 def window_hashes(word_hashes: np.ndarray, first: np.ndarray, width: int, base: int = GOLDEN) -> np.ndarray:
     """A 64-bit hash of the ``width`` words from each ``first`` one; another ``base`` gives an unrelated hash."""
-    return mix(rolling_hashes(word_hashes, width, base)[first])
+    return mix(arrays.rolling_hashes(word_hashes, width, base)[first])

@@ -90,7 +90,8 @@ def _components(documents: DataFrame, threshold: float, width: int, band_rows: i
 
         place = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
         signature = per_text(sign, "n_shingles long, digest binary, sketch binary", "text")
-        signed = hold(documents.select(place.alias("place"), signature.alias("signature")).select("place", "signature.*"))
+        signed = documents.select(place.alias("place"), signature.alias("signature"))
+        signed = hold(signed.select("place", "signature.*"))
         linkable = F.expr("n_shingles > 0 AND place.doc_id IS NOT NULL")
         likeness = Likeness(8, partial(JaccardMatcher, width=width, threshold=exact))
         firsts = lookup_table(first_of_groups(signed.where(linkable), likeness, fetch, hold), hold)

@@ -34,6 +34,7 @@ _ARTICLE_FRAMES = [
     "<table><tr><td>{}</td></tr></table>",
     "<div>{}</div>",
 ]
+_PLAIN_FRAMES = ["<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"]
 _BLOCK_FRAMES = [
     "<h2>{}</h2>",
     "<h3>{}</h3>",
@@ -65,7 +66,7 @@ def label_pages(pages: DataFrame, source_pages: int = SOURCE_PAGES) -> DataFrame
 def labelled_versions(html: str, layouts: int) -> list[tuple[str, str]]:
     """That many ``layouts`` of a page's words, and the page itself if it marks its article, with their main texts."""
     blocks = leaf_blocks(html)
-    words = [word for block in blocks for word in block.text.split()]
+    words = [word for block in blocks for word in block.text.split() if word != "©"]
     composer = _Composer(words, random.Random(html))
     versions = [composer.page() for _ in range(layouts if words else 0)]
     marked = [text for text, _, element in blocks if "article" in element.tags and element.cues <= MAIN_CUES]
@@ -76,15 +77,16 @@ class _Composer:
     """Sets random runs of ``words`` into the parts that pages commonly have."""
 
     def __init__(self, words: list[str], chance: random.Random):
-        self._words, self._chance, self._texts = words, chance, 0
+        self._words, self._chance = words, chance
 
     def page(self) -> tuple[str, str]:
         chance = self._chance
         title = self._text(3, 12)
-        texts = [self._text(2, chance.choice([8, 40, 120])) for _ in range(chance.choice([1, 2, 4, 8, 14]))]
+        texts = [self._text(1, most) for most in chance.choices([2, 8, 40, 80, 120], k=chance.choice([1, 2, 4, 8, 14]))]
         usual = chance.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>"])
-        body = [(usual if chance.random() < 0.8 else chance.choice(_BLOCK_FRAMES)).format(self._inline(t)) for t in texts]
-        for inset in self._parts(["advert", "form", "menu", "notice", "sidebar"], 0.15, always_marked=True):
+        frames = [usual if chance.random() < 0.8 else chance.choice(_BLOCK_FRAMES) for _ in texts]
+        body = [frame.format(self._inline(text)) for frame, text in zip(frames, texts)]
+        for inset in self._parts(["advert", "form", "menu", "notice", "sidebar"], 0.25, always_marked=True):
             body.insert(chance.randint(0, len(body)), inset)
         heading = chance.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
         article = [
@@ -124,13 +126,11 @@ class _Composer:
         frames = [f'<{tag} class="{chance.choice(CUE_WORDS[kind].split())}">{{}}</{tag}>' for tag in ("div", "section")]
         frames += [f"<{_TAGS[kind]}>{{}}</{_TAGS[kind]}>"] * 2 if kind in _TAGS else frames[:1]
         is_marked = always_marked or chance.random() < (0.95 if kind == "comment" else 0.75)
-        return (chance.choice(frames) if is_marked else "<div>{}</div>").format(inner)
+        return chance.choice(frames if is_marked else _PLAIN_FRAMES).format(inner)
 
     def _text(self, fewest: int, most: int) -> str:
-        """Random words after a running number, which keeps all texts of a page different."""
-        self._texts += 1
         words = self._chance.choices(self._words, k=self._chance.randint(fewest, most))
-        return " ".join([str(self._texts), *words])[: 12 * most].strip() + "." * (most > 12)
+        return " ".join(words)[: 12 * most].strip() + "." * (most > 12)
 
     def _inline(self, text: str) -> str:
         head, space, tail = escape(text).partition(" ")

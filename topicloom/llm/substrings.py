@@ -54,8 +54,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, ke
         return as_struct(n_words=words.counts, n_removed=removed, kept_text=kept_text)
 
     def result(found: Column) -> Column:
-        fields = per_text(cut, "n_words long, n_removed long, kept_text string", "text", found["starts"], found["stops"])
-        return fields.withField("spans", span_list(found))
+        schema = "n_words long, n_removed long, kept_text string"
+        return per_text(cut, schema, "text", found["starts"], found["stops"]).withField("spans", span_list(found))
 
     return with_findings(documents, _repeated_spans(documents, window), result)
 

@@ -165,8 +165,8 @@ class _Round:
             ranks, piece = equal.to_rows(shards.astype(np.uint64) << 32 | places), owners(counts)
             begin, end = runs(ranks.astype(np.uint32) != _UNIQUE, changes(piece))
             is_long = end - begin + self.width + self.offset > self.length
-            begin, sizes, row = begin[is_long], (end - begin)[is_long], piece[begin[is_long]]
-            return sub_pieces(pieces, row, begin - offsets_of(counts)[row], pack(ranks[ranges(begin, sizes)], sizes))
+            begin, end, row = begin[is_long], end[is_long], piece[begin[is_long]]
+            return sub_pieces(pieces, row, begin - offsets_of(counts)[row], arrays.excerpts(ranks, begin, end))
 
         return Question(records, shards, reranked)
 
