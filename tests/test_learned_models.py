@@ -174,4 +174,5 @@ def test_no_model_sees_a_copy_of_the_sentence_it_is_judged_on(spark, tmp_path):
 def test_the_number_of_labels_is_not_limited(spark):
     rows = spark.range(1500).selectExpr("0 AS fold", "string(id) AS label")
     examples = rows.select("*", features(rows.label, []))
-    assert classify(examples, materialize(train_classifier(examples))).where("predicted = label").count() == 1500
+    predicted = classify(examples.withColumn("fold", examples.fold + 1), materialize(train_classifier(examples)))
+    assert predicted.where("predicted = label").count() == 1500

@@ -58,7 +58,8 @@ def test_a_database_read_can_be_divided_by_conditions(spark, jdbc_reads):
 def test_jobs_take_a_database_as_their_source(spark, jdbc_reads):
     assert_rows(ingest.article_id_range(spark, DATABASE, lowest=1, highest=3), [(3, "t", "c")])
     assert_rows(ingest.topic_table_ingest(spark, DATABASE).select("id", "status"), [(3, "no_time"), (8, "stored")])
-    assert jdbc_reads == [("stories", ("id", 1, 3, 10)), ("news_topics", ("id", 2_720_000, 2_724_634, 10))]
+    bounds = "(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM news_topics) bounds"
+    assert jdbc_reads == [("stories", ("id", 1, 3, 10)), (bounds, None), ("news_topics", ("id", 3, 8, 10))]
 
 
 def test_a_database_does_not_print_its_account():
@@ -82,7 +83,7 @@ def test_the_date_window_ends_today_by_default(spark):
 
 def test_the_date_window_as_sql_text(spark, odd_tables):
     by_sql = run_sql(spark, date_window_sql("news_articles", "2018-07-15", 10), Locations(odd_tables))
-    assert_rows(by_sql, ingest.article_date_window(spark, odd_tables))
+    assert_rows(by_sql, ingest.article_date_window(spark, odd_tables, day="2018-07-15"))
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, configure):
