@@ -50,7 +50,7 @@ def test_a_trained_model_is_saved_and_expands_the_same_when_loaded(spark, odd_ta
 
     assert expected and all(corpus.count(word) >= 5 for word in trained.words)
     assert_rows(edges.select("layer", "src", "dst", "rank"), expected)
-    from_saved_model = Settings(Locations(odd_tables, f"{output}/model"), f"{output}/again")
+    from_saved_model = Settings(Locations(odd_tables, f"{output}/model"), f"{output}/again", "2018-07-15")
     assert_rows(topic_graph.run_job(spark, from_saved_model), edges)
 
 
