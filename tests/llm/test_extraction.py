@@ -27,6 +27,7 @@ LAYOUTS = {
         <div class="right-rail"><p>{OTHER}</p></div></div><div id="siteFooter">About us</div>""",
     "bare": f"""<div><ul>{LINKS}</ul></div><div><div><h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
         <div><h4>More</h4><ul>{LINKS}</ul></div></div><div>&copy; The Site</div>""",
+    "wrapped": f"""<form><nav>{LINKS}</nav><article><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</article></form>""",
     "table": f"""<table><tr><td><a href=/>Home</a><br><a href=/x>News</a><td><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}
         <tr><td>&copy; 1999 The Site</table>""",
 }

@@ -66,7 +66,7 @@ def leaf_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(html.removeprefix("\ufeff"))
     reader.close()
-    return reader.blocks
+    return _without_wrapper_cues(reader.blocks)
 
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
@@ -99,6 +99,17 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     ]
 
 
+def _without_wrapper_cues(blocks: list[Block]) -> list[Block]:
+    """A cue that wraps all the different parts of a page, as some sites' forms do, tells nothing about any."""
+    kinds = {block.element.cues for block in blocks}
+    wrappers = frozenset.intersection(*kinds) - MAIN_CUES if len(kinds) > 1 else frozenset()
+
+    def unwrapped(element: Element) -> Element:
+        return element._replace(cues=element.cues - wrappers, nearest_cues=element.nearest_cues - wrappers)
+
+    return [block._replace(element=unwrapped(block.element)) for block in blocks] if wrappers else blocks
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()

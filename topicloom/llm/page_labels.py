@@ -31,8 +31,6 @@ _ARTICLE_FRAMES = [
     '<div class="content">{}</div>',
     '<div id="main"><div class="article-body">{}</div></div>',
     '<section class="post">{}</section>',
-    "<table><tr><td>{}</td></tr></table>",
-    "<div>{}</div>",
 ]
 _PLAIN_FRAMES = ["<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"]
 _BLOCK_FRAMES = [
@@ -77,11 +75,13 @@ class _Composer:
     """Sets random runs of ``words`` into the parts that pages commonly have."""
 
     def __init__(self, words: list[str], chance: random.Random):
-        self._words, self._chance = words, chance
+        self._words, self._chance, self._marked_share = words, chance, 1.0
 
     def page(self) -> tuple[str, str]:
         chance = self._chance
-        title = self._text(3, 12)
+        # Sites that do not mark their article seldom mark anything else.
+        frames, self._marked_share = (_ARTICLE_FRAMES, 0.8) if chance.random() < 0.7 else (_PLAIN_FRAMES, 0.3)
+        article_frame, title = chance.choice(frames), self._text(3, 12)
         texts = [self._text(1, most) for most in chance.choices([2, 8, 40, 80, 120], k=chance.choice([1, 2, 4, 8, 14]))]
         usual = chance.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>"])
         frames = [usual if chance.random() < 0.8 else chance.choice(_BLOCK_FRAMES) for _ in texts]
@@ -94,7 +94,7 @@ class _Composer:
             chance.choice(["{}", "{}", "<div>{}</div>", '<div class="entry-content">{}</div>']).format("".join(body)),
             *self._parts(["footer", "comment"], 0.2, always_marked=True),
         ]
-        middle = chance.choice(_ARTICLE_FRAMES).format("".join(article)) + "".join(self._parts(["comment", "sidebar"]))
+        middle = article_frame.format("".join(article)) + "".join(self._parts(["comment", "sidebar"]))
         parts = [
             *self._parts(["notice", "header", "menu", "advert", "sidebar"]),
             chance.choice(["{}", "{}", "<div>{}</div>", '<div id="content">{}</div>']).format(middle),
@@ -120,12 +120,13 @@ class _Composer:
         elif kind == "header":
             inner = chance.choice([f"<h1>{escape(self._text(1, 3))}</h1>", ""]) + line
         elif kind == "footer":
-            inner = chance.choice(["&copy; ", f"<ul>{links}</ul>", ""]) + line
+            inner = chance.choice([f"<ul>{links}</ul>", line, ""]) + chance.choice(["&copy; ", "Copyright ", ""])
+            inner += escape(self._text(1, 8))
         else:
             inner = heading + line + f"<ul>{links}</ul>" * (kind == "sidebar")
         frames = [f'<{tag} class="{chance.choice(CUE_WORDS[kind].split())}">{{}}</{tag}>' for tag in ("div", "section")]
         frames += [f"<{_TAGS[kind]}>{{}}</{_TAGS[kind]}>"] * 2 if kind in _TAGS else frames[:1]
-        is_marked = always_marked or chance.random() < (0.95 if kind == "comment" else 0.75)
+        is_marked = always_marked or chance.random() < (0.95 if kind == "comment" else self._marked_share)
         return chance.choice(frames if is_marked else _PLAIN_FRAMES).format(inner)
 
     def _text(self, fewest: int, most: int) -> str:
