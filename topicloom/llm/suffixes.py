@@ -30,7 +30,7 @@ from topicloom.llm.frames import identified, per_text, sliced, with_findings
 from topicloom.llm.kernels import arrays
 from topicloom.llm.kernels.arrays import Grouping, byte_sizes, changes, owners, pack, ranges, runs, unpack
 from topicloom.llm.spans import PIECES, SPANS, flat_spans, merge_spans, span_list, sub_pieces, sub_spans
-from topicloom.runtime import Hold, lookup_table, scratch_tables, store
+from topicloom.runtime import Hold, scratch_tables, store
 
 _log = logging.getLogger(__name__)
 
@@ -119,7 +119,8 @@ def _candidates(documents: DataFrame, length: int, hold: Hold) -> tuple[DataFram
     for anchor_bytes in (round(_FIRST_ANCHOR_SHARE * length), length):
         shared = hold(shared_pieces(pieces, size, length, anchor_bytes))
         holders = shared.groupBy("text").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        marked = shared.join(lookup_table(holders.where("first_doc < last_doc"), hold), "text", "left").selectExpr(
+        copied = hold(holders.where("first_doc < last_doc")).hint("merge")
+        marked = shared.join(copied, "text", "left").selectExpr(
             "doc_id", "version", "start", "start + length(text) AS stop", "if(doc_id > first_doc, NULL, text) AS text"
         )
         marked, size = _measured(marked, hold)
