@@ -47,7 +47,7 @@ class Stored:
         Few rows are broadcast, so hot keys never meet in one task. Otherwise both sides get a plain
         shuffle, the shape in which adaptive execution splits oversized partitions.
         """
-        return _join_side(self.rows, self.is_small)
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -103,11 +103,6 @@ def fits_broadcast(scan: DataFrame) -> bool:
     return _is_within_limit(scan, scan.selectExpr(_byte_size(scan)).collect()[0][0])
 
 
-def sized_for_join(scan: DataFrame) -> DataFrame:
-    """Like ``lookup_table``, for a table that is stored already and so is cheap to measure."""
-    return _join_side(scan, fits_broadcast(scan))
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Hold]:
     """Give a function that holds frames as Parquet in a new folder of the scratch space, removed afterwards.
@@ -185,10 +180,6 @@ def _is_within_limit(frame: DataFrame, size: int) -> bool:
     return size <= limit
 
 
-def _join_side(rows: DataFrame, is_small: bool) -> DataFrame:
-    return F.broadcast(rows) if is_small else rows.hint("merge")
-
-
 def _byte_size(frame: DataFrame) -> str:
     """The SQL aggregate for the bytes that the rows of ``frame`` take."""
     row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
