@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.comparing import assert_rows
 from tests.llm import brute_force, made_up
@@ -38,7 +41,27 @@ def test_odd_rows_and_a_hot_line_in_many_spellings(spark, as_if_large):
     assert_rows(cleaned(spark, documents), brute_force.repeated_lines(documents, blocks_of, lines.MIN_SIMILARITY))
 
 
-def test_most_lines_with_a_typo_share_a_block(sample_documents):
-    forms = [" ".join(brute_force.alphanumeric_words(text))[:300] for _, text in sample_documents if len(text) > 400]
-    typos = [(blocks_of(form), blocks_of(f"{form[:99]}q{form[100:]}")) for form in forms[:300]]
-    assert np.mean([any(map(bytes.__eq__, *pair)) for pair in typos]) >= 0.85
+def with_typo(form):
+    return f"{form[: len(form) // 3]}q{form[len(form) // 3 + 1 :]}"
+
+
+def with_other_word(form):
+    words = form.split()
+    return " ".join([*words[: len(words) // 2], "quux", *words[len(words) // 2 + 1 :]])
+
+
+@pytest.mark.parametrize(
+    ("length", "edit", "share"),
+    [(60, with_typo, 0.75), (100, with_typo, 0.93), (300, with_typo, 0.99), (300, with_other_word, 0.93)],
+)
+def test_most_edited_lines_share_a_block(sample_documents, length, edit, share):
+    forms = [" ".join(brute_force.alphanumeric_words(text))[:length] for _, text in sample_documents if len(text) > 400]
+    pairs = [(blocks_of(form), blocks_of(edit(form))) for form in forms[:300]]
+    assert np.mean([any(map(bytes.__eq__, *pair)) for pair in pairs]) >= share
+
+
+def test_unrelated_lines_of_the_same_few_syllables_seldom_share_a_block():
+    forms = pa.array([made_up.prose(seed, 4 + seed % 150) for seed in range(3000)])
+    by_place = SIMHASH(forms).reshape(len(forms), lines.BLOCKS, -1).swapaxes(0, 1)
+    meetings = sum(len(forms) - len(np.unique(blocks, axis=0)) for blocks in by_place)
+    assert meetings / math.comb(len(forms), 2) < 1e-5

@@ -1,4 +1,10 @@
-"""SimHash of texts over their distinct byte grams (Charikar, "Similarity Estimation Techniques", 2002)."""
+"""SimHash of texts over their distinct byte grams (Charikar, "Similarity Estimation Techniques", 2002).
+
+Every gram votes on every bit, and the sign of the sum is the bit. With votes of similar size, changing a share ``s`` of
+the grams flips about ``sqrt(2 s) / pi`` of the bits, so one typo in a short line spoils most blocks. Here the sizes are
+heavy-tailed (Li, Samorodnitsky and Hopcroft, "Sign Cauchy Projections", 2013): a few grams, different ones for each
+bit, outvote the rest, and only about ``s`` of the bits flip. Unrelated texts still differ in about half.
+"""
 
 from __future__ import annotations
 
@@ -14,14 +20,18 @@ _GRAM_BITS = 20
 _PATTERNS = 256
 # A text's number and a gram's hash share 32 bits, which sort twice as fast as 64.
 _TEXTS_AT_ONCE = 1 << 32 - _GRAM_BITS
+# Sums of votes stay below 2^24, so single precision adds them exactly, in any order.
+_LOUDEST_VOTE = (1 << 15) - 1
 
 
 class SimHasher:
-    """Fingerprints of ``size`` bytes. Two differ in a bit with the angle between their gram sets, divided by pi."""
+    """Fingerprints of ``size`` bytes. The more grams two texts share, the fewer bits they differ in."""
 
     def __init__(self, size: int):
-        # Odd whole numbers: sums of them are exact in any order and seldom tie at zero.
-        self._votes = (salts(_PATTERNS * size).view(np.int8) | 1).reshape(_PATTERNS, 8 * size)
+        # Each bit puts the patterns in an order of its own, along which their votes halve, down to 1.
+        draws = salts(_PATTERNS * 8 * size).reshape(_PATTERNS, 8 * size)
+        loudness = _LOUDEST_VOTE >> np.minimum(draws.argsort(axis=0), _LOUDEST_VOTE.bit_length()) | 1
+        self._votes = np.where(draws & 1, loudness, -loudness).astype(np.int16)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """One row of bytes for each text."""
