@@ -50,6 +50,16 @@ def test_the_edit_limit_is_exact(first, second):
     assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.tuples(st.integers(0, 250), st.integers(0, 60), st.text("ka ", max_size=60)), max_size=4))
+def test_aligning_at_landmarks_keeps_the_edit_limit_exact(edits):
+    line = edited = made_up.prose(1, 20) * 2
+    for at, removed, inserted in edits:
+        edited = edited[:at] + inserted + edited[at + removed :]
+    distance = brute_force.edit_distance(line, edited)
+    assert within_edits(line, edited, distance) and not within_edits(line, edited, distance - 1)
+
+
 def test_very_long_lines_are_compared_too():
     line = made_up.prose(1, 100_000)
     assert within_edits(line, made_up.edited(line, 300, 1), len(line) // 10)

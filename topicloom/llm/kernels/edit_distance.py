@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -11,8 +12,8 @@ import pyarrow as pa
 from topicloom.llm.kernels.words import decoded
 
 _CHECK_EVERY = 16
-_LONG_TEXT = 2048
-_LANDMARK = 24
+_LANDMARK = 12
+_STRETCH = 48
 
 
 class EditMatcher:
@@ -34,8 +35,7 @@ class EditMatcher:
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one text into the other."""
     first, second = _differing_parts(first, second)
-    longest = max(len(first), len(second))
-    if longest <= limit or (longest > _LONG_TEXT and _edits_suffice(first, second, limit)):
+    if max(len(first), len(second)) <= limit or _edits_suffice(first, second, limit):
         return True
     return _distance(first, second, limit) <= limit
 
@@ -47,17 +47,30 @@ def _differing_parts(first: str, second: str) -> tuple[str, str]:
 
 
 def _edits_suffice(first: str, second: str, limit: int) -> bool:
-    """Align long texts stretch by stretch between landmarks that both have. Success proves them close."""
-    done_first = done_second = 0
-    for at in range(_LONG_TEXT // 4, len(first) - _LANDMARK, _LONG_TEXT // 4):
-        expected = done_second + at - done_first
-        found = second.find(first[at : at + _LANDMARK], expected - _LONG_TEXT // 4, expected + _LONG_TEXT)
-        if found >= 0:
-            limit -= _distance(*_differing_parts(first[done_first:at], second[done_second:found]), limit)
-            if limit < 0:
-                return False
-            done_first, done_second = at, found
-    return done_first > 0 and _distance(first[done_first:], second[done_second:], limit) <= limit
+    """Align texts stretch by stretch between landmarks that both have. Success proves them close.
+
+    A landmark is sought the further off the longer ago the last one was found, so a chance match leads little astray.
+    """
+    cuts = [(0, 0)]
+    for at in range(_STRETCH, len(first) - _LANDMARK, _STRETCH):
+        done_first, done_second = cuts[-1]
+        expected, landmark = done_second + at - done_first, first[at : at + _LANDMARK]
+        if second.startswith(landmark, expected):
+            cuts.append((at, expected))
+        elif (found := second.find(landmark, done_second, expected + at - done_first)) >= 0:
+            cuts.append((at, found))
+    if len(cuts) == 1:
+        return False
+    cuts.append((len(first), len(second)))
+    stretches = ((first[start[0] : stop[0]], second[start[1] : stop[1]]) for start, stop in pairwise(cuts))
+    differing = [_differing_parts(one, other) for one, other in stretches if one != other]
+    # Writing each differing part anew is one way to edit; exact distances lower that bound only as far as needed.
+    edits = sum(max(map(len, parts)) for parts in differing)
+    for parts in differing:
+        if edits <= limit:
+            break
+        edits += _distance(*parts, limit) - max(map(len, parts))
+    return edits <= limit
 
 
 def _distance(first: str, second: str, limit: int) -> int:
