@@ -126,19 +126,21 @@ def edit_distance(first, second):
     return row[-1]
 
 
-def repeated_lines(documents, blocks_of, similarity):
-    """Per document: its id, removed lines and kept text. ``blocks_of`` gives the SimHash blocks of a normal form."""
-    first_place, buckets = {}, defaultdict(list)
+def are_similar(first, second, similarity):
+    limit = (1 - Fraction(str(similarity))) * max(len(first), len(second))
+    # Each character that one text has more often than the other takes an edit.
+    one, other = Counter(first), Counter(second)
+    return max((one - other).total(), (other - one).total()) <= limit and edit_distance(first, second) <= limit
+
+
+def repeated_lines(documents, similarity):
+    """Per document: its id, removed lines and kept text, from comparing all pairs of lines."""
+    first_place = {}
     for doc_id, text in sorted({row for row in documents if None not in row}):
         for at, line in enumerate(text.split("\n")):
             if form := " ".join(alphanumeric_words(line)):
                 first_place.setdefault(form, (doc_id, at, form))
-    for form in first_place:
-        for bucket in enumerate(blocks_of(form)):
-            buckets[bucket].append(form)
-    mates = {pair for forms in buckets.values() for pair in combinations(forms, 2)}
-    slack = 1 - Fraction(str(similarity))
-    links = [(first_place[a], first_place[b]) for a, b in mates if edit_distance(a, b) <= slack * max(len(a), len(b))]
+    links = [(first_place[a], first_place[b]) for a, b in combinations(first_place, 2) if are_similar(a, b, similarity)]
     keepers = set(smallest_reachable(first_place.values(), links).values())
     for doc_id, text in documents:
         if doc_id is None or text is None:

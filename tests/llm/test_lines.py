@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import math
+import random
+from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +12,8 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm import brute_force, made_up
 from topicloom.llm import lines
+from topicloom.llm.exchange import BLOCK_BYTES_KEY
+from topicloom.llm.kernels import pieces
 from topicloom.llm.kernels.simhash import SimHasher
 
 SIMHASH = SimHasher(lines.BLOCKS * lines.BLOCK_BYTES)
@@ -38,7 +43,45 @@ def test_odd_rows_and_a_hot_line_in_many_spellings(spark, as_if_large):
     misspelt = [hot[:at] + "q" * (at % 12) + hot[at:] for at in range(60)]
     spellings = [(100 + at, f"{made_up.prose(at, 6)}\n{line}\n{hot}") for at, line in enumerate(misspelt)]
     documents = [row for row in made_up.odd_documents() if row[0] != 28] + spellings
-    assert_rows(cleaned(spark, documents), brute_force.repeated_lines(documents, blocks_of, lines.MIN_SIMILARITY))
+    assert_rows(cleaned(spark, documents), brute_force.repeated_lines(documents, lines.MIN_SIMILARITY))
+
+
+def with_edits_all_over(form, edits, chance):
+    # Deliberately corrupted text, made up for the test.
+    for edit in reversed(range(edits)):
+        at = (2 * edit + 1) * len(form) // (2 * edits)
+        form = form[:at] + chance.choice(["", "y", f"y{form[at]}"]) + form[at + 1 :]
+    return form
+
+
+@pytest.mark.parametrize("block_bytes", [100, 4 << 20])
+def test_lines_at_the_threshold_go_as_when_all_pairs_are_compared(spark, configure, block_bytes):
+    configure({BLOCK_BYTES_KEY: str(block_bytes)})
+    chance, forms = random.Random(0), []
+    for seed, length in enumerate([9, 10, 19, 20, 33, 60, 100, 150, 420] * 2):
+        form = made_up.prose(seed, length)[: length - 1] + "x"
+        forms += [form, *(with_edits_all_over(form, length // 10 + more, chance) for more in (0, 1))]
+    documents = list(enumerate(forms))
+    expected = list(brute_force.repeated_lines(documents, lines.MIN_SIMILARITY))
+    assert 16 <= sum(len(removed) for _, removed, _ in expected) < 36
+    assert_rows(cleaned(spark, documents), expected)
+
+
+@pytest.mark.parametrize("similarity", ["0.3", "0.75", "0.9"])
+@pytest.mark.parametrize("length", [10, 21, 50])
+def test_pieces_leave_out_no_similar_pair(monkeypatch, length, similarity):
+    monkeypatch.setattr(pieces, "_CHARACTERS_AT_ONCE", 100)
+    monkeypatch.setattr(pieces, "_MATCHES_AT_ONCE", 20)
+    chance = random.Random(length)
+    texts = ["".join(chance.choices("ay山", k=length)), "y" * length]
+    while len(texts) < 30:
+        texts.append(with_edits_all_over(chance.choice(texts), chance.randint(1, length // 10 + 1), chance))
+    numbers = np.arange(len(texts))
+    groups = np.minimum(numbers, 20)
+    found = set(pieces.PieceIndex(texts, groups, numbers, Fraction(similarity)).candidates(numbers))
+    apart = [(a, b) for a, b in permutations(numbers, 2) if groups[a] != groups[b] and len(texts[a]) <= len(texts[b])]
+    similar = {(a, b) for a, b in apart if brute_force.are_similar(texts[a], texts[b], similarity)}
+    assert similar and similar <= found <= set(apart)
 
 
 def with_typo(form):

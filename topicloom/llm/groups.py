@@ -48,12 +48,18 @@ class Likeness:
 
 
 def first_of_groups(
-    occurrences: DataFrame, likeness: Likeness, fetch: Callable[[DataFrame], DataFrame], hold: Hold
+    occurrences: DataFrame,
+    likeness: Likeness,
+    fetch: Callable[[DataFrame], DataFrame],
+    hold: Hold,
+    further_links: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Each ``digest`` whose group has several ``occurrences``, with the group's ``first`` place.
 
     An occurrence has a ``place`` (a struct that orders it), a ``digest`` and a ``sketch``. ``fetch`` turns rows of
     ``id`` and ``place`` into rows of ``id`` and ``text``; it is only asked for items that share a bucket.
+    ``further_links`` gets the ``place`` and ``root`` (the group so far) of all items, and returns the links
+    between roots (``src``, ``dst``) that the sketches missed.
     """
     items = store(
         occurrences.groupBy("digest")
@@ -65,6 +71,10 @@ def first_of_groups(
     wanted = hold(items.rows.join(lookup_table(_clusters(items, likeness, hold), hold), "id"))
     texts = fetch(wanted.select("id", "place")).dropDuplicates(["id"])
     stars = _connect(hold(wanted.select("id", "clusters", "sketch").join(texts, "id")), likeness, hold)
+    if further_links:
+        rooted = items.rows.join(_roots(stars, hold), "id", "left")
+        missed = further_links(rooted.selectExpr("place", "coalesce(root, id) AS root"))
+        stars = component_stars(missed.union(stars))
     members = hold(
         items.rows.join(_roots(stars, hold), "id", "left")
         .where("copies > 1 OR root IS NOT NULL")

@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.llm.frames import identified, per_text, sliced, with_findings
+from topicloom.llm.edit_join import similar_links
+from topicloom.llm.frames import identified, per_text, sliced, with_fields, with_findings
 from topicloom.llm.groups import Likeness, first_of_groups
 from topicloom.llm.kernels.arrays import as_struct, byte_sizes, digests, pack
 from topicloom.llm.kernels.edit_distance import EditMatcher
 from topicloom.llm.kernels.simhash import SimHasher
-from topicloom.llm.kernels.words import ALPHANUMERIC, Words, as_bytes
+from topicloom.llm.kernels.words import ALPHANUMERIC, Words, as_bytes, decoded
 from topicloom.runtime import lookup_table, scratch_tables, store
 
 MIN_SIMILARITY = 0.9
@@ -34,10 +35,11 @@ def remove_repeated_lines(
     """``documents`` with ``n_lines``, the numbers (from 0) of the ``removed_lines`` and the ``kept_text``.
 
     Lines are compared in normal form: A-Z in lower case, and one space for each run of ASCII punctuation and white
-    space. Two are linked if their SimHashes agree in one of ``blocks`` blocks and their edit similarity, tested
-    exactly, is ``min_similarity`` or more. By the pigeonhole principle, SimHashes that differ in fewer bits than
-    there are blocks always agree in one; others do the more often the closer they are. Of each connected group,
-    the first line of the smallest ``doc_id`` stays, as written, and all other occurrences go with their line end.
+    space. Any two whose edit similarity is ``min_similarity`` or more are linked. Of each connected group, the first
+    line of the smallest ``doc_id`` stays, as written, and all other occurrences go with their line end.
+
+    Lines whose SimHashes agree in one of ``blocks`` blocks are tested first, which connects large groups of close
+    copies cheaply. An exact join then finds all other links, so ``blocks`` and ``block_bytes`` never change the result.
 
     Lines without letters or digits always stay. A null text has no lines and stays null. Rows without an id
     neither lose lines nor make others lose any. Repeated rows get the same result; different texts under one id
@@ -63,8 +65,13 @@ def remove_repeated_lines(
                 .selectExpr("inline(zip_with(ids, numbers, (id, at) -> named_struct('id', id, 'text', lines[at])))")
             )
 
+        def further_links(items: DataFrame) -> DataFrame:
+            texts = fetch(items.selectExpr("root AS id", "place")).withColumnRenamed("id", "root")
+            forms = with_fields(texts, per_text(_measured_forms, "text string, length long", "text"))
+            return similar_links(forms, exact, hold)
+
         lines = hold(_fingerprints(identified(documents), SimHasher(blocks * block_bytes)))
-        firsts = lookup_table(first_of_groups(lines, likeness, fetch, hold), hold)
+        firsts = lookup_table(first_of_groups(lines, likeness, fetch, hold, further_links), hold)
         findings = store(
             lines.join(firsts, "digest")
             .where("place != first")
@@ -84,6 +91,11 @@ def normal_forms(lines: pa.Array) -> pa.Array:
     return Words(lines, ALPHANUMERIC).single_spaced()
 
 
+def _measured_forms(lines: pa.Array) -> pa.Array:
+    forms = normal_forms(lines)
+    return as_struct(text=forms, length=np.array([len(form) for form in decoded(forms)], np.int64))
+
+
 def _fingerprints(texts: DataFrame, simhash: SimHasher) -> DataFrame:
     """The ``place``, ``digest`` and ``sketch`` (the SimHash) of every line that has a normal form."""
 
