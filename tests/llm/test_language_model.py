@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_rows
 from tests.llm import brute_force, made_up
 from topicloom.llm import jobs, language_model
-from topicloom.llm.kernels.maxent import Network, Tokens
+from topicloom.llm.kernels.maxent import CLASSES, FIRST_SHAPE, SECTIONS, Network, WordTree
 from topicloom.llm.language_model import train_language_model
 
 
@@ -22,9 +22,29 @@ def test_odd_rows_are_counted_exactly_and_get_a_probability(spark, as_if_large):
     assert_rows(counted, brute_force.unigram_scores(documents, documents[::2]))
     assert all(-math.inf < row.score < 0 for row in rows)
 
-    outcomes = np.flatnonzero(model.arrays[1])
-    first_words = Tokens(outcomes.astype(np.uint64), outcomes, np.ones(len(outcomes), np.int64))
-    assert (10 ** Network(*model.arrays).log10_chances(first_words, outcomes)).sum() == pytest.approx(1, abs=1e-4)
+    leaves = np.arange(model.tree.bounds[-1])
+    first_words = Network(model.tree, model.table).log10_chances(leaves, np.ones_like(leaves))
+    assert (10**first_words).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_word_of_a_large_shape_has_weights_and_the_chances_add_up():
+    tree = WordTree(np.array([0, FIRST_SHAPE, FIRST_SHAPE]), np.array([900.5, 7.5, 1.5]), np.array([1, 500, 60_000]))
+    leaves, table = np.arange(60_501), np.random.default_rng(0).random((SECTIONS << 8, CLASSES + 1), np.float32)
+    blank, trained = (10 ** Network(tree, table * by).log10_chances(leaves, np.ones_like(leaves)) for by in (0, 1))
+    assert np.allclose(blank * tree.masses(leaves).sum(), tree.masses(leaves), rtol=1e-4)
+    assert trained.sum() == pytest.approx(1, abs=1e-4) and len(np.unique(trained)) > 50_000
+
+
+def test_rare_words_of_one_shape_are_predicted_and_told_apart_as_context(spark):
+    common = " ".join(f"common{number}" for number in range(FIRST_SHAPE + 50))
+
+    def text(shift):
+        return " ".join(f"rare{kind} and rarer{(kind + shift) % 20}" for kind in range(20))
+
+    model = train_language_model(made_up.frame(spark, list(enumerate([common] * 150 + [text(0)] * 100))))
+    pairs = [(0, text(0)), (1, text(1)), (2, "rare3 and rarer3"), (3, "rare4 and rarer3")]
+    scores = dict(model.score(made_up.frame(spark, pairs)).select("doc_id", "score").collect())
+    assert scores[0] > scores[1] + 20 and scores[2] > scores[3] + 1
 
 
 def test_updates_of_many_tasks_teach_what_only_a_skip_feature_sees(spark, monkeypatch):

@@ -1,9 +1,10 @@
 """A maximum-entropy language model with hashed features and a class-factored softmax.
 
 After Goodman, "Classes for Fast Maximum Entropy Training" (2001), and Mikolov et al., "Strategies for Training Large
-Scale Neural Network Language Models" (2011). The model predicts an *outcome*: first its class, then its place in
-the class. A frequent word is an outcome of its own. Other words share one by their shape, and divide its probability
-by their counts, so the work per token does not depend on the size of the vocabulary.
+Scale Neural Network Language Models" (2011). Every word is a *leaf* of a tree of classes, and every step towards it is
+a softmax that depends on the context. Two steps choose an *outcome*, which is a frequent word or the shape of others.
+Below a shape, classes by frequency go on for as many levels as its words need, so the work per token grows only with
+the logarithm of the vocabulary.
 """
 
 from __future__ import annotations
@@ -14,27 +15,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from topicloom.functions.batches import offsets_of, positions_in
-from topicloom.llm.kernels.arrays import GOLDEN, mix
+from topicloom.functions.batches import offsets_of
+from topicloom.llm.kernels.arrays import GOLDEN, Grouping, mix
 from topicloom.llm.kernels.words import LOWER_CASE, Words
 
 CLASSES = 32
 OUTCOMES = CLASSES * CLASSES
 SHAPES = 256
+FIRST_SHAPE = OUTCOMES - SHAPES
 
 # What each feature looks at: the word or the outcome so many tokens back. Three are n-grams, the last skips.
 FEATURES = (
     (("outcome", 1),),
     (("word", 1),),
-    (("outcome", 1), ("outcome", 2)),
-    (("outcome", 2),),
+    (("word", 1), ("word", 2)),
+    (("word", 2),),
 )
+# Each feature has buckets for the first step, for the second, and for all further ones.
+_STAGES = 3
+SECTIONS = _STAGES * len(FEATURES)
 
-# The token that ends every text; it also stands for whatever precedes a text's start.
+# The token that ends every text.
 _END = 0
 _ENDINGS = np.array([1 * (chr(byte) in ".!?") + 2 * (chr(byte) in ",;:") + 3 * (byte > 127) for byte in range(256)])
 _TOKENS_PER_STEP = 2048
 _ONES = np.ones(CLASSES, np.float32)
+# Where the classes of a shape begin among its words. Frequent words get short paths; the last class takes all the rest.
+_SHAPE_EDGES = np.append(offsets_of(CLASSES ** (np.arange(CLASSES - 1) // 8)), np.iinfo(np.int64).max)
 
 
 class Tokens(NamedTuple):
@@ -54,76 +61,122 @@ def tokenize(texts: pa.Array | pa.ChunkedArray) -> Tokens:
     return Tokens(np.insert(words.hashes(), ends, _END), np.insert(shapes, ends, 0), words.counts + 1)
 
 
+class Level(NamedTuple):
+    """The ``tokens`` that get this far, each at one of the ``nodes``; ``names`` and ``biases`` have a row per node."""
+
+    tokens: np.ndarray
+    nodes: np.ndarray
+    choices: np.ndarray
+    names: np.ndarray
+    biases: np.ndarray
+
+
+class WordTree:
+    """The classes of a vocabulary in which so many ``words`` have each pair of ``outcomes`` and smoothed ``masses``.
+
+    Leaves are numbered by outcome, and within it by falling mass. Words of equal mass are held as one run, so the
+    tree grows with the square root of the corpus at most.
+    """
+
+    def __init__(self, outcomes: np.ndarray, masses: np.ndarray, words: np.ndarray):
+        order = np.lexsort((-masses, outcomes))
+        self._starts = offsets_of(words[order]).astype(np.float64)
+        self._totals = np.append(0, np.cumsum((masses * words)[order]))
+        self.bounds = self._starts[np.searchsorted(outcomes[order], np.arange(OUTCOMES + 1))].astype(np.int64)
+
+    def masses(self, leaves: np.ndarray) -> np.ndarray:
+        """The smoothed count of each leaf."""
+        return self._masses_between(np.column_stack([leaves, leaves + 1]))[:, 0]
+
+    def last_of(self, shapes: np.ndarray) -> np.ndarray:
+        """The lightest leaf of each shape."""
+        return self.bounds[FIRST_SHAPE + shapes + 1] - 1
+
+    def outcomes(self, leaves: np.ndarray) -> np.ndarray:
+        """The outcome of each leaf."""
+        return np.searchsorted(self.bounds, leaves, "right") - 1
+
+    def levels(self, leaves: np.ndarray, outcomes: np.ndarray) -> Iterator[Level]:
+        """The steps from the root down to all ``leaves``."""
+        tokens, (classes, places) = np.arange(len(leaves)), np.divmod(outcomes, CLASSES)
+        edges = np.arange(CLASSES + 1)
+        yield self._level(tokens, np.zeros_like(classes), classes, self.bounds[None, ::CLASSES])
+        yield self._level(tokens, classes, places, self.bounds[CLASSES * edges[:-1, None] + edges])
+        start, size, at_shape = self.bounds[outcomes], np.diff(self.bounds)[outcomes], True
+        while len(going := np.flatnonzero(size > 1)):
+            tokens, start, size = tokens[going], start[going], size[going]
+            equal = Grouping(start)
+            nodes, first = equal.to_rows(np.arange(len(equal.starts))), equal.order[equal.starts]
+            if at_shape:
+                spans, choices = _SHAPE_EDGES, np.searchsorted(_SHAPE_EDGES, leaves[tokens] - start, "right") - 1
+            else:
+                width = np.where(size > CLASSES, np.maximum(-(-size // CLASSES), CLASSES), 1)
+                spans, choices = width[first, None] * edges, (leaves[tokens] - start) // width
+            children = start[first, None] + np.minimum(spans, size[first, None])
+            yield self._level(tokens, nodes, choices, children)
+            start, at_shape = children[nodes, choices], False
+            size = children[nodes, choices + 1] - start
+
+    def _masses_between(self, edges: np.ndarray) -> np.ndarray:
+        return np.diff(np.interp(edges, self._starts, self._totals))
+
+    def _level(self, tokens: np.ndarray, nodes: np.ndarray, choices: np.ndarray, children: np.ndarray) -> Level:
+        names = mix(children[:, 0].astype(np.uint64) * GOLDEN + children[:, -1].astype(np.uint64))
+        return Level(tokens, nodes, choices, names, self._masses_between(children).astype(np.float32))
+
+
 class Network:
     """The weights, and the steps that train them and score with them.
 
-    ``frequent`` lists the hashes of the words that are outcomes, most frequent first; the shapes follow them.
-    ``masses`` has the smoothed count of every outcome. Their logarithms are fixed biases, so zero weights give the
-    unigram model. ``table`` has a row for each hash bucket: a weight per class, or per place in a class, and last
-    the sum of the row's squared gradients, which sets its step size as in AdaGrad.
+    The odds of a class are biased by its mass in the ``tree``, so zero weights give the unigram model. ``table`` has a
+    row for each hash bucket: a weight per child of a node, and last the sum of the row's squared gradients, which sets
+    its step size as in AdaGrad. Texts are given as the ``leaves`` of their tokens, and the ``counts`` of those.
     """
 
-    def __init__(self, frequent: np.ndarray, masses: np.ndarray, table: np.ndarray):
-        self._frequent = pa.array(frequent, pa.uint64())
-        self.masses = masses
-        by_class = masses.reshape(CLASSES, CLASSES)
-        with np.errstate(divide="ignore"):
-            self._class_bias = np.log(by_class.sum(axis=1) / masses.sum()).astype(np.float32)
-            self._place_bias = np.log(by_class / np.maximum(by_class.sum(axis=1), 0.5)[:, None]).astype(np.float32)
+    def __init__(self, tree: WordTree, table: np.ndarray):
+        self._tree = tree
         self.weights, self.squares = table[:, :-1].copy(), table[:, -1].copy()
 
-    @staticmethod
-    def blank_table(bucket_bits: int) -> np.ndarray:
-        """The table of an untrained model in which each feature and softmax has ``2 ** bucket_bits`` buckets."""
-        return np.zeros((2 * len(FEATURES) << bucket_bits, CLASSES + 1), np.float32)
-
-    def outcomes(self, tokens: Tokens) -> np.ndarray:
-        """The outcome of each token."""
-        rank = positions_in(tokens.hashes, self._frequent)
-        return np.where(rank >= 0, rank, OUTCOMES - SHAPES + tokens.shapes)
-
-    def learn(self, tokens: Tokens, rate: float) -> None:
-        """One pass of gradient descent over ``tokens``, in small batches that are spread over all of their texts."""
-        outcomes = self.outcomes(tokens)
-        rows, steps = self._rows(tokens, outcomes), len(outcomes) // _TOKENS_PER_STEP + 1
-        for step in range(steps):
-            for active, errors, right in self._softmaxes(rows[:, :, step::steps], outcomes[step::steps]):
-                errors[np.arange(len(right)), right] -= 1
-                self._descend(active, errors, rate)
-
-    def log10_chances(self, tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's outcome, given the tokens before it."""
-        rows, result = self._rows(tokens, outcomes), np.zeros(len(outcomes))
-        for start in range(0, len(outcomes), _TOKENS_PER_STEP):
-            part = slice(start, start + _TOKENS_PER_STEP)
-            for _, chances, right in self._softmaxes(rows[:, :, part], outcomes[part]):
-                result[part] += np.log10(chances[np.arange(len(right)), right])
+    def learn(self, leaves: np.ndarray, counts: np.ndarray, rate: float) -> None:
+        """One pass of gradient descent over some texts, in small batches that are spread over all of them."""
+        for level, rows in self._levels(leaves, counts):
+            steps = len(level.tokens) // _TOKENS_PER_STEP + 1
+            for step in range(steps):
+                part = slice(step, None, steps)
+                errors = self._softmax(level, rows, part)
+                errors[np.arange(len(errors)), level.choices[part]] -= 1
+                self._descend(rows[:, part], errors, rate)
+
+    def log10_chances(self, leaves: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token, given the tokens before it."""
+        result = np.zeros(len(leaves))
+        for level, rows in self._levels(leaves, counts):
+            for start in range(0, len(level.tokens), _TOKENS_PER_STEP):
+                part = slice(start, start + _TOKENS_PER_STEP)
+                chances = self._softmax(level, rows, part)
+                result[level.tokens[part]] += np.log10(chances[np.arange(len(chances)), level.choices[part]])
         return result
 
-    def _rows(self, tokens: Tokens, outcomes: np.ndarray) -> np.ndarray:
-        """The active row of the table for each softmax, feature and token."""
-        seen, starts = {"word": tokens.hashes, "outcome": outcomes.astype(np.uint64) + 1}, offsets_of(tokens.counts)
-        position = np.arange(starts[-1]) - np.repeat(starts[:-1], tokens.counts)
-        buckets = len(self.weights) // (2 * len(FEATURES))
-        of_class = mix((outcomes // CLASSES).astype(np.uint64))
-        rows = np.empty((2, len(FEATURES), len(outcomes)), np.int32)
-        for number, feature in enumerate(FEATURES):
-            context = np.zeros(len(outcomes), np.uint64)
+    def _levels(self, leaves: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Level, np.ndarray]]:
+        """Each level of the tree, with the active row of the table for each feature and token."""
+        outcomes, buckets = self._tree.outcomes(leaves), len(self.weights) // SECTIONS
+        seen = {"word": mix(leaves.astype(np.uint64) + 1), "outcome": mix(outcomes.astype(np.uint64) + 1)}
+        position = np.arange(len(leaves)) - np.repeat(offsets_of(counts)[:-1], counts)
+        contexts = np.zeros((len(FEATURES), len(leaves)), np.uint64)
+        for context, feature in zip(contexts, FEATURES):
             for kind, back in feature:
-                context = (context + np.where(position >= back, np.roll(seen[kind], back), _END)) * GOLDEN
-            for level, hashed in enumerate((context, context + of_class)):
-                rows[level, number] = ((hashed >> 32) * buckets >> 32) + (2 * number + level) * buckets
-        return rows
-
-    def _softmaxes(self, rows: np.ndarray, outcomes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For the class and then the place: the active rows, the probabilities and the right answers."""
-        classes, places = np.divmod(outcomes, CLASSES)
-        for active, bias, right in ((rows[0], self._class_bias, classes), (rows[1], self._place_bias[classes], places)):
-            odds = self.weights.take(active, axis=0).sum(axis=0).clip(-20, 20)
-            odds += bias
-            np.exp(odds, out=odds)
-            odds /= (odds @ _ONES)[:, None]
-            yield active, odds, right
+                context[:] = (context + np.where(position >= back, np.roll(seen[kind], back), 0)) * GOLDEN
+        for depth, level in enumerate(self._tree.levels(leaves, outcomes)):
+            hashed = contexts.take(level.tokens, axis=1) + level.names[level.nodes]
+            sections = _STAGES * np.arange(len(FEATURES))[:, None] + min(depth, _STAGES - 1)
+            yield level, ((hashed >> 32) * buckets >> 32).view(np.int64) + sections * buckets
+
+    def _softmax(self, level: Level, rows: np.ndarray, part: slice) -> np.ndarray:
+        odds = self.weights.take(rows[:, part], axis=0).sum(axis=0).clip(-20, 20)
+        np.exp(odds, out=odds)
+        odds *= level.biases.take(level.nodes[part], axis=0)
+        odds /= (odds @ _ONES)[:, None]
+        return odds
 
     def _descend(self, active: np.ndarray, errors: np.ndarray, rate: float) -> None:
         sizes = np.square(errors) @ _ONES

@@ -1,36 +1,37 @@
 """Scoring texts with a hashed maximum-entropy language model that is trained on the corpus itself.
 
 The vocabulary grows with the corpus, so it stays a table, in which blocks of text look up their own words. The
-weights have a size that is fixed beforehand, so they are broadcast. In each round of training, every task descends
-along the gradients of its own texts, and the tasks' updates are averaged on the cluster.
+hashed weights grow only with the square root of the corpus, so they are broadcast. In each round of training, every
+task descends along the gradients of its own texts, and the tasks' updates are averaged on the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import offsets_of, positions_in
+from topicloom.functions.batches import divide, offsets_of, positions_in
 from topicloom.llm.exchange import Question, consult, in_blocks, parts_for, shard_column, shard_of
 from topicloom.llm.frames import sliced, with_findings
-from topicloom.llm.kernels.arrays import Grouping, pack, unpack
-from topicloom.llm.kernels.maxent import CLASSES, OUTCOMES, SHAPES, Network, tokenize
-from topicloom.runtime import parallelism, store
+from topicloom.llm.kernels.arrays import Grouping, byte_sizes, pack, unpack
+from topicloom.llm.kernels.maxent import CLASSES, FIRST_SHAPE, SECTIONS, SHAPES, Network, WordTree, tokenize
+from topicloom.operators.ranking import number_rows, top_overall
+from topicloom.runtime import parallelism, scratch_tables, store
 
-BUCKET_BITS = 14
 ROUNDS = 3
 LEARNING_RATE = 0.5
 
-# The weights of this many buckets take 70 MB.
-_MAX_BUCKET_BITS = 16
+_FEWEST_BUCKETS = 1 << 14
 _SMOOTHING = 0.5
 _COUNTING_BYTES = 4 << 20
 _TOKENS_PER_TASK = 8_000_000
+_TOKENS_AT_ONCE = 100_000
 _ROWS_PER_UPDATE = 1024
 _UPDATES_PER_MERGE = 128
 # A row's change of weights, and the squared gradients behind it, by which it counts in the average.
@@ -41,12 +42,13 @@ _SCORES = "doc_id long, version long, n_tokens long, n_known long, base_score do
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` (``word`` as a hash, ``count``), its totals, and the arrays of a ``Network``."""
+    """The ``vocabulary`` (``word`` as a hash, ``count``, ``leaf``), its totals, and the parts of a ``Network``."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
-    arrays: tuple[np.ndarray, np.ndarray, np.ndarray]
+    tree: WordTree
+    table: np.ndarray
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``documents`` with ``n_tokens``, ``n_known`` of them, and the log10 probability ``score`` of the ``text``.
@@ -56,38 +58,23 @@ class LanguageModel:
         whole text, also if its id is null or repeated.
         """
         spark, total = documents.sparkSession, self.n_tokens + _SMOOTHING * (self.n_types + 1)
-        texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-        size = texts.selectExpr("sum(8 + coalesce(octet_length(text), 0))").first()[0] or 0
-        shards, arrays = parts_for(spark, size // 4 + 8 * self.n_types), spark.sparkContext.broadcast(self.arrays)
-
-        def ask(rows: pa.Table) -> Question:
-            tokens = tokenize(rows["text"])
-            words = Grouping(tokens.hashes)
-
-            def scores(word_counts: np.ndarray) -> pa.Table:
-                network, counts = Network(*arrays.value), words.to_rows(word_counts)
-                outcomes, own = network.outcomes(tokens), np.log10(counts + _SMOOTHING)
-                chances = network.log10_chances(tokens, outcomes) + own - np.log10(network.masses[outcomes])
-                starts = offsets_of(tokens.counts)[:-1]
-                return pa.table(
-                    {
-                        "doc_id": rows["doc_id"],
-                        "version": rows["version"],
-                        "n_tokens": tokens.counts,
-                        "n_known": np.add.reduceat(counts > 0, starts),
-                        "base_score": np.add.reduceat(own - np.log10(total), starts),
-                        "score": np.add.reduceat(chances, starts),
-                    }
-                )
-
-            return Question(words.keys[0], shard_of(words.keys[0], shards), scores)
-
-        def look_up(words: np.ndarray, known: pa.Table) -> np.ndarray:
-            return np.append(known["count"].to_numpy(), 0)[positions_in(words, known["word"].combine_chunks())]
-
-        known = self.vocabulary.select("word", "count", shard_column("word", shards).alias("shard"))
-        blocks = in_blocks(texts, size, "doc_id", "version")
-        scored = consult(blocks, ask, look_up, record=np.int64, reply=np.int64, schema=_SCORES, known=known)
+        shared = spark.sparkContext.broadcast((self.tree, self.table))
+
+        def scores(rows: pa.Table, leaves: np.ndarray, counts: np.ndarray) -> pa.Table:
+            (tree, table), words, starts = shared.value, Grouping(leaves), offsets_of(counts)[:-1]
+            masses = words.to_rows(tree.masses(words.keys[0]))
+            return pa.table(
+                {
+                    "doc_id": rows["doc_id"],
+                    "version": rows["version"],
+                    "n_tokens": counts,
+                    "n_known": np.add.reduceat(masses > _SMOOTHING, starts),
+                    "base_score": np.add.reduceat(np.log10(masses) - np.log10(total), starts),
+                    "score": np.add.reduceat(Network(tree, table).log10_chances(leaves, counts), starts),
+                }
+            )
+
+        scored = _from_leaves(documents, self.vocabulary, self.tree, scores, _SCORES)
 
         def result(found: Column) -> Column:
             return found.dropFields("doc_id", "version")
@@ -96,24 +83,33 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, *, bucket_bits: int = BUCKET_BITS, rounds: int = ROUNDS, rate: float = LEARNING_RATE
+    documents: DataFrame, *, bucket_bits: int | None = None, rounds: int = ROUNDS, rate: float = LEARNING_RATE
 ) -> LanguageModel:
     """Count all tokens of ``documents``, and train on each of them once, a share in each of several ``rounds``.
 
     Tokens are the runs of characters other than ASCII white space, with A-Z in lower case, and one end for each
     text. Repeated rows count again. Without any document, the model spreads its probability evenly over unknown words.
+
+    Each feature has ``2 ** bucket_bits`` buckets for each stage of the softmax; by default four times the square root
+    of the number of tokens, and 16,384 at least.
     """
-    if not 7 <= bucket_bits <= _MAX_BUCKET_BITS:
-        raise ValueError(f"bucket_bits must be from 7 to {_MAX_BUCKET_BITS}")
-    vocabulary = store(_vocabulary(documents), tokens="coalesce(sum(count), 0)", types="count(*)")
-    frequent, masses = _outcomes(vocabulary.rows)
-    table = Network.blank_table(bucket_bits)
-    tasks = max(parallelism(documents.sparkSession), vocabulary.totals["tokens"] // (rounds * _TOKENS_PER_TASK))
-    for turn in range(rounds):
-        share = documents.where(f"pmod(xxhash64(doc_id), {rounds}) = {turn}").select("text").coalesce(tasks)
-        table = _train_round(share, tasks, (frequent, masses, table), rate)
-    totals = vocabulary.totals
-    return LanguageModel(vocabulary.rows, totals["tokens"], totals["types"], (frequent, masses, table))
+    if bucket_bits is not None and bucket_bits < 7:
+        raise ValueError("bucket_bits must be 7 or more")
+
+    def packed(rows: pa.Table, leaves: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return pa.table({"doc_id": rows["doc_id"], "leaves": pack(leaves, counts)})
+
+    with scratch_tables(documents.sparkSession) as hold:
+        counted = store(_vocabulary(documents), hold, tokens="coalesce(sum(count), 0)", types="count(*)")
+        n_tokens, (vocabulary, tree) = counted.totals["tokens"], _as_tree(counted.rows)
+        buckets = max(4 * isqrt(n_tokens), _FEWEST_BUCKETS) if bucket_bits is None else 1 << bucket_bits
+        table = np.zeros((-(-SECTIONS * buckets // _ROWS_PER_UPDATE) * _ROWS_PER_UPDATE, CLASSES + 1), np.float32)
+        texts = hold(_from_leaves(documents, vocabulary, tree, packed, "doc_id long, leaves binary"))
+        tasks = max(parallelism(documents.sparkSession), n_tokens // (rounds * _TOKENS_PER_TASK))
+        for turn in range(rounds):
+            share = texts.where(f"pmod(xxhash64(doc_id), {rounds}) = {turn}").select("leaves").repartition(tasks)
+            _train_round(share, tasks, tree, table, rate)
+    return LanguageModel(vocabulary, n_tokens, counted.totals["types"], tree, table)
 
 
 def _vocabulary(documents: DataFrame) -> DataFrame:
@@ -128,31 +124,62 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
 
 
-def _outcomes(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words that are outcomes of their own, and the smoothed count of every outcome, with one unknown per shape."""
-    smoothed = vocabulary.withColumn("mass", F.col("count") + _SMOOTHING)
-    top = smoothed.orderBy(F.desc("count"), "word").limit(OUTCOMES - SHAPES).collect()
-    masses = np.zeros(OUTCOMES)
-    of_shapes = masses[-SHAPES:]
-    of_shapes += _SMOOTHING
-    for shape, mass in smoothed.groupBy("shape").sum("mass").collect():
-        of_shapes[shape] += mass
-    for rank, word in enumerate(top):
-        masses[rank] = word.mass
-        of_shapes[word.shape] -= word.mass
-    return np.array([word.word for word in top], np.int64).view(np.uint64), masses
+def _as_tree(counted: DataFrame) -> tuple[DataFrame, WordTree]:
+    """Each ``word`` with its ``count`` and ``leaf``, and the tree, in which a shape's last leaf is its unknown word."""
+    frequent = top_overall(counted, [F.desc("count"), F.col("word")], FIRST_SHAPE).select("word", "rank")
+    placed = counted.join(F.broadcast(frequent), "word", "left").selectExpr(
+        "word", "count", f"coalesce(rank - 1, {FIRST_SHAPE} + shape) AS outcome"
+    )
+    numbered = number_rows(placed.withColumn("rarity", -F.col("count")), ["outcome", "rarity", "word"], "number").rows
+    runs = numbered.groupBy("outcome", "count").agg(F.count("*").alias("words")).toArrow()
+    tree = WordTree(
+        np.append(runs["outcome"].to_numpy(), FIRST_SHAPE + np.arange(SHAPES)),
+        np.append(runs["count"].to_numpy(), np.zeros(SHAPES)) + _SMOOTHING,
+        np.append(runs["words"].to_numpy(), np.ones(SHAPES, np.int64)),
+    )
+    return numbered.selectExpr("word", "count", f"number + greatest(outcome - {FIRST_SHAPE}, 0) AS leaf"), tree
+
+
+def _from_leaves(
+    documents: DataFrame, vocabulary: DataFrame, tree: WordTree, conclude: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """What ``conclude`` makes of each block's rows, the leaves of their tokens, and the number of those per row."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    size = texts.selectExpr("sum(8 + coalesce(octet_length(text), 0))").first()[0] or 0
+    shards = parts_for(documents.sparkSession, size // 4 + 8 * tree.bounds.item(-1))
+    unknown = tree.last_of(np.arange(SHAPES))
+
+    def ask(rows: pa.Table) -> Question:
+        tokens = tokenize(rows["text"])
+        words = Grouping(tokens.hashes)
+
+        def with_leaves(found: np.ndarray) -> pa.Table:
+            leaves = words.to_rows(found)
+            return conclude(rows, np.where(leaves >= 0, leaves, unknown[tokens.shapes]), tokens.counts)
+
+        return Question(words.keys[0], shard_of(words.keys[0], shards), with_leaves)
+
+    def look_up(words: np.ndarray, known: pa.Table) -> np.ndarray:
+        return np.append(known["leaf"].to_numpy(), -1)[positions_in(words, known["word"].combine_chunks())]
+
+    known = vocabulary.select("word", "leaf", shard_column("word", shards).alias("shard"))
+    blocks = in_blocks(texts, size, "doc_id", "version")
+    return consult(blocks, ask, look_up, record=np.int64, reply=np.int64, schema=schema, known=known)
 
 
-def _train_round(texts: DataFrame, tasks: int, arrays: tuple[np.ndarray, ...], rate: float) -> np.ndarray:
-    """The table after up to ``tasks`` tasks have trained on ``texts`` side by side."""
-    shared = texts.sparkSession.sparkContext.broadcast(arrays)
+def _train_round(texts: DataFrame, tasks: int, tree: WordTree, table: np.ndarray, rate: float) -> None:
+    """Add to ``table`` what up to ``tasks`` tasks learn from ``texts`` side by side."""
+    shared = texts.sparkSession.sparkContext.broadcast((tree, table))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, start = Network(*shared.value), shared.value[-1]
-        for batch in sliced(batches):
-            network.learn(tokenize(batch["text"]), rate)
+        for batch in batches:
+            counts = byte_sizes(batch["leaves"]) // np.dtype(np.int64).itemsize
+            for part in divide(counts, _TOKENS_AT_ONCE):
+                network.learn(unpack(batch["leaves"][part], np.int64), counts[part], rate)
+        network.weights -= start[:, :-1]
         updates = np.empty(len(start), _UPDATE)
-        updates["change"], updates["evidence"] = network.weights - start[:, :-1], network.squares - start[:, -1]
+        updates["change"], updates["evidence"] = network.weights, network.squares - start[:, -1]
         updates = updates.reshape(-1, _ROWS_PER_UPDATE)
         parts = np.flatnonzero(updates["evidence"].any(axis=1))
         yield pa.record_batch({"part": parts, "update": pack(updates[parts], np.full(len(parts), _ROWS_PER_UPDATE))})
@@ -161,12 +188,11 @@ def _train_round(texts: DataFrame, tasks: int, arrays: tuple[np.ndarray, ...], r
     while tasks > 1:
         merges = updates.selectExpr("part", f"task DIV {_UPDATES_PER_MERGE} AS task", "update").groupBy("part", "task")
         updates, tasks = merges.applyInArrow(_averaged, _UPDATES), -(-tasks // _UPDATES_PER_MERGE)
-    merged, table = updates.toArrow(), arrays[-1].copy()
+    merged = updates.toArrow()
     shared.destroy()
-    update = unpack(merged["update"], _UPDATE)
-    changes = np.column_stack([update["change"], update["evidence"]]).reshape(-1, _ROWS_PER_UPDATE, CLASSES + 1)
-    table.reshape(-1, _ROWS_PER_UPDATE, CLASSES + 1)[merged["part"].to_numpy()] += changes
-    return table
+    parts = table.reshape(-1, _ROWS_PER_UPDATE, CLASSES + 1)
+    for part, update in zip(merged["part"].to_numpy(), unpack(merged["update"], _UPDATE).reshape(-1, _ROWS_PER_UPDATE)):
+        parts[part] += np.column_stack([update["change"], update["evidence"]])
 
 
 def _averaged(rows: pa.Table) -> pa.Table:
