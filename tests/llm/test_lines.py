@@ -108,3 +108,9 @@ def test_unrelated_lines_of_the_same_few_syllables_seldom_share_a_block():
     by_place = SIMHASH(forms).reshape(len(forms), lines.BLOCKS, -1).swapaxes(0, 1)
     meetings = sum(len(forms) - len(np.unique(blocks, axis=0)) for blocks in by_place)
     assert meetings / math.comb(len(forms), 2) < 1e-5
+
+
+def test_repetitive_lines_of_other_letters_are_told_apart_without_a_search(monkeypatch):
+    monkeypatch.setattr(pieces.PieceIndex, "_keeps_halves", lambda *_: True)
+    texts, numbers = ["ab " * 200 + "cd " * 200, "ab " * 200 + "ef " * 200], np.arange(2)
+    assert not list(pieces.PieceIndex(texts, numbers, numbers, Fraction("0.9")).candidates(numbers))
