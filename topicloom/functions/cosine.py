@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from topicloom.functions.batches import as_lists, contiguous, from_matrix, pair_keys, positions_in, to_matrix
+from topicloom.functions.batches import as_lists, contiguous, from_matrix, offsets_of, pair_keys, positions_in, to_matrix
 
 # Cosines are compared after rounding to six decimals, so that summation order cannot decide a rank.
 _MILLION = 1_000_000
@@ -35,8 +35,13 @@ def word_block(vectors: pa.Table | pa.RecordBatch) -> WordBlock:
     return contiguous(vectors["word"]), unit_rows(vectors["vector"])
 
 
-def nearest_in_block(queries: pa.RecordBatch, block: WordBlock, rounded: bool = True) -> Iterator[pa.RecordBatch]:
-    """For each query (``src``, ``vector``, ``k``, ``excluded``), its ``k`` nearest words of the block."""
+def nearest_in_block(
+    queries: pa.RecordBatch, block: WordBlock, rounded: bool = True, least: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """For each query (``src``, ``vector``, ``k``, ``excluded``), its ``k`` nearest words of the block.
+
+    Words that can neither reach a query's ``least`` cosine nor tie with it may be left out.
+    """
     words, matrix = block
     banned_rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
     banned_words = positions_in(queries["excluded"].flatten(), words)
@@ -44,7 +49,10 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock, rounded: bool =
         wanted = queries["k"].to_numpy()[offset : offset + len(vectors)]
         banned = (banned_rows >= offset) & (banned_rows < offset + len(vectors)) & (banned_words >= 0)
         rough[banned_rows[banned] - offset, banned_words[banned]] = -np.inf
-        rows, columns, cosines = _contenders(vectors, matrix, rough, _reached_by(rough, wanted.max()))
+        needed = _reached_by(rough, wanted.max())
+        if least is not None:
+            needed = np.maximum(needed, least[offset : offset + len(vectors), None], dtype=np.float32)
+        rows, columns, cosines = _contenders(vectors, matrix, rough, needed)
 
         # Contenders come ordered by query and word, so a stable sort leaves ties to the smaller word.
         if rounded:
@@ -65,6 +73,33 @@ def nearest_in_block(queries: pa.RecordBatch, block: WordBlock, rounded: bool =
         )
 
 
+class NearestSoFar:
+    """The nearest words of ``queries`` in the blocks met so far. A query also has the ``least`` cosine of use to it."""
+
+    def __init__(self, queries: pa.RecordBatch, rounded: bool = True):
+        self._sources, self._least, self._rounded = queries["src"], np.array(queries["least"]), rounded
+        numbers = pa.array(np.arange(len(queries)))
+        self._queries = queries.select(["vector", "k", "excluded"]).append_column("src", numbers)
+        self._best: list[pa.RecordBatch] = []
+
+    def meet(self, rows: np.ndarray, block: WordBlock) -> None:
+        """Let the words of ``block`` compete for the lists of the queries in ``rows``."""
+        found = nearest_in_block(self._queries.take(rows), block, self._rounded, self._least[rows])
+        links = pa.concat_batches([*self._best, *found])
+        cosines = links["similarity"].to_numpy()
+        score = np.rint(cosines * _MILLION).astype(np.int64) if self._rounded else cosines
+        order = [("src", "ascending"), ("score", "descending"), ("dst", "ascending")]
+        links = links.append_column("score", pa.array(score)).sort_by(order).drop_columns("score")
+        query, wanted = links["src"].to_numpy(), links["k"].to_numpy()
+        rank = (np.arange(1, len(query) + 1) - offsets_of(np.bincount(query))[query]).astype(np.int32)
+        np.maximum.at(self._least, query[rank == wanted], links["similarity"].to_numpy()[rank == wanted])
+        self._best = [_with_column(links, "rank", pa.array(rank)).filter(rank <= wanted)]
+
+    def links(self) -> list[pa.RecordBatch]:
+        """The lists, in the columns of ``nearest_in_block``."""
+        return [_with_column(links, "src", self._sources.take(links["src"])) for links in self._best]
+
+
 def nearest_to_members(wanted: pa.RecordBatch, block: WordBlock, rounded: bool = True) -> Iterator[pa.RecordBatch]:
     """For each row (``src``, ``k``) that names a word of the block, that word's ``k`` nearest others."""
     words, matrix = block
@@ -96,6 +131,10 @@ def pairs_in_block(queries: pa.RecordBatch, block: WordBlock, threshold: float)
         yield pairs.filter(pc.and_(is_first, qualifies))
 
 
+def _with_column(rows: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    return rows.set_column(rows.schema.get_field_index(name), name, values)
+
+
 def _rough_cosines(queries: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """A few queries at a time: the first one's row, their unit vectors and their cosines with all words."""
     single = matrix.astype(np.float32)

@@ -7,8 +7,8 @@ with a zero vector is 0.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicloom.functions.cosine import WordBlock, nearest_in_block, nearest_to_members, pairs_in_block, word_block
+from topicloom.functions.cosine import (
+    NearestSoFar,
+    WordBlock,
+    nearest_in_block,
+    nearest_to_members,
+    pairs_in_block,
+    word_block,
+)
 from topicloom.operators.cells import Cells
 from topicloom.operators.ranking import best_first, top_per_group
+from topicloom.operators.sweep import Sweep, Visit
 from topicloom.runtime import fits_broadcast, lookup_table, materialize, parallelism, spread, store
 
 Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
@@ -26,6 +34,8 @@ Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
 _PAIR_COLUMNS = "dst string, similarity double"
 _NEAREST_COLUMNS = f"{_PAIR_COLUMNS}, rank int, k int"
 _LINK = ["src", "dst", "rank", "similarity"]
+# A list of this many words takes about as much memory as its query does.
+_WORDS_PER_QUERY = 32
 
 
 class Tile(NamedTuple):
@@ -66,7 +76,8 @@ class ExactSearch(NeighborSearch):
 
     A model within the broadcast limit is sent to the queries. Otherwise up to a tile's worth of queries
     are sent to the model, which stays where it lies. If both are large, the model is divided into cells
-    of similar words, and a query is shuffled only to the cells that could hold one of its answers.
+    of similar words, and a query is compared only with the cells that could hold one of its answers.
+    That may be all of them, so the cells come to the queries, which are not shuffled once for each.
 
     Unless ``rounded``, words are ranked by their cosine as computed, so it never rises with the rank.
     """
@@ -82,9 +93,11 @@ class ExactSearch(NeighborSearch):
         if self._block is not None:
             compare = partial(nearest_in_block, rounded=self._rounded)
             return self._scan_queries(queries, compare, _NEAREST_COLUMNS).select(_LINK)
-        stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)")
+        load = f"coalesce(sum(1L + k DIV {_WORDS_PER_QUERY}), 0)"
+        stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)", load=load)
         is_few = stored.is_small and stored.totals["count"] <= self._tile.queries
-        lists = self._scan_model(stored.rows) if is_few else self._visit_cells(stored.rows)
+        parties = min(stored.totals["load"] // self._tile.queries, stored.totals["count"]) + 1
+        lists = self._scan_model(stored.rows) if is_few else self._visit_cells(stored.rows, parties)
         return _best_of(lists, stored.totals["longest"], self._rounded)
 
     def nearest_words(self, words: DataFrame, k: int | str) -> DataFrame:
@@ -118,21 +131,32 @@ class ExactSearch(NeighborSearch):
             self._cells = Cells(self.vectors, 2 * self.vectors.count() // self._tile.words + 1)
         return self._cells
 
-    def _visit_cells(self, queries: DataFrame) -> DataFrame:
-        """Answer each query from its closest cell, and then from the others that could better that answer."""
-        cells, compare = self.cells(), partial(nearest_in_block, rounded=self._rounded)
-
-        def answers(visits: DataFrame) -> DataFrame:
-            asking = visits.select(*queries.columns, "cell")
-            return _compare_in_tiles(asking, cells.words, compare, _NEAREST_COLUMNS, self._tile)
+    @cached_property
+    def _sweep(self) -> Sweep:
+        return Sweep(self.cells().words, self._tile.words)
 
-        homed = materialize(queries.withColumn("home", F.explode(cells.closest(0, 1))))
-        first = materialize(answers(homed.withColumnRenamed("home", "cell")))
+    def _visit_cells(self, queries: DataFrame, parties: int) -> DataFrame:
+        """Answer each query from its closest cell, and then from the others that could better that answer."""
+        cells, rounded = self.cells(), self._rounded
+
+        def improve(visits: Iterable[Visit]) -> Iterator[pa.RecordBatch]:
+            lists: dict[int, NearestSoFar] = {}
+            for visit in visits:
+                if visit.party not in lists:
+                    lists[visit.party] = NearestSoFar(visit.queries, rounded)
+                lists[visit.party].meet(visit.rows, visit.block)
+            return (links for own in lists.values() for links in own.links())
+
+        homed = materialize(queries.withColumn("cell", F.explode(cells.closest(0, 1))))
+        compare = partial(nearest_in_block, rounded=rounded)
+        first = materialize(_compare_in_tiles(homed, cells.words, compare, _NEAREST_COLUMNS, self._tile))
         last_places = first.where("rank = k").groupBy("src").agg(F.max("similarity").alias("least"))
-        further = homed.join(last_places, "src", "left").withColumn(
-            "cell", F.explode(cells.within_reach(F.coalesce("least", F.lit(-1.0))))
+        further = (
+            homed.join(last_places, "src", "left")
+            .withColumn("least", F.coalesce("least", F.lit(-1.0)))
+            .withColumn("cells", F.array_remove(cells.within_reach(F.col("least")), F.col("cell")))
         )
-        return first.union(answers(further.where("cell != home")))
+        return first.union(self._sweep.run(further, parties, improve, _result_schema(queries, _NEAREST_COLUMNS)))
 
     def _scan_queries(self, queries: DataFrame, compare: Comparison, columns: str) -> DataFrame:
         """Compare each batch of ``queries`` with the broadcast model."""
