@@ -30,9 +30,6 @@ from topicloom.runtime import store
 # What the editors' report says when a text has no new word at all ("none").
 NOTHING_NEW = "无"
 
-# Grams are counted in large batches, as a gram leaves a batch only once however often it occurs there.
-_COUNTING_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class NewWordCriteria:
@@ -76,11 +73,12 @@ def discover_words(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria
 
     Gives ``word``, ``occurrences``, ``cohesion``, ``freedom`` and ``score``. A first pass only counts.
     Surroundings are far more varied, so a second pass gathers them just for the remaining candidates.
+    Counting takes far more memory than the text, so tasks count small slices and Spark adds those up.
     """
     texts, max_length = readable_texts(texts.select("text")), criteria.max_length
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_batches(batches, _COUNTING_BYTES):
+        for _, text in text_batches(batches):
             yield from count_grams(text, max_length)
 
     counts = texts.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("occurrences"))
@@ -88,7 +86,7 @@ def discover_words(texts: DataFrame, known: DataFrame, criteria: NewWordCriteria
     sieve = Sieve(candidates.rows.select("gram"), candidates.totals["count"])
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_batches(batches, _COUNTING_BYTES):
+        for _, text in text_batches(batches):
             yield from count_surroundings(text, max_length, sieve.passes)
 
     freedom = _freedom(texts.mapInArrow(surround, "gram long, side int, symbol int, seen long")).drop("occurrences")
