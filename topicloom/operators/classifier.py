@@ -7,7 +7,7 @@ each cue is taken as independent evidence for the ``label``. The model is a tabl
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,35 +51,66 @@ def train_classifier(examples: DataFrame) -> DataFrame:
     )
 
 
+class Votes:
+    """Some ``entries`` of a model: for each feature, the labels that it speaks for and with what weight."""
+
+    def __init__(self, entries: pa.Table):
+        self._keys, labels, self._weights = (contiguous(entries[name]) for name in ("key", "labels", "weights"))
+        # Weights are positive, so the null in front wins only where there is no evidence for any label.
+        self._choices = pa.concat_arrays([pa.nulls(1, pa.string()), labels.flatten().unique().sort()])
+        self._numbers = as_lists(labels.offsets.to_numpy(), positions_in(labels.values, self._choices))
+
+    def find(self, keys: pa.ListArray) -> np.ndarray:
+        """The entry for each of the ``keys``, laid end to end, or -1."""
+        return positions_in(keys.flatten(), self._keys).astype(np.int32)
+
+    def decide(self, entries: np.ndarray) -> pa.Array:
+        """The best label for each row of ``entries``."""
+        best, choices = np.zeros(len(entries), np.int64), len(self._choices)
+        for part in divide(np.full(len(entries), choices), _SCORES_AT_ONCE):
+            rows = entries[part]
+            places = pa.array(rows.ravel(), mask=rows.ravel() < 0)
+            voted = self._numbers.take(places)
+            cells = pc.list_parent_indices(voted).to_numpy() // rows.shape[1] * choices + voted.flatten().to_numpy()
+            scores = np.bincount(cells, self._weights.take(places).flatten().to_numpy(), len(rows) * choices)
+            best[part] = scores.reshape(len(rows), -1).argmax(axis=1)
+        return self._choices.take(best)
+
+
 def classify(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Replace each example's ``fold`` and ``features`` by the label ``predicted`` by that fold's stored model.
 
     The prediction is null only if that model saw no example at all.
     """
+
+    def decide(rows: pa.RecordBatch, votes: Votes) -> Iterator[pa.RecordBatch]:
+        predicted = votes.decide(votes.find(rows["keys"]).reshape(len(rows), -1))
+        yield rows.drop_columns("keys").append_column("predicted", predicted)
+
+    result = T.StructType([*examples.drop("fold", "features").schema, T.StructField("predicted", T.StringType())])
+    return map_with_votes(examples, model, decide, result)
+
+
+def map_with_votes(
+    rows: DataFrame,
+    model: DataFrame,
+    work: Callable[[pa.RecordBatch, Votes], Iterator[pa.RecordBatch]],
+    result: T.StructType,
+) -> DataFrame:
+    """Do ``work`` on batches of ``rows`` with the votes of the stored ``model`` on their ``features``.
+
+    ``fold`` and ``features`` arrive as ``keys``: one for each feature, and last one that every example has.
+    """
     weights = (
         model.groupBy(F.xxhash64("feature", "fold").alias("key"))
         .agg(F.expr("collect_list(struct(label, float(weight) AS weight)) AS votes"))
         .selectExpr("key", "votes.label AS labels", "votes.weight AS weights")
     )
 
-    def decide(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys, labels, votes = (contiguous(entries[name]) for name in ("key", "labels", "weights"))
-        # Weights are positive, so the null in front wins only where there is no evidence for any label.
-        choices = pa.concat_arrays([pa.nulls(1, pa.string()), labels.flatten().unique().sort()])
-        numbers = as_lists(labels.offsets.to_numpy(), positions_in(labels.values, choices))
-        for batch in batches:
-            for part in divide(np.full(len(batch), len(choices)), _SCORES_AT_ONCE):
-                rows = batch[part]
-                places = pc.index_in(rows["keys"].flatten(), value_set=keys)
-                voted = numbers.take(places)
-                example = pc.list_parent_indices(voted).to_numpy() // (len(places) // len(rows))
-                cells = example * len(choices) + voted.flatten().to_numpy()
-                scores = np.bincount(cells, votes.take(places).flatten().to_numpy(), len(rows) * len(choices))
-                best = scores.reshape(len(rows), -1).argmax(axis=1)
-                yield rows.drop_columns("keys").append_column("predicted", choices.take(best))
-
-    kept = examples.drop("fold", "features")
+    def work_on_all(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        votes = Votes(entries)
+        return (made for batch in batches if len(batch) for made in work(batch, votes))
+
     keys = f"transform(array_append(features, {_ALWAYS}L), feature -> xxhash64(feature, fold)) AS keys"
-    keyed = examples.selectExpr(*kept.columns, keys)
-    result = T.StructType([*kept.schema, T.StructField("predicted", T.StringType())])
-    return map_with_entries(keyed, F.col("keys"), materialize(weights), decide, result)
+    keyed = rows.selectExpr(*rows.drop("fold", "features").columns, keys)
+    return map_with_entries(keyed, F.col("keys"), materialize(weights), work_on_all, result)

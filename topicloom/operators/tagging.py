@@ -2,17 +2,36 @@
 
 A word's tag is predicted from its dictionary tag, from the word itself, from its first and last
 character if the dictionary lacks it, and from the dictionary tags of the words beside it.
+
+Texts are tagged in *packs*: rows that spell some whole texts in numbers, and list once each distinct word and each
+distinct pair of situations side by side. So running words are never sorted or shuffled one by one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from topicloom.functions.batches import as_lists, contiguous, divide, offsets_of
 from topicloom.functions.text import character_class
-from topicloom.operators.classifier import classify, features
+from topicloom.operators.blocks import map_with_entries
+from topicloom.operators.classifier import Votes, classify, features, map_with_votes
 from topicloom.operators.folds import UNSEEN, fold_of
-from topicloom.runtime import lookup_table
+from topicloom.runtime import lookup_table, materialize, parallelism, small_batches
+
+_PACK_WORDS = 200_000
+_PACKS_PER_TASK = 8
+# A running word has its place in the ``vocabulary``, the pair that it ends or -1, and the empty entries before it.
+_PACK = """lengths array<int>, tokens array<int>, ends array<int>, skipped array<int>,
+    vocabulary array<struct<word: string, listed: boolean, situation: string>>,
+    pairs array<struct<before: string, after: string>>"""
+_TERMS = "terms array<struct<position: int, start: int, word: string, tag: string>>"
 
 
 def labelled_examples(sentences: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
@@ -38,40 +57,125 @@ def tag_accuracy(tagged: DataFrame) -> DataFrame:
     )
 
 
-def tag_words(texts: DataFrame, key: str, dictionary: DataFrame, model: DataFrame) -> DataFrame:
-    """Tag segmented text: one row of ``position``, ``word`` and ``tag`` per non-empty entry of ``words``."""
-    words = texts.select(key, F.lit(UNSEEN).alias("fold"), F.posexplode("words").alias("place", "word"))
-    return classify(_examples(words, key, dictionary), model).selectExpr(key, "position", "word", "predicted AS tag")
+def tag_words(texts: DataFrame, key: str, dictionary: DataFrame, model: DataFrame, per_text: bool = False) -> DataFrame:
+    """Tag segmented text: one row of ``position``, ``word`` and ``tag`` per non-empty entry of ``words``.
+
+    With ``per_text``, each text stays one row, and its ``terms`` also have their ``start`` in characters, from 1.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch], entries: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in divide(pc.list_value_length(batch["words"]).to_numpy(), _PACK_WORDS):
+                yield _pack_texts(batch[part], entries)
+
+    def tag(packs: pa.RecordBatch, votes: Votes) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_tag_pack(packs[at : at + 1], votes), [key, "terms"]) for at in range(len(packs)))
+
+    def of_word(entry: Column) -> Column:
+        return F.slice(_features(entry["situation"], entry["word"], entry["listed"]), 1, 4)
+
+    def of_pair(pair: Column) -> Column:
+        before, after = pair["before"], pair["after"]
+        return F.array(_features(after, before=before)[4], _features(before, after=after)[5])
+
+    words = F.coalesce("words", F.array())
+    guessed = texts.select(F.col(key).alias("key"), words.alias("words"), F.transform(words, _guess).alias("guesses"))
+    keys = T.StructField("texts", T.ArrayType(texts.schema[key].dataType))
+    schema = T.StructType([keys, *T.StructType.fromDDL(_PACK)])
+    listed = materialize(dictionary.select("word", "tag"))
+    with small_batches(texts.sparkSession):
+        packs = materialize(map_with_entries(guessed, F.col("words"), listed, pack, schema))
+    # Python gets all the packs of a task in one batch, so tasks are kept small.
+    packs = packs.repartition(max(packs.count() // _PACKS_PER_TASK, parallelism(texts.sparkSession)), "texts")
+    hashed = F.flatten(F.concat(F.transform("vocabulary", of_word), F.transform("pairs", of_pair)))
+    asking = packs.withColumns({"fold": F.lit(UNSEEN), "features": hashed, "vocabulary": F.col("vocabulary.word")})
+    result = T.StructType([texts.schema[key], *T.StructType.fromDDL(_TERMS)])
+    tagged = map_with_votes(asking.drop("pairs"), model.where(F.col("fold") == UNSEEN), tag, result)
+    return tagged if per_text else tagged.selectExpr(key, "inline(terms)").drop("start")
+
+
+def term_lists(tagged: DataFrame) -> DataFrame:
+    """For each text that was ``tagged`` as one row, its words in order as ``terms``: ``start``, ``word``, ``tag``."""
+    return tagged.withColumn("terms", F.arrays_zip("terms.start", "terms.word", "terms.tag"))
+
+
+def _pack_texts(texts: pa.RecordBatch, dictionary: pa.Table) -> pa.RecordBatch:
+    entries = texts["words"].flatten()
+    kept = np.flatnonzero(pc.binary_length(entries).fill_null(0).to_numpy())
+    sizes = pc.list_value_length(texts["words"]).to_numpy()
+    text = np.repeat(np.arange(len(texts)), sizes)[kept]
+    lengths = np.bincount(text, minlength=len(texts))
+    place = np.arange(len(kept)) - offsets_of(lengths)[text]
+
+    words = entries.take(kept).dictionary_encode()
+    tokens, example = words.indices.to_numpy(), np.empty(len(words.dictionary), np.int64)
+    example[tokens] = kept
+    tags = contiguous(dictionary["tag"]).take(pc.index_in(words.dictionary, value_set=contiguous(dictionary["word"])))
+    situations = pc.coalesce(tags, texts["guesses"].flatten().take(example))
+
+    kinds, following = situations.dictionary_encode(), np.flatnonzero(place)
+    kind, names = kinds.indices.to_numpy().astype(np.int64)[tokens], kinds.dictionary
+    ends = np.full(len(kept), -1, np.int32)
+    pairs, ends[following] = np.unique(kind[following - 1] * len(names) + kind[following], return_inverse=True)
+    vocabulary = [words.dictionary, tags.is_valid(), situations]
+    pack = {
+        "texts": texts["key"],
+        "lengths": lengths.astype(np.int32),
+        "tokens": tokens,
+        "ends": ends,
+        "skipped": (kept - offsets_of(sizes)[text] - place).astype(np.int32),
+        "vocabulary": pa.StructArray.from_arrays(vocabulary, ["word", "listed", "situation"]),
+        "pairs": pa.StructArray.from_arrays([*map(names.take, np.divmod(pairs, len(names)))], ["before", "after"]),
+    }
+    return pa.record_batch({name: as_lists([0, len(values)], values) for name, values in pack.items()})
+
+
+def _tag_pack(pack: pa.RecordBatch, votes: Votes) -> list[pa.Array]:
+    """The keys of a pack's texts, and their terms."""
+    lengths, tokens, ends = (pack[name].flatten().to_numpy() for name in ("lengths", "tokens", "ends"))
+    vocabulary, entries = pack["vocabulary"].flatten(), votes.find(pack["keys"])
+    of_words, of_pairs, of_all = np.split(entries, [4 * len(vocabulary), -1])
+    before, after = np.append(of_pairs, np.int32([-1, -1])).reshape(-1, 2).T
+    cues = [of_words.reshape(-1, 4)[tokens], before[ends], after[np.roll(ends, -1)], of_all.repeat(len(tokens))]
+
+    words, offsets = vocabulary.take(tokens), offsets_of(lengths)
+    first, starts = np.repeat(offsets[:-1], lengths), offsets_of(pc.utf8_length(words).to_numpy())
+    terms = {
+        "position": (np.arange(len(tokens)) - first + pack["skipped"].flatten().to_numpy() + 1).astype(np.int32),
+        "start": (starts[:-1] - starts[first] + 1).astype(np.int32),
+        "word": words,
+        "tag": votes.decide(np.column_stack(cues)),
+    }
+    return [pack["texts"].flatten(), as_lists(offsets, pa.StructArray.from_arrays([*terms.values()], [*terms]))]
+
+
+def _guess(word: Column) -> Column:
+    """The situation of a word that the dictionary lacks."""
+    return F.concat(F.lit("?"), character_class(F.substring(word, 1, 1)), F.least(F.length(word), F.lit(4)))
 
 
-def term_lists(tagged: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each row of ``keys``, its ``tagged`` words in order as ``terms``: ``start`` (from 1), ``word``, ``tag``."""
-    so_far = F.sum(F.length("word")).over(Window.partitionBy(keys.columns).orderBy("position"))
-    term = F.struct((so_far - F.length("word") + 1).cast("int").alias("start"), "word", "tag")
-    in_order = F.sort_array(F.collect_list("term"))
-    lists = tagged.withColumn("term", term).groupBy(keys.columns).agg(in_order.alias("terms"))
-    return keys.join(lists, keys.columns, "left").withColumn("terms", F.coalesce("terms", F.array()))
+def _features(
+    situation: Column,
+    word: Column | None = None,
+    listed: Column | None = None,
+    before: Column | None = None,
+    after: Column | None = None,
+) -> Column:
+    """Six features: the situation, and within it the word, its first and last letter, and its two neighbours."""
+    word, before, after = (F.lit(cue).cast("string") for cue in (word, before, after))
+    letters = (F.when(~F.lit(listed).cast("boolean"), side(word, F.lit(1))) for side in (F.left, F.right))
+    return features(situation, [word, *letters, before, after])
 
 
 def _examples(words: DataFrame, key: str, dictionary: DataFrame) -> DataFrame:
     listed = lookup_table(dictionary.selectExpr("word", "tag AS listed_tag"))
+    sentence = Window.partitionBy(key).orderBy("place")
     situated = (
         words.where("word != ''")
         .join(listed, "word", "left")
-        .withColumn("shape", character_class(F.substring("word", 1, 1)))
-        .selectExpr(
-            "*",
-            "place + 1 AS position",
-            "listed_tag IS NOT NULL AS listed",
-            "coalesce(listed_tag, concat('?', shape, least(length(word), 4))) AS situation",
-        )
+        .selectExpr("*", "place + 1 AS position", "listed_tag IS NOT NULL AS listed")
+        .withColumn("situation", F.coalesce("listed_tag", _guess(F.col("word"))))
+        .withColumns({"before": F.lag("situation").over(sentence), "after": F.lead("situation").over(sentence)})
     )
-    sentence = Window.partitionBy(key).orderBy("place")
-    cues = {
-        "first_letter": F.expr("if(listed, NULL, left(word, 1))"),
-        "last_letter": F.expr("if(listed, NULL, right(word, 1))"),
-        "before": F.lag("situation").over(sentence),
-        "after": F.lead("situation").over(sentence),
-    }
-    hashed = features(F.col("situation"), [F.col("word"), *map(F.col, cues)])
-    return situated.withColumns(cues).select(*words.drop("place").columns, "position", "listed", hashed)
+    hashed = _features(*map(F.col, ["situation", "word", "listed", "before", "after"]))
+    return situated.select(*words.drop("place").columns, "position", "listed", hashed)

@@ -101,9 +101,8 @@ def article_name_index(
     learner, dictionary = BoundaryLearner(inputs.dictionary()), materialize(written_tags(inputs.dictionary_lines()))
     cut_model = write_table(learner.train(_sentences_in_folds(inputs)), f"{folder}/cut_model")
     tag_model = write_table(_tag_model(inputs, dictionary), f"{folder}/tag_model")
-    texts = inputs.article_texts("id")
-    tagged = tag_words(learner.cut(texts, cut_model), "id", dictionary, tag_model)
-    terms = write_table(term_lists(tagged, texts.select("id")), f"{folder}/terms")
+    tagged = tag_words(learner.cut(inputs.article_texts("id"), cut_model), "id", dictionary, tag_model, per_text=True)
+    terms = write_table(term_lists(tagged), f"{folder}/terms")
     names = terms.selectExpr("id", "inline(terms)").where(F.col("tag").isin(*tags))
     return write_table(names, f"{folder}/names")
 

@@ -25,6 +25,8 @@ BROADCAST_BYTES_KEY = "spark.topicloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _OBSERVATION_SECONDS = 2
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 2 << 20
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Computes a frame once into shared storage and returns the stored rows.
@@ -135,6 +137,13 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _short_lived.reset(before)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile hand Python about 2 MB of rows at a time. Spark's 10,000 rows are a lot if they are whole texts."""
+    with _setting(spark, _BATCH_BYTES_KEY, str(_SMALL_BATCH_BYTES)):
+        yield
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that keeps all cores busy, also on a cluster that grows only when it is given work."""
     cores = spark.sparkContext.defaultParallelism
