@@ -17,6 +17,8 @@ _BLOCK = 64
 _SHARED_NOISE = 32
 _NOISE_POWER = 0.75
 _MAX_STEP = 0.5
+# Wide working arrays are made for this many tokens at a time, never for a whole shard.
+_TOKENS_AT_ONCE = 1 << 16
 
 
 def descend(
@@ -41,40 +43,56 @@ def descend(
     if not len(tokens):
         return
     back, ahead = _reaches(texts, window, random)
-    shares = np.bincount(tokens) / len(tokens)
+    shares = tally(tokens, tokens.max() + 1) / len(tokens)
     noise_shares = shares**_NOISE_POWER / (shares**_NOISE_POWER).sum()
     partners = _partners(tokens, window, noise_shares, random)
-    biases = np.log(shares[partners] / (negatives * noise_shares[partners]), dtype=np.float32)
+    odds = np.divide(shares, negatives * noise_shares, out=np.ones_like(shares), where=shares > 0)
+    biases = np.log(odds, dtype=np.float32)
     targets = np.repeat(np.float32([1, -1]), [_BLOCK + 2 * window, _SHARED_NOISE])
     weights, places = _pair_weights(window, negatives), np.arange(_BLOCK)
 
     for block, rate in zip(random.permutation(len(partners)), np.linspace(*rates, len(partners)).tolist()):
-        others = partners[block]
+        others = partners[block].astype(np.intp)
         centres = others[window : window + _BLOCK]
-        centre_rows, other_rows = vectors.take(centres, axis=0), contexts.take(others, axis=0)
+        centre_rows, other_rows = vectors[centres], contexts[others]
         # tanh(x / 2) is the logistic function, stretched to run from -1 to 1.
-        error = targets - np.tanh(0.5 * (centre_rows @ other_rows.T + biases[block]))
+        error = targets - np.tanh(0.5 * (centre_rows @ other_rows.T + biases[others]))
         error *= weights[places, back[block], ahead[block]]
         error *= 0.5 * rate
         vectors[centres] = centre_rows + paces[centres, None] * _steps(centres, error, other_rows)
         contexts[others] = other_rows + context_pace * _steps(others, error.T, centre_rows)
 
 
-def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> list[np.ndarray]:
+def tally(numbers: np.ndarray, size: int) -> np.ndarray:
+    """How often each number below ``size`` occurs, without the wide copy of ``numbers`` that ``bincount`` makes."""
+    counts = np.zeros(size, np.int64)
+    for start in range(0, len(numbers), _TOKENS_AT_ONCE):
+        np.add.at(counts, numbers[start : start + _TOKENS_AT_ONCE], 1)
+    return counts
+
+
+def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> np.ndarray:
     """By block and place: how far each token looks back and ahead, a random distance within its text."""
-    position, bounds = np.arange(len(texts)), offsets_of(np.bincount(texts))
-    reach = random.integers(1, window + 1, len(texts))
-    rooms = position - bounds[texts], bounds[texts + 1] - 1 - position
-    return [np.pad(np.minimum(reach, room), (0, -len(texts) % _BLOCK)).reshape(-1, _BLOCK) for room in rooms]
+    bounds = offsets_of(tally(texts, texts[-1] + 1))
+    reaches = np.zeros((2, len(texts) + -len(texts) % _BLOCK), np.min_scalar_type(window))
+    for start in range(0, len(texts), _TOKENS_AT_ONCE):
+        own = texts[start : start + _TOKENS_AT_ONCE]
+        position, reach = np.arange(start, start + len(own)), random.integers(1, window + 1, len(own))
+        reaches[:, position] = np.minimum(reach, [position - bounds[own], bounds[own + 1] - 1 - position])
+    return reaches.reshape(2, -1, _BLOCK)
 
 
 def _partners(tokens: np.ndarray, window: int, noise_shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """By block: its own tokens with a window's worth on either side, and then its noise words."""
     padded = np.pad(tokens, (window, -len(tokens) % _BLOCK + window), "edge")
     nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
-    odds = np.cumsum(noise_shares)
-    noise = np.searchsorted(odds, random.random((len(nearby), _SHARED_NOISE)) * odds[-1])
-    return np.hstack([nearby, noise]).astype(np.int32)
+    odds, step = np.cumsum(noise_shares), _TOKENS_AT_ONCE // _BLOCK
+    partners = np.empty((len(nearby), nearby.shape[1] + _SHARED_NOISE), np.int32)
+    for start in range(0, len(nearby), step):
+        own = nearby[start : start + step]
+        noise = np.searchsorted(odds, random.random((len(own), _SHARED_NOISE)) * odds[-1])
+        partners[start : start + step] = np.hstack([own, noise])
+    return partners
 
 
 def _pair_weights(window: int, negatives: int) -> np.ndarray:

@@ -27,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.batches import as_lists, contiguous, divide, from_matrix, positions_in, to_matrix
-from topicloom.functions.gradient import descend
+from topicloom.functions.batches import as_lists, contiguous, divide, from_matrix, offsets_of, positions_in, to_matrix
+from topicloom.functions.gradient import descend, tally
 from topicloom.operators.lexicon import Columns
 from topicloom.operators.segmenter import Pieces, Segmenter
 from topicloom.operators.vector_sums import sum_by_key
@@ -185,31 +185,36 @@ class SkipGram:
 
 def _train_shard(packs: pa.Table, words: pa.Table, turn: _Round) -> pa.Table:
     random = np.random.default_rng([turn.seed, packs["shard"][0].as_py()])
-    words = words.sort_by("word")
-    tokens, texts = _unpack_texts(packs.sort_by("lot"), contiguous(words["word"]))
-    used = tokens >= 0
-
-    before = to_matrix(words["weights"], np.float32)
-    vectors, contexts = (half.copy() for half in np.hsplit(before, 2))
+    order = pc.sort_indices(words["word"]).to_numpy()
+    names = contiguous(words["word"]).take(order)
+    tokens, texts = _unpack_texts(packs, names)
+
+    # The weights are copied once, batch by batch, and that copy is turned into their change.
+    batches = words["weights"].chunks
+    rows = np.split(np.argsort(order), offsets_of([len(batch) for batch in batches])[1:-1])
+    weights = np.empty((len(words), len(words["weights"][0])), np.float32)
+    for own, batch in zip(rows, batches):
+        weights[own] = to_matrix(batch, np.float32)
     descend(
-        tokens[used],
-        texts[used],
-        vectors,
-        contexts,
+        tokens,
+        texts,
+        *np.hsplit(weights, 2),
         window=turn.window,
         negatives=turn.negatives,
         rates=turn.rates,
-        paces=words["pace"].to_numpy() * turn.vector_pace,
+        paces=words["pace"].to_numpy()[order] * turn.vector_pace,
         context_pace=turn.context_pace,
         random=random,
     )
-    seen = np.bincount(tokens[used], minlength=len(words))
+    for own, batch in zip(rows, batches):
+        weights[own] -= to_matrix(batch, np.float32)
+    seen = tally(tokens, len(words))
     return pa.table(
         {
-            "word": words["word"],
+            "word": names,
             "seen": seen,
             "settled": -np.expm1(-seen / _SETTLING_OCCURRENCES),
-            "change": from_matrix(np.hstack([vectors, contexts]) - before),
+            "change": from_matrix(weights),
         }
     )
 
@@ -230,9 +235,16 @@ def _pack_texts(word_lists: pa.ListArray) -> pa.RecordBatch:
 
 
 def _unpack_texts(packs: pa.Table, model_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The running words of ``packs`` as their places in ``model_words`` or -1, and the numbers of their texts."""
-    vocabulary, tokens, lengths = (contiguous(packs[name]) for name in ("vocabulary", "tokens", "text_lengths"))
-    first_word = np.repeat(vocabulary.offsets.to_numpy()[:-1], tokens.value_lengths().to_numpy())
-    places = positions_in(vocabulary.values, model_words)[first_word + tokens.flatten().to_numpy()]
-    text_lengths = lengths.flatten().to_numpy()
-    return places, np.repeat(np.arange(len(text_lengths)), text_lengths)
+    """The running words, by lot, that are ``model_words``: their places there, and the numbers of their texts."""
+    places = pc.index_in(pc.list_flatten(packs["vocabulary"]), value_set=model_words)
+    first_words = offsets_of(pc.list_value_length(packs["vocabulary"]).to_numpy())
+    tokens, texts = np.empty((2, pc.sum(pc.list_value_length(packs["tokens"])).as_py()), np.int32)
+    filled = first_text = 0
+    for pack in pc.sort_indices(packs["lot"]).to_pylist():
+        spelling, lengths = (packs[name][pack].values.to_numpy() for name in ("tokens", "text_lengths"))
+        own = places[first_words[pack] : first_words[pack + 1]].fill_null(-1).to_numpy()[spelling]
+        used = np.flatnonzero(own >= 0)
+        tokens[filled : filled + len(used)] = own[used]
+        texts[filled : filled + len(used)] = first_text + np.repeat(np.arange(len(lengths)), lengths)[used]
+        filled, first_text = filled + len(used), first_text + len(lengths)
+    return tokens[:filled], texts[:filled]
