@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.ambiguity import ambiguous_spans
 from topicloom.operators.dictionary import dictionary_words, load_ambiguity_rules
 from topicloom.operators.modes import BASIC, LEARNING, PRECISE, segment, segment_with_tags
-from topicloom.runtime import output_folder
+from topicloom.runtime import output_folder, small_batches
 from topicloom.sources.batch_tables import KeyedTable, checksum
 from topicloom.sources.inputs import Inputs, Source
 
@@ -78,14 +78,16 @@ def resegment_after_additions(spark: SparkSession, source: Source, *, output: st
     corpus = segmented_corpus(spark, folder)
     if not corpus.has(0):
         cut = inputs.basic_segmenter().words(inputs.article_texts("id"))
-        corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
+        with small_batches(spark):
+            corpus.upsert(0, cut.withColumn("old_count", F.lit(0)))
     added = dictionary_words(inputs.addition_lines())
     update = corpus.batch_for(checksum(inputs.dictionary_words().union(added)))
     if not corpus.has(update):
         merged = inputs.basic_segmenter(added)
         stored = corpus.read().selectExpr("id", "size(words) AS old_count", "concat_ws(' ', words) AS old_cut")
         recut = merged.words(stored.withColumn("text", F.col("old_cut")))
-        corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))
+        with small_batches(spark):
+            corpus.upsert(update, recut.where("size(words) != old_count OR concat_ws(' ', words) != old_cut"))
     return corpus.changes(update).selectExpr("id", "old_count", "size(words) AS new_count", "words")
 
 
