@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
+from topicloom.operators import tagging
 from topicloom.operators.classifier import classify, train_classifier
 from topicloom.operators.folds import UNSEEN
 from topicloom.operators.tagging import labelled_examples, tag_words, term_lists
@@ -38,3 +41,19 @@ def test_running_words_are_not_shuffled_or_sorted_one_by_one(spark, capsys):
     term_lists(tag_words(texts, "id", dictionary, model, per_text=True)).explain()
     plans = capsys.readouterr().out
     assert "hashpartitioning(id" not in plans and "Sort" not in plans
+
+
+def test_a_running_word_travels_in_about_two_bytes():
+    words = [[f"w{number}" for number in range(300)]] * 200
+    texts = pa.record_batch({"key": range(200), "words": words, "guesses": [["?"] * 300] * 200})
+    pack = tagging._pack_texts(texts, pa.table({"word": ["w1"], "tag": ["n"]}))
+    assert pack.nbytes < 2.5 * 300 * 200
+
+
+@pytest.mark.parametrize("count", [256, 257, 70_000])
+def test_words_of_a_varied_text_keep_their_places(spark, count):
+    _, dictionary, _, model = learned(spark)
+    words = [None, *map(str, range(count)), "", "0"]
+    texts = spark.createDataFrame([(1, words)], "id long, words array<string>")
+    expected = [(position, word) for position, word in enumerate(words, 1) if word]
+    assert sorted(tag_words(texts, "id", dictionary, model).select("position", "word").collect()) == expected

@@ -27,8 +27,9 @@ from topicloom.runtime import lookup_table, materialize, parallelism, small_batc
 
 _PACK_WORDS = 200_000
 _PACKS_PER_TASK = 8
-# A running word has its place in the ``vocabulary``, the pair that it ends or -1, and the empty entries before it.
-_PACK = """lengths array<int>, tokens array<int>, ends array<int>, skipped array<int>,
+# A running word is only its place in the ``vocabulary``, in as few bytes as that takes. ``kinds`` numbers the situations
+# of the vocabulary, and ``gaps`` are the places of the empty entries among those that the texts have ``sizes`` of.
+_PACK = """sizes array<int>, gaps array<int>, tokens binary, kinds array<int>,
     vocabulary array<struct<word: string, listed: boolean, situation: string>>,
     pairs array<struct<before: string, after: string>>"""
 _TERMS = "terms array<struct<position: int, start: int, word: string, tag: string>>"
@@ -101,11 +102,9 @@ def term_lists(tagged: DataFrame) -> DataFrame:
 
 def _pack_texts(texts: pa.RecordBatch, dictionary: pa.Table) -> pa.RecordBatch:
     entries = texts["words"].flatten()
-    kept = np.flatnonzero(pc.binary_length(entries).fill_null(0).to_numpy())
+    gaps = np.flatnonzero(pc.binary_length(entries).fill_null(0).to_numpy() == 0)
     sizes = pc.list_value_length(texts["words"]).to_numpy()
-    text = np.repeat(np.arange(len(texts)), sizes)[kept]
-    lengths = np.bincount(text, minlength=len(texts))
-    place = np.arange(len(kept)) - offsets_of(lengths)[text]
+    kept, lengths = _running_words(sizes, gaps)
 
     words = entries.take(kept).dictionary_encode()
     tokens, example = words.indices.to_numpy(), np.empty(len(words.dictionary), np.int64)
@@ -113,26 +112,44 @@ def _pack_texts(texts: pa.RecordBatch, dictionary: pa.Table) -> pa.RecordBatch:
     tags = contiguous(dictionary["tag"]).take(pc.index_in(words.dictionary, value_set=contiguous(dictionary["word"])))
     situations = pc.coalesce(tags, texts["guesses"].flatten().take(example))
 
-    kinds, following = situations.dictionary_encode(), np.flatnonzero(place)
-    kind, names = kinds.indices.to_numpy().astype(np.int64)[tokens], kinds.dictionary
-    ends = np.full(len(kept), -1, np.int32)
-    pairs, ends[following] = np.unique(kind[following - 1] * len(names) + kind[following], return_inverse=True)
+    encoded = situations.dictionary_encode()
+    kinds, names = encoded.indices.to_numpy(), encoded.dictionary
+    pairs, _ = _side_by_side(kinds, tokens, lengths)
     vocabulary = [words.dictionary, tags.is_valid(), situations]
     pack = {
         "texts": texts["key"],
-        "lengths": lengths.astype(np.int32),
-        "tokens": tokens,
-        "ends": ends,
-        "skipped": (kept - offsets_of(sizes)[text] - place).astype(np.int32),
+        "sizes": sizes.astype(np.int32),
+        "gaps": gaps.astype(np.int32),
+        "kinds": kinds,
         "vocabulary": pa.StructArray.from_arrays(vocabulary, ["word", "listed", "situation"]),
-        "pairs": pa.StructArray.from_arrays([*map(names.take, np.divmod(pairs, len(names)))], ["before", "after"]),
+        "pairs": pa.StructArray.from_arrays([*map(names.take, pairs)], ["before", "after"]),
     }
-    return pa.record_batch({name: as_lists([0, len(values)], values) for name, values in pack.items()})
+    lists = pa.record_batch({name: as_lists([0, len(values)], values) for name, values in pack.items()})
+    return lists.add_column(3, "tokens", pa.array([tokens.astype(np.min_scalar_type(len(kinds))).tobytes()]))
+
+
+def _running_words(sizes: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the entries that are no ``gaps``, and how many of them each text has."""
+    kept = np.delete(np.arange(sizes.sum()), gaps)
+    return kept, np.diff(np.searchsorted(kept, offsets_of(sizes)))
+
+
+def _side_by_side(kinds: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of neighbouring ``kinds`` as two rows, and for each token the pair that it ends or -1."""
+    kind, count = kinds.astype(np.int64)[tokens], max(len(kinds), 1)
+    following = np.delete(np.arange(len(tokens)), offsets_of(lengths)[:-1][lengths > 0])
+    pairs = pa.array(kind[following - 1] * count + kind[following]).dictionary_encode()
+    ends = np.full(len(tokens), -1, np.int32)
+    ends[following] = pairs.indices.to_numpy()
+    return np.stack(np.divmod(pairs.dictionary.to_numpy(), count)), ends
 
 
 def _tag_pack(pack: pa.RecordBatch, votes: Votes) -> list[pa.Array]:
     """The keys of a pack's texts, and their terms."""
-    lengths, tokens, ends = (pack[name].flatten().to_numpy() for name in ("lengths", "tokens", "ends"))
+    sizes, gaps, kinds = (pack[name].flatten().to_numpy() for name in ("sizes", "gaps", "kinds"))
+    tokens = np.frombuffer(pack["tokens"][0].as_py(), np.min_scalar_type(len(kinds)))
+    kept, lengths = _running_words(sizes, gaps)
+    _, ends = _side_by_side(kinds, tokens, lengths)
     vocabulary, entries = pack["vocabulary"].flatten(), votes.find(pack["keys"])
     of_words, of_pairs, of_all = np.split(entries, [4 * len(vocabulary), -1])
     before, after = np.append(of_pairs, np.int32([-1, -1])).reshape(-1, 2).T
@@ -141,7 +158,7 @@ def _tag_pack(pack: pa.RecordBatch, votes: Votes) -> list[pa.Array]:
     words, offsets = vocabulary.take(tokens), offsets_of(lengths)
     first, starts = np.repeat(offsets[:-1], lengths), offsets_of(pc.utf8_length(words).to_numpy())
     terms = {
-        "position": (np.arange(len(tokens)) - first + pack["skipped"].flatten().to_numpy() + 1).astype(np.int32),
+        "position": (kept - np.repeat(offsets_of(sizes)[:-1], lengths) + 1).astype(np.int32),
         "start": (starts[:-1] - starts[first] + 1).astype(np.int32),
         "word": words,
         "tag": votes.decide(np.column_stack(cues)),
