@@ -6,7 +6,7 @@ from tests.comparing import assert_rows
 from tests.test_neighbors import model_of
 from topicloom.operators import neighbors
 from topicloom.operators.neighbors import ExactSearch, Tile
-from topicloom.runtime import short_lived_results
+from topicloom.runtime import BROADCAST_BYTES_KEY, parallelism, short_lived_results
 
 
 def test_a_query_is_shuffled_to_one_cell_however_many_it_must_search(spark, without_broadcasts, monkeypatch):
@@ -30,3 +30,22 @@ def test_lists_of_many_sizes_when_parties_share_a_task(spark, without_broadcasts
     asked = spark.createDataFrame(list(sizes.items()), "word string, k int")
     with short_lived_results(spark):
         assert_rows(ExactSearch(vectors, Tile(40, 30)).nearest_words(asked, "k").drop("similarity"), expected)
+
+
+def test_queries_within_the_broadcast_limit_leave_the_model_where_it_lies(spark, configure, monkeypatch, capsys):
+    configure({BROADCAST_BYTES_KEY: "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    vectors, cosines = model_of(spark, np.random.default_rng(2).normal(size=(300, 20)))
+    best_of, partial = neighbors._best_of, []
+
+    def counting_best_of(lists, *others):
+        partial.append(lists.count())
+        lists.explain()
+        return best_of(lists, *others)
+
+    monkeypatch.setattr(neighbors, "_best_of", counting_best_of)
+    asked = cosines.words[::6]
+    words = spark.createDataFrame([(word,) for word in asked], "word string")
+    expected = [(src, dst, rank) for src in asked for rank, dst in enumerate(cosines.nearest(src, 3), 1)]
+    assert_rows(ExactSearch(vectors, Tile(20, 30)).nearest_words(words, 3).drop("similarity"), expected)
+    assert "Exchange" not in capsys.readouterr().out
+    assert sum(partial) <= len(expected) * parallelism(spark)

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,15 @@ from topicloom.functions.cosine import (
 from topicloom.operators.cells import Cells
 from topicloom.operators.ranking import best_first, top_per_group
 from topicloom.operators.sweep import Sweep, Visit
-from topicloom.runtime import fits_broadcast, lookup_table, materialize, parallelism, spread, store
+from topicloom.runtime import (
+    fits_broadcast,
+    lasting_results,
+    lookup_table,
+    materialize,
+    parallelism,
+    spread_once,
+    store,
+)
 
 Comparison = Callable[[pa.RecordBatch, WordBlock], Iterator[pa.RecordBatch]]
 
@@ -74,7 +83,7 @@ class NeighborSearch(ABC):
 class ExactSearch(NeighborSearch):
     """Misses nothing. Scores are matrix products inside tasks, and only winning pairs become rows.
 
-    A model within the broadcast limit is sent to the queries. Otherwise up to a tile's worth of queries
+    A model within the broadcast limit is sent to the queries. Otherwise queries within that limit
     are sent to the model, which stays where it lies. If both are large, the model is divided into cells
     of similar words, and a query is compared only with the cells that could hold one of its answers.
     That may be all of them, so the cells come to the queries, which are not shuffled once for each.
@@ -94,8 +103,9 @@ class ExactSearch(NeighborSearch):
             compare = partial(nearest_in_block, rounded=self._rounded)
             return self._scan_queries(queries, compare, _NEAREST_COLUMNS).select(_LINK)
         load = f"coalesce(sum(1L + k DIV {_WORDS_PER_QUERY}), 0)"
-        stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)", load=load)
-        is_few = stored.is_small and stored.totals["count"] <= self._tile.queries
+        long_lists = f"count_if(k > {_WORDS_PER_QUERY})"
+        stored = store(queries, count="count(*)", longest="coalesce(max(k), 1)", load=load, long_lists=long_lists)
+        is_few = stored.is_small and stored.totals["long_lists"] <= self._tile.queries
         parties = min(stored.totals["load"] // self._tile.queries, stored.totals["count"]) + 1
         lists = self._scan_model(stored.rows) if is_few else self._visit_cells(stored.rows, parties)
         return _best_of(lists, stored.totals["longest"], self._rounded)
@@ -131,6 +141,11 @@ class ExactSearch(NeighborSearch):
             self._cells = Cells(self.vectors, 2 * self.vectors.count() // self._tile.words + 1)
         return self._cells
 
+    @cached_property
+    def _dealt(self) -> DataFrame:
+        with lasting_results():
+            return spread_once(self.vectors, "word")
+
     @cached_property
     def _sweep(self) -> Sweep:
         return Sweep(self.cells().words, self._tile.words)
@@ -171,16 +186,30 @@ class ExactSearch(NeighborSearch):
         return dealt.mapInArrow(compare_batches, _result_schema(queries, columns))
 
     def _scan_model(self, few_queries: DataFrame) -> DataFrame:
-        """Broadcast the queries, and answer all of them from each batch of the model."""
-        rounded = self._rounded
-        shared = few_queries.sparkSession.sparkContext.broadcast(few_queries.toArrow().combine_chunks().to_batches())
+        """Broadcast the queries, and compare all of them with each batch of the model.
+
+        A task merges the short lists, so it answers each of those queries once. Long lists would crowd its memory.
+        """
+        spark, rounded = few_queries.sparkSession, self._rounded
+        asked = few_queries.withColumn("least", F.lit(-1.0)).toArrow()
+        is_short = asked["k"].to_numpy() <= _WORDS_PER_QUERY
+        shared = spark.sparkContext.broadcast([asked.filter(own).combine_chunks() for own in (is_short, ~is_short)])
+        party_size = self._tile.queries
 
         def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            short, long = (table.to_batches(party_size) for table in shared.value)
+            merging = [(NearestSoFar(party, rounded), np.arange(len(party))) for party in short if len(party)]
             for block in map(word_block, batches):
-                for queries in shared.value:
+                for lists, rows in merging:
+                    lists.meet(rows, block)
+                for queries in long:
                     yield from nearest_in_block(queries, block, rounded)
+            for lists, _ in merging:
+                yield from lists.links()
 
-        return spread(self.vectors, "word").mapInArrow(compare_batches, _result_schema(few_queries, _NEAREST_COLUMNS))
+        # The tasks do not grow in number with the model, so neither do the partial answers to a query.
+        shares = self._dealt.coalesce(2 * parallelism(spark))
+        return shares.mapInArrow(compare_batches, _result_schema(few_queries, _NEAREST_COLUMNS))
 
 
 class PrecomputedSearch(NeighborSearch):

@@ -137,6 +137,16 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             _short_lived.reset(before)
 
 
+@contextmanager
+def lasting_results() -> Iterator[None]:
+    """Keep whatever this thread materializes meanwhile, also within ``short_lived_results``."""
+    before = _short_lived.set(None)
+    try:
+        yield
+    finally:
+        _short_lived.reset(before)
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Meanwhile hand Python about 2 MB of rows at a time. Spark's 10,000 rows are a lot if they are whole texts."""
@@ -163,6 +173,12 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if is_wide else scan.repartition(cores, *unique_key)
 
 
+def spread_once(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Like ``spread`` for a scan that is read many times: if it must be dealt out, it is stored that way."""
+    dealt = spread(scan, *unique_key)
+    return scan if dealt is scan else materialize(dealt)
+
+
 @contextmanager
 def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     before = spark.conf.get(key)
