@@ -49,3 +49,12 @@ def test_queries_within_the_broadcast_limit_leave_the_model_where_it_lies(spark,
     assert_rows(ExactSearch(vectors, Tile(20, 30)).nearest_words(words, 3).drop("similarity"), expected)
     assert "Exchange" not in capsys.readouterr().out
     assert sum(partial) <= len(expected) * parallelism(spark)
+
+
+def test_a_part_of_the_words_is_answered_without_shuffling_the_model_again(spark, without_broadcasts, monkeypatch):
+    vectors, cosines = model_of(spark, np.random.default_rng(3).normal(size=(120, 20)))
+    monkeypatch.delattr(neighbors, "_compare_in_tiles")
+    asked = [word for word in cosines.words if word.endswith("7")]
+    expected = [(src, dst, rank) for src in asked for rank, dst in enumerate(cosines.nearest(src, 4), 1)]
+    found = ExactSearch(vectors, Tile(5, 30)).nearest_words(vectors.where("endswith(word, '7')"), 4)
+    assert_rows(found.drop("similarity"), expected)
