@@ -58,3 +58,12 @@ def test_a_part_of_the_words_is_answered_without_shuffling_the_model_again(spark
     expected = [(src, dst, rank) for src in asked for rank, dst in enumerate(cosines.nearest(src, 4), 1)]
     found = ExactSearch(vectors, Tile(5, 30)).nearest_words(vectors.where("endswith(word, '7')"), 4)
     assert_rows(found.drop("similarity"), expected)
+
+
+def test_cells_made_in_one_batch_of_a_stream_serve_the_next(spark, without_broadcasts):
+    vectors, cosines = model_of(spark, np.random.default_rng(4).normal(size=(40, 20)))
+    search = ExactSearch(vectors, Tile(40, 30))
+    for word in ("w1", "w2"):
+        with short_lived_results(spark):
+            found = search.nearest_words(vectors.where(f"word = '{word}'"), 3)
+            assert_rows(found.select("rank", "dst"), list(enumerate(cosines.nearest(word, 3), 1)))

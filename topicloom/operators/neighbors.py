@@ -137,9 +137,10 @@ class ExactSearch(NeighborSearch):
         return pairs.toDF("word_a", "word_b", "similarity")
 
     def cells(self) -> Cells:
-        """The model in cells of about half a tile, made when they are first needed."""
+        """The model in cells of about half a tile, made when they are first needed and kept for later searches."""
         if self._cells is None:
-            self._cells = Cells(self._dealt, 2 * self._size // self._tile.words + 1)
+            with lasting_results():
+                self._cells = Cells(self._dealt, 2 * self._size // self._tile.words + 1)
         return self._cells
 
     @cached_property
@@ -153,7 +154,8 @@ class ExactSearch(NeighborSearch):
 
     @cached_property
     def _sweep(self) -> Sweep:
-        return Sweep(self.cells().words, self._tile.words)
+        with lasting_results():
+            return Sweep(self.cells().words, self._tile.words)
 
     def _visit_cells(self, queries: DataFrame, count: int, parties: int) -> DataFrame:
         """Answer each query from its closest cell, and then from the others that could better that answer."""
