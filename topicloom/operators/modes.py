@@ -9,6 +9,7 @@ from topicloom.functions.text import trim_padding
 from topicloom.operators.dictionary import with_new_words
 from topicloom.operators.new_words import discover_words
 from topicloom.operators.segmenter import Segmenter
+from topicloom.runtime import small_batches
 
 # Longest match; likeliest split; likeliest split after learning the corpus's new words.
 BASIC, PRECISE, LEARNING = "Base", "To", "Nlp"
@@ -38,9 +39,11 @@ def segmenter_for(texts: DataFrame, dictionary: DataFrame, mode: str, rules: Dat
     """The segmenter of one of the ``MODES``; in the learning mode it knows the new words of ``texts``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}")
-    if mode == LEARNING:
-        dictionary = with_new_words(dictionary, discover_words(texts, dictionary))
-    return Segmenter(dictionary, precise=mode != BASIC, rules=rules)
+    # The segmenter stores its dictionary, so both passes of the discovery run here.
+    with small_batches(texts.sparkSession):
+        if mode == LEARNING:
+            dictionary = with_new_words(dictionary, discover_words(texts, dictionary))
+        return Segmenter(dictionary, precise=mode != BASIC, rules=rules)
 
 
 def _empty_lists(texts: DataFrame, name: str, kind: str) -> DataFrame:
