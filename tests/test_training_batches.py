@@ -6,8 +6,10 @@ import pytest
 
 from tests.comparing import assert_rows
 from topicloom.functions.matching import text_batches
-from topicloom.operators import new_words
+from topicloom.operators import new_words, skipgram
 from topicloom.operators.modes import LEARNING, segmenter_for
+from topicloom.operators.skipgram import SkipGram
+from topicloom.plans.training import word_vectors_train_all_sources
 from topicloom.sources.inputs import Inputs
 
 
@@ -28,3 +30,18 @@ def long_texts(spark, monkeypatch):
 def test_new_words_are_discovered_in_small_batches(spark, empty_tables, long_texts):
     segmenter = segmenter_for(long_texts, Inputs(spark, empty_tables).dictionary(), LEARNING, None)
     assert_rows(segmenter.words(long_texts.limit(1)), [(["山", "水"],)])
+
+
+def test_all_sources_are_packed_slice_by_slice_as_they_are_cut(spark, empty_tables, long_texts, output, monkeypatch):
+    pack_texts = skipgram._pack_texts
+
+    def refuse_many_texts(word_lists):
+        if len(word_lists) > 300:
+            raise MemoryError(f"{len(word_lists)} texts at once")
+        return pack_texts(word_lists)
+
+    monkeypatch.setattr(skipgram, "_pack_texts", refuse_many_texts)
+    monkeypatch.setattr(Inputs, "all_training_texts", lambda _: long_texts)
+    monkeypatch.setattr(Inputs, "corpus_lines", lambda _: spark.range(6).selectExpr("id AS line_id", "'山水' AS line"))
+    model = word_vectors_train_all_sources(spark, empty_tables, trainer=SkipGram(size=4), output=output)
+    assert_rows(model.select("word", "occurrences"), [("山", 1500), ("水", 1500), ("山水", 6)])

@@ -83,19 +83,25 @@ class SkipGram:
         the same ``size``, all its words are kept too and begin from their earlier vectors. A model does
         not store its contexts, so a further pass first fits them to those vectors.
         """
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_pack_texts(batch["words"]) for batch in batches)
-
-        return self._fit_packs(texts.select("words").mapInArrow(pack, _PACK), start_from)
-
-    def cut_and_fit(self, texts: DataFrame, segmenter: Segmenter, start_from: DataFrame | None = None) -> DataFrame:
-        """Like ``fit`` on the ``segmenter``'s cut of the column ``text``, which is packed where it is made."""
+        return self._fit_packs(_packed(texts), start_from)
+
+    def cut_and_fit(
+        self,
+        texts: DataFrame,
+        segmenter: Segmenter,
+        start_from: DataFrame | None = None,
+        ready_cut: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``fit`` on the ``segmenter``'s cut of the column ``text``, which is packed where it is made.
+
+        The ``words`` of ``ready_cut`` are further texts, which are taken as they are.
+        """
 
         def pack(pieces: Pieces) -> Columns:
             return _pack_texts(pieces.text.word_lists(pieces.starts)).columns
 
-        return self._fit_packs(segmenter.scan(texts.select("text"), pack, _PACK), start_from)
+        packs = segmenter.scan(texts.select("text"), pack, _PACK)
+        return self._fit_packs(packs if ready_cut is None else packs.union(_packed(ready_cut)), start_from)
 
     def _fit_packs(self, packs: DataFrame, start_from: DataFrame | None) -> DataFrame:
         # Lots are drawn by position, not by content, so that copies of a text spread over all shards.
@@ -219,6 +225,13 @@ def _train_shard(packs: pa.Table, words: pa.Table, turn: _Round) -> pa.Table:
     )
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack_texts(batch["words"]) for batch in batches)
+
+    return texts.select("words").mapInArrow(pack, _PACK)
+
+
 def _pack_texts(word_lists: pa.ListArray) -> pa.RecordBatch:
     """Gather one or more whole texts into packs, one row each."""
     lengths, packs = pc.list_value_length(word_lists).fill_null(0).to_numpy(), []

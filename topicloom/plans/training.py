@@ -56,8 +56,8 @@ def word_vectors_train_all_sources(
 ) -> DataFrame:
     """Learn one model from articles, crawled files and the line corpus, whose short lines are whole words."""
     inputs = Inputs(spark, source)
-    cut = inputs.basic_segmenter().words(inputs.all_training_texts())
-    vectors = trainer.fit(cut.union(short_lines(inputs.corpus_lines()).select(F.array("word"))))
+    whole_words = short_lines(inputs.corpus_lines()).select(F.array("word").alias("words"))
+    vectors = trainer.cut_and_fit(inputs.all_training_texts(), inputs.basic_segmenter(), ready_cut=whole_words)
     return save_model(vectors, _model_path(spark, output))
 
 
