@@ -43,6 +43,7 @@ def test_queries_within_the_broadcast_limit_leave_the_model_where_it_lies(spark,
         return best_of(lists, *others)
 
     monkeypatch.setattr(neighbors, "_best_of", counting_best_of)
+    monkeypatch.delattr(neighbors, "Cells")
     asked = cosines.words[::6]
     words = spark.createDataFrame([(word,) for word in asked], "word string")
     expected = [(src, dst, rank) for src in asked for rank, dst in enumerate(cosines.nearest(src, 3), 1)]
