@@ -27,7 +27,7 @@ from topicloom.runtime import lookup_table, materialize, parallelism, small_batc
 
 _PACK_WORDS = 200_000
 _PACKS_PER_TASK = 8
-# A running word is only its place in the ``vocabulary``, in as few bytes as that takes. ``kinds`` numbers the situations
+# A running word is only its place in the ``vocabulary``, in as few bytes as possible. ``kinds`` numbers the situations
 # of the vocabulary, and ``gaps`` are the places of the empty entries among those that the texts have ``sizes`` of.
 _PACK = """sizes array<int>, gaps array<int>, tokens binary, kinds array<int>,
     vocabulary array<struct<word: string, listed: boolean, situation: string>>,
