@@ -25,3 +25,46 @@ def test_a_shard_needs_few_bytes_a_token_and_one_copy_of_its_weights():
         tracemalloc.stop()
     assert changes["seen"].to_numpy().sum() == size
     assert peak < weights.nbytes + 40 * size
+
+
+def test_a_task_holds_the_weights_of_one_shard_once_from_their_arrival_to_their_return():
+    count, values = 100_000, 200
+    names = pa.array([f"w{number}" for number in range(count)])
+    packs = pa.table(skipgram._pack_texts(as_lists([0, 500], names[:500]))).append_column("lot", [[0]])
+
+    def arriving():
+        for shard in range(2):
+            for start in range(0, count, 2000):
+                weights = from_matrix(np.full((2000, values), 0.1, np.float32))
+                words = {"word": names[start : start + 2000], "pace": np.ones(2000, np.float32), "weights": weights}
+                rows = pa.concat_tables([pa.table(words), packs[: int(start == 0)]], promote_options="default")
+                yield from rows.append_column("shard", [[shard] * len(rows)]).combine_chunks().to_batches()
+
+    peak = returned = 0
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for changes in skipgram._train_shards(arriving(), skipgram._Round(0, 1, (0.05, 0.02), 5, 5, 1)):
+            peak = max(peak, tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - before)
+            returned += len(changes)
+    finally:
+        tracemalloc.stop()
+    assert returned == 2 * count
+    assert peak < 1.3 * count * values * 4
+
+
+def test_many_rare_words_make_more_shards_rather_than_larger_ones(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    train_round, sizes = skipgram.SkipGram._train_round, []
+
+    def recording_round(trainer, model, shards, turn):
+        needs = shards.selectExpr("shard", "explode(vocabulary)").distinct()
+        sizes.extend(size for _, size in needs.groupBy("shard").count().collect())
+        return train_round(trainer, model, shards, turn)
+
+    monkeypatch.setattr(skipgram.SkipGram, "_train_round", recording_round)
+    monkeypatch.setattr(skipgram, "_MAX_SHARD_WEIGHTS", 100 * 8, raising=False)
+    texts = spark.range(2000, numPartitions=1).selectExpr("array_repeat(concat('w', id), 5) AS words")
+    model = skipgram.SkipGram(size=4).fit(texts)
+    assert model.where("occurrences = 5 AND size(vector) = 4").count() == sum(sizes) == 2000
+    assert max(sizes) <= 100

@@ -45,14 +45,14 @@ def descend(
     back, ahead = _reaches(texts, window, random)
     shares = tally(tokens, tokens.max() + 1) / len(tokens)
     noise_shares = shares**_NOISE_POWER / (shares**_NOISE_POWER).sum()
-    partners = _partners(tokens, window, noise_shares, random)
+    nearby, noise = _partners(tokens, window, noise_shares, random)
     odds = np.divide(shares, negatives * noise_shares, out=np.ones_like(shares), where=shares > 0)
     biases = np.log(odds, dtype=np.float32)
     targets = np.repeat(np.float32([1, -1]), [_BLOCK + 2 * window, _SHARED_NOISE])
     weights, places = _pair_weights(window, negatives), np.arange(_BLOCK)
 
-    for block, rate in zip(random.permutation(len(partners)), np.linspace(*rates, len(partners)).tolist()):
-        others = partners[block].astype(np.intp)
+    for block, rate in zip(random.permutation(len(nearby)), np.linspace(*rates, len(nearby)).tolist()):
+        others = np.concatenate([nearby[block], noise[block]], dtype=np.intp)
         centres = others[window : window + _BLOCK]
         centre_rows, other_rows = vectors[centres], contexts[others]
         # tanh(x / 2) is the logistic function, stretched to run from -1 to 1.
@@ -82,17 +82,18 @@ def _reaches(texts: np.ndarray, window: int, random: np.random.Generator) -> np.
     return reaches.reshape(2, -1, _BLOCK)
 
 
-def _partners(tokens: np.ndarray, window: int, noise_shares: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """By block: its own tokens with a window's worth on either side, and then its noise words."""
+def _partners(
+    tokens: np.ndarray, window: int, noise_shares: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """By block: its own tokens with a window's worth on either side, and its noise words."""
     padded = np.pad(tokens, (window, -len(tokens) % _BLOCK + window), "edge")
     nearby = np.lib.stride_tricks.sliding_window_view(padded, _BLOCK + 2 * window)[::_BLOCK]
     odds, step = np.cumsum(noise_shares), _TOKENS_AT_ONCE // _BLOCK
-    partners = np.empty((len(nearby), nearby.shape[1] + _SHARED_NOISE), np.int32)
+    noise = np.empty((len(nearby), _SHARED_NOISE), np.int32)
     for start in range(0, len(nearby), step):
-        own = nearby[start : start + step]
-        noise = np.searchsorted(odds, random.random((len(own), _SHARED_NOISE)) * odds[-1])
-        partners[start : start + step] = np.hstack([own, noise])
-    return partners
+        own = noise[start : start + step]
+        own[:] = np.searchsorted(odds, random.random(own.shape) * odds[-1])
+    return nearby, noise
 
 
 def _pair_weights(window: int, negatives: int) -> np.ndarray:

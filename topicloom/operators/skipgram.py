@@ -4,7 +4,8 @@ The corpus is dealt into shards, which are trained in a fixed number of rounds,
 as the cluster has cores. In a round, each shard is joined with the weights of its own words, makes one
 pass over all of its tokens and gives back its changes, which are merged by word. No process ever holds
 the whole model, so the vocabulary is limited by the cluster's disks and not by one machine's memory,
-and a stored model can be trained on.
+and a stored model can be trained on. A shard is bounded in its tokens and in its distinct words, and
+a task keeps one copy of their weights in memory.
 
 A word's vector as a context starts as a random direction of unit length, drawn from a hash of the word.
 So all shards share one orientation from their first step, and vectors spread over all dimensions.
@@ -16,10 +17,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,20 @@ from topicloom.functions.gradient import descend, tally
 from topicloom.operators.lexicon import Columns
 from topicloom.operators.segmenter import Pieces, Segmenter
 from topicloom.operators.vector_sums import sum_by_key
-from topicloom.runtime import materialize, parallelism, scratch_tables, store
+from topicloom.runtime import Stored, materialize, parallelism, scratch_tables, small_batches, store
 
 _log = logging.getLogger(__name__)
 
 _PACK = "vocabulary array<string>, occurrences array<long>, tokens array<int>, text_lengths array<int>"
+_CHANGE = "word string, seen long, settled double, change array<float>"
 _PACK_WORDS = 5_000
 # Two consecutive Fibonacci numbers: stepping by the smaller spreads neighbours evenly over the larger.
 _LOT_STEP, _LOTS = 1_134_903_170, 1_836_311_903
 _PARTITION_STEP = int(_LOTS * (math.sqrt(2) - 1))
 _MAX_SHARD_WORDS = 4_000_000
+_MAX_SHARD_WEIGHTS = 32_000_000
+_BATCH_BYTES = 10 << 20
+_ROWS_AT_ONCE = 2_000
 _FIRST_VECTOR_LENGTH = 0.03
 # About how many occurrences it takes for a word's weights to settle within one shard.
 _SETTLING_OCCURRENCES = 30.0
@@ -58,6 +64,27 @@ class _Round(NamedTuple):
     context_pace: float = 1.0
 
 
+class _Spool:
+    """Rows of one schema that wait in a ``file``, to be read as often as needed once all are there."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._schema, self._sizes = file, None, []
+
+    def __bool__(self) -> bool:
+        return bool(self._sizes)
+
+    def append(self, batch: pa.RecordBatch) -> None:
+        """Write the rows of ``batch`` after the others."""
+        self._schema = batch.schema
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            self._sizes.append(self._file.write(batch.slice(start, _ROWS_AT_ONCE).serialize()))
+
+    def to_batches(self) -> Iterator[pa.RecordBatch]:
+        """Read the rows a few at a time."""
+        self._file.seek(0)
+        return (pa.ipc.read_record_batch(self._file.read(size), self._schema) for size in self._sizes)
+
+
 @dataclass(frozen=True)
 class SkipGram:
     """Training settings.
@@ -116,10 +143,10 @@ class SkipGram:
                 .groupBy("word")
                 .agg(F.sum("occurrences").alias("occurrences"))
             )
-            words = store(self._model_words(counts, start_from), total="coalesce(sum(occurrences), 0)")
+            totals = {"size": "count(*)", "total": "coalesce(sum(occurrences), 0)"}
+            words = store(self._model_words(counts, start_from), **totals)
             model = self._initial_model(words.rows, context_length=1.0 if start_from is None else 0.0)
-            needed = math.ceil(words.totals["total"] / (self.rounds * _MAX_SHARD_WORDS))
-            width = max(parallelism(packs.sparkSession), needed)
+            width = self._shards_per_round(words)
             lots_per_shard = math.ceil(_LOTS / (self.rounds * width))
             rates = pairwise(np.linspace(self.learning_rate, self.learning_rate / 4, self.rounds + 1).tolist())
             rounds = [_Round(at, width, own, self.window, self.negatives, self.seed) for at, own in enumerate(rates)]
@@ -131,10 +158,23 @@ class SkipGram:
                 own = corpus.where(F.col("lot").between(first_lot, first_lot + width * lots_per_shard - 1))
                 shards = own.selectExpr(f"int(lot DIV {lots_per_shard}) AS shard", "* EXCEPT (occurrences)")
                 trained = self._train_round(model, shards, each)
-                model = materialize(trained) if each == rounds[-1] else hold(trained)
+                with small_batches(packs.sparkSession, _BATCH_BYTES):
+                    model = materialize(trained) if each == rounds[-1] else hold(trained)
                 _log.info("merged %d shards in round %d of %d", width, rounds.index(each) + 1, len(rounds))
         return model.select("word", "occurrences", F.slice("weights", 1, self.size).alias("vector"))
 
+    def _shards_per_round(self, words: Stored) -> int:
+        """One for each core, or more if a shard would have too many tokens or the weights of too many ``words``."""
+        needed = math.ceil(words.totals["total"] / (self.rounds * _MAX_SHARD_WORDS))
+        width, room = max(parallelism(words.rows.sparkSession), needed), _MAX_SHARD_WEIGHTS / (2 * self.size)
+
+        def expected_words(shards: int) -> float:
+            return words.rows.selectExpr(f"sum(-expm1(-occurrences / {shards}))").first()[0]
+
+        while words.totals["size"] > room and (excess := expected_words(self.rounds * width) / room) > 1:
+            width = math.ceil(width * excess)
+        return width
+
     def _model_words(self, counts: DataFrame, start_from: DataFrame | None) -> DataFrame:
         """The words of the new model, with their ``occurrences`` and their earlier ``vector`` if any."""
         is_frequent = F.col("occurrences") >= self.min_count
@@ -166,17 +206,13 @@ class SkipGram:
         A rare word moves a little in each shard, so its changes are added up. A common word settles
         within every shard, so its changes are averaged. ``settled`` blends between the two.
         """
-        needs = shards.selectExpr("shard AS needed_by", "explode(vocabulary) AS word").distinct()
-        weights = needs.join(model.hint("merge"), "word")
-
-        def train(packs: pa.Table, words: pa.Table) -> pa.Table:
-            return _train_shard(packs, words, turn) if len(words) else pa.table({})
-
+        needs = shards.selectExpr("shard", "explode(vocabulary) AS word").distinct()
+        weights = needs.join(model.drop("occurrences").hint("merge"), "word")
         changes = (
-            shards.repartitionById(turn.width, "shard")
-            .groupBy("shard")
-            .cogroup(weights.repartitionById(turn.width, "needed_by").groupBy("needed_by"))
-            .applyInArrow(train, "word string, seen long, settled double, change array<float>")
+            shards.unionByName(weights, allowMissingColumns=True)
+            .repartitionById(turn.width, "shard")
+            .sortWithinPartitions("shard", "lot")
+            .mapInArrow(lambda batches: _train_shards(batches, turn), _CHANGE)
         )
         merged = sum_by_key(changes, "word", ["seen", "settled", "change"]).selectExpr(
             "word", "change", f"float(-expm1(-seen / {_SETTLING_OCCURRENCES}D) / settled) AS scale"
@@ -189,18 +225,54 @@ class SkipGram:
         )
 
 
-def _train_shard(packs: pa.Table, words: pa.Table, turn: _Round) -> pa.Table:
-    random = np.random.default_rng([turn.seed, packs["shard"][0].as_py()])
-    order = pc.sort_indices(words["word"]).to_numpy()
-    names = contiguous(words["word"]).take(order)
-    tokens, texts = _unpack_texts(packs, names)
+def _train_shards(batches: Iterable[pa.RecordBatch], turn: _Round) -> Iterator[pa.RecordBatch]:
+    """The changes of each shard in turn. Rows come ordered by ``shard``; those without a ``lot`` are its words."""
+    for _, runs in groupby(_runs(batches), lambda run: run["shard"][0]):
+        # Training works on arrays of its own, so the rows as they came wait on disk.
+        with tempfile.TemporaryFile() as pack_file, tempfile.TemporaryFile() as word_file:
+            packs, words = _Spool(pack_file), _Spool(word_file)
+            for run in runs:
+                if run["lot"].null_count:
+                    words.append(run.select(["word", "pace", "weights"]))
+                else:
+                    packs.append(run.drop_columns(["word", "pace", "weights"]))
+            if words:
+                yield from _detached(_train_shard(packs, words, turn))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts that hold either packs or words, of one shard."""
+    for batch in batches:
+        kinds = 2 * batch["shard"].to_numpy() + batch["lot"].is_valid().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise([*np.flatnonzero(np.diff(kinds, prepend=-1)), len(batch)]):
+            yield batch[start:stop]
+
+
+def _detached(changes: pa.Table) -> Iterator[pa.RecordBatch]:
+    """``changes`` in small copies, so that the last one sent does not keep all of them in memory."""
+    return (batch.take(np.arange(len(batch))) for batch in changes.to_batches(_ROWS_AT_ONCE))
+
+
+def _train_shard(packs: pa.Table | _Spool, words: pa.Table | _Spool, turn: _Round) -> pa.Table:
+    random = np.random.default_rng([turn.seed, next(iter(packs.to_batches()))["shard"][0].as_py()])
+    labels = pa.Table.from_batches(
+        batch.select(["word", "pace"]).take(np.arange(len(batch))) for batch in words.to_batches()
+    )
+    order = pc.sort_indices(labels["word"]).to_numpy()
+    names, places = contiguous(labels["word"]).take(order), np.argsort(order)
+    tokens, texts = _unpack_texts(pa.Table.from_batches(packs.to_batches()), names)
+    pa.default_memory_pool().release_unused()
+
+    def given_weights() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        done = 0
+        for batch in words.to_batches():
+            yield places[done : done + len(batch)], to_matrix(batch["weights"], np.float32)
+            done += len(batch)
 
     # The weights are copied once, batch by batch, and that copy is turned into their change.
-    batches = words["weights"].chunks
-    rows = np.split(np.argsort(order), offsets_of([len(batch) for batch in batches])[1:-1])
-    weights = np.empty((len(words), len(words["weights"][0])), np.float32)
-    for own, batch in zip(rows, batches):
-        weights[own] = to_matrix(batch, np.float32)
+    weights = np.empty((len(names), next(given_weights())[1].shape[1]), np.float32)
+    for own, given in given_weights():
+        weights[own] = given
     descend(
         tokens,
         texts,
@@ -208,13 +280,13 @@ def _train_shard(packs: pa.Table, words: pa.Table, turn: _Round) -> pa.Table:
         window=turn.window,
         negatives=turn.negatives,
         rates=turn.rates,
-        paces=words["pace"].to_numpy()[order] * turn.vector_pace,
+        paces=labels["pace"].to_numpy()[order] * turn.vector_pace,
         context_pace=turn.context_pace,
         random=random,
     )
-    for own, batch in zip(rows, batches):
-        weights[own] -= to_matrix(batch, np.float32)
-    seen = tally(tokens, len(words))
+    for own, given in given_weights():
+        weights[own] -= given
+    seen = tally(tokens, len(names))
     return pa.table(
         {
             "word": names,

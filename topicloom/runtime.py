@@ -148,9 +148,9 @@ def lasting_results() -> Iterator[None]:
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile hand Python about 2 MB of rows at a time. Spark's 10,000 rows are a lot if they are whole texts."""
-    with _setting(spark, _BATCH_BYTES_KEY, str(_SMALL_BATCH_BYTES)):
+def small_batches(spark: SparkSession, size: int = _SMALL_BATCH_BYTES) -> Iterator[None]:
+    """Meanwhile hand Python about ``size`` bytes at a time. Spark's 10,000 rows are a lot if they are whole texts."""
+    with _setting(spark, _BATCH_BYTES_KEY, str(size)):
         yield
 
 
