@@ -71,3 +71,24 @@ def test_only_texts_that_may_have_a_partner_are_compared_whole(spark, configure,
         links = {frozenset(link) for link in edit_join.similar_links(frame, NINE_TENTHS, hold).collect()}
         assert stored[0].rows.count() == 10
     assert links == {frozenset((root, root + 1)) for root in range(0, 10, 2)}
+
+
+def test_a_band_that_fits_one_task_travels_once():
+    band = (300, 329, 80_000)
+    teams = edit_screen._teams(band, [band], NINE_TENTHS, DEFAULT_BLOCK_BYTES)
+    assert sum(team.size for team in teams) < 1.1 * 329 * 80_000
+
+
+@pytest.mark.parametrize("length", [45, 97, 190, 500])
+def test_no_pair_is_lost_between_the_parts_of_a_stripe_or_its_loads_of_guests(monkeypatch, length):
+    for name in ("_PIECES_AT_ONCE", "_PLACES_AT_ONCE", "_MATCHES_AT_ONCE", "_CHARACTERS_AT_ONCE"):
+        monkeypatch.setattr(stripes, name, 300)
+    monkeypatch.setattr(stripes, "_WAITING_BYTES", 50 * length)
+    chance, band = random.Random(length), (length, length + length // 10, 1)
+    texts = [text for _ in range(300) for text in pair_at_the_limit(chance.randint(*band[:2]), NINE_TENTHS, chance)]
+    texts += ["".join(chance.choices(LETTERS, k=length)) for _ in range(100)]
+    (team,) = edit_screen._teams(band, [band], NINE_TENTHS, DEFAULT_BLOCK_BYTES)
+    records = stripes.FoldedTexts(texts, np.arange(700)).cut(team.stripe, False)
+    index = stripes.StripeIndex(team.stripe, records[records["length"] >= length])
+    met = [index.meet(guests) for guests in np.array_split(records[records["length"] < length], 7)]
+    assert set(np.concatenate([*met, index.passed()])) == set(range(600))

@@ -3,7 +3,7 @@ from __future__ import annotations
 import math
 import random
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +11,9 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.llm import brute_force, made_up
-from topicloom.llm import lines
+from topicloom.llm import edit_join, lines
 from topicloom.llm.exchange import BLOCK_BYTES_KEY
-from topicloom.llm.kernels import pieces
+from topicloom.llm.kernels import edit_distance, pieces
 from topicloom.llm.kernels.simhash import SimHasher
 
 SIMHASH = SimHasher(lines.BLOCKS * lines.BLOCK_BYTES)
@@ -114,3 +114,51 @@ def test_repetitive_lines_of_other_letters_are_told_apart_without_a_search(monke
     monkeypatch.setattr(pieces.PieceIndex, "_keeps_halves", lambda *_: True)
     texts, numbers = ["ab " * 200 + "cd " * 200, "ab " * 200 + "ef " * 200], np.arange(2)
     assert not list(pieces.PieceIndex(texts, numbers, numbers, Fraction("0.9")).candidates(numbers))
+
+
+def test_lines_that_narrowly_miss_each_other_are_not_aligned_pair_by_pair(monkeypatch):
+    # Deliberately corrupted text, made up for the test.
+    texts = [made_up.edited(made_up.prose("base", 30), 1 + seed % 3, seed) for seed in range(20)]
+    similar = [(a, b) for a, b in combinations(range(20), 2) if brute_force.are_similar(texts[a], texts[b], 0.9)]
+    monkeypatch.setattr(edit_distance, "_distance", lambda *_: pytest.fail("a pair was aligned on its own"))
+    team = pa.table({"root": [*range(20)] * 2, "text": texts * 2, "hosts": [True] * 20 + [False] * 20})
+    links = zip(*edit_join._link_team(team, Fraction("0.9")).to_pydict().values())
+    assert 0 < len(similar) < 100
+    assert brute_force.smallest_reachable(range(20), list(links)) == brute_force.smallest_reachable(range(20), similar)
+
+
+@pytest.mark.parametrize("length", [3, 12, 70, 300])
+@pytest.mark.parametrize("letters", ["a ", "abcdefg 山😀"])
+def test_pairs_tested_side_by_side_keep_their_limits_exactly(length, letters):
+    chance = random.Random(length)
+    texts = ["".join(chance.choices(letters, k=chance.randint(length // 2 + 1, length))) for _ in range(40)]
+    pairs = [(text, with_edits_all_over(text, chance.randint(0, length // 3), chance)) for text in texts]
+    pairs += [*zip(texts[:5], texts[5:]), *((text, text[2:] + text[:2]) for text in texts[:5])]
+    distances = np.array([brute_force.edit_distance(*pair) for pair in pairs])
+    for spare in (-2, -1, 0, 1, 9):
+        assert (edit_distance.pairs_within_edits(pairs, distances + spare) == (spare >= 0)).all()
+
+
+def test_exact_copies_of_a_line_get_no_simhash_of_their_own(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+
+    def counting_hasher(size):
+        simhash = SimHasher(size)
+        return lambda forms: hashed.add(len(forms)) or simhash(forms)
+
+    monkeypatch.setattr(lines, "SimHasher", counting_hasher)
+    documents = [(1, "Share this\n\nok"), *((doc_id, "ok\nshare THIS!\nok") for doc_id in range(2, 9))]
+    assert_rows(cleaned(spark, documents), brute_force.repeated_lines(documents, lines.MIN_SIMILARITY))
+    assert hashed.value == 2
+
+
+def test_a_phrase_repeated_in_many_lines_is_not_matched_from_every_place(monkeypatch):
+    texts = [f"{made_up.prose(seed, 60)} {'so on ' * 500}" for seed in range(30)]
+    numbers, ranges, sizes = np.arange(30), pieces.ranges, []
+    index = pieces.PieceIndex(texts, numbers, numbers, Fraction("0.9"))
+    monkeypatch.setattr(pieces, "ranges", lambda starts, counts: sizes.append(counts.sum()) or ranges(starts, counts))
+    found = set(index.candidates(numbers))
+    ordered = [(a, b) for a, b in permutations(range(30), 2) if len(texts[a]) <= len(texts[b])]
+    similar = {(a, b) for a, b in ordered if edit_distance.within_edits(texts[a], texts[b], len(texts[b]) // 10)}
+    assert similar and similar <= found
+    assert sum(sizes) < 30 * 30 * 1000
