@@ -92,3 +92,23 @@ def test_no_pair_is_lost_between_the_parts_of_a_stripe_or_its_loads_of_guests(mo
     index = stripes.StripeIndex(team.stripe, records[records["length"] >= length])
     met = [index.meet(guests) for guests in np.array_split(records[records["length"] < length], 7)]
     assert set(np.concatenate([*met, index.passed()])) == set(range(600))
+
+
+def test_repetitive_texts_are_not_taken_for_their_own_crowd():
+    # Deliberately repetitive text, made up for the test.
+    words = ["abc ", "defg ", "hi ", "jklmn ", "jklmn "]
+    texts = [(word * 1000)[:2000] for word in words]
+    band = (2000, 2000, len(texts))
+    (team,) = edit_screen._teams(band, [band], NINE_TENTHS, DEFAULT_BLOCK_BYTES)
+    index = stripes.StripeIndex(team.stripe, stripes.FoldedTexts(texts, np.arange(5)).cut(team.stripe, True))
+    assert set(index.passed()) == {3, 4}
+
+
+def test_hosts_are_not_matched_with_their_own_pieces(monkeypatch):
+    chance, fitting, matches = random.Random(0), stripes._PieceTable._fitting, []
+    monkeypatch.setattr(stripes._PieceTable, "_fitting", lambda *given: matches.extend(given[2]) or fitting(*given))
+    texts, band = ["".join(chance.choices(LETTERS, k=300)) for _ in range(200)], (300, 300, 200)
+    (team,) = edit_screen._teams(band, [band], NINE_TENTHS, DEFAULT_BLOCK_BYTES)
+    index = stripes.StripeIndex(team.stripe, stripes.FoldedTexts(texts, np.arange(200)).cut(team.stripe, True))
+    assert not len(index.passed())
+    assert len(matches) < len(texts)

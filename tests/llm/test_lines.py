@@ -15,6 +15,7 @@ from topicloom.llm import edit_join, lines
 from topicloom.llm.exchange import BLOCK_BYTES_KEY
 from topicloom.llm.kernels import edit_distance, pieces
 from topicloom.llm.kernels.simhash import SimHasher
+from topicloom.llm.kernels.words import ALPHANUMERIC, Words, as_bytes
 
 SIMHASH = SimHasher(lines.BLOCKS * lines.BLOCK_BYTES)
 
@@ -162,3 +163,23 @@ def test_a_phrase_repeated_in_many_lines_is_not_matched_from_every_place(monkeyp
     similar = {(a, b) for a, b in ordered if edit_distance.within_edits(texts[a], texts[b], len(texts[b]) // 10)}
     assert similar and similar <= found
     assert sum(sizes) < 30 * 30 * 1000
+
+
+def test_lines_that_cannot_have_a_partner_get_no_simhash(spark, monkeypatch):
+    hashed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(lines, "SimHasher", lambda _: lambda forms: hashed.add(len(forms)) or SIMHASH(forms))
+    chance = random.Random(0)
+    forms = ["".join(chance.choices("abcdefghijklmnop", k=200)) for _ in range(100)]
+    documents = list(enumerate([*forms, with_typo(forms[0])]))
+    assert_rows(cleaned(spark, documents), [*((at, [], form) for at, form in enumerate(forms)), (100, [0], "")])
+    assert hashed.value == 2
+
+
+def test_normal_forms_are_the_words_with_one_space_between():
+    # Deliberately corrupted text, made up for the test.
+    chance, parts = random.Random(0), [b" ", b",", b"\t", b"A", b"b", b"7", "山".encode(), b"\xff", b"\xe5"]
+    texts = pa.array([b"".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(2000)], pa.large_binary())
+    for some in (texts, texts[700:900], pa.array([b"", b""])):
+        assert as_bytes(lines.normal_forms(some)) == as_bytes(Words(some, ALPHANUMERIC).single_spaced())
+    for some in (texts, pa.array(["", "a山😀"])):
+        assert lines.decoded_lengths(some).tolist() == [len(text.decode(errors="replace")) for text in as_bytes(some)]
